@@ -1,0 +1,31 @@
+"""CSV files on disk, read into the same shape as the `landing_files` table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallbook.sources.schemas import SOURCES
+
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def read_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """One row per `.csv` file at any depth below `csv_dir`, read as UTF-8.
+
+    A file belongs to the source that its folder is named after (`orders/0001.csv`), or else to the source in its
+    own name (`shop_order_items_2025.csv`). One task reads one file, so deliver large exports in many files.
+    """
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.csv").load(csv_dir)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        _source_of("path").alias("source_table"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+        F.regexp_replace(F.col("content").cast("string"), rf"\A{BYTE_ORDER_MARK}", "").alias("content"),
+    )
+
+
+def _source_of(path: str):
+    steps = F.split(path, "/")
+    folder, name = F.element_at(steps, -2), F.element_at(steps, -1)
+    # The words of a source may stand apart in a file name, as in `category_name_translation.csv`.
+    by_name = [F.when(name.rlike("(?i)" + source.replace("_", ".+")), source) for source in SOURCES]
+    return F.coalesce(F.when(folder.isin(*SOURCES), folder), *by_name)
