@@ -8,12 +8,20 @@ from stallbook.functions import ColumnOrName
 # Letters with their combining accents. Digits, punctuation, emoji and white space separate words.
 WORD = r"[\p{L}\p{M}]+"
 
+# The accented letters of Portuguese, and the same without accents.
+ACCENTED, UNACCENTED = "áàâãçéêíóôõúü", "aaaaceeiooouu"
+
 
 def words(text: ColumnOrName) -> Column:
     """All words of a text in lower case, in their order and with repeats."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
+def plain_words(text: ColumnOrName) -> Column:
+    """`words` without accents, which customers type in several ways or not at all."""
+    return words(F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), ACCENTED, UNACCENTED))
+
+
 def or_blank(text: ColumnOrName) -> Column:
     """Text with null shown as '', which is how Silver and Gold spell "unknown"."""
     return F.coalesce(text, F.lit(""))

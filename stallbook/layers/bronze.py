@@ -1,6 +1,6 @@
 """Bronze: delivered CSV files become eight typed tables, a log of every file and a quarantine."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from stallbook.sources.schemas import SOURCES, TEXT
 from stallbook.sources.scratch import staged
 from stallbook.sources.warehouse import Tables
 
+ORDERS = "bronze.orders"
 FILE_LOG = "bronze.file_log"
 QUARANTINE = "bronze.quarantine"
 
@@ -41,7 +42,9 @@ def append(tables: Tables, files: DataFrame) -> None:
     with staged(csv_records.split_records(files), tables.spark, ["source_table", "verdict"]) as records:
         additions = {f"bronze.{source}": typed_rows(records, source).drop("file_id") for source in SOURCES}
         additions |= {FILE_LOG: file_log(records), QUARANTINE: quarantine(records)}
-        run_together(tables.spark, lambda name: tables.add(name, additions[name]), additions)
+        # Once the change feed has been merged, the orders table has further columns, which files leave null.
+        additions[ORDERS] = union_all([tables.read(ORDERS, parts=()), additions[ORDERS]])
+        run_together(tables.spark, [partial(tables.add, name, rows) for name, rows in additions.items()])
 
 
 def typed_rows(records: DataFrame, source: str) -> DataFrame:

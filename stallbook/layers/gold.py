@@ -5,8 +5,9 @@ avg_delivery_days weighs an order by its items and takes unknown days as 0. `sta
 per-order figures.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from stallbook.session import run_together
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.warehouse import Layout, Tables
 
-# The customer mart gets one bucket for about this much Silver data, within the limits below.
-SILVER_BYTES_PER_BUCKET = 2**30
+# The customer mart gets one bucket for about this much item data, within the limits below.
+SOURCE_BYTES_PER_BUCKET = 2**30
 MIN_BUCKETS, MAX_BUCKETS = 8, 4_096
 
 
@@ -57,35 +58,40 @@ def _sales(revenue_name: str) -> list[Column]:
     ]
 
 
-def _by_customer(orders_enriched: DataFrame) -> Layout:
-    buckets = planned_bytes(orders_enriched) // SILVER_BYTES_PER_BUCKET
-    return Layout("customer_id", min(max(buckets, MIN_BUCKETS), MAX_BUCKETS))
+def _by_customer(source_bytes: int) -> Layout:
+    return Layout("customer_id", min(max(source_bytes // SOURCE_BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS))
 
 
 @dataclass(frozen=True)
 class Mart:
-    """How a mart is built from Silver and stored, and which of its columns holds the revenue."""
+    """How a mart is built from Silver and stored. Its rows with one value of `unit` are rebuilt together."""
 
     name: str
     build: Callable[[DataFrame], DataFrame]
     revenue_column: str
-    layout: Callable[[DataFrame], Layout | None]
+    unit: str
+    layout: Callable[[int], Layout | None]
 
     @property
     def table(self) -> str:
         return f"gold.{self.name}"
 
 
-REVENUE = Mart("revenue_metrics", revenue_metrics, "total_revenue", lambda _: Layout("year_month"))
-CUSTOMERS = Mart("customer_metrics", customer_metrics, "total_spent", _by_customer)
-SELLERS = Mart("seller_metrics", seller_metrics, "total_revenue", lambda _: None)
+REVENUE = Mart("revenue_metrics", revenue_metrics, "total_revenue", "year_month", lambda _: Layout("year_month"))
+CUSTOMERS = Mart("customer_metrics", customer_metrics, "total_spent", "customer_id", _by_customer)
+SELLERS = Mart("seller_metrics", seller_metrics, "total_revenue", "seller_id", lambda _: None)
 MARTS = (REVENUE, CUSTOMERS, SELLERS)
 
 
-def refresh(tables: Tables, marts: tuple[Mart, ...] = MARTS) -> None:
+def store(tables: Tables, mart: Mart, orders_enriched: DataFrame, source_bytes: int) -> None:
+    """Replace one mart. `source_bytes`, the size of the item rows behind it, decides how finely it is cut."""
+    tables.replace(mart.table, mart.build(orders_enriched), mart.layout(source_bytes))
+
+
+def refresh(tables: Tables, marts: Sequence[Mart] = MARTS) -> None:
     """Replace the marts from one state of the stored Silver table."""
     silver = tables.read(ORDERS_ENRICHED)
-    run_together(tables.spark, lambda mart: tables.replace(mart.table, mart.build(silver), mart.layout(silver)), marts)
+    run_together(tables.spark, [partial(store, tables, mart, silver, planned_bytes(silver)) for mart in marts])
 
 
 def totals(tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.layers import gold, silver
 from stallbook.sources.exports import export_name, read_export
-from stallbook.sources.schemas import SOURCES
+from stallbook.sources.schemas import CATEGORY, SOURCES
 from stallbook.sources.scratch import materialize
 from stallbook.sources.warehouse import Tables, Warehouse
 
@@ -15,9 +15,8 @@ from stallbook.sources.warehouse import Tables, Warehouse
 class Marketplace:
     """The tables of all three layers for `data_dir`, which is a folder of Parquet exports or a warehouse.
 
-    A table that the warehouse holds is read from there. Any other is derived from the layer below, and Spark then
-    reads only the columns and runs only the steps that the caller's result needs. So every report works on a bare
-    export, and costs no joins at all on a refreshed warehouse.
+    A table is read from `tables` or from the warehouse in `data_dir` if either holds it. Any other is derived from
+    the layer below. So every report works on a bare export, and repeats no join on a refreshed warehouse.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, tables: Tables | None = None):
@@ -29,7 +28,7 @@ class Marketplace:
     def bronze(self, source: str) -> DataFrame:
         """One of the eight sources, with its declared columns."""
         if source not in self._bronze:
-            table = self._table(f"bronze.{source}", lambda: read_export(self.spark, self._data_dir, export_name(source)))
+            table = self._table(f"bronze.{source}", lambda: self._export(source))
             self._bronze[source] = table.select(*SOURCES[source].names)
         return self._bronze[source]
 
@@ -77,27 +76,56 @@ class Marketplace:
     def products_clean(self) -> DataFrame:
         return silver.clean_products(self.products, self.translation)
 
-    @cached_property
-    def orders_enriched(self) -> DataFrame:
-        return self._table(silver.ORDERS_ENRICHED, lambda: silver.enrich(self.bronze))
-
     @cached_property
     def reviews_clean(self) -> DataFrame:
         return self._table(silver.REVIEWS_CLEAN, lambda: silver.clean_reviews(self.reviews))
 
+    def sales(self, category: bool = False, seller_place: bool = False, true_days: bool = False) -> DataFrame:
+        """The rows of the wide Silver table. The category and the seller's place are only sure to be there on request.
+
+        With `true_days`, an unknown days_to_deliver is null instead of 0.
+        """
+        if holder := self._holder(silver.ORDERS_ENRICHED):
+            stored = holder.read(silver.ORDERS_ENRICHED)
+            return silver.restore_unknown_days(stored, self.orders_clean) if true_days else stored
+        # Exports hold each product and seller once, so a join that adds no wanted column changes nothing. Tables
+        # loaded from CSV files may repeat keys, and then the join decides the number of rows.
+        joined = silver.join_sources(
+            self.bronze,
+            category=category or self._is_loaded("products") or self._is_loaded("category_translation"),
+            seller_place=seller_place or self._is_loaded("sellers"),
+        )
+        # Exported orders all have an id. Leaving it untouched lets a count of distinct orders reuse the join's shuffle.
+        unfilled = {"order_id": not self._is_loaded("orders"), "days_to_deliver": true_days}
+        return silver.fill_defaults(joined, leave=[name for name, applies in unfilled.items() if applies])
+
     @cached_property
-    def revenue_metrics(self) -> DataFrame:
-        return self._table(gold.REVENUE.table, lambda: gold.revenue_metrics(self.orders_enriched))
+    def category_revenue(self) -> DataFrame:
+        """Rows whose total_revenue adds up by month and category: the revenue mart, or else the single items."""
+        rows = self._table(
+            gold.REVENUE.table,
+            lambda: self.sales(category=True).withColumnRenamed("total_item_value", "total_revenue"),
+        )
+        return rows.select("year_month", CATEGORY, "total_revenue")
 
     @cached_property
     def customer_metrics(self) -> DataFrame:
-        return self._table(gold.CUSTOMERS.table, lambda: gold.customer_metrics(self.orders_enriched))
+        return self._table(gold.CUSTOMERS.table, lambda: gold.customer_metrics(self.sales()))
 
     @cached_property
     def seller_metrics(self) -> DataFrame:
         # Sellers are compared with totals over all sellers, which takes two passes, so the mart is built only once.
-        return self._table(gold.SELLERS.table, lambda: materialize(gold.seller_metrics(self.orders_enriched)))
+        return self._table(gold.SELLERS.table, lambda: materialize(gold.seller_metrics(self.sales(seller_place=True))))
+
+    def _export(self, source: str) -> DataFrame:
+        return read_export(self.spark, self._data_dir, export_name(source))
+
+    def _is_loaded(self, source: str) -> bool:
+        return self._holder(f"bronze.{source}") is not None
+
+    def _holder(self, name: str) -> Tables | None:
+        return next((tables for tables in self._stored if name in tables), None)
 
     def _table(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        holder = next((tables for tables in self._stored if name in tables), None)
+        holder = self._holder(name)
         return holder.read(name) if holder else derive()

@@ -1,13 +1,14 @@
 """The full refresh: CSV files to Bronze, Silver, Gold and the board digest, resuming after a stop."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import sum_amounts
 from stallbook.layers import bronze, gold, silver
+from stallbook.layers.marketplace import Marketplace
 from stallbook.operators.rows import union_all
 from stallbook.reports import board
 from stallbook.sources.schemas import SOURCES
@@ -48,6 +49,15 @@ def run(warehouse: Warehouse, files: DataFrame | None, layers: Sequence[str] = L
         log.info("Published the %s layer of %s", layer, warehouse.root)
 
 
+def build_missing(tables: Tables, data_dir: str, wanted: Collection[str]) -> None:
+    """Build those `wanted` Silver and Gold tables that aren't stored yet, and the Silver table under any mart."""
+    marts = [mart for mart in gold.MARTS if mart.table in wanted and mart.table not in tables]
+    if silver.ORDERS_ENRICHED not in tables and (marts or silver.ORDERS_ENRICHED in wanted):
+        silver.store_orders_enriched(tables, Marketplace(tables.spark, data_dir, tables).bronze)
+    if marts:
+        gold.refresh(tables, marts)
+
+
 def table_report(tables: Tables) -> DataFrame:
     """Row count and revenue of each refreshed table. Silver and the three marts must show the same revenue."""
     reports = []

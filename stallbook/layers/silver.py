@@ -1,6 +1,8 @@
 """Silver: each source is cleaned on its own, then all are joined into one row per item of a delivered order."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +10,21 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import item_cents, sum_amounts, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import days_between, month_of, parse_date, parse_time
-from stallbook.operators.joins import hot_keys, join_children
+from stallbook.operators.joins import hot_keys, join_children, lookup
 from stallbook.operators.rows import union_all
 from stallbook.session import run_together
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.warehouse import Layout, Tables
 
+log = logging.getLogger(__name__)
+
 # Gives the Bronze table of a source name.
 Bronze = Callable[[str], DataFrame]
 
 ORDERS_ENRICHED = "silver.orders_enriched"
 REVIEWS_CLEAN = "silver.reviews_clean"
+# The rows that merges took out of the wide table (sign -1) and put into it (sign 1) since it was last replaced.
+CHANGE_LOG = "silver.change_log"
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "purchase_date", "year_month", "days_to_deliver", "is_late")
 ENRICHED_COLUMNS = (
@@ -122,39 +128,62 @@ def clean_reviews(order_reviews: DataFrame) -> DataFrame:
 def enrich(bronze: Bronze) -> DataFrame:
     """Every item of every delivered order with its customer, category, seller and payment.
 
-    All joins keep unmatched rows, and a repeated key multiplies rows. The payment columns describe the whole order
-    and repeat on each of its rows, so they must not be summed here. Missing text becomes '' and missing numbers 0.
+    The payment columns describe the whole order and repeat on each of its rows, so they must not be summed here.
+    """
+    return fill_defaults(join_sources(bronze))
+
+
+def join_sources(bronze: Bronze, category: bool = True, seller_place: bool = True) -> DataFrame:
+    """The joins behind `enrich`. All keep unmatched rows, and a repeated key multiplies rows.
 
     Each side is completed while it is still narrow. Payments and items then join by the same key and share one
-    shuffle of the orders.
+    shuffle of the orders. Turning off `category` or `seller_place` leaves out those columns and their join.
     """
     orders = (
         clean_orders(bronze("orders"))
         .join(clean_customers(bronze("customers")), "customer_id", "left")
         .join(clean_payments(bronze("order_payments")), "order_id", "left")
     )
-    items = (
-        clean_items(bronze("order_items"))
-        .join(clean_products(bronze("products"), bronze("category_translation")), "product_id", "left")
-        .join(clean_sellers(bronze("sellers")), "seller_id", "left")
-    )
+    items = clean_items(bronze("order_items"))
+    if category:
+        items = items.join(clean_products(bronze("products"), bronze("category_translation")), "product_id", "left")
+    if seller_place:
+        items = items.join(clean_sellers(bronze("sellers")), "seller_id", "left")
     joined = join_children(orders, items, "order_id", hot_keys(bronze("order_items"), "order_id"))
-    return joined.select(*ENRICHED_COLUMNS).fillna("").fillna(0)
+    return joined.select(*sorted(joined.columns, key=ENRICHED_COLUMNS.index))
+
+
+def fill_defaults(rows: DataFrame, leave: Collection[str] = ()) -> DataFrame:
+    """Turn missing text into '' and missing numbers into 0, except in the columns to `leave`. Dates stay null."""
+    columns = [name for name in rows.columns if name not in leave]
+    return rows.fillna("", columns).fillna(0, columns)
+
+
+def restore_unknown_days(orders_enriched: DataFrame, orders_clean: DataFrame) -> DataFrame:
+    """Undo the filling of days_to_deliver. Only the few orders without a value take part in the join."""
+    days = F.col("days_to_deliver")
+    unmeasured = orders_clean.where(days.isNull()).select("order_id", F.lit(True).alias("unmeasured")).distinct()
+    marked = lookup(orders_enriched, unmeasured, "order_id")
+    return marked.withColumn("days_to_deliver", F.when(F.isnull("unmeasured") | (days != 0), days)).drop("unmeasured")
 
 
 def store_orders_enriched(tables: Tables, bronze: Bronze) -> None:
     """Replace the wide table. It is stored by purchase month, the unit in which it is later kept current."""
-    tables.replace(ORDERS_ENRICHED, enrich(bronze), Layout("year_month"))
+    stored = tables.replace(ORDERS_ENRICHED, enrich(bronze), Layout("year_month"))
+    log.info("Stored %d rows in %s", stored.count(), ORDERS_ENRICHED)
+    tables.create(CHANGE_LOG, tables.schema(ORDERS_ENRICHED).add("merge_no", "long").add("sign", "integer"))
 
 
 def store_reviews_clean(tables: Tables, bronze: Bronze) -> None:
     """Replace the table of commented reviews."""
-    tables.replace(REVIEWS_CLEAN, clean_reviews(bronze("order_reviews")))
+    stored = tables.replace(REVIEWS_CLEAN, clean_reviews(bronze("order_reviews")))
+    log.info("Stored %d rows in %s", stored.count(), REVIEWS_CLEAN)
 
 
 def refresh(tables: Tables, bronze: Bronze) -> None:
     """Replace both Silver tables."""
-    run_together(tables.spark, lambda store: store(tables, bronze), [store_orders_enriched, store_reviews_clean])
+    steps = [partial(store, tables, bronze) for store in (store_orders_enriched, store_reviews_clean)]
+    run_together(tables.spark, steps)
 
 
 def stage_counts(tables: Tables, bronze: Bronze) -> DataFrame:

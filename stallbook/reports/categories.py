@@ -9,20 +9,20 @@ from stallbook.operators.ordered import OrderedGroups
 from stallbook.sources.schemas import CATEGORY
 
 
-def monthly_cents(orders_enriched: DataFrame) -> DataFrame:
+def monthly_cents(revenue_metrics: DataFrame) -> DataFrame:
     """Revenue in `cents` per category and `month` number, for the months in which the category has rows."""
     return (
-        orders_enriched.where(F.col("year_month") != "")
+        revenue_metrics.where(F.col("year_month") != "")
         .groupBy(CATEGORY, "year_month")
-        .agg(sum_cents("total_item_value").alias("cents"))
+        .agg(sum_cents("total_revenue").alias("cents"))
         .select(CATEGORY, month_number("year_month").alias("month"), "cents")
     )
 
 
-def decline_streaks(orders_enriched: DataFrame, min_months: int = 3) -> DataFrame:
+def decline_streaks(revenue_metrics: DataFrame, min_months: int = 3) -> DataFrame:
     """Unbroken runs of at least `min_months` calendar months in each of which a category's revenue fell."""
     by_month = Window.partitionBy(CATEGORY).orderBy("month")
-    months = _with_quiet_months(monthly_cents(orders_enriched)).withColumn("before", F.lag("cents").over(by_month))
+    months = _with_quiet_months(monthly_cents(revenue_metrics)).withColumn("before", F.lag("cents").over(by_month))
     # Within a run, the month and its place among the falling months grow together, so their difference names it.
     run = F.col("month") - F.row_number().over(by_month)
     return (
@@ -59,11 +59,11 @@ def _with_quiet_months(monthly: DataFrame) -> DataFrame:
     )
 
 
-def year_over_year(orders_enriched: DataFrame) -> DataFrame:
+def year_over_year(revenue_metrics: DataFrame) -> DataFrame:
     """Each category's month beside the same month a year earlier, with its revenue over the last twelve months."""
     by_month = Window.partitionBy(CATEGORY).orderBy("month")
     year_before = F.sum("cents").over(by_month.rangeBetween(-12, -12))
-    return monthly_cents(orders_enriched).select(
+    return monthly_cents(revenue_metrics).select(
         CATEGORY,
         month_text("month").alias("year_month"),
         to_amount("cents").alias("monthly_revenue"),

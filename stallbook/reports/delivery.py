@@ -107,24 +107,22 @@ def by_review_score(orders_clean: DataFrame, order_reviews: DataFrame) -> DataFr
     )
 
 
-def lanes(orders_enriched: DataFrame, orders_clean: DataFrame) -> DataFrame:
-    """Orders, days, late rate and freight's share of the value on each route from seller state to customer state."""
+def lanes(orders_enriched: DataFrame) -> DataFrame:
+    """Orders, days, late rate and freight's share of the value on each route from seller state to customer state.
+
+    Unknown days must be null in `orders_enriched`, not 0.
+    """
     lane = ["seller_state", "customer_state"]
     shipments = (
         orders_enriched.where((F.col("seller_state") != "") & (F.col("customer_state") != ""))
-        .groupBy(*lane, "order_id", "is_late")
+        .groupBy(*lane, "order_id", "is_late", "days_to_deliver")
         .agg(sum_cents("price").alias("price"), sum_cents("freight_value").alias("freight"))
     )
-    # The wide table shows unknown days as 0, so they are taken from the cleaned orders.
-    return (
-        shipments.join(orders_clean.select("order_id", "days_to_deliver"), "order_id", "left")
-        .groupBy(*lane)
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.avg("days_to_deliver").alias("avg_delivery_days"),
-            share_where("is_late").alias("late_rate"),
-            F.try_divide(F.sum("freight"), F.sum("price") + F.sum("freight")).alias("freight_share"),
-        )
+    return shipments.groupBy(*lane).agg(
+        F.count("*").alias("total_orders"),
+        F.avg("days_to_deliver").alias("avg_delivery_days"),
+        share_where("is_late").alias("late_rate"),
+        F.try_divide(F.sum("freight"), F.sum("price") + F.sum("freight")).alias("freight_share"),
     )
 
 

@@ -7,12 +7,13 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.rows import literal_rows
 from stallbook.reports.board import QUESTIONS
 
 INSIGHTS = "gold.executive_insights"
+REPORT_FILE = "reports/executive_insights.md"
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,10 @@ def write_insights(digest: DataFrame) -> list[Insight]:
     return [writer([rows[rank] for rank in sorted(rows)]) for writer, rows in zip(writers, ranked.values())]
 
 
-def as_table(digest: DataFrame, insights: list[Insight]) -> DataFrame:
+def as_table(spark: SparkSession, insights: list[Insight]) -> DataFrame:
     """The insights as rows, numbered like the digest's questions."""
     rows = [{"question": number, **asdict(insight)} for number, insight in zip(QUESTIONS, insights)]
-    return literal_rows(digest.sparkSession, rows, "question int, title string, finding string, action string")
+    return literal_rows(spark, rows, "question int, title string, finding string, action string")
 
 
 def as_markdown(insights: list[Insight]) -> str:

@@ -7,7 +7,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
@@ -37,9 +36,9 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return apply_default_settings(builder.getOrCreate())
 
 
-def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run `action` on a handful of items at once, so that small writes don't leave the cluster idle."""
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a handful of independent steps at once, so that small writes don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
         # Each thread gets its own copy of the caller's job group and tags.
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [run.result() for run in runs]

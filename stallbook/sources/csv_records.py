@@ -4,6 +4,8 @@ Spark's CSV file reader cannot tell a short record from an overlong one, nor ref
 carry on. So files are first cut into records here, each with a verdict, and `from_csv` then reads the good ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -33,7 +35,7 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _CSV_OPTIONS = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
 
 
-def split_records(files: DataFrame, sources: tuple[str, ...] = tuple(SOURCES)) -> DataFrame:
+def split_records(files: DataFrame, sources: Sequence[str] = tuple(SOURCES)) -> DataFrame:
     """Cut the files of `sources` into (file_id, source_table, record_no, record, verdict) rows.
 
     Empty lines are skipped. A refused file gives a single row that holds its whole content.
@@ -110,7 +112,7 @@ def _header_pattern(source: str) -> str:
     return rf"\A(?i){names}(?:\r?\n|\z)"
 
 
-def _width(sources: tuple[str, ...]) -> Column:
+def _width(sources: Sequence[str]) -> Column:
     return by_source({source: F.lit(len(SOURCES[source])) for source in sources})
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.session import apply_default_settings
+from stallbook.sources.files import Storage
 from stallbook.sources.schemas import LANDING_FILES, ORDER_UPDATES, SOURCES
 
 
@@ -21,6 +22,10 @@ SCHEMAS = {
 BYTES_PER_BATCH = 64 * 2**30
 
 
+def has_export(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return Storage(spark, data_dir).exists(f"{data_dir}/{table}.parquet")
+
+
 def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table with its declared schema, which saves a pass over the files' footers."""
     return apply_default_settings(spark).read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")

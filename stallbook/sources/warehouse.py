@@ -1,7 +1,7 @@
 """Named Parquet tables that jobs replace all at once or not at all.
 
-Overwriting a Parquet folder in place leaves half a table behind when a job stops. So a job writes into new
-folders, and then publishes one small JSON file that lists the current folders of every table. Readers see the
+Overwriting a Parquet folder in place leaves half a table behind when a job stops. So a job writes plain Parquet into
+new folders, and then publishes one small JSON file that lists the current folders of every table. Readers see the
 tables from before the job or from after it. Nothing is overwritten or deleted, so a rerun is always safe.
 """
 
@@ -65,6 +65,9 @@ class Tables:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
+
     def layout(self, name: str) -> Layout | None:
         layout = self._entry(name)["layout"]
         return Layout(**layout) if layout else None
@@ -77,34 +80,34 @@ class Tables:
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """Read a table, or some of its parts. The result keeps showing this state after later changes."""
-        schema = StructType.fromJson(self._entry(name)["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(name, parts))
+        return self._read(self.schema(name), self.folders(name, parts))
 
     def parts_of(self, name: str, rows: DataFrame) -> list[str]:
-        """The parts of a table that `rows` fall into. There are no more than it has months or buckets."""
-        layout = self.layout(name)
-        if layout is None:
-            return [WHOLE_TABLE]
-        return [row[PART] for row in rows.select(layout.part().alias(PART)).distinct().collect()]
+        """The stored parts of a table that `rows` fall into. There are no more than it has months or buckets."""
+        layout, stored = self.layout(name), list(self._entry(name)["parts"])
+        if layout is None or not stored:
+            return stored
+        touched = {row[PART] for row in rows.select(layout.part().alias(PART)).distinct().collect()}
+        return [part for part in stored if part in touched]
 
     def create(self, name: str, schema: StructType | str, layout: Layout | None = None) -> None:
         """Start a table without rows, in place of any table of that name."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables[name] = {"schema": schema.jsonValue(), "layout": layout and asdict(layout), "parts": {}}
-
-    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Make `rows` the whole content of a table."""
-        self.create(name, rows.schema, layout)
-        self.add(name, rows)
-
-    def add(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Add `rows` to a table and drop what the parts in `replacing` held. Other files stay untouched."""
-        entry = self._entry(name)
-        rows = rows.select(*StructType.fromJson(entry["schema"]).names)
-        parts = {part: folders for part, folders in entry["parts"].items() if part not in replacing}
-        for part, folder in self._write(name, rows).items():
-            parts[part] = [*parts.get(part, []), folder]
-        self._tables[name] = {**entry, "parts": parts}
+        self._set(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, layout, {})
+
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Make `rows` the whole content of a table, and return them as stored."""
+        written = self._write(name, rows, layout)
+        self._set(name, rows.schema, layout, {part: [folder] for part, folder in written.items()})
+        return self.read(name)
+
+    def add(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
+        """Add `rows` to a table in place of what the parts in `replacing` held, and return them as stored."""
+        schema, layout = self.schema(name), self.layout(name)
+        written = self._write(name, rows.select(*schema.names), layout)
+        parts = {part: folders for part, folders in self._entry(name)["parts"].items() if part not in replacing}
+        parts |= {part: [*parts.get(part, []), folder] for part, folder in written.items()}
+        self._set(name, schema, layout, parts)
+        return self._read(schema, [f"{self._warehouse.root}/{folder}" for folder in written.values()])
 
     def progress(self, job: str) -> Any:
         """What `job` last recorded, or None."""
@@ -122,10 +125,20 @@ class Tables:
             raise LookupError(f"No table {name} in {self._warehouse.root}; run the job that builds it first.")
         return self._tables[name]
 
-    def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
+    def _set(self, name: str, schema: StructType, layout: Layout | None, parts: dict[str, list[str]]) -> None:
+        columns = schema.toNullable().jsonValue()
+        self._tables[name] = {"schema": columns, "layout": layout and asdict(layout), "parts": parts}
+
+    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            # The optimizer knows this to be empty, and drops the joins and unions that it takes part in.
+            return self.spark.range(0).select().to(schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout | None) -> dict[str, str]:
+        """Write `rows` to a new place, and return the folder of each part."""
         folder = f"{name.replace('.', '/')}/{uuid.uuid4().hex}"
         path = f"{self._warehouse.root}/{folder}"
-        layout = self.layout(name)
         if layout is None:
             rows.write.parquet(path)
             return {WHOLE_TABLE: folder}
