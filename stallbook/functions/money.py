@@ -13,8 +13,8 @@ WIDE_INTEGER = "decimal(30,0)"
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """An amount as a whole number of cents."""
-    return F.rint(as_column(amount) * 100).cast("long")
+    """An amount as a whole number of cents. One too large for 64 bits counts as missing, and stops no job."""
+    return F.rint(as_column(amount) * 100).try_cast("long")
 
 
 def to_amount(cents: ColumnOrName) -> Column:

@@ -25,9 +25,7 @@ def parse_date(text: ColumnOrName) -> Column:
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from `start` to `end`, taken downwards: minus half a second gives -1."""
-    start, end = as_column(start), as_column(end)
-    truncated = (end - start).cast("long")
-    return F.when(end >= start, truncated).otherwise(F.floor((end - start).cast("decimal(18,6)")).cast("long"))
+    return F.floor((as_column(end) - as_column(start)).cast("decimal(18,6)")).cast("long")
 
 
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

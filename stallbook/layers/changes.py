@@ -1,8 +1,8 @@
 """Keeping the layers current from the change feed of orders, without a full reload.
 
 A batch of updates is carried through every stored table that depends on the orders, and all are published
-together, so the layers never disagree. Orders and Silver are stored by purchase month. Changes mostly concern recent
-orders, so a batch rewrites a few months and leaves the files of all others alone.
+together, so the layers never disagree. Orders, Silver and the revenue mart are stored by purchase month. Changes mostly
+concern recent orders, so a batch rewrites a few months and leaves the files of all others alone.
 """
 
 from functools import partial
@@ -13,20 +13,18 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import to_amount, to_cents
 from stallbook.layers import gold, silver
 from stallbook.layers.bronze import ORDERS
-from stallbook.layers.silver import CHANGE_LOG, ENRICHED_COLUMNS, ORDERS_ENRICHED, Bronze
-from stallbook.operators.merges import latest, merge_latest, replace_rows
+from stallbook.layers.marketplace import Marketplace
+from stallbook.layers.silver import CHANGE_LOG, ENRICHED_COLUMNS, ORDERS_ENRICHED
+from stallbook.operators.joins import with_keys_of
+from stallbook.operators.merges import Upsert, replace_rows, upsert
 from stallbook.reports import board
 from stallbook.session import run_together
 from stallbook.sources.schemas import ORDER_UPDATES
-from stallbook.sources.scratch import staged
-from stallbook.sources.warehouse import Layout, Tables
+from stallbook.sources.warehouse import NO_MONTH, Layout, Tables
 
 # The update that happened last wins, whenever it arrives. Of two in the same instant, the greater id does.
 VERSION = ("changed_at", "update_id")
 
-# The sources that can be narrowed to a set of orders before they are joined, each with its link to the orders.
-ORDER_LINKS = {"order_items": "order_id", "order_payments": "order_id", "customers": "customer_id"}
-
 
 def has_versioned_orders(tables: Tables) -> bool:
     """Whether the stored orders can take updates. After a full load they cannot, and the feed has to start over."""
@@ -35,27 +33,27 @@ def has_versioned_orders(tables: Tables) -> bool:
 
 def store_versioned_orders(tables: Tables, orders: DataFrame) -> None:
     """Store the orders by purchase month, with room to note the update that each row came from."""
+    if CHANGE_LOG in tables and tables.folders(CHANGE_LOG):
+        raise RuntimeError("Silver holds updates that the reloaded orders lack. Refresh Silver and Gold first.")
     unversioned = {name: F.lit(None).cast(ORDER_UPDATES[name].dataType) for name in VERSION}
     tables.replace(ORDERS, orders.withColumns(unversioned), Layout("order_purchase_timestamp"))
 
 
-def apply_updates(tables: Tables, bronze: Bronze, updates: DataFrame) -> None:
-    """Merge `updates` into the orders, and from there into Silver, the marts and the digest where those are stored."""
-    with staged(latest(updates.select(*tables.schema(ORDERS).names), "order_id", VERSION), tables.spark) as incoming:
-        merged = merge_latest(tables, ORDERS, incoming, "order_id", VERSION)
-        if ORDERS_ENRICHED not in tables:
-            return
-        logged = _log_changes(tables, bronze, merged.rows, incoming.select("order_id"))
-
-    added = logged.where(F.col("sign") > 0).select(*ENRICHED_COLUMNS)
-    changed_months = replace_rows(tables, ORDERS_ENRICHED, "order_id", logged, added).rows
-
-    def update(mart: gold.Mart) -> None:
-        touched = logged.select(mart.unit).distinct()
-        source = changed_months if mart.unit == "year_month" else tables.read(ORDERS_ENRICHED)
-        replace_rows(tables, mart.table, mart.unit, touched, mart.build(source.join(touched, mart.unit, "semi")))
+def apply_updates(tables: Tables, data_dir: str, updates: DataFrame) -> None:
+    """Merge `updates` into the orders, and from there into Silver, the marts and the digest where those are stored.
 
-    run_together(tables.spark, [partial(update, mart) for mart in gold.MARTS if mart.table in tables])
+    Sources that `tables` doesn't hold are read from `data_dir`.
+    """
+    marts = [mart for mart in gold.MARTS if mart.table in tables]
+    with upsert(tables, ORDERS, updates, "order_id", VERSION) as orders:
+        if not orders.rewrite.parts:
+            return
+        market = Marketplace(tables.spark, data_dir, tables)
+        if ORDERS_ENRICHED in tables:
+            touched = _update_silver(tables, market, orders)
+        elif marts:
+            touched = _touched_sales(market, orders)
+        run_together(tables.spark, [partial(_update_mart, tables, market, mart, touched) for mart in marts])
     if board.DIGEST in tables:
         board.store_digest(tables)
 
@@ -67,7 +65,7 @@ def changed_orders(change_log: DataFrame) -> DataFrame:
     """
     sign, merge_no = F.col("sign"), F.col("merge_no")
     # Rows are compared by a sum of 64-bit hashes, which keeps the shuffle to one narrow row per order and merge.
-    content = F.xxhash64(F.to_json(F.struct(*ENRICHED_COLUMNS))).cast("decimal(20,0)")
+    content = F.xxhash64(*ENRICHED_COLUMNS).cast("decimal(20,0)")
     merges = change_log.groupBy("order_id", merge_no).agg(
         F.count_if(sign < 0).alias("removed"),
         F.count_if(sign > 0).alias("added"),
@@ -86,18 +84,31 @@ def changed_orders(change_log: DataFrame) -> DataFrame:
     )
 
 
-def _log_changes(tables: Tables, bronze: Bronze, orders: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """Log the stored and the rebuilt Silver rows of `order_ids`, and return those entries."""
-    changed = orders.join(order_ids, "order_id", "semi")
-    keys = {"order_id": order_ids, "customer_id": changed.select("customer_id").distinct()}
-
-    def narrowed(source: str) -> DataFrame:
-        if source in ORDER_LINKS:
-            return bronze(source).join(keys[ORDER_LINKS[source]], ORDER_LINKS[source], "semi")
-        return changed if source == "orders" else bronze(source)
-
+def _update_silver(tables: Tables, market: Marketplace, orders: Upsert) -> DataFrame:
+    """Swap the Silver rows of the changed orders for rebuilt ones. Both are logged, and those entries returned."""
+    # An unreadable purchase time may look like some month to Bronze, but has none in Silver.
+    months = tables.read(ORDERS_ENRICHED, {*orders.rewrite.parts, NO_MONTH})
+    removed = months.join(orders.after, "order_id", "semi").withColumn("sign", F.lit(-1))
+    added = silver.enrich(market.bronze, only_orders=orders.after).withColumn("sign", F.lit(1))
     merge_no = (tables.progress(CHANGE_LOG) or 0) + 1
     tables.record_progress(CHANGE_LOG, merge_no)
-    removed = tables.read(ORDERS_ENRICHED).join(order_ids, "order_id", "semi").withColumn("sign", F.lit(-1))
-    added = silver.enrich(narrowed).withColumn("sign", F.lit(1))
-    return tables.add(CHANGE_LOG, removed.unionByName(added).withColumn("merge_no", F.lit(merge_no).cast("long")))
+    logged = tables.add(CHANGE_LOG, removed.unionByName(added).withColumn("merge_no", F.lit(merge_no).cast("long")))
+    replace_rows(tables, ORDERS_ENRICHED, "order_id", logged, logged.where(F.col("sign") > 0).drop("sign", "merge_no"))
+    return logged
+
+
+def _touched_sales(market: Marketplace, orders: Upsert) -> DataFrame:
+    """The months, customers and sellers that the changed orders leave or enter, for marts kept without Silver."""
+    delivered = silver.clean_orders(orders.before.unionByName(orders.after))
+    sellers = market.items.join(orders.after, "order_id", "semi").select("order_id", "seller_id").distinct()
+    return delivered.join(sellers, "order_id", "left").fillna("")
+
+
+def _update_mart(tables: Tables, market: Marketplace, mart: gold.Mart, touched: DataFrame) -> None:
+    """Rebuild the rows of the `touched` units. Distinct counts and first dates could not be patched by subtraction."""
+    if mart.unit == "year_month":
+        months = tables.parts_of(mart.table, touched)
+        tables.add(mart.table, mart.build(market.sales(*mart.details, months=months)), replacing=months)
+    else:
+        sales = with_keys_of(market.sales(*mart.details), touched, mart.unit)
+        replace_rows(tables, mart.table, mart.unit, touched, mart.build(sales))

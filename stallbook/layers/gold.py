@@ -12,10 +12,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import sum_amounts, sum_or_zero
-from stallbook.layers.silver import ORDERS_ENRICHED
-from stallbook.operators.joins import planned_bytes
-from stallbook.operators.rows import union_all
+from stallbook.functions.money import sum_amounts, to_amount, to_cents
+from stallbook.layers.silver import BY_MONTH, ORDERS_ENRICHED, SELLER_PLACE
+from stallbook.operators.rows import column_sums
+from stallbook.operators.sizes import planned_bytes
 from stallbook.session import run_together
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.warehouse import Layout, Tables
@@ -64,22 +64,33 @@ def _by_customer(source_bytes: int) -> Layout:
 
 @dataclass(frozen=True)
 class Mart:
-    """How a mart is built from Silver and stored. Its rows with one value of `unit` are rebuilt together."""
+    """How a mart is built from Silver and stored."""
 
     name: str
     build: Callable[[DataFrame], DataFrame]
     revenue_column: str
+    # The mart's rows with one value of this column are rebuilt together when an order changes.
     unit: str
-    layout: Callable[[int], Layout | None]
+    # Those of Silver's details that `build` reads.
+    details: tuple[str, ...] = ()
+    # How the table is cut, given the size of the item rows behind it.
+    layout: Callable[[int], Layout | None] = lambda _: None
 
     @property
     def table(self) -> str:
         return f"gold.{self.name}"
 
 
-REVENUE = Mart("revenue_metrics", revenue_metrics, "total_revenue", "year_month", lambda _: Layout("year_month"))
-CUSTOMERS = Mart("customer_metrics", customer_metrics, "total_spent", "customer_id", _by_customer)
-SELLERS = Mart("seller_metrics", seller_metrics, "total_revenue", "seller_id", lambda _: None)
+REVENUE = Mart(
+    "revenue_metrics",
+    revenue_metrics,
+    "total_revenue",
+    unit="year_month",
+    details=(CATEGORY, "payment_type"),
+    layout=lambda _: BY_MONTH,
+)
+CUSTOMERS = Mart("customer_metrics", customer_metrics, "total_spent", unit="customer_id", layout=_by_customer)
+SELLERS = Mart("seller_metrics", seller_metrics, "total_revenue", unit="seller_id", details=SELLER_PLACE)
 MARTS = (REVENUE, CUSTOMERS, SELLERS)
 
 
@@ -96,12 +107,10 @@ def refresh(tables: Tables, marts: Sequence[Mart] = MARTS) -> None:
 
 def totals(tables: Tables) -> DataFrame:
     """Rows, orders and revenue of each stored mart. The three revenues must be equal."""
-    return union_all(
-        tables.read(mart.table).select(
-            F.lit(mart.name).alias("mart"),
-            F.count("*").alias("row_count"),
-            sum_or_zero("total_orders").alias("order_count"),
-            sum_amounts(mart.revenue_column).alias("revenue"),
-        )
+    marts = {
+        mart.name: tables.read(mart.table)
+        .select(F.lit(1), "total_orders", to_cents(mart.revenue_column))
+        .toDF("row_count", "order_count", "revenue")
         for mart in MARTS
-    )
+    }
+    return column_sums(marts, "mart").withColumn("revenue", to_amount("revenue"))

@@ -1,11 +1,12 @@
 """One place to get any table from, whether it is stored already or has to be derived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.layers import gold, silver
+from stallbook.operators.sizes import planned_bytes
 from stallbook.sources.exports import export_name, read_export
 from stallbook.sources.schemas import CATEGORY, SOURCES
 from stallbook.sources.scratch import materialize
@@ -28,8 +29,8 @@ class Marketplace:
     def bronze(self, source: str) -> DataFrame:
         """One of the eight sources, with its declared columns."""
         if source not in self._bronze:
-            table = self._table(f"bronze.{source}", lambda: self._export(source))
-            self._bronze[source] = table.select(*SOURCES[source].names)
+            table, names = self._table(f"bronze.{source}", lambda: self._export(source)), SOURCES[source].names
+            self._bronze[source] = table.select(*names) if self._is_loaded(source) else table
         return self._bronze[source]
 
     def bronze_tables(self) -> dict[str, DataFrame]:
@@ -72,50 +73,56 @@ class Marketplace:
     def orders_clean(self) -> DataFrame:
         return silver.clean_orders(self.orders)
 
-    @cached_property
-    def products_clean(self) -> DataFrame:
-        return silver.clean_products(self.products, self.translation)
-
     @cached_property
     def reviews_clean(self) -> DataFrame:
         return self._table(silver.REVIEWS_CLEAN, lambda: silver.clean_reviews(self.reviews))
 
-    def sales(self, category: bool = False, seller_place: bool = False, true_days: bool = False) -> DataFrame:
-        """The rows of the wide Silver table. The category and the seller's place are only sure to be there on request.
+    def sales(self, *details: str, months: Collection[str] | None = None, true_days: bool = False) -> DataFrame:
+        """The rows of the wide Silver table. Of `silver.DETAILS`, only the named columns are sure to be there.
 
-        With `true_days`, an unknown days_to_deliver is null instead of 0.
+        `months` keeps only those parts of the table. With `true_days`, an unknown days_to_deliver is null, not 0.
         """
         if holder := self._holder(silver.ORDERS_ENRICHED):
-            stored = holder.read(silver.ORDERS_ENRICHED)
+            stored = holder.read(silver.ORDERS_ENRICHED, months)
             return silver.restore_unknown_days(stored, self.orders_clean) if true_days else stored
         # Exports hold each product and seller once, so a join that adds no wanted column changes nothing. Tables
         # loaded from CSV files may repeat keys, and then the join decides the number of rows.
-        joined = silver.join_sources(
-            self.bronze,
-            category=category or self._is_loaded("products") or self._is_loaded("category_translation"),
-            seller_place=seller_place or self._is_loaded("sellers"),
-        )
+        if any(map(self._is_loaded, ("products", "category_translation", "sellers"))):
+            details = (*details, CATEGORY, *silver.SELLER_PLACE)
+        joined = silver.join_sources(self.bronze, details)
+        if months is not None:
+            joined = joined.where(silver.BY_MONTH.part().isin(list(months)))
         # Exported orders all have an id. Leaving it untouched lets a count of distinct orders reuse the join's shuffle.
         unfilled = {"order_id": not self._is_loaded("orders"), "days_to_deliver": true_days}
         return silver.fill_defaults(joined, leave=[name for name, applies in unfilled.items() if applies])
 
+    @property
+    def sales_bytes(self) -> int:
+        """The stored size of the item rows behind `sales`."""
+        return planned_bytes(self._table(silver.ORDERS_ENRICHED, lambda: self.items))
+
     @cached_property
     def category_revenue(self) -> DataFrame:
         """Rows whose total_revenue adds up by month and category: the revenue mart, or else the single items."""
-        rows = self._table(
-            gold.REVENUE.table,
-            lambda: self.sales(category=True).withColumnRenamed("total_item_value", "total_revenue"),
+        return self._table(
+            gold.REVENUE.table, lambda: self.sales(CATEGORY).withColumnRenamed("total_item_value", "total_revenue")
         )
-        return rows.select("year_month", CATEGORY, "total_revenue")
 
     @cached_property
     def customer_metrics(self) -> DataFrame:
-        return self._table(gold.CUSTOMERS.table, lambda: gold.customer_metrics(self.sales()))
+        return self._table(gold.CUSTOMERS.table, lambda: self._build(gold.CUSTOMERS))
 
     @cached_property
     def seller_metrics(self) -> DataFrame:
-        # Sellers are compared with totals over all sellers, which takes two passes, so the mart is built only once.
-        return self._table(gold.SELLERS.table, lambda: materialize(gold.seller_metrics(self.sales(seller_place=True))))
+        return self._table(gold.SELLERS.table, lambda: self._build(gold.SELLERS))
+
+    @cached_property
+    def stored_seller_metrics(self) -> DataFrame:
+        """`seller_metrics` for reports that read it twice, to compare each seller with all."""
+        return self._table(gold.SELLERS.table, lambda: materialize(self.seller_metrics))
+
+    def _build(self, mart: gold.Mart) -> DataFrame:
+        return mart.build(self.sales(*mart.details))
 
     def _export(self, source: str) -> DataFrame:
         return read_export(self.spark, self._data_dir, export_name(source))

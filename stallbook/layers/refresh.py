@@ -6,10 +6,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import sum_amounts
+from stallbook.functions.money import to_amount, to_cents
 from stallbook.layers import bronze, gold, silver
 from stallbook.layers.marketplace import Marketplace
-from stallbook.operators.rows import union_all
+from stallbook.operators.rows import column_sums
 from stallbook.reports import board
 from stallbook.sources.schemas import SOURCES
 from stallbook.sources.warehouse import Tables, Warehouse
@@ -50,30 +50,36 @@ def run(warehouse: Warehouse, files: DataFrame | None, layers: Sequence[str] = L
 
 
 def build_missing(tables: Tables, data_dir: str, wanted: Collection[str]) -> None:
-    """Build those `wanted` Silver and Gold tables that aren't stored yet, and the Silver table under any mart."""
+    """Build those `wanted` Silver and Gold tables that aren't stored yet. Several marts share a stored Silver table."""
     marts = [mart for mart in gold.MARTS if mart.table in wanted and mart.table not in tables]
-    if silver.ORDERS_ENRICHED not in tables and (marts or silver.ORDERS_ENRICHED in wanted):
+    if silver.ORDERS_ENRICHED not in tables and (len(marts) > 1 or silver.ORDERS_ENRICHED in wanted):
         silver.store_orders_enriched(tables, Marketplace(tables.spark, data_dir, tables).bronze)
-    if marts:
+    if len(marts) == 1:
+        replace_mart(tables, data_dir, marts[0])
+    elif marts:
         gold.refresh(tables, marts)
 
 
+def replace_mart(tables: Tables, data_dir: str, mart: gold.Mart) -> None:
+    """Replace one mart. It reads Silver only once, so if Silver isn't stored, it is derived on the way."""
+    market = Marketplace(tables.spark, data_dir, tables)
+    gold.store(tables, mart, market.sales(*mart.details), market.sales_bytes)
+
+
 def table_report(tables: Tables) -> DataFrame:
     """Row count and revenue of each refreshed table. Silver and the three marts must show the same revenue."""
-    reports = []
-    for name, revenue_column in REVENUE_COLUMNS.items():
-        if name in tables:
-            layer, table_name = name.split(".")
-            revenue = sum_amounts(revenue_column) if revenue_column else F.lit(None).cast("double")
-            reports.append(
-                tables.read(name).select(
-                    F.lit(layer).alias("layer"),
-                    F.lit(table_name).alias("table_name"),
-                    F.count("*").alias("row_count"),
-                    revenue.alias("revenue"),
-                )
-            )
-    return union_all(reports)
+    figures = {
+        name: tables.read(name).select(F.lit(1), to_cents(revenue) if revenue else F.lit(0)).toDF("row_count", "cents")
+        for name, revenue in REVENUE_COLUMNS.items()
+        if name in tables
+    }
+    has_revenue = F.col("name").isin([name for name, revenue in REVENUE_COLUMNS.items() if revenue])
+    return column_sums(figures, "name").select(
+        F.substring_index("name", ".", 1).alias("layer"),
+        F.substring_index("name", ".", -1).alias("table_name"),
+        "row_count",
+        F.when(has_revenue, to_amount("cents")).alias("revenue"),
+    )
 
 
 def _rebuild(layer: str, tables: Tables, files: DataFrame | None) -> None:
@@ -89,6 +95,7 @@ def _rebuild(layer: str, tables: Tables, files: DataFrame | None) -> None:
 
 
 def _fingerprint(files: DataFrame | None) -> list:
+    """Tell deliveries apart by which files arrived when, without reading their content."""
     if files is None:
         raise ValueError("The Bronze layer needs files to load.")
-    return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_id", "source_table", "content"))).first())
+    return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_id", "source_table", "arrived_at"))).first())

@@ -1,6 +1,5 @@
 """Silver: each source is cleaned on its own, then all are joined into one row per item of a delivered order."""
 
-import logging
 from collections.abc import Callable, Collection
 from functools import partial
 
@@ -10,14 +9,13 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import item_cents, sum_amounts, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import days_between, month_of, parse_date, parse_time
-from stallbook.operators.joins import hot_keys, join_children, lookup
-from stallbook.operators.rows import union_all
+from stallbook.operators.joins import hot_keys, join_children, lookup, with_keys_of
+from stallbook.operators.rows import column_sums
+from stallbook.operators.sizes import broadcast_if_small
 from stallbook.session import run_together
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.warehouse import Layout, Tables
 
-log = logging.getLogger(__name__)
-
 # Gives the Bronze table of a source name.
 Bronze = Callable[[str], DataFrame]
 
@@ -26,9 +24,18 @@ REVIEWS_CLEAN = "silver.reviews_clean"
 # The rows that merges took out of the wide table (sign -1) and put into it (sign 1) since it was last replaced.
 CHANGE_LOG = "silver.change_log"
 
-ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "purchase_date", "year_month", "days_to_deliver", "is_late")
+# The columns of the wide table. The details at its end each need a join that many reports can do without.
+SELLER_PLACE = ("seller_city", "seller_state")
+PAYMENT = ("payment_type", "payment_installments", "payment_value")
+DETAILS = (CATEGORY, *SELLER_PLACE, *PAYMENT)
 ENRICHED_COLUMNS = (
-    *ORDER_COLUMNS,
+    "order_id",
+    "customer_id",
+    "order_status",
+    "purchase_date",
+    "year_month",
+    "days_to_deliver",
+    "is_late",
     "customer_city",
     "customer_state",
     "product_id",
@@ -36,13 +43,23 @@ ENRICHED_COLUMNS = (
     "price",
     "freight_value",
     "total_item_value",
-    CATEGORY,
-    "seller_city",
-    "seller_state",
-    "payment_type",
-    "payment_installments",
-    "payment_value",
+    *DETAILS,
 )
+BY_MONTH = Layout("year_month")
+
+# Short names for an order's times, each with the column that holds its text.
+ORDER_TIMES = {
+    "bought": "order_purchase_timestamp",
+    "approved": "order_approved_at",
+    "handed_over": "order_delivered_carrier_date",
+    "arrived": "order_delivered_customer_date",
+    "promised": "order_estimated_delivery_date",
+}
+
+
+def with_times(orders: DataFrame, *names: str) -> DataFrame:
+    """Add the named `ORDER_TIMES` as timestamps, null where the text is missing or unreadable."""
+    return orders.withColumns({name: parse_time(ORDER_TIMES[name]) for name in names})
 
 
 def is_delivered() -> Column:
@@ -51,26 +68,24 @@ def is_delivered() -> Column:
 
 
 def is_late() -> Column:
-    """Whether an order arrived after its promised time. An order that lacks either time is not late."""
-    late = parse_time("order_delivered_customer_date") > parse_time("order_estimated_delivery_date")
-    return F.coalesce(late, F.lit(False))
+    """Whether an order `arrived` after it was `promised`. An order that lacks either time is not late."""
+    return F.coalesce(F.col("arrived") > F.col("promised"), F.lit(False))
 
 
-def clean_orders(orders: DataFrame, *extra: Column | str) -> DataFrame:
-    """Delivered orders with purchase date and month, days to deliver and lateness, plus any `extra` columns.
+def clean_orders(orders: DataFrame, *more_times: str) -> DataFrame:
+    """Delivered orders with purchase date and month, days to deliver and lateness, plus any of the `ORDER_TIMES`.
 
     Unreadable times count as missing, and what depends on them stays null.
     """
-    purchased = parse_time("order_purchase_timestamp")
-    return orders.where(is_delivered()).select(
+    return with_times(orders.where(is_delivered()), "bought", "arrived", "promised", *more_times).select(
         "order_id",
         "customer_id",
         "order_status",
-        purchased.cast("date").alias("purchase_date"),
-        month_of(purchased).alias("year_month"),
-        days_between(purchased, parse_time("order_delivered_customer_date")).alias("days_to_deliver"),
+        F.to_date("bought").alias("purchase_date"),
+        month_of("bought").alias("year_month"),
+        days_between("bought", "arrived").alias("days_to_deliver"),
         is_late().alias("is_late"),
-        *extra,
+        *more_times,
     )
 
 
@@ -87,7 +102,20 @@ def clean_items(order_items: DataFrame) -> DataFrame:
 
 def clean_products(products: DataFrame, category_translation: DataFrame) -> DataFrame:
     """Every product with its English category name; null if it has no category or that has no translation."""
-    return products.join(category_translation, "product_category_name", "left").select("product_id", CATEGORY)
+    return _translated(products, category_translation).select("product_id", CATEGORY)
+
+
+def with_category(items: DataFrame, products: DataFrame, category_translation: DataFrame) -> DataFrame:
+    """Add each item's English category name, or null.
+
+    The items join the products as they are stored, and not `clean_products`, so the planner knows that side's size.
+    """
+    named = items.join(products.select("product_id", "product_category_name"), "product_id", "left")
+    return _translated(named, category_translation).drop("product_category_name")
+
+
+def _translated(rows: DataFrame, category_translation: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(category_translation), "product_category_name", "left")
 
 
 def clean_sellers(sellers: DataFrame) -> DataFrame:
@@ -125,32 +153,37 @@ def clean_reviews(order_reviews: DataFrame) -> DataFrame:
     )
 
 
-def enrich(bronze: Bronze) -> DataFrame:
+def enrich(bronze: Bronze, only_orders: DataFrame | None = None) -> DataFrame:
     """Every item of every delivered order with its customer, category, seller and payment.
 
     The payment columns describe the whole order and repeat on each of its rows, so they must not be summed here.
+    `only_orders` takes the place of the Bronze orders, to rebuild the rows of just those.
     """
-    return fill_defaults(join_sources(bronze))
+    return fill_defaults(join_sources(bronze, DETAILS, only_orders).select(*ENRICHED_COLUMNS))
 
 
-def join_sources(bronze: Bronze, category: bool = True, seller_place: bool = True) -> DataFrame:
-    """The joins behind `enrich`. All keep unmatched rows, and a repeated key multiplies rows.
+def join_sources(bronze: Bronze, details: Collection[str], only_orders: DataFrame | None = None) -> DataFrame:
+    """The joins behind `enrich`, without those that give none of the wanted `details`.
 
-    Each side is completed while it is still narrow. Payments and items then join by the same key and share one
-    shuffle of the orders. Turning off `category` or `seller_place` leaves out those columns and their join.
+    All keep unmatched rows, and a repeated key multiplies rows. Orders and items are each completed while they are
+    still narrow, and meet last. A dominant customer, product or seller lies on the kept side of its join, which
+    adaptive execution can split; a dominant order is left to `join_children`.
     """
-    orders = (
-        clean_orders(bronze("orders"))
-        .join(clean_customers(bronze("customers")), "customer_id", "left")
-        .join(clean_payments(bronze("order_payments")), "order_id", "left")
-    )
-    items = clean_items(bronze("order_items"))
-    if category:
-        items = items.join(clean_products(bronze("products"), bronze("category_translation")), "product_id", "left")
-    if seller_place:
+
+    def linked(source: str, key: str) -> DataFrame:
+        """An outer join passes all of its other side through a shuffle, so for a few orders that is cut down first."""
+        return bronze(source) if only_orders is None else with_keys_of(bronze(source), only_orders, key)
+
+    orders = clean_orders(bronze("orders") if only_orders is None else only_orders)
+    orders = orders.join(clean_customers(linked("customers", "customer_id")), "customer_id", "left")
+    if any(name in details for name in PAYMENT):
+        orders = lookup(orders, clean_payments(linked("order_payments", "order_id")), "order_id")
+    items = clean_items(linked("order_items", "order_id"))
+    if CATEGORY in details:
+        items = with_category(items, bronze("products"), bronze("category_translation"))
+    if any(name in details for name in SELLER_PLACE):
         items = items.join(clean_sellers(bronze("sellers")), "seller_id", "left")
-    joined = join_children(orders, items, "order_id", hot_keys(bronze("order_items"), "order_id"))
-    return joined.select(*sorted(joined.columns, key=ENRICHED_COLUMNS.index))
+    return join_children(orders, items, "order_id", hot_keys(bronze("order_items"), "order_id"))
 
 
 def fill_defaults(rows: DataFrame, leave: Collection[str] = ()) -> DataFrame:
@@ -169,15 +202,13 @@ def restore_unknown_days(orders_enriched: DataFrame, orders_clean: DataFrame) ->
 
 def store_orders_enriched(tables: Tables, bronze: Bronze) -> None:
     """Replace the wide table. It is stored by purchase month, the unit in which it is later kept current."""
-    stored = tables.replace(ORDERS_ENRICHED, enrich(bronze), Layout("year_month"))
-    log.info("Stored %d rows in %s", stored.count(), ORDERS_ENRICHED)
+    tables.replace(ORDERS_ENRICHED, enrich(bronze), BY_MONTH)
     tables.create(CHANGE_LOG, tables.schema(ORDERS_ENRICHED).add("merge_no", "long").add("sign", "integer"))
 
 
 def store_reviews_clean(tables: Tables, bronze: Bronze) -> None:
     """Replace the table of commented reviews."""
-    stored = tables.replace(REVIEWS_CLEAN, clean_reviews(bronze("order_reviews")))
-    log.info("Stored %d rows in %s", stored.count(), REVIEWS_CLEAN)
+    tables.replace(REVIEWS_CLEAN, clean_reviews(bronze("order_reviews")))
 
 
 def refresh(tables: Tables, bronze: Bronze) -> None:
@@ -198,6 +229,4 @@ def stage_counts(tables: Tables, bronze: Bronze) -> DataFrame:
         "orders_enriched": tables.read(ORDERS_ENRICHED),
         "reviews_clean": tables.read(REVIEWS_CLEAN),
     }
-    return union_all(
-        rows.select(F.lit(stage).alias("stage"), F.count("*").alias("row_count")) for stage, rows in stages.items()
-    )
+    return column_sums({stage: rows.selectExpr("1 AS row_count") for stage, rows in stages.items()}, "stage")

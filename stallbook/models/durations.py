@@ -9,18 +9,19 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.times import SECONDS_PER_DAY, parse_time, seconds_between
-from stallbook.layers.silver import is_delivered
+from stallbook.functions.times import SECONDS_PER_DAY, days_between, seconds_between
+from stallbook.layers.silver import is_delivered, is_late, with_times
+from stallbook.models.ridge import fit_ridge
 from stallbook.operators.joins import lookup
+from stallbook.operators.rows import constant
 from stallbook.sources.scratch import materialize
 
-# States and months get an effect of their own, but no more of them than this; the rarest go without.
-MAX_TRAITS = 256
+TRAITS = ("seller_state", "customer_state", "month")
+NUMBERS = ("log_promise", "within_state", "distance", "log_weight", "log_freight")
+
 # Effects are pulled towards 0 as if this many further orders had shown none.
 TRAIT_PRIOR_ORDERS, SELLER_PRIOR_ORDERS = 3, 8
 # Errors are counted in steps of this size, this many to either side of 0.
@@ -31,14 +32,9 @@ def purchase_facts(
     orders: DataFrame, order_items: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame
 ) -> DataFrame:
     """One row per delivered order with a known duration: its times, its destination and its first item."""
-    timed = orders.where(is_delivered()).select(
-        "order_id",
-        "customer_id",
-        parse_time("order_purchase_timestamp").alias("bought"),
-        parse_time("order_estimated_delivery_date").alias("promised"),
-        parse_time("order_delivered_customer_date").alias("arrived"),
-    )
-    places = _first_per(customers.dropna(subset="customer_state"), "customer_id", "customer_state", "customer_zip_code_prefix")
+    timed = with_times(orders.where(is_delivered()), "bought", "promised", "arrived")
+    located = customers.dropna(subset="customer_state")
+    places = _first_per(located, "customer_id", "customer_state", "customer_zip_code_prefix")
     parcels = (
         _first_per(order_items, "order_id", "order_item_id", "seller_id", "product_id", "freight_value")
         .join(products.select("product_id", "product_weight_g"), "product_id", "left")
@@ -51,22 +47,15 @@ def estimate_days(facts: DataFrame, cutoff: date) -> DataFrame:
     """The true and the predicted days to deliver of the orders bought from `cutoff` on."""
     model = _Model.learn(facts, cutoff)
     # Whole days are counted downwards, which takes half a day off on average.
-    predicted = F.expm1(F.col("expected") + model.median_error()) - 0.5
-    return model.later_orders.select(
-        "order_id",
-        F.floor(_days_until("arrived")).alias("days_to_deliver"),
-        F.greatest(predicted, F.lit(0.0)).alias("predicted_days"),
-    )
+    predicted = F.greatest(F.expm1(F.col("expected") + model.median_error()) - 0.5, F.lit(0.0))
+    return model.later_orders.select("order_id", "days_to_deliver", predicted.alias("predicted_days"))
 
 
 def late_risk(facts: DataFrame, cutoff: date) -> DataFrame:
     """Whether each order bought from `cutoff` on came after its promised time, and the predicted chance of that."""
     model = _Model.learn(facts.dropna(subset="promised"), cutoff)
-    return model.later_orders.select(
-        "order_id",
-        (F.col("arrived") > F.col("promised")).alias("is_late"),
-        model.chance_of_error_above(_log_days_until("promised") - F.col("expected")).alias("p_late"),
-    )
+    chance = model.chance_of_error_above(F.col("log_promise") - F.col("expected"))
+    return model.later_orders.select("order_id", "is_late", chance.alias("p_late"))
 
 
 @dataclass(frozen=True)
@@ -78,11 +67,11 @@ class _Model:
 
     @classmethod
     def learn(cls, facts: DataFrame, cutoff: date) -> "_Model":
-        start = F.lit(cutoff).cast("timestamp_ntz")
-        learns = (F.col("bought") < start) & (F.col("arrived") < start)
-        scored = _regress(_features(facts), learns)
+        features, learns = materialize(_features(facts, cutoff)), F.col("learns")
+        prediction = fit_ridge(features.where(learns), "log_days", TRAITS, NUMBERS, TRAIT_PRIOR_ORDERS)
+        scored = features.withColumn("prediction", prediction)
 
-        error = _log_days_until("arrived") - F.col("prediction")
+        error = F.col("log_days") - F.col("prediction")
         records = materialize(
             scored.where(learns).groupBy("seller_id").agg(F.sum(error).alias("errors"), F.count("*").alias("orders"))
         )
@@ -94,10 +83,13 @@ class _Model:
         )
 
         errors = np.zeros(2 * ERROR_STEPS + 1)
-        steps = orders.where(learns).groupBy(_step_of(_log_days_until("arrived") - F.col("expected"))).count()
+        steps = orders.where(learns).groupBy(_step_of(F.col("log_days") - F.col("expected"))).count()
         for step, count in steps.collect():
             errors[step] = count
-        return cls(orders.where(F.col("bought") >= start), errors)
+        if not errors.any():
+            # With nothing to learn from, the promise is the only guide.
+            orders = features.withColumn("expected", F.coalesce("log_promise", F.lit(0.0)))
+        return cls(orders.where(~learns), errors)
 
     def median_error(self) -> float:
         middle = np.searchsorted(self.errors.cumsum(), self.errors.sum() / 2) if self.errors.any() else ERROR_STEPS
@@ -106,70 +98,39 @@ class _Model:
     def chance_of_error_above(self, margin: Column) -> Column:
         above = self.errors.sum() - self.errors.cumsum() + self.errors / 2
         chances = (above + 0.5) / (self.errors.sum() + 1)
-        return F.get(F.from_json(F.lit(str(chances.tolist())), "array<double>"), _step_of(margin))
-
-
-def _features(facts: DataFrame) -> DataFrame:
-    """Stored rows with what is known at purchase: a list of `traits` and a struct of `numbers`."""
-    origin, destination = F.col("seller_state"), F.col("customer_state")
-    traits = {"from": origin, "to": destination, "within_state": origin == destination, "month": F.month("bought")}
-    zip_gap = F.col("customer_zip_code_prefix").try_cast("int").cast("long") - F.col("seller_zip_code_prefix").try_cast("int")
-    numbers = {
-        "promise": _log_days_until("promised"),
-        "distance": F.sqrt(F.abs(zip_gap)),
-        "weight": F.log("product_weight_g"),
-        "freight": F.log("freight_value"),
-    }
-    return materialize(
-        facts.select(
-            "order_id",
-            "seller_id",
-            "bought",
-            "promised",
-            "arrived",
-            F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in traits.items()]).alias("traits"),
-            F.struct(*[value.alias(name) for name, value in numbers.items()]).alias("numbers"),
-        )
-    )
+        return F.get(constant(chances.tolist(), "array<double>"), _step_of(margin))
 
 
-def _regress(features: DataFrame, learns: Column) -> DataFrame:
-    """Add the regression's `prediction`. Its normal equations are summed in one pass over the learning orders."""
-    numbers = {name: F.col("numbers")[name] for name in features.schema["numbers"].dataType.names}
-    count, *spreads = (
-        features.where(learns)
-        .agg(F.count("*"), *[F.array(F.avg(x), F.stddev_pop(x), F.min(x), F.max(x)) for x in numbers.values()])
-        .first()
+def _features(facts: DataFrame, cutoff: date) -> DataFrame:
+    """Each order's outcome and what was known at its purchase. Orders under way at `cutoff` take no part."""
+    start = F.lit(cutoff).cast("timestamp_ntz")
+    learns = F.col("bought") < start
+    to_zip, from_zip = (F.col(f"{side}_zip_code_prefix").try_cast("int") for side in ("customer", "seller"))
+    return facts.where(~learns | (F.col("arrived") < start)).select(
+        "order_id",
+        "seller_id",
+        learns.alias("learns"),
+        days_between("bought", "arrived").alias("days_to_deliver"),
+        is_late().alias("is_late"),
+        _log_days_until("arrived").alias("log_days"),
+        "seller_state",
+        "customer_state",
+        F.month("bought").cast("string").alias("month"),
+        _log_days_until("promised").alias("log_promise"),
+        (F.col("seller_state") == F.col("customer_state")).cast("double").alias("within_state"),
+        F.sqrt(F.abs(to_zip.cast("long") - from_zip)).alias("distance"),
+        F.log("product_weight_g").alias("log_weight"),
+        F.log("freight_value").alias("log_freight"),
     )
-    if not count:
-        return features.withColumn("prediction", F.coalesce(numbers["promise"], F.lit(0.0)))
-
-    rows = features.withColumns({name: _standardised(numbers[name], *spread) for name, spread in zip(numbers, spreads)})
-    encoder = CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=MAX_TRAITS).fit(rows.where(learns))
-    rows = VectorAssembler(inputCols=["flags", *numbers], outputCol="features").transform(encoder.transform(rows))
-    regression = LinearRegression(solver="normal", regParam=TRAIT_PRIOR_ORDERS / count, standardization=False)
-    return regression.fit(rows.where(learns).withColumn("label", _log_days_until("arrived"))).transform(rows)
-
-
-def _standardised(number: Column, mean: float | None, deviation: float | None, low: float, high: float) -> Column:
-    """A missing number counts as average, and one beyond all that were learnt from as the nearest of those."""
-    if not deviation:
-        return F.lit(0.0)
-    within_range = F.least(F.greatest(F.coalesce(number, F.lit(mean)), F.lit(low)), F.lit(high))
-    return (within_range - mean) / deviation
 
 
 def _first_per(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min(F.struct(*columns)).alias("first")).select(key, "first.*")
 
 
-def _days_until(time: str) -> Column:
-    return seconds_between("bought", time) / SECONDS_PER_DAY
-
-
 def _log_days_until(time: str) -> Column:
-    days = _days_until(time)
-    return F.log1p(F.when(days < 0, 0).otherwise(days))
+    days = F.greatest(seconds_between("bought", time) / SECONDS_PER_DAY, F.lit(0.0))
+    return F.when(F.isnotnull(time), F.log1p(days))
 
 
 def _step_of(error: Column) -> Column:

@@ -2,17 +2,20 @@
 
 Days are modelled as the overall mean plus a seller effect plus a state effect, fitted by ridge regression. Given the
 state effects, a seller's effect is simply its shrunken mean remainder. Putting that in leaves a linear system in the
-state effects alone, which conjugate gradients solve in a few passes over the (seller, state) totals. Sellers and
-states both stay in tables, and a pass hands back only a few sums.
+state effects alone. With few states, one pass over the (seller, state) totals sums up that system. With many, it is
+solved by conjugate gradients, and the states stay in a table as the sellers do.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from stallbook.operators.rows import constant
 from stallbook.sources.scratch import materialize
 
 # Every effect is pulled towards 0 as if it had this many further orders of average duration.
 PRIOR_ORDERS = 5
+FEW_STATES = 256
 # The passes end once the corrections that the states still call for are below this many days.
 TOLERANCE_DAYS = 1e-9
 MAX_PASSES = 500
@@ -20,7 +23,7 @@ MAX_PASSES = 500
 STATE = "customer_state"
 
 
-def adjusted_seller_days(orders_enriched: DataFrame) -> DataFrame:
+def adjusted_seller_days(orders_enriched: DataFrame, few_states: int = FEW_STATES) -> DataFrame:
     """Per seller: its observations and its adjusted days. Unknown days must be null in `orders_enriched`, not 0."""
     cells = materialize(
         orders_enriched.where((F.col("seller_id") != "") & F.col("days_to_deliver").isNotNull())
@@ -29,27 +32,64 @@ def adjusted_seller_days(orders_enriched: DataFrame) -> DataFrame:
         .groupBy("seller_id", STATE)
         .agg(F.count("*").alias("orders"), F.sum("days_to_deliver").alias("days"))
     )
-    mean = cells.agg(F.sum("days") / F.sum("orders")).first()[0] or 0.0
-    excess = F.col("days") - F.col("orders") * mean
-    remainder = F.sum(excess - F.col("orders") * F.col("effect"))
-    return (
-        cells.join(_state_effects(cells, excess), STATE)
+    totals = [F.sum("orders").alias("orders"), F.sum("days").alias("days")]
+    states = sorted(cells.groupBy(STATE).agg(*totals).head(few_states + 1))
+    if len(states) <= few_states:
+        mean = sum(state.days for state in states) / max(sum(state.orders for state in states), 1)
+        solved = cells.withColumn("effect", _solve_at_once(cells, states, mean))
+    else:
+        overall = cells.agg(*totals).first()
+        mean = overall.days / overall.orders
+        solved = cells.join(_solve_in_passes(cells, _excess(mean)), STATE)
+    remainder = F.sum(_excess(mean) - F.col("orders") * F.col("effect"))
+    return solved.groupBy("seller_id").agg(
+        F.sum("orders").alias("observations"),
+        (mean + remainder / (F.sum("orders") + PRIOR_ORDERS)).alias("adjusted_days"),
+    )
+
+
+def _excess(mean: float) -> Column:
+    """The days that a cell's orders took beyond the mean."""
+    return F.col("days") - F.col("orders") * mean
+
+
+def _solve_at_once(cells: DataFrame, states: list[Row], mean: float) -> Column:
+    """The effect of a cell's state. Each state's equation is its own total, less what its sellers' effects take."""
+    if not states:
+        return F.lit(0.0)
+    numbers = range(len(states))
+    state_no = F.array_position(constant([state[STATE] for state in states], "array<string>"), F.col(STATE)) - 1
+    sellers = (
+        cells.withColumn("state_no", state_no)
         .groupBy("seller_id")
         .agg(
-            F.sum("orders").alias("observations"),
-            (mean + remainder / (F.sum("orders") + PRIOR_ORDERS)).alias("adjusted_days"),
+            F.array(*[F.expr(f"sum(if(state_no = {no}, orders, 0))") for no in numbers]).alias("orders_to"),
+            (F.sum("orders") + PRIOR_ORDERS).alias("weight"),
+            F.sum(_excess(mean)).alias("excess"),
         )
     )
+    taken = (
+        sellers.select("*", F.posexplode("orders_to").alias("state_no", "orders"))
+        .where(F.col("orders") > 0)
+        .withColumn("share", F.col("orders") / F.col("weight"))
+        .groupBy("state_no")
+        .agg(F.expr("sum(share * excess)"), *[F.expr(f"sum(share * orders_to[{no}])") for no in numbers])
+    )
+    taken = np.array(sorted(taken.collect()))
+    orders, days = np.array([(state.orders, state.days) for state in states], dtype=float).T
+    effects = np.linalg.solve(np.diag(orders + PRIOR_ORDERS) - taken[:, 2:], days - orders * mean - taken[:, 1])
+    return F.get(constant(effects.tolist(), "array<double>"), state_no.cast("int"))
 
 
-def _state_effects(cells: DataFrame, excess: Column) -> DataFrame:
+def _solve_in_passes(cells: DataFrame, excess: Column) -> DataFrame:
     """Conjugate gradients, with each state's equation scaled by its number of orders."""
     effect, residual, direction, image, scale = map(F.col, ("effect", "residual", "direction", "image", "scale"))
     states = materialize(_left_to_states(cells, excess).withColumnRenamed("image", "residual")).withColumns(
         {"effect": F.lit(0.0), "direction": residual / scale}
     )
     for _ in range(MAX_PASSES):
-        moved = _left_to_states(cells.join(states, STATE), F.col("orders") * direction, "effect", "residual", "direction")
+        days = F.col("orders") * direction
+        moved = _left_to_states(cells.join(states, STATE), days, "effect", "residual", "direction")
         states = materialize(moved.withColumn("image", image + PRIOR_ORDERS * direction))
         sums = states.agg(
             F.max(F.abs(residual / scale)).alias("correction"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import ACCENTED, UNACCENTED, or_blank, plain_words
 from stallbook.functions.times import month_of, parse_time
+from stallbook.operators.joins import with_keys_of
 from stallbook.reports.grains import has_low_score, has_valid_score
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.scratch import materialize
@@ -46,7 +47,7 @@ def complaint_topics(
     complaints = comments.where("is_complaint").groupBy("order_id", _closest(themes).alias("topic")).count()
     months = orders.select("order_id", month_of(parse_time("order_purchase_timestamp")).alias("year_month"))
     categories = (
-        order_items.join(complaints, "order_id", "semi")
+        with_keys_of(order_items, comments.where("is_complaint"), "order_id")
         .join(products_clean, "product_id", "left")
         .select("order_id", or_blank(CATEGORY).alias(CATEGORY))
         .distinct()

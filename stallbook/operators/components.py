@@ -3,32 +3,41 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
 from stallbook.sources.scratch import materialize
 
+ENDS = ("node", "neighbour")
 
-def connected_components(edges: DataFrame) -> DataFrame:
+# A task looks at this many Arrow batches at a time, which by default is a million edges.
+BATCHES_PER_CHUNK = 100
+
+
+def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Label the text nodes of the edges (`node`, `neighbour`), giving (`node`, `component`).
 
     Two nodes get the same label exactly if a chain of edges joins them. Nodes that only link to themselves are
     left out.
 
-    In each pass every node merges into whichever of itself and its neighbours has the lowest hash. That shrinks
-    every component by a constant share, so a chain of any length takes a logarithmic number of passes, and
-    finished components drop out. No node's neighbours are ever gathered in one place.
+    In each pass every node merges into the node with the lowest hash that it can reach within any one chunk of
+    edges, which at least includes its neighbours. That shrinks every component by a constant share, so a chain of
+    any length takes a logarithmic number of passes, and finished components drop out. Neither a component nor a
+    node's neighbours are ever gathered in one place.
     """
     merges = []
+    edges = materialize(_undirected(edges))
     for seed in count():
-        edges = materialize(_undirected(edges))
-        merges.append(_merge_targets(edges, seed))
+        merges.append(materialize(_merge_targets(edges, seed, batches_per_chunk)))
+        edges = materialize(_undirected(_renamed(_renamed(edges, "node", merges[-1]), "neighbour", merges[-1])))
         if edges.isEmpty():
             break
-        edges = _renamed(_renamed(edges, "node", merges[-1]), "neighbour", merges[-1])
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -38,20 +47,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ends = ("node", "neighbour")
     proper = edges.where(F.col("node") != F.col("neighbour"))
-    return proper.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-
-    offers = edges.select(
-        F.explode(F.array("node", "neighbour")).alias("node"),
-        F.least(ranked("node"), ranked("neighbour")).alias("target"),
-    )
-    return offers.groupBy("node").agg(F.min("target")["name"].alias("component"))
+    return proper.select(F.least(*ENDS).alias("node"), F.greatest(*ENDS).alias("neighbour")).distinct()
+
+
+def _merge_targets(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+    # Being nested, this function travels with the task, so the executors need no copy of the package.
+    def lowest_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_per_chunk)):
+            ends = pa.concat_arrays([batch[end] for end in ENDS for batch in chunk]).dictionary_encode()
+            hashes = np.empty(len(ends.dictionary), np.int64)
+            hashes[ends.indices] = np.concatenate([batch[f"{end}_hash"] for end in ENDS for batch in chunk])
+            by_hash = hashes.argsort()
+            names, links = ends.dictionary.take(by_hash), by_hash.argsort()[ends.indices].reshape(2, -1)
+
+            lowest = np.arange(len(names))
+            while (links[0] != links[1]).any():
+                np.minimum.at(lowest, links.max(axis=0), links.min(axis=0))
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+                links = lowest[links]
+            yield pa.record_batch([names, names.take(lowest)], ["node", "target"])
+
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ENDS})
+    offers = hashed.mapInArrow(lowest_reachable, "node string, target string")
+    best = F.min(F.struct(F.xxhash64(F.lit(seed), "target"), "target"))
+    return offers.groupBy("node").agg(best["target"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

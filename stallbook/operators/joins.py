@@ -12,6 +12,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.sizes import planned_bytes
+
 # A table below this size is no burden for one task, whatever its keys.
 SMALL_TABLE_BYTES = 32 * 2**20
 # A key is hot from about this many rows on.
@@ -22,11 +24,6 @@ MAX_HOT_KEYS = 1_000
 SIGHTINGS = 100
 
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a frame's size. For a stored table, that is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def lookup(rows: DataFrame, details: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join `details` to `rows` by the text key `on`, which may be very frequent in `rows`.
 
@@ -38,6 +35,16 @@ def lookup(rows: DataFrame, details: DataFrame, on: str, how: str = "left") -> D
     return joined.drop(partner)
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """The `rows` whose text key occurs in `others`. A key may be very frequent on either side."""
+    return lookup(rows, others.select(on).distinct(), on, "semi")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """The `rows` whose text key doesn't occur in `others`. A key may be very frequent on either side."""
+    return lookup(rows, others.select(on).distinct(), on, "anti")
+
+
 def hot_keys(table: DataFrame, key: str) -> list:
     """The keys with too many rows for one task, at most `MAX_HOT_KEYS`, found from a sample of one column.
 

@@ -1,46 +1,72 @@
 """Folding a batch into a stored table while rewriting only the parts of it that the batch touches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.joins import with_keys_of, without_keys_of
+from stallbook.sources.scratch import staged
 from stallbook.sources.warehouse import Tables
 
 
 class Rewrite(NamedTuple):
-    """The parts of a table that were replaced, and all the rows that were written in their place."""
+    """The parts of a table that were written anew, and all the rows that they now hold."""
 
     parts: list[str]
     rows: DataFrame
 
 
-def latest(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest `version`, where null is the oldest. Works on streams too.
+class Upsert(NamedTuple):
+    """What an upsert did: the stored rows that it replaced, the rows that it put in, and where."""
 
-    This is an aggregate and not a window, so each task sends on only one row of a key, however many it has.
+    before: DataFrame
+    after: DataFrame
+    rewrite: Rewrite
+
+
+def latest(rows: DataFrame, key: str, version: Sequence[str], *figures: Column) -> DataFrame:
+    """Each key's row with the greatest `version`, where null is the oldest, plus any aggregated `figures`.
+
+    This is an aggregate and not a window, so it works on streams too, and each task sends on only one row of a key,
+    however many it has.
     """
     others = [name for name in rows.columns if name != key]
-    newest = F.max_by(F.struct(*others), F.struct(*version))
-    return rows.groupBy(key).agg(newest.alias("newest")).select(key, "newest.*")
+    newest = F.max_by(F.struct(*others), F.struct(*version)).alias("newest")
+    return rows.groupBy(key).agg(newest, *figures).select("*", "newest.*").drop("newest")
 
 
-def merge_latest(tables: Tables, name: str, incoming: DataFrame, key: str, version: Sequence[str]) -> Rewrite:
-    """Insert the `incoming` rows, one per key, and let each replace a stored row of an older `version`."""
-    parts = tables.parts_of(name, tables.read(name).join(incoming, key, "semi").unionByName(incoming))
-    stored = tables.read(name, parts)
-    winners = latest(stored.join(incoming, key, "semi").unionByName(incoming), key, version) if parts else incoming
-    return Rewrite(parts, tables.add(name, stored.join(incoming, key, "anti").unionByName(winners), parts))
+@contextmanager
+def upsert(tables: Tables, name: str, updates: DataFrame, key: str, version: Sequence[str]) -> Iterator[Upsert]:
+    """Let each key's latest update replace stored rows of an older `version`, or be inserted if there are none.
+
+    Updates that are stale or were applied before cause no write at all. The outcome can be read inside the block.
+    """
+    part, stored = tables.layout(name).part(), tables.read(name)
+    contenders = (
+        with_keys_of(stored, updates, key)
+        .withColumn("is_stored", F.lit(True))
+        .unionByName(updates.select(*stored.columns, F.lit(False).alias("is_stored")))
+    )
+    old_parts = F.collect_set(F.when(F.col("is_stored"), part)).alias("old_parts")
+    winners = latest(contenders, key, [*version, "is_stored"], old_parts).where(~F.col("is_stored"))
+    with staged(winners) as changes:
+        touched = changes.select(F.explode(F.array_append("old_parts", part))).distinct()
+        parts = sorted(row[0] for row in touched.collect())
+        old, after = tables.read(name, parts), changes.select(*stored.columns)
+        rows = tables.add(name, old.join(after, key, "anti").unionByName(after), parts) if parts else old
+        yield Upsert(old.join(after, key, "semi"), after, Rewrite(parts, rows))
 
 
 def replace_rows(tables: Tables, name: str, key: str, outdated: DataFrame, fresh: DataFrame) -> Rewrite:
     """Remove the stored rows whose `key` occurs in `outdated`, and add `fresh`.
 
-    `outdated` must also have the column by which the table is cut into parts.
+    `outdated` must also have the column by which the table is cut, and reach every part that `fresh` goes to.
     """
     parts = tables.parts_of(name, outdated)
-    kept = tables.read(name, parts).join(outdated.select(key).distinct(), key, "anti")
+    kept = without_keys_of(tables.read(name, parts), outdated, key)
     return Rewrite(parts, tables.add(name, kept.unionByName(fresh), parts))
 
 
@@ -49,7 +75,7 @@ def add_unseen(tables: Tables, name: str, rows: DataFrame, key: Sequence[str]) -
 
     Rows with the same key must be copies. They then lie in the same part, and no other part has to be read.
     """
-    seen = tables.read(name, tables.parts_of(name, rows))
+    seen = tables.read(name, _stored_parts(tables, name, rows))
     return tables.add(name, rows.distinct().join(seen, list(key), "anti"))
 
 
@@ -58,7 +84,12 @@ def add_to_totals(
 ) -> Rewrite:
     """Combine `increments` with the stored totals, each of the `measures` by its own aggregate function."""
     keys = [column for column in increments.columns if column not in measures]
-    parts = tables.parts_of(name, increments)
+    parts = _stored_parts(tables, name, increments)
     combined = [combine(column).alias(column) for column, combine in measures.items()]
     totals = tables.read(name, parts).unionByName(increments).groupBy(*keys).agg(*combined)
     return Rewrite(parts, tables.add(name, totals, parts))
+
+
+def _stored_parts(tables: Tables, name: str, rows: DataFrame) -> list[str]:
+    """The parts in which `rows` could meet stored rows. A table without any saves the pass over `rows`."""
+    return tables.parts_of(name, rows) if tables.folders(name) else []

@@ -25,12 +25,17 @@ class OrderedGroups:
     sliced: DataFrame
     group: Sequence[str]
     order: Sequence[str]
+    large_groups: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        # The slice borders come from a sample, so the slices are stored to give every reader the same ones.
-        sliced = rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), group, order)
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], large_groups: bool = True
+    ) -> "OrderedGroups":
+        """A caller who has checked that there are no `large_groups` gets plain windows, and saves the slicing."""
+        if large_groups:
+            # The slice borders come from a sample, so the slices are stored to give every reader the same ones.
+            rows = materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
+        return cls(rows, group, order, large_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -72,28 +77,36 @@ class OrderedGroups:
 
     def _extend(self, summary: dict, carried: dict, added: dict) -> "OrderedGroups":
         """Aggregate `summary` per slice and group, derive `carried` across slices, and from that `added`."""
-        keys = [SLICE, *self.group]
-        per_slice = self.sliced.groupBy(*keys).agg(*[value.alias(name) for name, value in summary.items()])
-        crossing = per_slice.withColumns(carried).select(*keys, *carried).dropna("all", subset=list(carried))
-        joined = join_nulls_equal(self.sliced, F.broadcast(crossing), keys, "left")
+        if self.large_groups:
+            keys = [SLICE, *self.group]
+            per_slice = self.sliced.groupBy(*keys).agg(*[value.alias(name) for name, value in summary.items()])
+            crossing = per_slice.withColumns(carried).select(*keys, *carried).dropna("all", subset=list(carried))
+            joined = join_nulls_equal(self.sliced, F.broadcast(crossing), keys, "left")
+        else:
+            joined = self.sliced.withColumns(dict.fromkeys(carried, F.lit(None)))
         return replace(self, sliced=joined.withColumns(added).drop(*carried))
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(SLICE, *self.group).orderBy(*self.order)
+        keys = [SLICE, *self.group] if self.large_groups else self.group
+        return Window.partitionBy(*keys).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(SLICE)
 
 
 def values_at_places(
-    rows: DataFrame, group: Sequence[str], value: str, places: dict[str, Callable[[Column], Column]]
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    places: dict[str, Callable[[Column], Column]],
+    large_groups: bool = True,
 ) -> DataFrame:
     """Exact order statistics of the non-null `value`s of each group, with their number as `value_count`.
 
     `places` names each result and gives its place in ascending order, from 1, as a function of that number.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    counted = OrderedGroups.of(histogram, group, [value]).with_totals(seen=F.col("count")).rows
+    counted = OrderedGroups.of(histogram, group, [value], large_groups).with_totals(seen=F.col("count")).rows
     seen, total = F.col("seen_so_far"), F.col("seen_total")
     return counted.groupBy(*group).agg(
         F.max(total).alias("value_count"),

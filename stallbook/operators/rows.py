@@ -7,16 +7,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.money import sum_or_zero
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dict as one literal. `F.lit` would make a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few fixed rows as a frame. Unlike `createDataFrame`, this needs no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+
+
+def column_sums(frames: dict[str, DataFrame], label: str) -> DataFrame:
+    """One row per frame, named in column `label`, with the sum of each of its whole-number columns; 0 without rows."""
+    stacked = union_all(rows.withColumn(label, F.lit(name)) for name, rows in frames.items())
+    names = literal_rows(stacked.sparkSession, [{label: name} for name in frames], f"{label} string")
+    sums = [sum_or_zero(name).alias(name) for name in stacked.columns if name != label]
+    return union_all([stacked, names]).groupBy(label).agg(*sums)
 
 
 def record(**fields) -> Column:

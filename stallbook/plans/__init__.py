@@ -4,3 +4,23 @@
 `warehouse_dir`, and without it use a new folder below `spark.checkpoint.dir`. Streaming jobs apply what has arrived
 and return, unless `every` names an interval at which to keep going.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every public function of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -25,7 +25,7 @@ def kpi_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_slow_high_revenue_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers that earn more than the average seller but deliver more slowly."""
-    return kpis.slow_high_revenue_sellers(Marketplace(spark, data_dir).seller_metrics)
+    return kpis.slow_high_revenue_sellers(Marketplace(spark, data_dir).stored_seller_metrics)
 
 
 def kpi_category_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """From Bronze to Silver: each cleaning stage on its own, and the two stored tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.layers import silver
 from stallbook.layers.marketplace import Marketplace
-from stallbook.sources.warehouse import Warehouse
+from stallbook.sources.warehouse import Tables, Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -19,14 +23,14 @@ def silver_orders_enriched(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Replace the wide table: every item of every delivered order with its customer, category, seller and payment."""
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         silver.store_orders_enriched(tables, Marketplace(spark, data_dir, tables).bronze)
-    return tables.read(silver.ORDERS_ENRICHED)
+    return _read_and_report(tables, silver.ORDERS_ENRICHED)
 
 
 def silver_reviews_clean(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the table of reviews that carry a comment."""
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         silver.store_reviews_clean(tables, Marketplace(spark, data_dir, tables).bronze)
-    return tables.read(silver.REVIEWS_CLEAN)
+    return _read_and_report(tables, silver.REVIEWS_CLEAN)
 
 
 def silver_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +55,16 @@ def silver_customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_products_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with its English category name."""
-    return Marketplace(spark, data_dir).products_clean
+    market = Marketplace(spark, data_dir)
+    return silver.clean_products(market.products, market.translation)
 
 
 def silver_sellers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller with city and state."""
     return silver.clean_sellers(Marketplace(spark, data_dir).sellers)
+
+
+def _read_and_report(tables: Tables, name: str) -> DataFrame:
+    stored = tables.read(name)
+    log.info("Stored %d rows in %s", stored.count(), name)
+    return stored

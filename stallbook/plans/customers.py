@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.layers.marketplace import Marketplace
 from stallbook.models import segments
 from stallbook.reports import customers, sketches
+from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.warehouse import Warehouse
 
 
@@ -50,7 +51,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a customer sketch per month and category, and estimate distinct customers at every level from those."""
     with Warehouse.open(spark, warehouse_dir).change() as tables:
-        sales = Marketplace(spark, data_dir, tables).sales(category=True)
+        sales = Marketplace(spark, data_dir, tables).sales(CATEGORY)
         stored = tables.replace(sketches.CUSTOMER_SKETCHES, sketches.customer_sketches(sales))
     return sketches.distinct_customers(stored)
 

@@ -28,7 +28,7 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, days, lateness and freight share on every route from seller state to customer state."""
-    return delivery.lanes(Marketplace(spark, data_dir).sales(seller_place=True, true_days=True))
+    return delivery.lanes(Marketplace(spark, data_dir).sales("seller_state", true_days=True))
 
 
 def daily_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:

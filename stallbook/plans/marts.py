@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stallbook.layers import bronze, gold, refresh, silver
 from stallbook.layers.marketplace import Marketplace
-from stallbook.operators.joins import planned_bytes
 from stallbook.reports import revenue
+from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.warehouse import Warehouse
 
 
@@ -20,8 +20,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def gold_revenue_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the revenue mart: orders, revenue and delivery days by month, category, state and payment type."""
-    mart = _replace_mart(spark, data_dir, warehouse_dir, gold.REVENUE, category=True)
-    return mart.orderBy("year_month", F.desc("total_revenue"))
+    return _replace_mart(spark, data_dir, warehouse_dir, gold.REVENUE).orderBy("year_month", F.desc("total_revenue"))
 
 
 def gold_customer_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -31,8 +30,7 @@ def gold_customer_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def gold_seller_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the seller mart: orders, revenue and delivery days per seller."""
-    mart = _replace_mart(spark, data_dir, warehouse_dir, gold.SELLERS, seller_place=True)
-    return mart.orderBy(F.desc("total_revenue"))
+    return _replace_mart(spark, data_dir, warehouse_dir, gold.SELLERS).orderBy(F.desc("total_revenue"))
 
 
 def gold_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -45,15 +43,11 @@ def gold_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def dashboard_revenue_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the dashboard's table of exact orders and revenue for every combination of its four filters."""
     with Warehouse.open(spark, warehouse_dir).change() as tables:
-        sales = Marketplace(spark, data_dir, tables).sales(category=True)
+        sales = Marketplace(spark, data_dir, tables).sales(CATEGORY, "payment_type")
         return tables.replace(revenue.DASHBOARD_CUBE, revenue.revenue_cube(sales))
 
 
-def _replace_mart(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, mart: gold.Mart, **columns: bool
-) -> DataFrame:
-    """One mart alone reads Silver only once, so Silver isn't stored for it."""
+def _replace_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, mart: gold.Mart) -> DataFrame:
     with Warehouse.open(spark, warehouse_dir).change() as tables:
-        market = Marketplace(spark, data_dir, tables)
-        gold.store(tables, mart, market.sales(**columns), planned_bytes(market.items))
+        refresh.replace_mart(tables, data_dir, mart)
     return tables.read(mart.table)

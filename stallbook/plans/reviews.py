@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.layers import silver
 from stallbook.layers.marketplace import Marketplace
 from stallbook.models import sentiment, topics
 from stallbook.reports import delivery, reviews
@@ -28,4 +29,5 @@ def review_sentiment(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of low-score comments, counted by purchase month and category."""
     market = Marketplace(spark, data_dir)
-    return topics.complaint_topics(market.reviews, market.orders, market.items, market.products_clean)
+    products = silver.clean_products(market.products, market.translation)
+    return topics.complaint_topics(market.reviews, market.orders, market.items, products)

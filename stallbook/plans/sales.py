@@ -6,6 +6,7 @@ from stallbook.layers import silver
 from stallbook.layers.marketplace import Marketplace
 from stallbook.models import forecast
 from stallbook.reports import categories, products, revenue, sketches
+from stallbook.sources.schemas import CATEGORY
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def state_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average value of a whole order for each payment type."""
-    return revenue.order_value_by_payment_type(Marketplace(spark, data_dir).sales())
+    return revenue.order_value_by_payment_type(Marketplace(spark, data_dir).sales("payment_type"))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def category_revenue_forecast(spark: SparkSession, data_dir: str, last_known_mon
 
 def category_seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each category's revenue depends on a few sellers."""
-    return categories.seller_concentration(Marketplace(spark, data_dir).sales(category=True))
+    return categories.seller_concentration(Marketplace(spark, data_dir).sales(CATEGORY))
 
 
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products with most revenue in each category and month."""
-    return products.top_per_category(Marketplace(spark, data_dir).sales(category=True))
+    return products.top_per_category(Marketplace(spark, data_dir).sales(CATEGORY))
 
 
 def product_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

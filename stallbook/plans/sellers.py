@@ -9,7 +9,7 @@ from stallbook.reports import sellers
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sellers with most revenue, with their share of all revenue."""
-    return sellers.top_sellers(Marketplace(spark, data_dir).seller_metrics)
+    return sellers.top_sellers(Marketplace(spark, data_dir).stored_seller_metrics)
 
 
 def seller_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +44,4 @@ def seller_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller states compared on revenue, lateness and review score, with each order counted once."""
     market = Marketplace(spark, data_dir)
-    return sellers.state_scorecard(market.sales(seller_place=True), market.reviews)
+    return sellers.state_scorecard(market.sales("seller_state"), market.reviews)

@@ -1,7 +1,8 @@
 WITH sold AS (SELECT * FROM $category_months),
 calendar AS (
     SELECT category,
-           unnest((SELECT generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH) FROM sold))::DATE AS first_day
+           unnest((SELECT generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH) FROM sold))::DATE
+               AS first_day
     FROM (SELECT DISTINCT category FROM sold)
 ), compared AS (
     SELECT category, first_day, coalesce(revenue, 0) AS earned,

@@ -16,6 +16,7 @@ WITH sources (source_table, names) AS (
         ('category_translation', ['product_category_name', 'product_category_name_english'])
 )
 SELECT source_table, names, file_id, content,
-       lower(replace(rtrim(split_part(content, chr(10), 1), chr(13)), '"', '')) = array_to_string(names, ',') AS accepted
+       lower(replace(rtrim(split_part(content, chr(10), 1), chr(13)), '"', ''))
+           = array_to_string(names, ',') AS accepted
 FROM sources
 LEFT JOIN landing_files USING (source_table)

@@ -1,5 +1,6 @@
 SELECT category AS product_category_name_english, year_month,
-       (row_number() OVER (PARTITION BY category, year_month ORDER BY sum(amount) DESC, product_id))::INT AS revenue_rank,
+       (row_number() OVER (PARTITION BY category, year_month ORDER BY sum(amount) DESC, product_id))::INT
+           AS revenue_rank,
        product_id, sum(amount)::DOUBLE AS revenue, count(*) AS units, count(DISTINCT order_id) AS total_orders
 FROM $sales
 WHERE product_id <> '' AND year_month <> ''

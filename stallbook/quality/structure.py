@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from stallbook.functions.money import sum_or_zero
-from stallbook.operators.rows import as_rows, literal_rows, record, union_all
+from stallbook.operators.rows import as_rows, column_sums, literal_rows, record, union_all
 from stallbook.sources.schemas import AMOUNT, TEXT, WHOLE
 
 KEYS = {
@@ -40,22 +40,21 @@ LINKS = {
 
 def key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows without a full key, and keys that are repeated or whose rows disagree."""
-    return union_all(_key_figures(name, table, KEYS[name]) for name, table in tables.items())
+    return column_sums({name: _key_figures(table, KEYS[name]) for name, table in tables.items()}, "table_name")
 
 
-def _key_figures(name: str, table: DataFrame, key: list[str]) -> DataFrame:
+def _key_figures(table: DataFrame, key: list[str]) -> DataFrame:
     # Only the key and a 64-bit hash of the other columns are shuffled. The hash skips nulls, hence the null flags.
     others = [column for column in table.columns if column not in key]
     content = F.xxhash64(*others, *[F.isnull(column) for column in others])
     per_key = table.groupBy(*key).agg(F.count("*").alias("rows"), (F.min(content) != F.max(content)).alias("differ"))
     complete = reduce(and_, [F.col(column).isNotNull() for column in key])
     return per_key.select(
-        F.lit(name).alias("table_name"),
-        sum_or_zero("rows").alias("total_rows"),
-        sum_or_zero(F.when(~complete, F.col("rows"))).alias("null_key_rows"),
-        F.count_if(complete).alias("distinct_keys"),
-        F.count_if(complete & (F.col("rows") > 1)).alias("repeated_keys"),
-        F.count_if(complete & F.col("differ")).alias("conflicting_keys"),
+        F.col("rows").alias("total_rows"),
+        F.when(~complete, F.col("rows")).alias("null_key_rows"),
+        F.when(complete, 1).alias("distinct_keys"),
+        F.when(complete & (F.col("rows") > 1), 1).alias("repeated_keys"),
+        F.when(complete & F.col("differ"), 1).alias("conflicting_keys"),
     )
 
 
@@ -119,6 +118,6 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _cell(column_no: int, field: StructField) -> Column:
     """A value in the slot for its type, so that numbers compare by value and not as text."""
-    slots = {"text": TEXT, "whole": WHOLE, "amount": AMOUNT}
-    values = {slot: F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind) for slot, kind in slots.items()}
-    return record(column_no=column_no, **values)
+    value, slots = F.col(field.name), {"text": TEXT, "whole": WHOLE, "amount": AMOUNT}
+    filled = {slot: value if field.dataType == kind else F.lit(None).cast(kind) for slot, kind in slots.items()}
+    return record(column_no=column_no, **filled)

@@ -8,19 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import sum_cents, to_amount, to_cents
-from stallbook.functions.times import parse_time
-from stallbook.layers.silver import is_delivered
-from stallbook.operators.joins import lookup
+from stallbook.layers.silver import ORDER_TIMES, is_delivered, with_times
+from stallbook.operators.joins import hot_keys, lookup
 from stallbook.operators.ordered import place_at, values_at_places
 
 # The steps of an order, in the order in which they must happen.
-STEPS = (
-    "order_purchase_timestamp",
-    "order_approved_at",
-    "order_delivered_carrier_date",
-    "order_delivered_customer_date",
-)
-TIME_COLUMNS = (*STEPS, "order_estimated_delivery_date")
+STEPS = ("bought", "approved", "handed_over", "arrived")
 
 MIN_PRICES_FOR_MEDIAN = 5
 OUTLIER_FACTOR = 10
@@ -29,13 +22,12 @@ PAYMENT_TOLERANCE_CENTS = 1
 
 def order_time_problems(orders: DataFrame) -> DataFrame:
     """One row per order and problem with its times: unreadable, missing or out of order."""
-    parsed = orders.withColumns({f"{name}_parsed": parse_time(name) for name in TIME_COLUMNS})
-    time = {name: F.col(f"{name}_parsed") for name in TIME_COLUMNS}
+    parsed = with_times(orders, *ORDER_TIMES)
     problems = {
-        "unreadable_time": reduce(or_, [F.col(name).isNotNull() & time[name].isNull() for name in TIME_COLUMNS]),
+        "unreadable_time": reduce(or_, [F.isnotnull(text) & F.isnull(time) for time, text in ORDER_TIMES.items()]),
         "no_purchase_time": F.col("order_purchase_timestamp").isNull(),
         "no_delivery_time": is_delivered() & F.col("order_delivered_customer_date").isNull(),
-        "out_of_order": reduce(or_, [time[later] < time[earlier] for earlier, later in combinations(STEPS, 2)]),
+        "out_of_order": reduce(or_, [F.col(later) < F.col(earlier) for earlier, later in combinations(STEPS, 2)]),
     }
     found = F.explode(F.array(*[F.when(applies, problem) for problem, applies in problems.items()]))
     return parsed.select("order_id", found.alias("problem"), "order_status").dropna(subset="problem")
@@ -49,7 +41,7 @@ def item_amount_problems(order_items: DataFrame) -> DataFrame:
     middle = {"lower": place_at(1, 2), "upper": lambda count: place_at(1, 2)(count + 1)}
     # Twice the median is a whole number of cents, which keeps the comparison exact.
     medians = (
-        values_at_places(prices, ["product_id"], "cents", middle)
+        values_at_places(prices, ["product_id"], "cents", middle, bool(hot_keys(order_items, "product_id")))
         .where(F.col("value_count") >= MIN_PRICES_FOR_MEDIAN)
         .select("product_id", (F.col("lower") + F.col("upper")).alias("twice_median"))
     )

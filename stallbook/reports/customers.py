@@ -118,7 +118,8 @@ def rfm_scores(buyers: DataFrame) -> DataFrame:
         as_rows(*[record(score=name, value=value.cast("double")) for name, value in better_is_higher.items()])
     )
     places = {f"border_{fifths}": place_at(fifths, RFM_SCORES) for fifths in range(1, RFM_SCORES)}
-    borders = {row.score: [row[name] for name in places] for row in values_at_places(values, ["score"], "value", places).collect()}
+    one_row_per_score = values_at_places(values, ["score"], "value", places).collect()
+    borders = {row.score: [row[name] for name in places] for row in one_row_per_score}
     return buyers.withColumns(
         {
             name: reduce(add, [(value > border).cast("int") for border in borders.get(name, [])], F.lit(1))
@@ -153,7 +154,9 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
     linked = accounts.dropna(subset="component")
     groups = linked.groupBy("component").agg(
-        F.min("customer_id").alias("group_id"), F.count("*").alias("group_accounts"), F.sum("orders").alias("group_orders")
+        F.min("customer_id").alias("group_id"),
+        F.count("*").alias("group_accounts"),
+        F.sum("orders").alias("group_orders"),
     )
     alone = accounts.where(F.col("component").isNull()).select(
         "customer_id",

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import share_where, sum_cents, sum_or_zero
-from stallbook.functions.times import SECONDS_PER_HOUR, month_of, parse_date, parse_time, seconds_between
-from stallbook.layers.silver import is_delivered
+from stallbook.functions.times import SECONDS_PER_HOUR, month_of, parse_date, seconds_between
+from stallbook.layers.silver import is_delivered, with_times
 from stallbook.operators.ordered import place_at
 from stallbook.operators.rows import as_rows, literal_rows, record, union_all
 from stallbook.reports.grains import scored_reviews, with_customer_states
@@ -40,7 +40,11 @@ def by_customer_state(orders_clean: DataFrame, customers: DataFrame) -> DataFram
     histogram = (
         with_customer_states(orders_clean, customers)
         .groupBy("customer_state", "days_to_deliver")
-        .agg(F.count("*").alias("orders"), F.count("days_to_deliver").alias("measured"), F.count_if("is_late").alias("late"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count("days_to_deliver").alias("measured"),
+            F.count_if("is_late").alias("late"),
+        )
     )
     days = F.col("days_to_deliver")
     return (
@@ -181,19 +185,13 @@ def daily_open_orders(orders: DataFrame) -> DataFrame:
 
 def funnel_by_month(orders: DataFrame) -> DataFrame:
     """Per purchase month: orders placed, delivered and lost, and the mean hours of each step."""
-    times = orders.select(
-        "order_status",
-        parse_time("order_purchase_timestamp").alias("bought"),
-        parse_time("order_approved_at").alias("approved"),
-        parse_time("order_delivered_carrier_date").alias("handed_over"),
-        parse_time("order_delivered_customer_date").alias("arrived"),
-    )
 
     def mean_hours(start: str, end: str) -> Column:
         return F.avg(F.when(F.col(end) >= F.col(start), seconds_between(start, end))) / SECONDS_PER_HOUR
 
     return (
-        times.dropna(subset="bought")
+        with_times(orders, "bought", "approved", "handed_over", "arrived")
+        .dropna(subset="bought")
         .groupBy(month_of("bought").alias("year_month"))
         .agg(
             F.count("*").alias("placed_orders"),

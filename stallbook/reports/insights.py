@@ -5,12 +5,13 @@ The wording is fixed and every figure comes from the digest, so the same data al
 
 import re
 from collections import Counter, defaultdict
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.rows import literal_rows
-from stallbook.reports.board import QUESTIONS
+from stallbook.reports.board import QUESTIONS, Question
 
 INSIGHTS = "gold.executive_insights"
 REPORT_FILE = "reports/executive_insights.md"
@@ -21,6 +22,8 @@ class Insight:
     title: str
     finding: str
     action: str
+    # The top rows of the question, each with its entity, detail and metrics.
+    evidence: Sequence[dict] = ()
 
 
 def write_insights(digest: DataFrame) -> list[Insight]:
@@ -28,27 +31,46 @@ def write_insights(digest: DataFrame) -> list[Insight]:
     ranked = {number: defaultdict(dict) for number in QUESTIONS}
     for row in digest.collect():
         ranked[row.question][row.row_rank] |= {"entity": row.entity, "detail": row.detail, row.metric: row.metric_value}
+    answers = [[rows[rank] for rank in sorted(rows)] for rows in ranked.values()]
     writers = (_revenue_drops, _customer_spread, _slow_sellers, _category_concentration, _slow_states)
-    return [writer([rows[rank] for rank in sorted(rows)]) for writer, rows in zip(writers, ranked.values())]
+    return [replace(writer(rows), evidence=rows) for writer, rows in zip(writers, answers)]
 
 
 def as_table(spark: SparkSession, insights: list[Insight]) -> DataFrame:
     """The insights as rows, numbered like the digest's questions."""
-    rows = [{"question": number, **asdict(insight)} for number, insight in zip(QUESTIONS, insights)]
+    rows = [
+        {"question": number, "title": insight.title, "finding": insight.finding, "action": insight.action}
+        for number, insight in zip(QUESTIONS, insights)
+    ]
     return literal_rows(spark, rows, "question int, title string, finding string, action string")
 
 
 def as_markdown(insights: list[Insight]) -> str:
-    """The insights as a report to hand out."""
+    """The insights as a report to hand out, each with the figures that it rests on."""
     sections = [
         f"## Insight {number}: {insight.title}\n\n"
         f"**Finding:** {_escaped(insight.finding)}\n\n"
         f"**Action:** {_escaped(insight.action)}\n"
-        for number, insight in zip(QUESTIONS, insights)
+        f"{_evidence_table(question, insight.evidence)}"
+        for (number, question), insight in zip(QUESTIONS.items(), insights)
     ]
     return "\n".join(["# Executive insights\n", *sections])
 
 
+def _evidence_table(question: Question, rows: Sequence[dict]) -> str:
+    if not rows:
+        return ""
+    labels = {key: name for key, name in (("entity", question.entity), ("detail", question.detail)) if name}
+    lines = [
+        [name.replace("_", " ") for name in (*labels.values(), *question.metrics)],
+        ["---"] * len(labels) + ["---:"] * len(question.metrics),
+    ]
+    for row in rows:
+        figures = ["" if row[name] is None else f"{row[name]:,.2f}".removesuffix(".00") for name in question.metrics]
+        lines.append([*[_escaped(row[key]) or "(unknown)" for key in labels], *figures])
+    return "\n" + "".join(f"| {' | '.join(cells)} |\n" for cells in lines)
+
+
 def _revenue_drops(drops: list[dict]) -> Insight:
     if not drops:
         return Insight("No falling categories", "No category earned less than the month before.", "Keep watching.")
@@ -128,26 +150,26 @@ def _category_concentration(categories: list[dict]) -> Insight:
 def _slow_states(states: list[dict]) -> Insight:
     if not states:
         return Insight("No deliveries yet", "No order has been delivered.", "Check that the orders were loaded.")
-    slowest = states[0]
-    busiest = max(states, key=lambda state: state["total_orders"])
+    slowest, fastest_days = states[0], states[-1]["avg_delivery_days"]
+    costliest = max(states, key=lambda state: state["total_orders"] * (state["avg_delivery_days"] - fastest_days))
     finding = (
         f"Sellers in {_state(slowest)} are slowest, with {slowest['avg_delivery_days']:.1f} days on "
         f"{slowest['total_orders']:,.0f} orders."
     )
-    if busiest is not slowest:
+    if costliest is not slowest:
         finding += (
-            f" Among the {len(states)} slowest states, {_state(busiest)} ships most: "
-            f"{busiest['total_orders']:,.0f} orders in {busiest['avg_delivery_days']:.1f} days."
+            f" Among the {len(states)} slowest states, {_state(costliest)} costs customers the most waiting: "
+            f"{costliest['avg_delivery_days']:.1f} days on {costliest['total_orders']:,.0f} orders."
         )
     return Insight(
         "Delivery time depends on where sellers are",
         finding,
-        f"Add carriers or a regional warehouse in {_state(busiest)}, where a faster route helps the most orders.",
+        f"Add carriers or a regional warehouse in {_state(costliest)}, where a faster route saves the most days.",
     )
 
 
 def _category(row: dict) -> str:
-    return row["entity"] or "the products without a category"
+    return row["entity"].replace("_", " ") or "the products without a category"
 
 
 def _state(row: dict) -> str:

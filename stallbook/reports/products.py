@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import sum_amounts, sum_cents, to_amount
+from stallbook.functions.money import WIDE_INTEGER, sum_amounts, sum_cents, to_amount
 from stallbook.layers.silver import is_delivered
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.operators.pairs import repeated_pairs
@@ -27,13 +27,14 @@ def revenue_classes(orders_enriched: DataFrame) -> DataFrame:
     )
     ranked = OrderedGroups.of(products, [], ["largest_first", "product_id"]).with_totals(revenue=cents, place=F.lit(1))
     so_far, total = F.col("revenue_so_far"), F.col("revenue_total")
-    ahead = (so_far - cents) * 100
+    pct_ahead = F.call_function("div", (so_far - cents).cast(WIDE_INTEGER) * 100, total)
+    revenue_class = F.when(pct_ahead < CLASS_A_PCT, "A").when(pct_ahead < CLASS_B_PCT, "B").otherwise("C")
     return ranked.rows.select(
         "product_id",
         to_amount(cents).alias("revenue"),
         F.col("place_so_far").alias("revenue_rank"),
         (so_far / total).alias("cumulative_share"),
-        F.when(ahead < total * CLASS_A_PCT, "A").when(ahead < total * CLASS_B_PCT, "B").otherwise("C").alias("revenue_class"),
+        revenue_class.alias("revenue_class"),
     )
 
 

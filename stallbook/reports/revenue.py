@@ -1,5 +1,8 @@
 """Revenue over time, by place and by way of paying."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from stallbook.reports.grains import with_customer_states
 from stallbook.sources.schemas import CATEGORY
 
 DASHBOARD_CUBE = "gold.dashboard_revenue_cube"
+CUBE_FILTERS = ("year_month", CATEGORY, "customer_state", "payment_type")
 
 
 def monthly_trend(orders_enriched: DataFrame) -> DataFrame:
@@ -74,29 +78,25 @@ def payment_mix(payments_clean: DataFrame) -> DataFrame:
 def revenue_cube(orders_enriched: DataFrame) -> DataFrame:
     """Exact orders, revenue and late orders for every combination of the dashboard's four filters; null is "all".
 
-    An order has one month and one payment type, so its count adds up along those two. Only category and state
-    can split an order. Orders are therefore told apart in four groupings, not sixteen, and the small result is
-    rolled up from there.
+    An order has one month and one payment type, and Silver repeats each of its categories for each of its states. So
+    where all categories or all states are wanted, counting an order only under its first one counts it once. That
+    takes the place of sixteen distinct counts, and only the small table of sums is rolled up.
     """
-    per_order = ["order_id", "is_late", "year_month", "payment_type"]
-    splitting = [CATEGORY, "customer_state"]
-    orders = orders_enriched.groupingSets(_with_subsets(per_order, splitting), *per_order, *splitting).agg(
-        sum_cents("total_item_value").alias("cents")
-    )
-    adding = ["year_month", "payment_type"]
-    cells = orders.groupBy(*splitting, *adding).agg(
-        F.count("*").alias("orders"), F.sum("cents").alias("cents"), F.count_if("is_late").alias("late")
+    order = ["order_id", "is_late", "year_month", "payment_type"]
+    splitting = {"is_first_category": CATEGORY, "is_first_state": "customer_state"}
+    firsts = {flag: F.col(name) == F.min(name).over(Window.partitionBy(*order)) for flag, name in splitting.items()}
+    cells = (
+        orders_enriched.groupBy(*order, *splitting.values())
+        .agg(sum_cents("total_item_value").alias("cents"))
+        .withColumns(firsts)
+        .groupBy(*CUBE_FILTERS, *firsts)
+        .agg(F.count("*").alias("orders"), F.sum("cents").alias("cents"), F.count_if("is_late").alias("late"))
     )
-    return (
-        cells.groupingSets(_with_subsets(splitting, adding), *splitting, *adding)
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            to_amount(F.sum("cents")).alias("total_revenue"),
-            F.sum("late").alias("late_orders"),
-        )
-        .select("year_month", *splitting, "payment_type", "total_orders", "total_revenue", "late_orders")
+    for name in CUBE_FILTERS:
+        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    counts = reduce(and_, [F.col(flag) | F.isnotnull(name) for flag, name in splitting.items()])
+    return cells.groupBy(*CUBE_FILTERS).agg(
+        F.sum(F.when(counts, F.col("orders"))).alias("total_orders"),
+        to_amount(F.sum("cents")).alias("total_revenue"),
+        F.sum(F.when(counts, F.col("late"))).alias("late_orders"),
     )
-
-
-def _with_subsets(fixed: list[str], pair: list[str]) -> list[list[str]]:
-    return [fixed, [*fixed, pair[0]], [*fixed, pair[1]], [*fixed, *pair]]

@@ -66,7 +66,7 @@ def dispatch_delays(orders: DataFrame, order_items: DataFrame) -> DataFrame:
         .groupBy("order_id", "seller_id")
         .agg(F.max(parse_time("shipping_limit_date")).alias("deadline"))
     )
-    handed_over = clean_orders(orders, parse_time("order_delivered_carrier_date").alias("handed_over"))
+    handed_over = clean_orders(orders, "handed_over")
     seconds_over = F.col("seconds_over")
     missed = seconds_over > 0
     return (
@@ -102,9 +102,10 @@ def review_scores(orders: DataFrame, order_items: DataFrame, order_reviews: Data
 def state_scorecard(orders_enriched: DataFrame, order_reviews: DataFrame) -> DataFrame:
     """Sellers, orders, revenue, late rate and review score per seller state, with each order counted once."""
     # One pass gives a row per order and a row per seller of each state.
+    grains = [["seller_state", "order_id"], ["seller_state", "seller_id"]]
     groups = (
         orders_enriched.where(F.col("seller_id") != "")
-        .groupingSets([["seller_state", "order_id"], ["seller_state", "seller_id"]], "seller_state", "order_id", "seller_id")
+        .groupingSets(grains, "seller_state", "order_id", "seller_id")
         .agg(sum_cents("total_item_value").alias("cents"), F.bool_or("is_late").alias("is_late"))
     )
     is_order = F.col("order_id").isNotNull()

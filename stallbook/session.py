@@ -12,6 +12,11 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     # Split a skewed join partition even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so a hot partition holds more work than its bytes suggest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Join by hashing instead of sorting where every partition of one side was measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams drop nothing for being late, so their state grows and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +24,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen when the session starts, and no result depends on them.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A refresh generates more classes than the default cache holds, and a stream repeats them with every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_default_settings(spark: SparkSession) -> SparkSession:
     """Fill in `DEFAULT_SETTINGS`; a value chosen by the cluster or the caller always wins."""
@@ -30,7 +45,7 @@ def apply_default_settings(spark: SparkSession) -> SparkSession:
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the choice is left to `spark-submit`."""
-    builder = SparkSession.builder.appName("stallbook").config(map=settings or {})
+    builder = SparkSession.builder.appName("stallbook").config(map=START_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return apply_default_settings(builder.getOrCreate())

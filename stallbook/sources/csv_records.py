@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from stallbook.operators.sizes import spread_if_few_splits
 from stallbook.sources.schemas import SOURCES, TEXT, WHOLE
 
 # Field texts that mean "no value". They match exactly, whether quoted or not.
@@ -29,7 +30,8 @@ LOADED, TOO_MANY_FIELDS = "loaded", "too_many_fields"
 # are possessive, which keeps matching linear and off the stack however long a field is.
 _QUOTED = r'(?:"[^"]*+")*+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
+_RECORD = rf"{_PLAIN_LINE}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 # Quotes are escaped by doubling, and line breaks inside quotes stay as they are.
 _CSV_OPTIONS = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
@@ -43,7 +45,8 @@ def split_records(files: DataFrame, sources: Sequence[str] = tuple(SOURCES)) ->
     accepted = by_source({source: F.col("content").rlike(_header_pattern(source)) for source in sources})
     pieces = F.when(F.col("accepted"), F.regexp_extract_all("content", F.lit(_RECORD), 0))
     records = (
-        files.where(F.col("source_table").isin(*sources))
+        spread_if_few_splits(files, "file_id")
+        .where(F.col("source_table").isin(*sources))
         .withColumn("accepted", accepted)
         .select(
             "file_id",
@@ -124,7 +127,8 @@ def _parsed(names: list[str]) -> Column:
 
 def _field_count(record: Column) -> Column:
     with_quotes = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_QUOTED + "[^,]*+,"))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.size(F.split(record, ",")))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)
 
 
 def _unless_missing(text: Column) -> Column:

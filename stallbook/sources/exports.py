@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.session import apply_default_settings
 from stallbook.sources.files import Storage
 from stallbook.sources.schemas import LANDING_FILES, ORDER_UPDATES, SOURCES
 
@@ -28,13 +27,13 @@ def has_export(spark: SparkSession, data_dir: str, table: str) -> bool:
 
 def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table with its declared schema, which saves a pass over the files' footers."""
-    return apply_default_settings(spark).read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def stream_export(
     spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read one table as a stream that picks up each of its files once, as they arrive."""
-    reader = apply_default_settings(spark).readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table])
     # The braces make the path a pattern. Spark streams a single file only when it is named that way.
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{data_dir}/{{{table}.parquet}}")

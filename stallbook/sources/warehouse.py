@@ -6,6 +6,7 @@ tables from before the job or from after it. Nothing is overwritten or deleted,
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Collection, Iterator
@@ -21,8 +22,11 @@ from stallbook.session import apply_default_settings
 from stallbook.sources.files import Storage
 from stallbook.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 PART = "part"
-WHOLE_TABLE = "all"
+# The only part of a table that isn't cut, and the part for rows without a month.
+WHOLE_TABLE, NO_MONTH = "all", "none"
 
 _publishing = threading.Lock()
 
@@ -43,7 +47,7 @@ class Layout:
         if self.buckets:
             return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast("string")
         month = F.substring(F.col(self.column).cast("string"), 1, 7)
-        return F.when(month.rlike(r"\A\d{4}-\d\d"), month).otherwise("none")
+        return F.when(month.rlike(r"\A\d{4}-\d\d"), month).otherwise(NO_MONTH)
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -55,7 +59,8 @@ class Tables:
 
     def __init__(self, warehouse: "Warehouse", listing: dict):
         self.spark = warehouse.spark
-        self._warehouse = warehouse
+        self.root = warehouse.root
+        self._storage = warehouse.storage
         self._tables = dict(listing["tables"])
         self._progress = dict(listing["progress"])
 
@@ -72,23 +77,25 @@ class Tables:
         layout = self._entry(name)["layout"]
         return Layout(**layout) if layout else None
 
+    def parts(self, name: str) -> list[str]:
+        return sorted(self._entry(name)["parts"])
+
     def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that make up a table, or some of its parts. Other tools can read them as they are."""
         stored = self._entry(name)["parts"]
-        chosen = stored if parts is None else [part for part in parts if part in stored]
-        return [f"{self._warehouse.root}/{folder}" for part in chosen for folder in stored[part]]
+        chosen = [part for part in stored if parts is None or part in parts]
+        return [f"{self.root}/{folder}" for part in chosen for folder in stored[part]]
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """Read a table, or some of its parts. The result keeps showing this state after later changes."""
         return self._read(self.schema(name), self.folders(name, parts))
 
     def parts_of(self, name: str, rows: DataFrame) -> list[str]:
-        """The stored parts of a table that `rows` fall into. There are no more than it has months or buckets."""
-        layout, stored = self.layout(name), list(self._entry(name)["parts"])
-        if layout is None or not stored:
-            return stored
-        touched = {row[PART] for row in rows.select(layout.part().alias(PART)).distinct().collect()}
-        return [part for part in stored if part in touched]
+        """The parts of a table that `rows` fall into. There are no more than it can have months or buckets."""
+        layout = self.layout(name)
+        if layout is None:
+            return [WHOLE_TABLE]
+        return sorted(row[0] for row in rows.select(layout.part()).distinct().collect())
 
     def create(self, name: str, schema: StructType | str, layout: Layout | None = None) -> None:
         """Start a table without rows, in place of any table of that name."""
@@ -107,7 +114,7 @@ class Tables:
         parts = {part: folders for part, folders in self._entry(name)["parts"].items() if part not in replacing}
         parts |= {part: [*parts.get(part, []), folder] for part, folder in written.items()}
         self._set(name, schema, layout, parts)
-        return self._read(schema, [f"{self._warehouse.root}/{folder}" for folder in written.values()])
+        return self._read(schema, [f"{self.root}/{folder}" for folder in written.values()])
 
     def progress(self, job: str) -> Any:
         """What `job` last recorded, or None."""
@@ -122,7 +129,7 @@ class Tables:
 
     def _entry(self, name: str) -> dict:
         if name not in self._tables:
-            raise LookupError(f"No table {name} in {self._warehouse.root}; run the job that builds it first.")
+            raise LookupError(f"No table {name} in {self.root}; run the job that builds it first.")
         return self._tables[name]
 
     def _set(self, name: str, schema: StructType, layout: Layout | None, parts: dict[str, list[str]]) -> None:
@@ -138,13 +145,13 @@ class Tables:
     def _write(self, name: str, rows: DataFrame, layout: Layout | None) -> dict[str, str]:
         """Write `rows` to a new place, and return the folder of each part."""
         folder = f"{name.replace('.', '/')}/{uuid.uuid4().hex}"
-        path = f"{self._warehouse.root}/{folder}"
+        path = f"{self.root}/{folder}"
         if layout is None:
             rows.write.parquet(path)
             return {WHOLE_TABLE: folder}
         # Rebalancing gathers each part into few files, yet spreads a very large part over several tasks.
         rows.withColumn(PART, layout.part()).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
-        written = self._warehouse.storage.names(f"{path}/{PART}=*")
+        written = self._storage.names(f"{path}/{PART}=*")
         return {part.removeprefix(f"{PART}="): f"{folder}/{part}" for part in written}
 
 
@@ -155,11 +162,16 @@ class Warehouse:
         self.spark = apply_default_settings(spark)
         self.root = str(root).rstrip("/")
         self.storage = Storage(spark, self.root)
+        last = self.storage.last_name(f"{self.root}/_published/*.json")
+        self._seen = int(last.removesuffix(".json")) if last else 0
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """The warehouse at `root`, or else a new, empty one in the cluster's shared folder."""
-        return cls(spark, root or new_folder(spark, "warehouse").path)
+        if root is None:
+            root = new_folder(spark, "warehouse").path
+            log.info("No warehouse was named, so the tables go to %s", root)
+        return cls(spark, root)
 
     def tables(self) -> Tables:
         """The state that was published last."""
@@ -168,6 +180,13 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.tables().read(name)
 
+    def written(self, name: str) -> Iterator[str]:
+        """All folders that hold rows of a table: the current ones, replaced ones and those of failed jobs."""
+        home = f"{self.root}/{name.replace('.', '/')}"
+        for write in self.storage.names(f"{home}/*"):
+            parts = self.storage.names(f"{home}/{write}/{PART}=*")
+            yield from [f"{home}/{write}/{part}" for part in parts] or [f"{home}/{write}"]
+
     @contextmanager
     def change(self) -> Iterator[Tables]:
         """Publish everything that the block writes in one step. If the block fails, nothing changes."""
@@ -177,11 +196,17 @@ class Warehouse:
         if tables.listing() != {"tables": start["tables"], "progress": start["progress"]}:
             self._publish(start, tables.listing())
 
+    def _listing_path(self, number: int) -> str:
+        return f"{self.root}/_published/{number:012d}.json"
+
     def _latest(self) -> dict:
-        name = self.storage.last_name(f"{self.root}/_published/*.json")
-        if name is None:
+        number = self._seen
+        while self.storage.exists(self._listing_path(number + 1)):
+            number += 1
+        self._seen = number
+        if number == 0:
             return {"number": 0, "tables": {}, "progress": {}}
-        return json.loads(self.storage.read_text(f"{self.root}/_published/{name}"))
+        return json.loads(self.storage.read_text(self._listing_path(number)))
 
     def _publish(self, start: dict, end: dict) -> None:
         """Lay this job's changes over the latest listing, which other jobs may have moved on meanwhile."""
@@ -197,5 +222,5 @@ class Warehouse:
                     listing[section][name] = entry
             listing["number"] += 1
             self.storage.write_text(draft, json.dumps(listing))
-            if not self.storage.rename_if_free(draft, f"{self.root}/_published/{listing['number']:012d}.json"):
+            if not self.storage.rename_if_free(draft, self._listing_path(listing["number"])):
                 raise ConcurrentChangeError("Another job published at the same moment.")

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stallbook.layers import bronze, changes, gold, refresh, silver
+from stallbook.layers import bronze, changes, refresh
 from stallbook.layers.marketplace import Marketplace
 from stallbook.session import run_together
 from stallbook.sources.warehouse import Tables, Warehouse
@@ -33,8 +33,6 @@ def merge_change_feed(
     doesn't hold come from `data_dir`.
     """
     with warehouse.change() as tables:
-        if wanted or any(mart.table in tables for mart in gold.MARTS):
-            wanted = [silver.ORDERS_ENRICHED, *wanted]
         steps = [partial(refresh.build_missing, tables, data_dir, wanted)]
         if not changes.has_versioned_orders(tables):
             orders = Marketplace(warehouse.spark, data_dir, tables).orders
@@ -43,6 +41,6 @@ def merge_change_feed(
         run_together(warehouse.spark, steps)
 
     def apply_batch(tables: Tables, batch: DataFrame) -> None:
-        changes.apply_updates(tables, Marketplace(warehouse.spark, data_dir, tables).bronze, batch)
+        changes.apply_updates(tables, data_dir, batch)
 
     follow(updates, warehouse, CHANGE_FEED, {}, apply_batch, every)

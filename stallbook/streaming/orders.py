@@ -12,7 +12,7 @@ from stallbook.functions.times import (
     start_of_hour,
 )
 from stallbook.layers.changes import VERSION
-from stallbook.operators.merges import add_to_totals, add_unseen, latest, merge_latest, replace_rows
+from stallbook.operators.merges import add_to_totals, add_unseen, latest, replace_rows, upsert
 from stallbook.sources.scratch import staged
 from stallbook.sources.warehouse import Layout, Tables, Warehouse
 from stallbook.streaming.runner import follow
@@ -41,8 +41,8 @@ def count_orders_by_status(updates: DataFrame, warehouse: Warehouse, every: str
     }
 
     def apply_batch(tables: Tables, batch: DataFrame) -> None:
-        with staged(latest(batch, "order_id", VERSION), tables.spark) as incoming:
-            months, orders = merge_latest(tables, ORDER_STATES, incoming, "order_id", VERSION)
+        with upsert(tables, ORDER_STATES, batch, "order_id", VERSION) as merged:
+            months, orders = merged.rewrite
         counts = orders.groupBy("purchase_date", "order_status").agg(F.count("*").alias("orders"))
         tables.add(ORDER_COUNTS, counts, replacing=months)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.times import parse_time
 from stallbook.layers.marketplace import Marketplace
-from stallbook.layers.silver import is_delivered, is_late
+from stallbook.layers.silver import is_delivered, is_late, with_times
+from stallbook.operators.joins import with_keys_of
 from stallbook.operators.merges import add_to_totals, add_unseen
 from stallbook.operators.rows import union_all
 from stallbook.reports.grains import has_low_score, has_valid_score, order_sellers
@@ -17,7 +18,8 @@ SEEN_DELIVERIES, SEEN_ANSWERS, MATCHES = "live.seen_deliveries", "live.seen_answ
 SEEN_REVIEWS, SELLER_PERIODS, ALERTS = "live.seen_reviews", "live.seller_review_periods", "live.seller_review_alerts"
 
 REVIEW_KEY = ("review_id", "order_id", "review_score", "answered_at")
-REVIEW_TABLE = ("review_id string, order_id string, review_score bigint, answered_at timestamp_ntz", Layout("answered_at"))
+REVIEW = "review_id string, review_score bigint, answered_at timestamp_ntz"
+REVIEW_TABLE = (f"order_id string, {REVIEW}", Layout("answered_at"))
 
 # A review belongs to a delivery for this many days.
 MATCH_DAYS = 14
@@ -43,7 +45,7 @@ def match_deliveries(updates: DataFrame, reviews: DataFrame, warehouse: Warehous
     declared = {
         SEEN_DELIVERIES: (f"update_id bigint, {delivery}", Layout("delivered_at")),
         SEEN_ANSWERS: REVIEW_TABLE,
-        MATCHES: (f"update_id bigint, review_id string, review_score bigint, answered_at timestamp_ntz, {delivery}", None),
+        MATCHES: (f"update_id bigint, {REVIEW}, {delivery}", None),
     }
 
     def apply_batch(tables: Tables, batch: DataFrame) -> None:
@@ -53,8 +55,9 @@ def match_deliveries(updates: DataFrame, reviews: DataFrame, warehouse: Warehous
         following = _within_reach(tables, SEEN_ANSWERS, arrivals, "delivered_at", MATCH_DAYS)
         tables.add(MATCHES, _matches(arrivals, following).unionByName(_matches(earlier, answers)))
 
-    delivered_at = parse_time("order_delivered_customer_date").alias("delivered_at")
-    deliveries = updates.where(is_delivered()).select("update_id", "order_id", delivered_at, is_late().alias("is_late"))
+    deliveries = with_times(updates.where(is_delivered()), "arrived", "promised").select(
+        "update_id", "order_id", F.col("arrived").alias("delivered_at"), is_late().alias("is_late")
+    )
     both = union_all([deliveries, answered_reviews(reviews)])
     follow(both, warehouse, "delivery_reviews", declared, apply_batch, every)
 
@@ -119,7 +122,8 @@ def _seller_weeks(reviews: DataFrame, order_items: DataFrame) -> DataFrame:
         F.sum("review_score").alias("score_sum"),
     )
     return (
-        orders.join(order_sellers(order_items), "order_id")
+        order_sellers(with_keys_of(order_items, reviews, "order_id"))
+        .join(orders, "order_id")
         .groupBy("seller_id", "week")
         .agg(*[F.sum(name).alias(name) for name in ("reviews", "low_reviews", "score_sum")])
     )
