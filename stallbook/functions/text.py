@@ -1,4 +1,4 @@
-"""Words of review comments."""
+"""Words and spellings of Portuguese text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +17,14 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
+def without_accents(text: ColumnOrName) -> Column:
+    """Text in lower case and without accents, which customers type in several ways or not at all."""
+    return F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), ACCENTED, UNACCENTED)
+
+
 def plain_words(text: ColumnOrName) -> Column:
-    """`words` without accents, which customers type in several ways or not at all."""
-    return words(F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), ACCENTED, UNACCENTED))
+    """`words` without accents."""
+    return F.regexp_extract_all(without_accents(text), F.lit(WORD), 0)
 
 
 def or_blank(text: ColumnOrName) -> Column:

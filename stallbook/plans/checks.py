@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.layers.marketplace import Marketplace
-from stallbook.quality import revenue, structure, values
+from stallbook.quality import revenue, spellings, structure, values
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,12 @@ def check_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.payment_mismatches(market.orders, market.items, market.payments)
 
 
+def check_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of cities and states with the usual one, since each splits a place in the reports."""
+    market = Marketplace(spark, data_dir)
+    return spellings.place_variants(market.customers, market.sellers)
+
+
 def check_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps that lead from the value of all source items to the revenue in Silver."""
     market = Marketplace(spark, data_dir)

@@ -32,6 +32,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(market.orders_clean, market.customers)
 
 
+def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue came from new buyers, and how much from those who came back."""
+    market = Marketplace(spark, data_dir)
+    return customers.new_and_returning(market.orders_clean, market.items, market.customers)
+
+
 def first_delivery_vs_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often buyers come back after a late and after a punctual first delivery."""
     market = Marketplace(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.layers.marketplace import Marketplace
 from stallbook.models import durations
 from stallbook.reports import delivery
+from stallbook.sources.schemas import CATEGORY
 
 
 def average_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,11 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lanes(Marketplace(spark, data_dir).sales("seller_state", true_days=True))
 
 
+def regional_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states and categories in which local sellers or a warehouse would save customers the most waiting."""
+    return delivery.supply_gaps(Marketplace(spark, data_dir).sales(CATEGORY, "seller_state", true_days=True))
+
+
 def daily_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed, under way and overdue at the end of every day."""
     return delivery.daily_open_orders(Marketplace(spark, data_dir).orders)

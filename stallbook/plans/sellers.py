@@ -24,6 +24,12 @@ def seller_rolling_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.rolling_late_rate(market.orders_clean, market.items)
 
 
+def seller_turnover_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, new, returning and lost sellers per month, to see whether the supply side grows."""
+    market = Marketplace(spark, data_dir)
+    return sellers.turnover_by_month(market.orders_clean, market.items)
+
+
 def seller_dispatch_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's missed hand-over deadlines beside its late deliveries, to tell its faults from the carrier's."""
     market = Marketplace(spark, data_dir)

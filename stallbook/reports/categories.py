@@ -73,6 +73,33 @@ def year_over_year(revenue_metrics: DataFrame) -> DataFrame:
     )
 
 
+def revenue_drivers(orders_enriched: DataFrame) -> DataFrame:
+    """Each category's change against its previous month with sales, split into three effects that add up to it.
+
+    First the number of orders changes, then the items per order, then the value per item.
+    """
+    months = (
+        orders_enriched.where(F.col("year_month") != "")
+        .groupBy(CATEGORY, "year_month")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.count("*").alias("units"),
+            sum_cents("total_item_value").alias("cents"),
+        )
+    )
+    by_month = Window.partitionBy(CATEGORY).orderBy("year_month")
+    now, before = F.col("cents"), F.lag("cents").over(by_month)
+    with_new_orders, with_new_units = (before * (F.col(n) / F.lag(n).over(by_month)) for n in ("orders", "units"))
+    return months.select(
+        CATEGORY,
+        "year_month",
+        to_amount(now - before).alias("revenue_change"),
+        to_amount(with_new_orders - before).alias("orders_effect"),
+        to_amount(with_new_units - with_new_orders).alias("basket_effect"),
+        to_amount(now - with_new_units).alias("price_effect"),
+    ).dropna(subset="revenue_change")
+
+
 def seller_concentration(orders_enriched: DataFrame) -> DataFrame:
     """Per category: its top seller's share, the sum of squared shares, and how many sellers make 80% of it."""
     cents = F.col("cents")

@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import item_cents, rounded_percent, sum_or_zero, to_amount
+from stallbook.functions.money import item_cents, percent, rounded_percent, sum_or_zero, to_amount
 from stallbook.functions.times import month_number, month_text
 from stallbook.layers.silver import is_delivered
 from stallbook.operators.components import connected_components
@@ -85,12 +85,37 @@ def return_after_first_delivery(orders_clean: DataFrame, customers: DataFrame, w
     )
 
 
+def new_and_returning(orders_clean: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each month's buyers and revenue, split into those in their first month and those who had bought before."""
+    is_new, cents = F.col("is_new"), F.col("cents")
+    returning_cents = sum_or_zero(F.when(~is_new, cents))
+    return (
+        _purchases(orders_clean, order_items, customers)
+        .groupBy(BUYER, "year_month")
+        .agg(F.sum(cents).alias("cents"))
+        .withColumn("is_new", F.row_number().over(Window.partitionBy(BUYER).orderBy("year_month")) == 1)
+        .groupBy("year_month")
+        .agg(
+            F.count_if(is_new).alias("new_buyers"),
+            F.count_if(~is_new).alias("returning_buyers"),
+            to_amount(sum_or_zero(F.when(is_new, cents))).alias("new_revenue"),
+            to_amount(returning_cents).alias("returning_revenue"),
+            percent(returning_cents, F.sum(cents)).alias("returning_pct"),
+        )
+        .orderBy("year_month")
+    )
+
+
+def _purchases(orders_clean: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
+    """The dated orders of known buyers, each with the value of its items in `cents`."""
+    values = order_items.groupBy("order_id").agg(F.sum(item_cents()).alias("cents"))
+    return with_buyer(orders_clean.dropna(subset="purchase_date").join(values, "order_id", "left"), customers)
+
+
 def buyer_figures(orders_clean: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buyer: days from their last purchase to the last of anyone, orders and spend. The result is stored."""
-    values = order_items.groupBy("order_id").agg(F.sum(item_cents()).alias("cents"))
-    orders = orders_clean.dropna(subset="purchase_date").join(values, "order_id", "left")
     buyers = materialize(
-        with_buyer(orders, customers)
+        _purchases(orders_clean, order_items, customers)
         .groupBy(BUYER)
         .agg(
             F.max("purchase_date").alias("last_purchase"),

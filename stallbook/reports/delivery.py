@@ -9,6 +9,7 @@ from stallbook.layers.silver import is_delivered, with_times
 from stallbook.operators.ordered import place_at
 from stallbook.operators.rows import as_rows, literal_rows, record, union_all
 from stallbook.reports.grains import scored_reviews, with_customer_states
+from stallbook.sources.schemas import CATEGORY
 
 LOST_STATUSES = ("canceled", "unavailable")
 
@@ -130,6 +131,36 @@ def lanes(orders_enriched: DataFrame) -> DataFrame:
     )
 
 
+def supply_gaps(orders_enriched: DataFrame) -> DataFrame:
+    """Where a category comes from other states, and the days of waiting that sellers on the spot would save.
+
+    The yardstick is the mean duration of all shipments within a state. A shipment is one seller's items of one
+    category in one order. Unknown days must be null in `orders_enriched`, not 0.
+    """
+    days, imported = F.col("days_to_deliver"), F.col("seller_state") != F.col("customer_state")
+    markets = (
+        orders_enriched.where((F.col("seller_state") != "") & (F.col("customer_state") != "") & days.isNotNull())
+        .select("order_id", "seller_id", "seller_state", "customer_state", CATEGORY, days)
+        .distinct()
+        .groupBy("customer_state", CATEGORY)
+        .agg(
+            F.count("*").alias("shipments"),
+            F.count_if(imported).alias("imports"),
+            F.avg(F.when(imported, days)).alias("avg_imported_days"),
+            F.sum(F.when(~imported, days)).alias("local_days"),
+        )
+    )
+    imports, shipments, everywhere = F.col("imports"), F.col("shipments"), Window.partitionBy()
+    local_mean = F.try_divide(F.sum("local_days").over(everywhere), F.sum(shipments - imports).over(everywhere))
+    return (
+        markets.withColumn("days_to_save", imports * (F.col("avg_imported_days") - local_mean))
+        .withColumn("imported_share", imports / shipments)
+        .where(imports > 0)
+        .select("customer_state", CATEGORY, shipments, "imported_share", "avg_imported_days", "days_to_save")
+        .orderBy(F.desc("days_to_save"), "customer_state", CATEGORY)
+    )
+
+
 def daily_open_orders(orders: DataFrame) -> DataFrame:
     """Orders placed, under way and overdue at the end of every day from the first purchase to the last.
 

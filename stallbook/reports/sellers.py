@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import percent, share_where, sum_cents, to_amount, to_cents
-from stallbook.functions.times import SECONDS_PER_HOUR, parse_time, seconds_between
+from stallbook.functions.times import SECONDS_PER_HOUR, month_number, month_text, parse_time, seconds_between
 from stallbook.layers.silver import clean_orders, is_delivered
 from stallbook.operators.joins import lookup
-from stallbook.operators.rows import first_rows
+from stallbook.operators.rows import as_rows, first_rows, record
 from stallbook.reports.grains import order_sellers, review_totals
 
 
@@ -59,6 +59,35 @@ def rolling_late_rate(orders_clean: DataFrame, order_items: DataFrame) -> DataFr
     ).withColumn("late_rate_30d", F.col("late_30d") / F.col("orders_30d"))
 
 
+def turnover_by_month(orders_clean: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per purchase month: the sellers with a delivered order, and how many were new, came back or fell silent."""
+    month, by_month = F.col("month"), Window.partitionBy("seller_id").orderBy("month")
+    months_away = F.col("months_away")
+    stops = ~F.lead(month).over(by_month).eqNullSafe(month + 1)
+    movements = (
+        order_sellers(order_items)
+        .join(orders_clean.dropna(subset="year_month"), "order_id")
+        .select("seller_id", month_number("year_month").alias("month"))
+        .distinct()
+        .withColumns({"months_away": month - F.lag(month).over(by_month) - 1, "stops": stops})
+        .select(
+            as_rows(
+                record(month=month, active=True, new=months_away.isNull(), returned=months_away > 0, lost=False),
+                record(month=month + 1, active=False, new=False, returned=False, lost=F.col("stops")),
+            )
+        )
+        .groupBy(month)
+        .agg(*[F.count_if(kind).alias(f"{kind}_sellers") for kind in ("active", "new", "returned", "lost")])
+    )
+    # The month after the last one with sales isn't known yet, so nobody counts as lost in it.
+    return (
+        movements.withColumn("is_known", month < F.max(month).over(Window.partitionBy()))
+        .where("is_known")
+        .select(month_text(month).alias("year_month"), *movements.columns[1:])
+        .orderBy("year_month")
+    )
+
+
 def dispatch_delays(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per seller: missed hand-over deadlines beside late deliveries, to tell seller faults from carrier faults."""
     deadlines = (

@@ -50,7 +50,8 @@ def frequent_products(order_items: DataFrame) -> DataFrame:
             F.count("*").alias("units"),
         )
     )
-    merged = summaries.agg(
+    # Merging fails where it gets no summary. With a group, unlike without, a task that has no rows merges nothing.
+    merged = summaries.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), counters).alias("summary"),
         F.sum("units").alias("total_units"),
     )

@@ -33,8 +33,8 @@ _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _PLAIN_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
 _RECORD = rf"{_PLAIN_LINE}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
-# Quotes are escaped by doubling, and line breaks inside quotes stay as they are.
-_CSV_OPTIONS = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
+# Quotes are escaped by doubling and in no other way, and line breaks inside quotes stay as they are.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true", "lineSep": "\n"}
 
 
 def split_records(files: DataFrame, sources: Sequence[str] = tuple(SOURCES)) -> DataFrame:
