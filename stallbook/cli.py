@@ -6,13 +6,15 @@ import logging
 from collections.abc import Sequence
 
 from stallbook import upkeep
+from stallbook.layers.bulk import bulk_load
 from stallbook.plans import Job, all_jobs
 from stallbook.session import create_session
+from stallbook.sources.csv_records import QUOTING
 
-UPKEEP = (upkeep.sql, upkeep.list_tables, upkeep.compact, upkeep.unused_folders)
+TOOLS = (bulk_load, upkeep.sql, upkeep.list_tables, upkeep.compact, upkeep.unused_folders)
 
 # Saved CSV files follow the same rules as delivered ones.
-CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {**QUOTING, "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 PARAMETER_HELP = {
     "data_dir": "the folder to read from",
@@ -49,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="stallbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*all_jobs().values(), *UPKEEP):
+    for job in (*all_jobs().values(), *TOOLS):
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, parents=[shared], help=summary, description=about)

@@ -28,9 +28,14 @@ SCHEMAS = {
 
 def load(tables: Tables, files: DataFrame) -> None:
     """Replace all Bronze tables with the content of `files`."""
+    clear(tables)
+    append(tables, files)
+
+
+def clear(tables: Tables) -> None:
+    """Start all Bronze tables without rows."""
     for name, schema in SCHEMAS.items():
         tables.create(name, schema)
-    append(tables, files)
 
 
 def append(tables: Tables, files: DataFrame) -> None:

@@ -10,7 +10,7 @@ from stallbook.functions.money import item_cents, sum_amounts, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import days_between, month_of, parse_date, parse_time
 from stallbook.operators.joins import hot_keys, join_children, lookup, with_keys_of
-from stallbook.operators.rows import column_sums
+from stallbook.operators.rows import row_counts
 from stallbook.operators.sizes import broadcast_if_small
 from stallbook.session import run_together
 from stallbook.sources.schemas import CATEGORY
@@ -229,4 +229,4 @@ def stage_counts(tables: Tables, bronze: Bronze) -> DataFrame:
         "orders_enriched": tables.read(ORDERS_ENRICHED),
         "reviews_clean": tables.read(REVIEWS_CLEAN),
     }
-    return column_sums({stage: rows.selectExpr("1 AS row_count") for stage, rows in stages.items()}, "stage")
+    return row_counts(stages, "stage")

@@ -1,13 +1,17 @@
 """Revenue per category in the coming months.
 
 A single category is too noisy to show its own seasons. So the whole market is forecast first, as a growth trend times
-a factor for the month of the year, and each category gets the share that it typically had in the last year.
+a factor for the month of the year, and each category gets the share that it typically had in the last year. That share
+keeps drifting as it did since the year before, as far as the drift stands out from the category's noise.
 """
 
+from statistics import fmean
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions import ColumnOrName
 from stallbook.functions.money import to_amount
 from stallbook.functions.times import month_number, month_text
 from stallbook.operators.rows import as_rows, record
@@ -22,6 +26,10 @@ SEASON_PRIOR_YEARS = 0.5
 # Growth is assumed only once this many months show it.
 MIN_TREND_MONTHS = 6
 SHARE_MONTHS = 12
+# A drift of this many standard errors is half believed.
+DRIFT_DOUBT = 3
+# Times the median deviation of n values, over the root of n, this gives the standard error of their median.
+MEDIAN_ERROR_FACTOR = 1.86
 
 
 def coming_revenue(revenue_metrics: DataFrame, last_known_month: str, months_ahead: int = 3) -> DataFrame:
@@ -35,15 +43,17 @@ def coming_revenue(revenue_metrics: DataFrame, last_known_month: str, months_ahe
     totals = _market_forecast(np.array(market, dtype=float).reshape(-1, 2), np.arange(1, months_ahead + 1))
     coming = as_rows(*[record(ahead=step, market=total) for step, total in enumerate(totals.tolist(), start=1)])
 
+    months = [row.ahead for row in market]
+    share = F.greatest(F.col("share") + F.col("drift") * ahead, F.lit(0.0))
     return (
-        _typical_shares(history, [row.ahead for row in market[-SHARE_MONTHS:]])
+        _share_trends(history, months[-SHARE_MONTHS:], months[-2 * SHARE_MONTHS : -SHARE_MONTHS])
         .select("*", coming)
         .join(monthly, [CATEGORY, "ahead"], "left")
         .select(
             CATEGORY,
             month_text(origin + ahead).alias("year_month"),
             to_amount(F.coalesce(cents, F.lit(0))).alias("actual_revenue"),
-            to_amount(F.rint(F.col("market") * F.col("share"))).alias("forecast_revenue"),
+            to_amount(F.rint(F.col("market") * share)).alias("forecast_revenue"),
         )
     )
 
@@ -60,11 +70,37 @@ def _market_forecast(history: np.ndarray, coming: np.ndarray) -> np.ndarray:
     return np.exp(trend(coming) + season)
 
 
-def _typical_shares(history: DataFrame, months: list[int]) -> DataFrame:
-    """Each category's median share of the market in `months`. Unlike a mean, a mistyped price doesn't move it."""
-    share = F.try_divide("cents", F.sum("cents").over(Window.partitionBy("ahead")))
-    recent = F.collect_list(F.when(F.col("ahead").isin(months), F.greatest("share", F.lit(0.0))))
-    # Months in which the category sold nothing have no row, and count as 0.
-    shares = F.sort_array(F.concat(recent, F.array_repeat(F.lit(0.0), len(months) - F.size(recent))))
-    median = (F.get(shares, (len(months) - 1) // 2) + F.get(shares, len(months) // 2)) / 2
-    return history.withColumn("share", share).groupBy(CATEGORY).agg(F.coalesce(median, F.lit(0.0)).alias("share"))
+def _share_trends(history: DataFrame, recent: list[int], earlier: list[int]) -> DataFrame:
+    """Each category's `share` of the market in the last known month, and its `drift` per month.
+
+    The line runs through the median shares of the `recent` and the `earlier` months. Unlike means, a mistyped price
+    doesn't move those.
+    """
+    share = F.greatest(F.try_divide("cents", F.sum("cents").over(Window.partitionBy("ahead"))), F.lit(0.0))
+    shares = (
+        history.withColumn("share", share)
+        .groupBy(CATEGORY)
+        .agg(_shares_in(recent).alias("recent"), _shares_in(earlier).alias("earlier"))
+        .withColumn("typical", F.coalesce(_median("recent", len(recent)), F.lit(0.0)))
+    )
+    typical = F.col("typical")
+    if not earlier:
+        return shares.select(CATEGORY, typical.alias("share"), F.lit(0.0).alias("drift"))
+
+    change = typical - _median("earlier", len(earlier))
+    deviation = _median(F.transform("recent", lambda one: F.abs(one - typical)), len(recent))
+    doubt = (DRIFT_DOUBT * MEDIAN_ERROR_FACTOR * deviation) ** 2 * (1 / len(recent) + 1 / len(earlier))
+    believed = F.coalesce(F.try_divide(change**3, change**2 + doubt), F.lit(0.0))
+    drift = believed / (fmean(recent) - fmean(earlier))
+    return shares.select(CATEGORY, (typical - drift * fmean(recent)).alias("share"), drift.alias("drift"))
+
+
+def _shares_in(months: list[int]) -> Column:
+    """A category's shares in `months`. Those in which it sold nothing have no row, and count as 0."""
+    sold = F.collect_list(F.when(F.col("ahead").isin(months), F.col("share")))
+    return F.concat(sold, F.array_repeat(F.lit(0.0), len(months) - F.size(sold)))
+
+
+def _median(values: ColumnOrName, count: int) -> Column:
+    ordered = F.sort_array(values)
+    return (F.get(ordered, (count - 1) // 2) + F.get(ordered, count // 2)) / 2

@@ -11,6 +11,9 @@ from stallbook.operators.joins import with_keys_of, without_keys_of
 from stallbook.sources.scratch import staged
 from stallbook.sources.warehouse import Tables
 
+# Every append gives a part one more folder. Beyond this many, reading them costs more than rewriting them.
+MAX_FOLDERS = 32
+
 
 class Rewrite(NamedTuple):
     """The parts of a table that were written anew, and all the rows that they now hold."""
@@ -90,6 +93,13 @@ def add_to_totals(
     return Rewrite(parts, tables.add(name, totals, parts))
 
 
+def gather_scattered_parts(tables: Tables, name: str, max_folders: int) -> list[str]:
+    """Rewrite each part that lies in more than `max_folders` folders into one, and return those parts."""
+    if parts := [part for part in tables.parts(name) if len(tables.folders(name, [part])) > max_folders]:
+        tables.add(name, tables.read(name, parts), replacing=parts)
+    return parts
+
+
 def _stored_parts(tables: Tables, name: str, rows: DataFrame) -> list[str]:
     """The parts in which `rows` could meet stored rows. A table without any saves the pass over `rows`."""
     return tables.parts_of(name, rows) if tables.folders(name) else []

@@ -33,6 +33,11 @@ def column_sums(frames: dict[str, DataFrame], label: str) -> DataFrame:
     return union_all([stacked, names]).groupBy(label).agg(*sums)
 
 
+def row_counts(frames: dict[str, DataFrame], label: str) -> DataFrame:
+    """One row per frame, named in column `label`, with its row_count."""
+    return column_sums({name: rows.selectExpr("1 AS row_count") for name, rows in frames.items()}, label)
+
+
 def record(**fields) -> Column:
     """A struct of named columns or constants, for use with `as_rows`."""
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])

@@ -1,8 +1,9 @@
 """Ready-made jobs. Each is a function of a session and a data folder, and returns its result as a DataFrame.
 
 `data_dir` is a folder of Parquet exports, or a warehouse that a refresh has filled. Jobs that store tables also take
-`warehouse_dir`, and without it use a new folder below `spark.checkpoint.dir`. Streaming jobs apply what has arrived
-and return, unless `every` names an interval at which to keep going.
+`warehouse_dir`. Without it they use the setting `spark.stallbook.warehouse`, or else a new folder below
+`spark.checkpoint.dir`. Streaming jobs apply what has arrived and return, unless `every` names an interval at which to
+keep going.
 """
 
 import inspect

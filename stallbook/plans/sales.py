@@ -40,9 +40,9 @@ def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.year_over_year(Marketplace(spark, data_dir).category_revenue)
 
 
-def category_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a category's revenue moved because of the number of orders, their size or the value per item."""
-    return categories.revenue_drivers(Marketplace(spark, data_dir).sales(CATEGORY))
+    return categories.change_causes(Marketplace(spark, data_dir).sales(CATEGORY))
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str, last_known_month: str = "2025-02") -> DataFrame:

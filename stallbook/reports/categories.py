@@ -73,7 +73,7 @@ def year_over_year(revenue_metrics: DataFrame) -> DataFrame:
     )
 
 
-def revenue_drivers(orders_enriched: DataFrame) -> DataFrame:
+def change_causes(orders_enriched: DataFrame) -> DataFrame:
     """Each category's change against its previous month with sales, split into three effects that add up to it.
 
     First the number of orders changes, then the items per order, then the value per item.

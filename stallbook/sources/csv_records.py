@@ -33,8 +33,10 @@ _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _PLAIN_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
 _RECORD = rf"{_PLAIN_LINE}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
-# Quotes are escaped by doubling and in no other way, and line breaks inside quotes stay as they are.
-_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true", "lineSep": "\n"}
+# Quotes are escaped by doubling and in no other way.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Line breaks inside quotes stay as they are.
+_CSV_OPTIONS = {**QUOTING, "multiLine": "true", "lineSep": "\n"}
 
 
 def split_records(files: DataFrame, sources: Sequence[str] = tuple(SOURCES)) -> DataFrame:
@@ -69,7 +71,7 @@ def text_rows(records: DataFrame, source: str) -> DataFrame:
     names = SOURCES[source].names
     loaded = records.where((F.col("source_table") == source) & (F.col("verdict") == LOADED))
     return loaded.select("file_id", _parsed(names).alias("fields")).select(
-        "file_id", *[_unless_missing(F.col("fields")[name]).alias(name) for name in names]
+        "file_id", *[unless_missing(F.col("fields")[name]).alias(name) for name in names]
     )
 
 
@@ -85,10 +87,15 @@ def text_fields(records: DataFrame) -> DataFrame:
     return (
         padded.select("source_table", _parsed(names).alias("fields"))
         .select("source_table", F.posexplode(own_fields).alias("position", "text"))
-        .withColumn("text", _unless_missing(F.col("text")))
+        .withColumn("text", unless_missing(F.col("text")))
     )
 
 
+def unless_missing(text: Column) -> Column:
+    """A field's text, or null if it is one of the `MISSING_MARKERS`."""
+    return F.when(~text.isin(*MISSING_MARKERS), text)
+
+
 def typed(field: StructField) -> Column:
     """A text column in its declared type. Text that isn't a number of that type becomes null, never repaired."""
     text = F.col(field.name)
@@ -129,7 +136,3 @@ def _field_count(record: Column) -> Column:
     with_quotes = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_QUOTED + "[^,]*+,"))
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
     return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)
-
-
-def _unless_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_MARKERS), text)

@@ -19,6 +19,8 @@ SCHEMAS = {
 
 # A backlog is worked off in batches of this size, each of which is published on its own.
 BYTES_PER_BATCH = 64 * 2**30
+# By default, Spark would pass over a file that is dated more than a week before the newest one.
+STREAM_OPTIONS = {"maxBytesPerTrigger": BYTES_PER_BATCH, "maxFileAge": "36500d"}
 
 
 def has_export(spark: SparkSession, data_dir: str, table: str) -> bool:
@@ -34,6 +36,6 @@ def stream_export(
     spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read one table as a stream that picks up each of its files once, as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**STREAM_OPTIONS)
     # The braces make the path a pattern. Spark streams a single file only when it is named that way.
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -1,14 +1,14 @@
 """Delivered CSV files, one row each: from the `landing_files` export, or else from `.csv` files in the folder.
 
 A file on disk is read as UTF-8 and may lie at any depth. It belongs to the source that its folder is named after
-(`orders/0001.csv`), or else to the source in its own name (`shop_order_items_2025.csv`). One task reads one file, so
-deliver a large export in many files.
+(`orders/0001.csv`), or else to the source in its own name (`shop_order_items_2025.csv`). One task reads one file;
+`stallbook.layers.bulk` loads files that are too large for that.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.sources.exports import BYTES_PER_BATCH, has_export, read_export, stream_export
+from stallbook.sources.exports import STREAM_OPTIONS, has_export, read_export, stream_export
 from stallbook.sources.schemas import SOURCES
 
 EXPORT = "landing_files"
@@ -33,19 +33,27 @@ def stream_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files as a stream that gives each of them once, as they arrive."""
     if has_export(spark, data_dir, EXPORT):
         return stream_export(spark, data_dir, EXPORT)
-    options = {**_FILE_OPTIONS, "maxBytesPerTrigger": BYTES_PER_BATCH}
-    return _as_deliveries(spark.readStream.load(data_dir, "binaryFile", _FILE_SCHEMA, **options))
+    return _as_deliveries(spark.readStream.load(data_dir, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS | STREAM_OPTIONS))
+
+
+def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file_id, source_table and path of every `.csv` file, without reading any of them."""
+    on_disk = spark.read.load(data_dir, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+    return on_disk.select(*_identity(), "path")
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
     return files.select(
-        F.xxhash64("path").alias("file_id"),
-        _source_of("path").alias("source_table"),
+        *_identity(),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.regexp_replace(F.col("content").cast("string"), rf"\A{BYTE_ORDER_MARK}", "").alias("content"),
     )
 
 
+def _identity() -> list[Column]:
+    return [F.xxhash64("path").alias("file_id"), _source_of("path").alias("source_table")]
+
+
 def _source_of(path: str) -> Column:
     steps = F.split(path, "/")
     folder, name = F.element_at(steps, -2), F.element_at(steps, -1)

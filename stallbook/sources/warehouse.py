@@ -24,6 +24,9 @@ from stallbook.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+# The Spark setting that names the warehouse for jobs that aren't given one.
+ROOT_SETTING = "spark.stallbook.warehouse"
+
 PART = "part"
 # The only part of a table that isn't cut, and the part for rows without a month.
 WHOLE_TABLE, NO_MONTH = "all", "none"
@@ -83,7 +86,7 @@ class Tables:
     def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that make up a table, or some of its parts. Other tools can read them as they are."""
         stored = self._entry(name)["parts"]
-        chosen = [part for part in stored if parts is None or part in parts]
+        chosen = stored if parts is None else sorted(stored.keys() & parts)
         return [f"{self.root}/{folder}" for part in chosen for folder in stored[part]]
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
@@ -167,7 +170,8 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
-        """The warehouse at `root`, or else a new, empty one in the cluster's shared folder."""
+        """The warehouse at `root`, or else the session's, or else a new, empty one in the cluster's shared folder."""
+        root = root or spark.conf.get(ROOT_SETTING, None)
         if root is None:
             root = new_folder(spark, "warehouse").path
             log.info("No warehouse was named, so the tables go to %s", root)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from stallbook.operators.merges import MAX_FOLDERS, gather_scattered_parts
 from stallbook.sources.warehouse import Layout, Tables, Warehouse
 
 # The tables that a job keeps, by name, each with its schema and layout.
@@ -28,7 +29,8 @@ def follow(
     """Pass each new batch of `stream` to `apply_batch`, and publish what it writes.
 
     Without `every`, the call returns once all input that is there now has been applied. With an interval such as
-    '5 minutes', it keeps looking for more until the query is stopped.
+    '5 minutes', it keeps looking for more until the query is stopped. Declared tables that are cut into parts are
+    compacted along the way.
 
     Spark repeats a batch if it stopped before noting it in its checkpoint. The batch's number is published in one
     step with its tables, so a batch that had taken effect by then is recognised and not applied again.
@@ -52,6 +54,8 @@ def follow(
                 batch.write.format("noop").mode("append").save()
                 return
             apply_batch(tables, batch)
+            for name in filter(tables.layout, declared):
+                gather_scattered_parts(tables, name, MAX_FOLDERS)
             tables.record_progress(job, {**progress, "last_batch": batch_id})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators.rows import column_sums, literal_rows
+from stallbook.operators.merges import MAX_FOLDERS, gather_scattered_parts
+from stallbook.operators.rows import literal_rows, row_counts
 from stallbook.sources.warehouse import Warehouse
 
 
@@ -27,18 +28,17 @@ def list_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     tables = Warehouse(spark, warehouse_dir).tables()
     if not tables.names():
         raise LookupError(f"{warehouse_dir} holds no tables.")
-    counted = {name: tables.read(name).selectExpr("1 AS row_count") for name in tables.names()}
-    return column_sums(counted, "table_name").orderBy("table_name")
+    return row_counts({name: tables.read(name) for name in tables.names()}, "table_name").orderBy("table_name")
 
 
-def compact(spark: SparkSession, warehouse_dir: str, max_folders: int = 16) -> DataFrame:
+def compact(spark: SparkSession, warehouse_dir: str, max_folders: int = MAX_FOLDERS) -> DataFrame:
     """Rewrite the parts of tables that streams have appended to more than `max_folders` times, and list them."""
-    rewritten = []
     with Warehouse(spark, warehouse_dir).change() as tables:
-        for name in tables.names():
-            if parts := [part for part in tables.parts(name) if len(tables.folders(name, [part])) > max_folders]:
-                tables.add(name, tables.read(name, parts), replacing=parts)
-                rewritten += [{"table_name": name, "part": part} for part in parts]
+        rewritten = [
+            {"table_name": name, "part": part}
+            for name in tables.names()
+            for part in gather_scattered_parts(tables, name, max_folders)
+        ]
     return literal_rows(spark, rewritten, "table_name string, part string")
 
 

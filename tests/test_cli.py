@@ -9,7 +9,7 @@ from tests.support import shops
 from tests.support.rows import csv_text
 
 
-@pytest.mark.parametrize("command", [*all_jobs(), *[step.__name__ for step in cli.UPKEEP]])
+@pytest.mark.parametrize("command", [*all_jobs(), *[step.__name__ for step in cli.TOOLS]])
 def test_every_command_explains_itself(capsys, command):
     with pytest.raises(SystemExit) as ended:
         cli.main([command, "--help"])

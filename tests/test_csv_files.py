@@ -3,16 +3,20 @@
 import csv
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stallbook.layers import bronze
-from stallbook.plans import loading
+from stallbook.layers.bulk import bulk_load
+from stallbook.plans import loading, streams
 from stallbook.sources.csv_records import MISSING_MARKERS, split_records
+from stallbook.sources.exports import read_export
 from stallbook.sources.landing import read_files
 from stallbook.sources.schemas import SOURCES
+from stallbook.sources.warehouse import Warehouse
 from tests.support import shops
 from tests.support.compare import assert_same_rows
 from tests.support.rows import csv_text, frame, header, landing_files, write_export
@@ -107,6 +111,37 @@ def test_a_folder_without_files_is_an_error(spark, tmp_path):
         read_files(spark, str(tmp_path))
 
 
+def write_dump(folder: Path) -> None:
+    """The small shop with its columns in reverse order, in upper case and with one more."""
+    folder.mkdir()
+    for source, schema in SOURCES.items():
+        with (folder / f"dump {source}.csv").open("w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.DictWriter(file, [*schema.names, "remark"][::-1], restval="N/A")
+            writer.writerow({name: name.upper() for name in writer.fieldnames})
+            writer.writerows(shops.small()[f"raw_{source}"])
+
+
+def test_a_dump_is_loaded_by_column_name_and_not_streamed_again(spark, small_shop, tmp_path):
+    write_dump(tmp_path / "dump")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    counts = bulk_load(spark, str(tmp_path / "dump"), warehouse.root)
+    assert_same_rows(counts, [(source, len(shops.small()[f"raw_{source}"])) for source in SOURCES])
+
+    log = streams.stream_bronze_load(spark, str(tmp_path / "dump"), warehouse.root)
+    assert [file.accepted for file in log.collect()] == [True] * len(SOURCES)
+    for source in SOURCES:
+        assert_same_rows(warehouse.read(f"bronze.{source}"), read_export(spark, small_shop, f"raw_{source}"))
+
+
+def test_a_malformed_dump_loads_nothing(spark, tmp_path):
+    write_dump(tmp_path / "dump")
+    with (tmp_path / "dump" / "dump sellers.csv").open("a") as file:
+        file.write("a,b,c,d,e,f\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        bulk_load(spark, str(tmp_path / "dump"), str(tmp_path / "warehouse"))
+    assert Warehouse(spark, str(tmp_path / "warehouse")).tables().names() == []
+
+
 def test_the_preview_shows_real_rows(spark, odd_shop):
     def counted(rows) -> Counter:
         return Counter(frozenset((name, value) for name, value in row.items() if value is not None) for row in rows)

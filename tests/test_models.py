@@ -189,3 +189,11 @@ def test_the_forecast_follows_steady_growth_and_ignores_the_outcome(spark):
     rows = frame(spark, schema, [*history, ("2024-10", "toys", 1)])
     coming = forecast.coming_revenue(rows, "2024-09", months_ahead=1)
     assert coming.collect() == [("toys", "2024-10", 1.0, 102_400.0)]
+
+
+def test_the_forecast_carries_on_a_clear_shift_between_categories(spark):
+    shares = {(2023, "toys"): 20, (2023, "books"): 80, (2024, "toys"): 44, (2024, "books"): 56}
+    history = [(f"{year}-{month:02}", name, share) for (year, name), share in shares.items() for month in range(1, 13)]
+    rows = frame(spark, f"year_month string, {CATEGORY} string, total_revenue double", history)
+    coming = forecast.coming_revenue(rows, "2024-12", months_ahead=1)
+    assert_same_rows(coming, [("toys", "2025-01", 0.0, 57.0), ("books", "2025-01", 0.0, 43.0)])

@@ -1,5 +1,6 @@
 """Streams and merges that get their input in several batches, late, repeated and with stops in between."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -11,7 +12,7 @@ from stallbook.layers import bronze, gold, silver
 from stallbook.plans import all_jobs, board, loading, streams, updates
 from stallbook.sources.exports import stream_export
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming import orders
+from stallbook.streaming import orders, runner
 from tests.support import shops
 from tests.support.compare import Result, assert_matches_sql, assert_same_rows, selected, side_by_side
 from tests.support.rows import deliver, write_export
@@ -96,6 +97,18 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
     assert_matches_sql(warehouse.read(orders.ORDER_COUNTS), "stream_order_state", data_dir)
 
 
+def test_a_file_with_an_old_date_is_not_passed_over_and_state_stays_compact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 1)
+    feed, warehouse = shops.odd()["order_updates"], Warehouse(spark, str(tmp_path / "warehouse"))
+    data_dir = write_export(tmp_path / "export", {"order_updates": feed[::2]})
+    streams.stream_hourly_status(spark, data_dir, warehouse.root)
+
+    deliver(data_dir, "order_updates", feed[1::2])
+    os.utime(f"{data_dir}/order_updates.parquet/1.parquet", (1, 1))
+    assert_matches_sql(streams.stream_hourly_status(spark, data_dir, warehouse.root), "stream_hourly_status", data_dir)
+    assert len(warehouse.tables().folders(orders.SEEN_UPDATES)) == 1
+
+
 def test_an_order_falls_overdue_through_the_updates_of_others(spark, tmp_path):
     data_dir, warehouse_dir = write_export(tmp_path / "export", {}), str(tmp_path / "warehouse")
     waiting = {"order_id": "waiting", "order_status": "shipped", "order_estimated_delivery_date": "2018-04-02 00:00:00"}

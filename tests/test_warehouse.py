@@ -11,6 +11,7 @@ from stallbook.sources.scratch import materialize, shared_folder, staged
 from stallbook.sources.warehouse import ConcurrentChangeError, Layout, Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
+from tests.support.settings import changed_settings
 
 SCHEMA = "month string, value int"
 ROWS = [("2025-01", 1), ("2025-02", 2), ("", 3), (None, 4), ("../up", 5)]
@@ -64,6 +65,12 @@ def test_the_later_of_two_changes_to_one_table_is_refused(spark, warehouse):
     assert warehouse.read("gold.sales").columns == ["quick"]
 
 
+def test_a_setting_names_the_warehouse_of_jobs_that_get_none(spark, warehouse):
+    assert Warehouse.open(spark).tables().names() == []
+    with changed_settings(spark, {"spark.stallbook.warehouse": warehouse.root}):
+        assert Warehouse.open(spark).tables().names() == ["gold.sales"]
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(LookupError, match="gold.missing"):
         warehouse.read("gold.missing")

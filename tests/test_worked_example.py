@@ -85,9 +85,9 @@ def test_declining_categories(spark, small_shop):
     assert declines.collect() == [("health_beauty", "2018-02", 66.0, 198.0, -132.0)]
 
 
-def test_the_drivers_of_a_decline_add_up_to_it(spark, small_shop):
-    drivers = sales.category_revenue_drivers(spark, small_shop).where("year_month = '2018-02'")
-    assert_same_rows(drivers, [("health_beauty", "2018-02", -132.0, -99.0, 0.0, -33.0)])
+def test_the_causes_of_a_decline_add_up_to_it(spark, small_shop):
+    causes = sales.category_change_causes(spark, small_shop).where("year_month = '2018-02'")
+    assert_same_rows(causes, [("health_beauty", "2018-02", -132.0, -99.0, 0.0, -33.0)])
 
 
 def test_repeat_buying_by_account_and_by_person(spark, small_shop):
