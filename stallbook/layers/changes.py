@@ -5,6 +5,8 @@ together, so the layers never disagree. Orders, Silver and the revenue mart are
 concern recent orders, so a batch rewrites a few months and leaves the files of all others alone.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,12 +16,13 @@ from stallbook.functions.money import to_amount, to_cents
 from stallbook.layers import gold, silver
 from stallbook.layers.bronze import ORDERS
 from stallbook.layers.marketplace import Marketplace
-from stallbook.layers.silver import CHANGE_LOG, ENRICHED_COLUMNS, ORDERS_ENRICHED
-from stallbook.operators.joins import with_keys_of
+from stallbook.layers.silver import CHANGE_LOG, ENRICHED_COLUMNS, ORDERS_ENRICHED, Bronze
+from stallbook.operators.joins import lookup, narrow_to
 from stallbook.operators.merges import Upsert, replace_rows, upsert
 from stallbook.reports import board
 from stallbook.session import run_together
 from stallbook.sources.schemas import ORDER_UPDATES
+from stallbook.sources.scratch import staged
 from stallbook.sources.warehouse import NO_MONTH, Layout, Tables
 
 # The update that happened last wins, whenever it arrives. Of two in the same instant, the greater id does.
@@ -87,20 +90,39 @@ def changed_orders(change_log: DataFrame) -> DataFrame:
 def _update_silver(tables: Tables, market: Marketplace, orders: Upsert) -> DataFrame:
     """Swap the Silver rows of the changed orders for rebuilt ones. Both are logged, and those entries returned."""
     # An unreadable purchase time may look like some month to Bronze, but has none in Silver.
-    months = tables.read(ORDERS_ENRICHED, {*orders.rewrite.parts, NO_MONTH})
-    removed = months.join(orders.after, "order_id", "semi").withColumn("sign", F.lit(-1))
-    added = silver.enrich(market.bronze, only_orders=orders.after).withColumn("sign", F.lit(1))
+    months = narrow_to(tables.read(ORDERS_ENRICHED, {*orders.rewrite.parts, NO_MONTH}), orders.after, "order_id")
+    removed = lookup(months, orders.after, "order_id", "semi", salt_by="product_id")
+
     merge_no = (tables.progress(CHANGE_LOG) or 0) + 1
     tables.record_progress(CHANGE_LOG, merge_no)
-    logged = tables.add(CHANGE_LOG, removed.unionByName(added).withColumn("merge_no", F.lit(merge_no).cast("long")))
-    replace_rows(tables, ORDERS_ENRICHED, "order_id", logged, logged.where(F.col("sign") > 0).drop("sign", "merge_no"))
+    with _sources_of(market, orders.after) as bronze:
+        entries = removed.withColumn("sign", F.lit(-1)).unionByName(silver.enrich(bronze).withColumn("sign", F.lit(1)))
+        logged = tables.add(CHANGE_LOG, entries.withColumn("merge_no", F.lit(merge_no).cast("long")))
+
+    added = logged.where(F.col("sign") > 0).drop("sign", "merge_no")
+    replace_rows(tables, ORDERS_ENRICHED, "order_id", logged, added, salt_by="product_id")
     return logged
 
 
+@contextmanager
+def _sources_of(market: Marketplace, orders: DataFrame) -> Iterator[Bronze]:
+    """The Bronze tables cut down to what `orders` refer to, so that a batch shuffles none of them as a whole."""
+    with staged(narrow_to(market.items, orders, "order_id")) as items:
+        yield {
+            "orders": orders,
+            "order_items": items,
+            "order_payments": narrow_to(market.payments, orders, "order_id"),
+            "customers": narrow_to(market.customers, orders, "customer_id"),
+            "products": narrow_to(market.products, items, "product_id"),
+            "sellers": narrow_to(market.sellers, items, "seller_id"),
+            "category_translation": market.translation,
+        }.get
+
+
 def _touched_sales(market: Marketplace, orders: Upsert) -> DataFrame:
     """The months, customers and sellers that the changed orders leave or enter, for marts kept without Silver."""
     delivered = silver.clean_orders(orders.before.unionByName(orders.after))
-    sellers = market.items.join(orders.after, "order_id", "semi").select("order_id", "seller_id").distinct()
+    sellers = narrow_to(market.items, orders.after, "order_id").select("order_id", "seller_id").distinct()
     return delivered.join(sellers, "order_id", "left").fillna("")
 
 
@@ -110,5 +132,6 @@ def _update_mart(tables: Tables, market: Marketplace, mart: gold.Mart, touched:
         months = tables.parts_of(mart.table, touched)
         tables.add(mart.table, mart.build(market.sales(*mart.details, months=months)), replacing=months)
     else:
-        sales = with_keys_of(market.sales(*mart.details), touched, mart.unit)
-        replace_rows(tables, mart.table, mart.unit, touched, mart.build(sales))
+        with staged(touched.select(mart.unit).distinct()) as units:
+            rebuilt = mart.build(narrow_to(market.sales(*mart.details), units, mart.unit))
+            replace_rows(tables, mart.table, mart.unit, units, rebuilt.join(units, mart.unit, "semi"))

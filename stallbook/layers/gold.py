@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import sum_amounts, to_amount, to_cents
 from stallbook.layers.silver import BY_MONTH, ORDERS_ENRICHED, SELLER_PLACE
 from stallbook.operators.rows import column_sums
-from stallbook.operators.sizes import planned_bytes
+from stallbook.operators.sizes import source_bytes
 from stallbook.session import run_together
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.warehouse import Layout, Tables
 
 # The customer mart gets one bucket for about this much item data, within the limits below.
-SOURCE_BYTES_PER_BUCKET = 2**30
+ITEM_BYTES_PER_BUCKET = 2**30
 MIN_BUCKETS, MAX_BUCKETS = 8, 4_096
 
 
@@ -58,8 +58,8 @@ def _sales(revenue_name: str) -> list[Column]:
     ]
 
 
-def _by_customer(source_bytes: int) -> Layout:
-    return Layout("customer_id", min(max(source_bytes // SOURCE_BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS))
+def _by_customer(item_bytes: int) -> Layout:
+    return Layout("customer_id", min(max(item_bytes // ITEM_BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS))
 
 
 @dataclass(frozen=True)
@@ -94,15 +94,15 @@ SELLERS = Mart("seller_metrics", seller_metrics, "total_revenue", unit="seller_i
 MARTS = (REVENUE, CUSTOMERS, SELLERS)
 
 
-def store(tables: Tables, mart: Mart, orders_enriched: DataFrame, source_bytes: int) -> None:
-    """Replace one mart. `source_bytes`, the size of the item rows behind it, decides how finely it is cut."""
-    tables.replace(mart.table, mart.build(orders_enriched), mart.layout(source_bytes))
+def store(tables: Tables, mart: Mart, orders_enriched: DataFrame, item_bytes: int) -> None:
+    """Replace one mart. `item_bytes`, the size of the item rows behind it, decides how finely it is cut."""
+    tables.replace(mart.table, mart.build(orders_enriched), mart.layout(item_bytes))
 
 
 def refresh(tables: Tables, marts: Sequence[Mart] = MARTS) -> None:
     """Replace the marts from one state of the stored Silver table."""
     silver = tables.read(ORDERS_ENRICHED)
-    run_together(tables.spark, [partial(store, tables, mart, silver, planned_bytes(silver)) for mart in marts])
+    run_together(tables.spark, [partial(store, tables, mart, silver, source_bytes(silver)) for mart in marts])
 
 
 def totals(tables: Tables) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.layers import gold, silver
-from stallbook.operators.sizes import planned_bytes
+from stallbook.operators.sizes import source_bytes
 from stallbook.sources.exports import export_name, read_export
 from stallbook.sources.schemas import CATEGORY, SOURCES
 from stallbook.sources.scratch import materialize
@@ -99,7 +99,7 @@ class Marketplace:
     @property
     def sales_bytes(self) -> int:
         """The stored size of the item rows behind `sales`."""
-        return planned_bytes(self._table(silver.ORDERS_ENRICHED, lambda: self.items))
+        return source_bytes(self._table(silver.ORDERS_ENRICHED, lambda: self.items))
 
     @cached_property
     def category_revenue(self) -> DataFrame:

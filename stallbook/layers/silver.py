@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import item_cents, sum_amounts, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import days_between, month_of, parse_date, parse_time
-from stallbook.operators.joins import hot_keys, join_children, lookup, with_keys_of
+from stallbook.operators.joins import join_children, lookup
 from stallbook.operators.rows import row_counts
 from stallbook.operators.sizes import broadcast_if_small
 from stallbook.session import run_together
@@ -110,7 +110,7 @@ def with_category(items: DataFrame, products: DataFrame, category_translation: D
 
     The items join the products as they are stored, and not `clean_products`, so the planner knows that side's size.
     """
-    named = items.join(products.select("product_id", "product_category_name"), "product_id", "left")
+    named = lookup(items, products.select("product_id", "product_category_name"), "product_id", salt_by="order_id")
     return _translated(named, category_translation).drop("product_category_name")
 
 
@@ -153,37 +153,34 @@ def clean_reviews(order_reviews: DataFrame) -> DataFrame:
     )
 
 
-def enrich(bronze: Bronze, only_orders: DataFrame | None = None) -> DataFrame:
+def enrich(bronze: Bronze) -> DataFrame:
     """Every item of every delivered order with its customer, category, seller and payment.
 
     The payment columns describe the whole order and repeat on each of its rows, so they must not be summed here.
-    `only_orders` takes the place of the Bronze orders, to rebuild the rows of just those.
     """
-    return fill_defaults(join_sources(bronze, DETAILS, only_orders).select(*ENRICHED_COLUMNS))
+    return fill_defaults(join_sources(bronze, DETAILS).select(*ENRICHED_COLUMNS))
 
 
-def join_sources(bronze: Bronze, details: Collection[str], only_orders: DataFrame | None = None) -> DataFrame:
+def join_sources(bronze: Bronze, details: Collection[str]) -> DataFrame:
     """The joins behind `enrich`, without those that give none of the wanted `details`.
 
     All keep unmatched rows, and a repeated key multiplies rows. Orders and items are each completed while they are
-    still narrow, and meet last. A dominant customer, product or seller lies on the kept side of its join, which
-    adaptive execution can split; a dominant order is left to `join_children`.
+    still narrow, and meet last. Each join spreads a dominant customer, product, seller or order over all tasks.
     """
+    all_orders, all_items = bronze("orders"), bronze("order_items")
 
-    def linked(source: str, key: str) -> DataFrame:
-        """An outer join passes all of its other side through a shuffle, so for a few orders that is cut down first."""
-        return bronze(source) if only_orders is None else with_keys_of(bronze(source), only_orders, key)
-
-    orders = clean_orders(bronze("orders") if only_orders is None else only_orders)
-    orders = orders.join(clean_customers(linked("customers", "customer_id")), "customer_id", "left")
+    orders = lookup(clean_orders(all_orders), clean_customers(bronze("customers")), "customer_id", salt_by="order_id")
     if any(name in details for name in PAYMENT):
-        orders = lookup(orders, clean_payments(linked("order_payments", "order_id")), "order_id")
-    items = clean_items(linked("order_items", "order_id"))
+        payments = clean_payments(bronze("order_payments"))
+        orders = lookup(orders, payments, "order_id", salt_by="customer_id", keys_from=all_orders)
+
+    items = clean_items(all_items)
     if CATEGORY in details:
         items = with_category(items, bronze("products"), bronze("category_translation"))
     if any(name in details for name in SELLER_PLACE):
-        items = items.join(clean_sellers(bronze("sellers")), "seller_id", "left")
-    return join_children(orders, items, "order_id", hot_keys(bronze("order_items"), "order_id"))
+        items = lookup(items, clean_sellers(bronze("sellers")), "seller_id", salt_by="order_id", keys_from=all_items)
+
+    return join_children(orders, items, "order_id", salt_by="product_id", keys_from=all_items)
 
 
 def fill_defaults(rows: DataFrame, leave: Collection[str] = ()) -> DataFrame:
@@ -196,7 +193,7 @@ def restore_unknown_days(orders_enriched: DataFrame, orders_clean: DataFrame) ->
     """Undo the filling of days_to_deliver. Only the few orders without a value take part in the join."""
     days = F.col("days_to_deliver")
     unmeasured = orders_clean.where(days.isNull()).select("order_id", F.lit(True).alias("unmeasured")).distinct()
-    marked = lookup(orders_enriched, unmeasured, "order_id")
+    marked = lookup(orders_enriched, unmeasured, "order_id", salt_by="product_id")
     return marked.withColumn("days_to_deliver", F.when(F.isnull("unmeasured") | (days != 0), days)).drop("unmeasured")
 
 

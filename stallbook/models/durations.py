@@ -35,12 +35,11 @@ def purchase_facts(
     timed = with_times(orders.where(is_delivered()), "bought", "promised", "arrived")
     located = customers.dropna(subset="customer_state")
     places = _first_per(located, "customer_id", "customer_state", "customer_zip_code_prefix")
-    parcels = (
-        _first_per(order_items, "order_id", "order_item_id", "seller_id", "product_id", "freight_value")
-        .join(products.select("product_id", "product_weight_g"), "product_id", "left")
-        .join(sellers, "seller_id", "left")
-    )
-    return lookup(timed.dropna(subset=["bought", "arrived"]), places, "customer_id").join(parcels, "order_id", "left")
+    parcels = _first_per(order_items, "order_id", "order_item_id", "seller_id", "product_id", "freight_value")
+    for key, details in (("product_id", products.select("product_id", "product_weight_g")), ("seller_id", sellers)):
+        parcels = lookup(parcels, details, key, salt_by="order_id", keys_from=order_items)
+    placed = lookup(timed, places, "customer_id", salt_by="order_id")
+    return placed.dropna(subset=["bought", "arrived"]).join(parcels, "order_id", "left")
 
 
 def estimate_days(facts: DataFrame, cutoff: date) -> DataFrame:

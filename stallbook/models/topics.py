@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import ACCENTED, UNACCENTED, or_blank, plain_words
 from stallbook.functions.times import month_of, parse_time
-from stallbook.operators.joins import with_keys_of
+from stallbook.operators.joins import lookup, narrow_to
 from stallbook.reports.grains import has_low_score, has_valid_score
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.scratch import materialize
@@ -46,9 +46,9 @@ def complaint_topics(
     themes = find_themes(comments, topics)
     complaints = comments.where("is_complaint").groupBy("order_id", _closest(themes).alias("topic")).count()
     months = orders.select("order_id", month_of(parse_time("order_purchase_timestamp")).alias("year_month"))
+    items = narrow_to(order_items, comments.where("is_complaint"), "order_id")
     categories = (
-        with_keys_of(order_items, comments.where("is_complaint"), "order_id")
-        .join(products_clean, "product_id", "left")
+        lookup(items, products_clean, "product_id", salt_by="order_id", keys_from=order_items)
         .select("order_id", or_blank(CATEGORY).alias(CATEGORY))
         .distinct()
     )

@@ -3,7 +3,7 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count, islice
 
 import numpy as np
@@ -35,13 +35,13 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     edges = materialize(_undirected(edges))
     for seed in count():
         merges.append(materialize(_merge_targets(edges, seed, batches_per_chunk)))
-        edges = materialize(_undirected(_renamed(_renamed(edges, "node", merges[-1]), "neighbour", merges[-1])))
+        edges = materialize(_undirected(_renamed(edges, ENDS, merges[-1])))
         if edges.isEmpty():
             break
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = _renamed(earlier, "component", labels)
+        labels = _renamed(earlier, ["component"], labels)
     return labels
 
 
@@ -75,7 +75,11 @@ def _merge_targets(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataF
     return offers.groupBy("node").agg(best["target"].alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels, where they have one."""
-    new_names = labels.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    return lookup(rows, new_names, column).withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+def _renamed(pairs: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """In a stored table of two nodes per row, replace those in `columns` by their labels, where they have one."""
+    renamed = pairs
+    for column in columns:
+        (other,) = set(pairs.columns) - {column}
+        labelled = lookup(renamed, labels.toDF(column, "label"), column, salt_by=other, keys_from=pairs)
+        renamed = labelled.withColumn(column, F.coalesce("label", column)).select(*pairs.columns)
+    return renamed

@@ -1,8 +1,8 @@
 """Joins that survive a key holding a large share of the rows.
 
-Adaptive execution broadcasts a side that it has measured to be small, and otherwise splits oversized partitions
-over many tasks. It can split only a side whose rows are all kept or all matched, and only if both sides come
-straight from a shuffle. The joins here put every case into that shape.
+A sample finds the hot keys, and their rows are salted, so that they spread over all tasks. Without hot keys these are
+plain joins. What salt cannot separate, such as exact copies of one row, is left to adaptive execution, which splits
+oversized partitions.
 """
 
 from collections.abc import Sequence
@@ -12,62 +12,92 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.sizes import planned_bytes
+from stallbook.operators.sizes import is_small, source_bytes, will_be_broadcast
 
-# A table below this size is no burden for one task, whatever its keys.
-SMALL_TABLE_BYTES = 32 * 2**20
 # A key is hot from about this many rows on.
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 50_000
 # Keys beyond the most frequent thousand hold under a thousandth of the rows each, and take the ordinary path.
 MAX_HOT_KEYS = 1_000
 # The sample that looks for hot keys is sized to see each of them about this often.
-SIGHTINGS = 100
+SIGHTINGS = 50
+# A hot key gets one salt per shuffle partition, and no fewer than this, so that they fall evenly.
+MIN_SALTS = 64
 
+# The filter of `narrow_to` has at most this many 64-bit words. With ten million keys it stops 99% of the others.
+FILTER_WORDS = 2**21
 
-def lookup(rows: DataFrame, details: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """Join `details` to `rows` by the text key `on`, which may be very frequent in `rows`.
 
-    Use it where `details` was just aggregated by `on`. A plain join would read such a side without a new shuffle,
-    which rules out splitting. Comparing with a computed copy of the key brings that shuffle back.
-    """
-    partner = f"{on}_partner"
-    joined = rows.join(details.withColumnRenamed(on, partner), F.col(on) == F.concat(partner), how)
-    return joined.drop(partner)
+def hot_keys(table: DataFrame, key: str) -> list:
+    """The keys with too many rows for one task, null included, found from a sample of one column.
 
+    There are at most `MAX_HOT_KEYS`. They only steer how work is spread, so a missed key changes no result.
+    """
+    if is_small(table):
+        return []
+    sample = table.select(key).sample(SIGHTINGS / HOT_KEY_ROWS, seed=0)
+    frequent = sample.groupBy(key).count().where(F.col("count") >= SIGHTINGS)
+    return [row[key] for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
-def with_keys_of(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The `rows` whose text key occurs in `others`. A key may be very frequent on either side."""
-    return lookup(rows, others.select(on).distinct(), on, "semi")
 
+def lookup(
+    rows: DataFrame,
+    details: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    salt_by: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join `details` to `rows`, in which one value of the (first) key may be very frequent.
+
+    `how` is left, inner, semi or anti. The rows of a hot key are dealt out by their column `salt_by`, and its details
+    are copied to each share. The salt is a hash and not random, so a task that is run again deals the same way. If
+    `rows` is costly to compute, `keys_from` names the table to sample in its place.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    sampled = rows if keys_from is None else keys_from
+    hot = [] if is_small(sampled) or will_be_broadcast(details) else hot_keys(sampled, keys[0])
+    if not hot:
+        return rows.join(details, keys, how)
 
-def without_keys_of(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The `rows` whose text key doesn't occur in `others`. A key may be very frequent on either side."""
-    return lookup(rows, others.select(on).distinct(), on, "anti")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(_is_among(keys[0], hot), max(partitions, MIN_SALTS)).otherwise(1)
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), salts).cast("int"))
+    copied = details.dropna(subset=keys).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def hot_keys(table: DataFrame, key: str) -> list:
-    """The keys with too many rows for one task, at most `MAX_HOT_KEYS`, found from a sample of one column.
+def join_children(parents: DataFrame, children: DataFrame, on: str, *, salt_by: str, keys_from: DataFrame) -> DataFrame:
+    """Left-join `children` to `parents`, where one key may have very many children.
 
-    The answer only steers how `join_children` spreads its work; a missed key changes no result.
+    The optional side of an outer join cannot be spread. A hot key is known to have children, though, so its parents
+    go through an inner join, which can. Every row of `keys_from` must therefore be among the children.
     """
-    if planned_bytes(table) < SMALL_TABLE_BYTES:
-        return []
-    sample = table.select(key).dropna().sample(min(1.0, SIGHTINGS / HOT_KEY_ROWS), seed=0)
-    frequent = sample.groupBy(key).count().where(F.col("count") >= min(SIGHTINGS, HOT_KEY_ROWS))
-    return [row[key] for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    hot = [key for key in hot_keys(keys_from, on) if key is not None]
+    if not hot:
+        return parents.join(children, on, "left")
+    is_hot = _is_among(on, hot)
+    ordinary = parents.where(~is_hot).join(children.where(~is_hot), on, "left")
+    crowded = lookup(children.where(is_hot), parents.where(is_hot), on, "inner", salt_by=salt_by, keys_from=keys_from)
+    return ordinary.unionByName(crowded)
 
 
-def join_children(parents: DataFrame, children: DataFrame, on: str, hot: Sequence) -> DataFrame:
-    """Left-join `children` to `parents`, where the keys in `hot` have very many children.
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Keep all `rows` whose key occurs in `wanted` and drop nearly all others, without shuffling `rows`.
 
-    The optional side of an outer join cannot be split. A hot key is known to have children, though, so its
-    parents go through an inner join, which can.
+    Use it before a join of a large table with a batch. The keys go into a Bloom filter of fixed size, which can be
+    broadcast however many they are. A few further keys may pass it, each with all its rows.
     """
-    if not hot:
-        return parents.join(children, on, "left")
-    is_hot = F.col(on).isin(*hot)
-    ordinary = parents.where(F.col(on).isNull() | ~is_hot).join(children.where(~is_hot), on, "left")
-    return ordinary.unionByName(lookup(children.where(is_hot), parents.where(is_hot), on, "inner"))
+    if is_small(rows) or source_bytes(rows) <= source_bytes(wanted):
+        return rows
+    hashed = F.xxhash64(on)
+    word = hashed.bitwiseAND(FILTER_WORDS - 1)
+    # A shift uses only the last six bits of its distance, so these are four separate pieces of the hash.
+    pieces = [F.shiftright(hashed, start) for start in (40, 46, 52, 58)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in pieces])
+    words = wanted.groupBy(word.alias("word_no")).agg(F.bit_or(bits).alias("word"))
+    passes = (word == F.col("word_no")) & (F.col("word").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "semi")
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -75,3 +105,8 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     partners = {name: f"{name}_partner" for name in on}
     same: Column = reduce(and_, [F.col(name).eqNullSafe(F.col(partner)) for name, partner in partners.items()])
     return left.join(right.withColumnsRenamed(partners), same, how).drop(*partners.values())
+
+
+def _is_among(key: str, values: list) -> Column:
+    """Like `isin`, but never null: a null key is among `values` if None is."""
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin([v for v in values if v is not None]))

@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import with_keys_of, without_keys_of
+from stallbook.operators.joins import lookup, narrow_to
+from stallbook.operators.rows import union_all
 from stallbook.sources.scratch import staged
 from stallbook.sources.warehouse import Tables
 
@@ -47,12 +48,11 @@ def upsert(tables: Tables, name: str, updates: DataFrame, key: str, version: Seq
 
     Updates that are stale or were applied before cause no write at all. The outcome can be read inside the block.
     """
-    part, stored = tables.layout(name).part(), tables.read(name)
-    contenders = (
-        with_keys_of(stored, updates, key)
-        .withColumn("is_stored", F.lit(True))
-        .unionByName(updates.select(*stored.columns, F.lit(False).alias("is_stored")))
-    )
+    layout, stored = tables.layout(name), tables.read(name)
+    part = layout.part()
+    # Of a stored row, only its version and its place matter here.
+    rivals = narrow_to(stored, updates, key).select(key, *version, layout.column, F.lit(True).alias("is_stored"))
+    contenders = union_all([rivals, updates.select(*stored.columns, F.lit(False).alias("is_stored"))])
     old_parts = F.collect_set(F.when(F.col("is_stored"), part)).alias("old_parts")
     winners = latest(contenders, key, [*version, "is_stored"], old_parts).where(~F.col("is_stored"))
     with staged(winners) as changes:
@@ -63,13 +63,17 @@ def upsert(tables: Tables, name: str, updates: DataFrame, key: str, version: Seq
         yield Upsert(old.join(after, key, "semi"), after, Rewrite(parts, rows))
 
 
-def replace_rows(tables: Tables, name: str, key: str, outdated: DataFrame, fresh: DataFrame) -> Rewrite:
+def replace_rows(
+    tables: Tables, name: str, key: str, outdated: DataFrame, fresh: DataFrame, salt_by: str | None = None
+) -> Rewrite:
     """Remove the stored rows whose `key` occurs in `outdated`, and add `fresh`.
 
-    `outdated` must also have the column by which the table is cut, and reach every part that `fresh` goes to.
+    `outdated` must also have the column by which the table is cut, and reach every part that `fresh` goes to. If one
+    key may have very many stored rows, `salt_by` names a column in which they differ.
     """
     parts = tables.parts_of(name, outdated)
-    kept = without_keys_of(tables.read(name, parts), outdated, key)
+    stored, keys = tables.read(name, parts), outdated.select(key).distinct()
+    kept = lookup(stored, keys, key, "anti", salt_by=salt_by) if salt_by else stored.join(keys, key, "anti")
     return Rewrite(parts, tables.add(name, kept.unionByName(fresh), parts))
 
 

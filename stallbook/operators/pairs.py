@@ -26,17 +26,19 @@ def repeated_pairs(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFram
     missed just one shared basket, the lower-ranked of its two left-out ones, and one lookup settles that.
     """
     sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-    ranked = lookup(lines, sizes, "basket", "inner")
+    ranked = lookup(lines, sizes, "basket", "inner", salt_by="item")
     items = materialize(
         ranked.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
         .where(F.col("baskets") >= 2)
     )
-    kept = lines.join(items.select("item", "largest.basket").toDF("item", "left_out"), "item")
-    candidates = _meetings(kept.where(F.col("basket") != F.col("left_out")).drop("left_out"), block_items)
+    left_out = items.select("item", F.col("largest.basket").alias("left_out"))
+    kept = lookup(lines, left_out, "item", "inner", salt_by="basket").where(F.col("basket") != F.col("left_out"))
+    candidates = _meetings(materialize(kept.drop("left_out")), block_items)
 
-    for side in "ab":
-        candidates = candidates.join(items.toDF(*[f"{name}_{side}" for name in items.columns]), f"item_{side}")
+    for side, other in ("ab", "ba"):
+        own, sold = (table.toDF(*[f"{name}_{side}" for name in table.columns]) for table in (items, lines))
+        candidates = lookup(candidates, own, f"item_{side}", "inner", salt_by=f"item_{other}", keys_from=sold)
     a_is_lower = F.col("largest_a") <= F.col("largest_b")
     probes = candidates.withColumns(
         {
@@ -53,17 +55,25 @@ def repeated_pairs(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFram
 
 def _meetings(lines: DataFrame, block_items: int) -> DataFrame:
     """Count the baskets in which two of the remaining items meet, spreading large baskets over many tasks."""
+    large = materialize(
+        lines.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks")).where(F.col("blocks") > 1)
+    )
     blocks = (
-        lines.groupBy("basket")
-        .count()
-        .where(F.col("count") >= 2)
-        .select("basket", F.ceil(F.col("count") / block_items).alias("blocks"))
+        lookup(lines, large, "basket", salt_by="item")
+        .fillna(1, ["blocks"])
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .agg(F.collect_list("item").alias("items"))
     )
-    placed = materialize(
-        lookup(lines, blocks, "basket", "inner").withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    # Nearly all baskets are a single block, which only has to meet itself.
+    met = blocks.where(F.col("blocks") == 1).select(F.col("items").alias("items_a"), F.col("items").alias("items_b"))
+    if not large.isEmpty():
+        cut, every_block = blocks.where(F.col("blocks") > 1), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        left = cut.select("basket", "block", every_block, "items").toDF("basket", "block_a", "block_b", "items_a")
+        right = cut.select("basket", every_block, "block", "items").toDF("basket", "block_a", "block_b", "items_b")
+        met = met.unionByName(left.join(right, ["basket", "block_a", "block_b"]).select(*met.columns))
+    return (
+        met.select(F.explode("items_a").alias("item_a"), F.explode("items_b").alias("item_b"))
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("meetings"))
     )
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = placed.select("basket", "block", every_block, "item").toDF("basket", "block_a", "block_b", "item_a")
-    right = placed.select("basket", every_block, "block", "item").toDF("basket", "block_a", "block_b", "item_b")
-    met = left.join(right, ["basket", "block_a", "block_b"]).where(F.col("item_a") < F.col("item_b"))
-    return met.groupBy("item_a", "item_b").agg(F.count("*").alias("meetings"))

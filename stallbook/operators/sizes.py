@@ -1,26 +1,38 @@
-"""Choices that depend on how large a stored table is. None of them changes a result."""
+"""Choices that depend on how large a table is. None of them changes a result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 8 * 2**20
+# Files of this size are no burden for one task or for a broadcast, whatever their keys.
+SMALL_TABLE_BYTES = 8 * 2**20
 # Below the first size a shuffle costs more than it saves. The second is about what one scan task reads.
 MIN_SPREAD_BYTES, SPLIT_BYTES = 2**20, 128 * 2**20
 
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a frame's size. For a stored table, that is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all the files that a frame reads."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    return source_bytes(rows) <= SMALL_TABLE_BYTES
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner knows a frame to be under the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for a broadcast join if its files are small, and else leave it to a shuffle."""
-    return F.broadcast(table) if planned_bytes(table) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def spread_if_few_splits(table: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows that are costly to process out to all cores, unless the table is large enough to reach them anyway."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if MIN_SPREAD_BYTES < planned_bytes(table) < cores * SPLIT_BYTES:
+    if MIN_SPREAD_BYTES < source_bytes(table) < cores * SPLIT_BYTES:
         return table.repartition(cores, unique_key)
     return table

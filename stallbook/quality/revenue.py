@@ -21,7 +21,7 @@ def revenue_bridge(orders: DataFrame, order_items: DataFrame, customers: DataFra
         F.count("*").alias("rows"), F.sum(value).alias("cents")
     )
     places = clean_customers(customers).groupBy("customer_id").agg(F.count("*").alias("places"))
-    known = lookup(orders, places, "customer_id").select(
+    known = lookup(orders, places, "customer_id", salt_by="order_id").select(
         "order_id",
         F.coalesce(is_delivered(), F.lit(False)).alias("delivered"),
         F.coalesce("places", F.lit(1)).alias("places"),
@@ -51,17 +51,18 @@ def untranslated_categories(
     name = "product_category_name"
     translated = category_translation.where(F.col(CATEGORY).isNotNull())
     untranslated = products.join(translated, name, "anti").select("product_id", name)
-    sold = order_items.join(untranslated, "product_id").join(orders.where(is_delivered()), "order_id", "semi")
-    facts = [
-        untranslated.select(name, F.lit(True).alias("is_product")),
-        sold.select(name, F.lit(True).alias("is_item"), item_cents().alias("cents")),
-    ]
+    sold = (
+        lookup(order_items, untranslated, "product_id", "inner", salt_by="order_id")
+        .groupBy("order_id", name)
+        .agg(F.count("*").alias("item_rows"), F.sum(item_cents()).alias("cents"))
+        .join(orders.where(is_delivered()), "order_id", "semi")
+    )
     return (
-        union_all(facts)
+        union_all([untranslated, sold])
         .groupBy(name)
         .agg(
-            F.count("is_product").alias("products"),
-            F.count("is_item").alias("item_rows"),
+            F.count_if(F.isnull("item_rows")).alias("products"),
+            sum_or_zero("item_rows").alias("item_rows"),
             to_amount(sum_or_zero("cents")).alias("revenue"),
         )
     )

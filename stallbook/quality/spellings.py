@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.text import without_accents
 from stallbook.operators.joins import lookup
 from stallbook.operators.rows import union_all
+from stallbook.sources.scratch import materialize
 
 # What follows a slash, comma, bracket or free-standing dash only adds to a name, as in 'lagoa nova / pr'.
 ADDITION = r"(?s)(?:[/,(]|\s-\s).*"
@@ -13,7 +14,7 @@ ADDITION = r"(?s)(?:[/,(]|\s-\s).*"
 
 def place_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Cities and states that differ from a more frequent one only in case, accents, punctuation or an addition."""
-    spellings = (
+    spellings = materialize(
         union_all(
             table.select(F.col(f"{side}_city").alias("city"), F.col(f"{side}_state").alias("state"))
             .unpivot([], ["city", "state"], "kind", "spelling")
@@ -28,7 +29,7 @@ def place_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     most_used = F.min_by("spelling", F.struct(-F.col("customer_rows") - F.col("seller_rows"), "spelling"))
     usual = spellings.groupBy("place").agg(most_used.alias("usual_spelling"))
     return (
-        lookup(spellings, usual, "place", "inner")
+        lookup(spellings, usual, "place", "inner", salt_by="spelling")
         .where(F.col("spelling") != F.col("usual_spelling"))
         .select("kind", "spelling", "usual_spelling", "customer_rows", "seller_rows")
     )

@@ -53,7 +53,7 @@ def item_amount_problems(order_items: DataFrame) -> DataFrame:
     )
     median_price = (F.col("twice_median") / 200).alias("median_price")
     return (
-        lookup(order_items, medians, "product_id")
+        lookup(order_items, medians, "product_id", salt_by="order_id")
         .select("order_id", "order_item_id", "product_id", price, freight, median_price, problem.alias("problem"))
         .dropna(subset="problem")
     )

@@ -162,7 +162,8 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_account"), F.max("customer_id").alias("last_account"))
         .where(F.col("first_account") != F.col("last_account"))
     )
-    edges = lookup(owned, shared, BUYER, "inner").select("customer_id", "first_account").toDF("node", "neighbour")
+    links = lookup(owned, shared, BUYER, "inner", salt_by="customer_id")
+    edges = links.select("customer_id", "first_account").toDF("node", "neighbour")
 
     facts = [
         customers.select("customer_id", F.lit(True).alias("is_known")),
@@ -189,4 +190,4 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("group_accounts"),
         F.col("orders").alias("group_orders"),
     )
-    return alone.unionByName(lookup(linked, groups, "component", "inner").select(*alone.columns))
+    return alone.unionByName(lookup(linked, groups, "component", "inner", salt_by="customer_id").select(*alone.columns))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import share_where, sum_cents, sum_or_zero
 from stallbook.functions.times import SECONDS_PER_HOUR, month_of, parse_date, seconds_between
 from stallbook.layers.silver import is_delivered, with_times
+from stallbook.operators.joins import lookup
 from stallbook.operators.ordered import place_at
 from stallbook.operators.rows import as_rows, literal_rows, record, union_all
 from stallbook.reports.grains import scored_reviews, with_customer_states
@@ -100,9 +101,9 @@ def _days_at(percentile: int) -> Column:
 
 def by_review_score(orders_clean: DataFrame, order_reviews: DataFrame) -> DataFrame:
     """Delivery days and late rate of the orders behind each review score."""
+    reviews = scored_reviews(order_reviews)
     return (
-        scored_reviews(order_reviews)
-        .join(orders_clean, "order_id")
+        lookup(reviews, orders_clean, "order_id", "inner", salt_by="review_id", keys_from=order_reviews)
         .groupBy("review_score")
         .agg(
             F.count("*").alias("reviews"),

@@ -35,18 +35,23 @@ def review_totals(order_reviews: DataFrame) -> DataFrame:
     )
 
 
-def order_sellers(order_items: DataFrame) -> DataFrame:
-    """Each seller of an order once, however many items it has there."""
-    return order_items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+def with_sellers(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Repeat each row of an order for each of its sellers, however many items they have there. Orders without go."""
+    sellers = order_items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    return lookup(sellers, orders, "order_id", "inner", salt_by="seller_id", keys_from=order_items)
 
 
 def with_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the person behind each order's account, the smallest id if there are several. Orders without one go."""
     people = customers.where(F.col(BUYER).isNotNull()).groupBy("customer_id").agg(F.min(BUYER).alias(BUYER))
-    return lookup(orders, people, "customer_id", "inner")
+    return lookup(orders, people, "customer_id", "inner", salt_by="order_id")
+
+
+def account_states(customers: DataFrame) -> DataFrame:
+    """The distinct states of each account, with '' for an unknown one."""
+    return customers.select("customer_id", or_blank("customer_state").alias("customer_state")).distinct()
 
 
 def with_customer_states(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Repeat each order for each distinct state of its account, with '' for an unknown one."""
-    states = customers.select("customer_id", or_blank("customer_state").alias("customer_state")).distinct()
-    return orders.join(states, "customer_id", "left").fillna("", ["customer_state"])
+    """Repeat each order for each of its `account_states`. An unknown account has the state ''."""
+    return lookup(orders, account_states(customers), "customer_id", salt_by="order_id").fillna("", ["customer_state"])

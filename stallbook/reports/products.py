@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import WIDE_INTEGER, sum_amounts, sum_cents, to_amount
 from stallbook.layers.silver import is_delivered
+from stallbook.operators.joins import lookup
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.operators.pairs import repeated_pairs
 from stallbook.operators.rows import first_rows_per_group
@@ -56,13 +57,10 @@ def top_per_category(orders_enriched: DataFrame, top: int = 3) -> DataFrame:
 
 def basket_pairs(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Products that share at least two delivered orders, with their lift: how much more often than by chance."""
-    lines = materialize(
-        order_items.where(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .distinct()
-        .join(orders.where(is_delivered()), "order_id", "semi")
-        .toDF("basket", "item")
-    )
+    sold = order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    delivered = orders.where(is_delivered()).select("order_id")
+    kept = lookup(sold.distinct(), delivered, "order_id", "semi", salt_by="product_id", keys_from=sold)
+    lines = materialize(kept.toDF("basket", "item"))
     all_baskets = lines.agg(F.count_distinct("basket")).scalar()
     lift = all_baskets * (F.col("shared_baskets") / F.col("baskets_a")) / F.col("baskets_b")
     return (

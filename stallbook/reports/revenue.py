@@ -10,7 +10,7 @@ from stallbook.functions.money import percent, sum_amounts, sum_cents, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import month_number
 from stallbook.layers.silver import is_delivered
-from stallbook.reports.grains import with_customer_states
+from stallbook.reports.grains import account_states
 from stallbook.sources.schemas import CATEGORY
 
 DASHBOARD_CUBE = "gold.dashboard_revenue_cube"
@@ -38,9 +38,12 @@ def monthly_trend(orders_enriched: DataFrame) -> DataFrame:
 def state_order_volume(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer states ranked by delivered orders. An order counts in each state of its account."""
     delivered = orders.where(is_delivered())
-    accounts = delivered.groupBy("customer_id").agg(F.count("*").alias("orders"))
     states = (
-        with_customer_states(accounts, customers).groupBy("customer_state").agg(F.sum("orders").alias("total_orders"))
+        delivered.groupBy("customer_id")
+        .count()
+        .join(account_states(customers), "customer_id", "left")
+        .groupBy(or_blank("customer_state").alias("customer_state"))
+        .agg(F.sum("count").alias("total_orders"))
     )
     return states.select(
         "*",

@@ -8,7 +8,7 @@ from stallbook.functions.times import SECONDS_PER_HOUR, month_number, month_text
 from stallbook.layers.silver import clean_orders, is_delivered
 from stallbook.operators.joins import lookup
 from stallbook.operators.rows import as_rows, first_rows, record
-from stallbook.reports.grains import order_sellers, review_totals
+from stallbook.reports.grains import review_totals, with_sellers
 
 
 def top_sellers(seller_metrics: DataFrame, top: int = 10) -> DataFrame:
@@ -26,8 +26,7 @@ def top_sellers(seller_metrics: DataFrame, top: int = 10) -> DataFrame:
 def late_rate(orders_clean: DataFrame, order_items: DataFrame) -> DataFrame:
     """Every seller's share of late deliveries, worst first."""
     return (
-        order_sellers(order_items)
-        .join(orders_clean, "order_id")
+        with_sellers(orders_clean, order_items)
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders"),
@@ -44,8 +43,7 @@ def rolling_late_rate(orders_clean: DataFrame, order_items: DataFrame) -> DataFr
     The window runs over daily totals, so even the largest seller brings only one row per day.
     """
     days = (
-        order_sellers(order_items)
-        .join(orders_clean.dropna(subset="purchase_date"), "order_id")
+        with_sellers(orders_clean.dropna(subset="purchase_date"), order_items)
         .groupBy("seller_id", "purchase_date")
         .agg(F.count("*").alias("day_orders"), F.count_if("is_late").alias("day_late"))
     )
@@ -65,8 +63,7 @@ def turnover_by_month(orders_clean: DataFrame, order_items: DataFrame) -> DataFr
     months_away = F.col("months_away")
     stops = ~F.lead(month).over(by_month).eqNullSafe(month + 1)
     movements = (
-        order_sellers(order_items)
-        .join(orders_clean.dropna(subset="year_month"), "order_id")
+        with_sellers(orders_clean.dropna(subset="year_month"), order_items)
         .select("seller_id", month_number("year_month").alias("month"))
         .distinct()
         .withColumns({"months_away": month - F.lag(month).over(by_month) - 1, "stops": stops})
@@ -99,7 +96,7 @@ def dispatch_delays(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     seconds_over = F.col("seconds_over")
     missed = seconds_over > 0
     return (
-        deadlines.join(handed_over, "order_id")
+        lookup(deadlines, handed_over, "order_id", "inner", salt_by="seller_id", keys_from=order_items)
         .withColumn("seconds_over", seconds_between("deadline", "handed_over"))
         .dropna(subset="seconds_over")
         .groupBy("seller_id")
@@ -117,7 +114,7 @@ def review_scores(orders: DataFrame, order_items: DataFrame, order_reviews: Data
     """Every seller's mean review score and share of low scores on delivered orders, best first."""
     reviewed = review_totals(order_reviews).join(orders.where(is_delivered()), "order_id", "semi")
     return (
-        lookup(order_sellers(order_items), reviewed, "order_id", "inner")
+        with_sellers(reviewed, order_items)
         .groupBy("seller_id")
         .agg(
             F.sum("reviews").alias("reviews"),
@@ -138,8 +135,10 @@ def state_scorecard(orders_enriched: DataFrame, order_reviews: DataFrame) -> Dat
         .agg(sum_cents("total_item_value").alias("cents"), F.bool_or("is_late").alias("is_late"))
     )
     is_order = F.col("order_id").isNotNull()
+    # The sellers' rows pass the join under their own ids. Under a null, they would all meet in one task.
+    is_reviewed = is_order & (F.coalesce("order_id", "seller_id") == F.col("reviewed_order"))
     return (
-        lookup(groups, review_totals(order_reviews), "order_id")
+        groups.join(review_totals(order_reviews).withColumnRenamed("order_id", "reviewed_order"), is_reviewed, "left")
         .groupBy("seller_state")
         .agg(
             F.count("seller_id").alias("sellers"),

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
 # These can only be chosen when the session starts, and no result depends on them.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark notes only the average size of shuffle blocks, which would hide all skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A refresh generates more classes than the default cache holds, and a stream repeats them with every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 No row may be dropped for being late, so no watermark could ever release state. What a job has to remember therefore
-lives in tables cut by month, of which a batch reads only those it touches. That also leaves the joins to adaptive
-execution, which splits hot keys and which Spark turns off in stateful queries.
+lives in tables cut by month, of which a batch reads only those it touches. That also lets the joins spread hot
+keys, which Spark's stateful operators would keep in one task.
 """

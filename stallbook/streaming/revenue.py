@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import item_cents, sum_amounts, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.layers.marketplace import Marketplace
-from stallbook.layers.silver import with_category
+from stallbook.layers.silver import clean_orders, with_category
+from stallbook.operators.joins import lookup, narrow_to
 from stallbook.operators.merges import add_to_totals
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.warehouse import Tables, Warehouse
@@ -24,8 +25,9 @@ def total_daily_revenue(items: DataFrame, warehouse: Warehouse, data_dir: str, e
 
     def apply_batch(tables: Tables, batch: DataFrame) -> None:
         market = Marketplace(tables.spark, data_dir, tables)
-        sold = batch.join(market.orders_clean.dropna(subset="purchase_date"), "order_id")
-        increments = with_category(sold, market.products, market.translation).select(
+        orders = clean_orders(narrow_to(market.orders, batch, "order_id")).dropna(subset="purchase_date")
+        named = with_category(batch, market.products, market.translation)
+        increments = lookup(named, orders, "order_id", "inner", salt_by="product_id", keys_from=batch).select(
             "purchase_date", or_blank(CATEGORY).alias(CATEGORY), F.lit(1).alias("item_rows"), "revenue"
         )
         add_to_totals(tables, DAILY_REVENUE, increments, {"item_rows": F.sum, "revenue": sum_amounts})

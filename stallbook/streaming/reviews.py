@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stallbook.functions.times import parse_time
 from stallbook.layers.marketplace import Marketplace
 from stallbook.layers.silver import is_delivered, is_late, with_times
-from stallbook.operators.joins import with_keys_of
+from stallbook.operators.joins import lookup, narrow_to
 from stallbook.operators.merges import add_to_totals, add_unseen
 from stallbook.operators.rows import union_all
-from stallbook.reports.grains import has_low_score, has_valid_score, order_sellers
+from stallbook.reports.grains import has_low_score, has_valid_score, with_sellers
 from stallbook.sources.scratch import staged
 from stallbook.sources.warehouse import Layout, Tables, Warehouse
 from stallbook.streaming.runner import follow
@@ -102,11 +102,14 @@ def _matches(deliveries: DataFrame, reviews: DataFrame) -> DataFrame:
         return F.floor(F.unix_date(F.col(time).cast("date")) / MATCH_DAYS)
 
     this_and_next = F.explode(F.array(fortnight("delivered_at"), fortnight("delivered_at") + 1))
-    return (
-        deliveries.withColumn("fortnight", this_and_next)
-        .join(reviews.withColumn("fortnight", fortnight("answered_at")), ["order_id", "fortnight"])
-        .where(F.col("answered_at").between(F.col("delivered_at"), _days_after("delivered_at", MATCH_DAYS)))
+    near = lookup(
+        deliveries.withColumn("fortnight", this_and_next),
+        reviews.withColumn("fortnight", fortnight("answered_at")),
+        ["order_id", "fortnight"],
+        "inner",
+        salt_by="update_id",
     )
+    return near.where(F.col("answered_at").between(F.col("delivered_at"), _days_after("delivered_at", MATCH_DAYS)))
 
 
 def _days_after(time: str, days: int) -> Column:
@@ -122,8 +125,7 @@ def _seller_weeks(reviews: DataFrame, order_items: DataFrame) -> DataFrame:
         F.sum("review_score").alias("score_sum"),
     )
     return (
-        order_sellers(with_keys_of(order_items, reviews, "order_id"))
-        .join(orders, "order_id")
+        with_sellers(orders, narrow_to(order_items, reviews, "order_id"))
         .groupBy("seller_id", "week")
         .agg(*[F.sum(name).alias(name) for name in ("reviews", "low_reviews", "score_sum")])
     )

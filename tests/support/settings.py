@@ -1,8 +1,11 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import SparkSession
 
+from stallbook.operators import joins
+
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
@@ -17,3 +20,13 @@ def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def treated_as_large(spark: SparkSession, hot_key_rows: int) -> Iterator[None]:
+    """Make the joins take the paths for large tables, with keys being hot from about `hot_key_rows` on."""
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "is_small", lambda _: False)
+        patch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+        patch.setattr(joins, "SIGHTINGS", min(joins.SIGHTINGS, hot_key_rows))
+        yield

@@ -1,6 +1,6 @@
 """Jobs on tables in which one id holds a third of the rows, in a session scaled down to behave like a large cluster.
 
-Nothing is broadcast for merely being small, and the sizes at which work is split shrink with the data. The results
+Nothing is broadcast for merely being small, and Spark's own splitting of skewed joins is turned off. The results
 must stay whole, and no shuffle may hand one task the rows of the hot id.
 """
 
@@ -12,23 +12,21 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stallbook.operators import joins
 from stallbook.plans import all_jobs
 from tests.support import shops
 from tests.support.compare import Result, assert_matches_sql, selected, side_by_side
 from tests.support.rows import write_export
-from tests.support.settings import changed_settings
+from tests.support.settings import changed_settings, treated_as_large
 
 ORDERS = 12_000
 # A hot id among the orders has a third of them, and one among the items three times as many rows.
 MAX_ROWS_PER_TASK = ORDERS // 3 - 1
 
 CLUSTER_IN_SMALL = {
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 
 HOT_COLUMNS = {
@@ -91,9 +89,7 @@ def outcomes(request, spark, exports):
         spark.sparkContext.setLocalProperty("case", case)
         return Result.of(all_jobs()[job](spark, exports[export]))
 
-    with changed_settings(spark, CLUSTER_IN_SMALL), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(joins, "SMALL_TABLE_BYTES", 0)
-        patch.setattr(joins, "HOT_KEY_ROWS", 1_000)
+    with changed_settings(spark, CLUSTER_IN_SMALL), treated_as_large(spark, hot_key_rows=1_000):
         return side_by_side(run, selected(request, "case")), most_rows_in_one_task(spark)
 
 

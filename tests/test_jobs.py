@@ -1,9 +1,12 @@
 """Every job on sample, odd and empty tables, compared with its SQL statement where it has one."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from stallbook.plans import all_jobs, sql
 from tests.support.compare import Result, assert_matches_sql, selected, side_by_side
+from tests.support.settings import treated_as_large
 
 JOBS = all_jobs()
 
@@ -43,14 +46,20 @@ KEYS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample_shop", "odd_shop", "empty_shop"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["sample_shop", "odd_shop", "odd_shop_as_if_large", "empty_shop"])
+def case(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def data_dir(request, case) -> str:
+    return request.getfixturevalue(case.removesuffix("_as_if_large"))
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir):
-    return side_by_side(lambda job: Result.of(JOBS[job](spark, data_dir)), selected(request, "job"))
+def outcomes(request, spark, case, data_dir):
+    with treated_as_large(spark, hot_key_rows=4) if case.endswith("_as_if_large") else nullcontext():
+        return side_by_side(lambda job: Result.of(JOBS[job](spark, data_dir)), selected(request, "job"))
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job in sql.names()])

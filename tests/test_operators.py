@@ -16,7 +16,17 @@ from stallbook.operators.rows import column_sums, first_rows
 from stallbook.sources.scratch import materialize
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
-from tests.support.settings import changed_settings
+from tests.support.settings import changed_settings, treated_as_large
+
+# Two sides of a join. On the first, two keys and null are hot.
+CROWDED = [(key, row or None) for key in ("hot", "stray", None) for row in range(150)] * 2 + [("cold", 1), ("lost", 1)]
+SPARSE = [("hot", 1), ("hot", 2), ("cold", 3), ("alone", 4), (None, 5)]
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    with treated_as_large(spark, hot_key_rows=100):
+        yield
 
 
 @pytest.fixture
@@ -96,25 +106,34 @@ def test_components_follow_long_chains_and_stars(spark, many_tasks, batches_per_
     assert sorted(sorted(nodes) for _, nodes in groups.collect()) == sorted(map(sorted, expected))
 
 
-def test_joining_hot_keys_apart_changes_no_row(spark):
-    parents = frame(spark, "key string, parent int", [("hot", 1), ("hot", 2), ("cold", 3), ("alone", 4), (None, 5)])
-    children = frame(spark, "key string, child int", [("hot", 1), ("hot", 1), ("cold", 2), ("stray", 3), (None, 4)])
-    joined = joins.join_children(parents, children, "key", ["hot", "stray"])
-    assert_same_rows(joined, parents.join(children, "key", "left"))
+def test_hot_keys_are_looked_for_only_in_large_tables(spark):
+    key = "elt(int(id % 3) + 1, 'hot', NULL, string(id)) AS key"
+    assert joins.hot_keys(spark.range(600_000).selectExpr(key), "key") == []
+    assert set(joins.hot_keys(spark.range(2_000_000).selectExpr(key), "key")) == {"hot", None}
+
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_salting_changes_no_row(spark, nothing_is_small, how):
+    rows = frame(spark, "key string, row int", CROWDED)
+    details = frame(spark, "key string, detail int", SPARSE)
+    joined = joins.lookup(rows, details, "key", how, salt_by="row")
+    assert not joined.sameSemantics(rows.join(details, "key", how))
+    assert_same_rows(joined, rows.join(details, "key", how))
 
-def test_hot_keys_are_looked_for_only_in_large_tables(spark, monkeypatch):
-    keys = materialize(spark.range(900_000).selectExpr("elt(int(id % 3) + 1, 'hot', NULL, string(id)) AS key"))
-    assert joins.hot_keys(keys, "key") == []
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
-    assert joins.hot_keys(keys, "key") == ["hot"]
+
+def test_joining_hot_keys_apart_changes_no_row(spark, nothing_is_small):
+    parents = frame(spark, "key string, parent int", SPARSE)
+    children = frame(spark, "key string, child int", CROWDED)
+    joined = joins.join_children(parents, children, "key", salt_by="child", keys_from=children)
+    assert_same_rows(joined, parents.join(children, "key", "left"))
 
 
-def test_null_keys_match_nothing(spark):
-    rows = frame(spark, "key string", [("a",), ("a",), ("b",), (None,)])
-    others = frame(spark, "key string", [("a",), ("a",), (None,)])
-    assert_same_rows(joins.with_keys_of(rows, others, "key"), [("a",), ("a",)])
-    assert_same_rows(joins.without_keys_of(rows, others, "key"), [("b",), (None,)])
+def test_narrowing_keeps_every_wanted_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2**11)
+    rows, wanted = (spark.range(0, 2_000_000, step).selectExpr("string(id) AS key") for step in (1, 200))
+    kept = joins.narrow_to(rows, wanted, "key")
+    assert wanted.subtract(kept).isEmpty()
+    assert kept.count() - wanted.count() < 0.015 * rows.count()
 
 
 def test_a_large_table_is_not_marked_for_broadcast(spark):
