@@ -47,15 +47,12 @@ def apply_updates(tables: Tables, data_dir: str, updates: DataFrame) -> None:
 
     Sources that `tables` doesn't hold are read from `data_dir`.
     """
-    marts = [mart for mart in gold.MARTS if mart.table in tables]
+    has_silver, marts = ORDERS_ENRICHED in tables, [mart for mart in gold.MARTS if mart.table in tables]
     with upsert(tables, ORDERS, updates, "order_id", VERSION) as orders:
-        if not orders.rewrite.parts:
+        if not orders.rewrite.parts or not (has_silver or marts):
             return
         market = Marketplace(tables.spark, data_dir, tables)
-        if ORDERS_ENRICHED in tables:
-            touched = _update_silver(tables, market, orders)
-        elif marts:
-            touched = _touched_sales(market, orders)
+        touched = _update_silver(tables, market, orders) if has_silver else _touched_sales(market, orders)
         run_together(tables.spark, [partial(_update_mart, tables, market, mart, touched) for mart in marts])
     if board.DIGEST in tables:
         board.store_digest(tables)
@@ -128,10 +125,6 @@ def _touched_sales(market: Marketplace, orders: Upsert) -> DataFrame:
 
 def _update_mart(tables: Tables, market: Marketplace, mart: gold.Mart, touched: DataFrame) -> None:
     """Rebuild the rows of the `touched` units. Distinct counts and first dates could not be patched by subtraction."""
-    if mart.unit == "year_month":
-        months = tables.parts_of(mart.table, touched)
-        tables.add(mart.table, mart.build(market.sales(*mart.details, months=months)), replacing=months)
-    else:
-        with staged(touched.select(mart.unit).distinct()) as units:
-            rebuilt = mart.build(narrow_to(market.sales(*mart.details), units, mart.unit))
-            replace_rows(tables, mart.table, mart.unit, units, rebuilt.join(units, mart.unit, "semi"))
+    with staged(touched.select(mart.unit).distinct()) as units:
+        rebuilt = mart.build(market.sales_of(units, *mart.details)).join(units, mart.unit, "semi")
+        replace_rows(tables, mart.table, mart.unit, units, rebuilt)

@@ -1,11 +1,12 @@
 """One place to get any table from, whether it is stored already or has to be derived."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.layers import gold, silver
+from stallbook.operators.joins import narrow_to
 from stallbook.operators.sizes import source_bytes
 from stallbook.sources.exports import export_name, read_export
 from stallbook.sources.schemas import CATEGORY, SOURCES
@@ -77,24 +78,25 @@ class Marketplace:
     def reviews_clean(self) -> DataFrame:
         return self._table(silver.REVIEWS_CLEAN, lambda: silver.clean_reviews(self.reviews))
 
-    def sales(self, *details: str, months: Collection[str] | None = None, true_days: bool = False) -> DataFrame:
+    def sales(self, *details: str, true_days: bool = False) -> DataFrame:
         """The rows of the wide Silver table. Of `silver.DETAILS`, only the named columns are sure to be there.
 
-        `months` keeps only those parts of the table. With `true_days`, an unknown days_to_deliver is null, not 0.
+        With `true_days`, an unknown days_to_deliver is null instead of 0.
         """
         if holder := self._holder(silver.ORDERS_ENRICHED):
-            stored = holder.read(silver.ORDERS_ENRICHED, months)
+            stored = holder.read(silver.ORDERS_ENRICHED)
             return silver.restore_unknown_days(stored, self.orders_clean) if true_days else stored
-        # Exports hold each product and seller once, so a join that adds no wanted column changes nothing. Tables
-        # loaded from CSV files may repeat keys, and then the join decides the number of rows.
-        if any(map(self._is_loaded, ("products", "category_translation", "sellers"))):
-            details = (*details, CATEGORY, *silver.SELLER_PLACE)
-        joined = silver.join_sources(self.bronze, details)
-        if months is not None:
-            joined = joined.where(silver.BY_MONTH.part().isin(list(months)))
-        # Exported orders all have an id. Leaving it untouched lets a count of distinct orders reuse the join's shuffle.
-        unfilled = {"order_id": not self._is_loaded("orders"), "days_to_deliver": true_days}
-        return silver.fill_defaults(joined, leave=[name for name, applies in unfilled.items() if applies])
+        return self._derive_sales(details, true_days=true_days)
+
+    def sales_of(self, units: DataFrame, *details: str) -> DataFrame:
+        """All `sales` of the months, customers or sellers in the one column of `units`, and maybe all of some more."""
+        (unit,) = units.columns
+        holder = self._holder(silver.ORDERS_ENRICHED)
+        if holder and unit == silver.BY_MONTH.column:
+            return holder.read(silver.ORDERS_ENRICHED, holder.parts_of(silver.ORDERS_ENRICHED, units))
+        if not holder and unit in self.orders_clean.columns:
+            return self._derive_sales(details, wanted=units)
+        return narrow_to(self.sales(*details), units, unit)
 
     @property
     def sales_bytes(self) -> int:
@@ -121,6 +123,16 @@ class Marketplace:
         """`seller_metrics` for reports that read it twice, to compare each seller with all."""
         return self._table(gold.SELLERS.table, lambda: materialize(self.seller_metrics))
 
+    def _derive_sales(self, details: tuple, wanted: DataFrame | None = None, true_days: bool = False) -> DataFrame:
+        # Exports hold each product and seller once, so a join that adds no wanted column changes nothing. Tables
+        # loaded from CSV files may repeat keys, and then the join decides the number of rows.
+        if any(map(self._is_loaded, ("products", "category_translation", "sellers"))):
+            details = (*details, CATEGORY, *silver.SELLER_PLACE)
+        # Exported orders all have an id. Leaving it untouched lets a count of distinct orders reuse the join's shuffle.
+        unfilled = {"order_id": not self._is_loaded("orders"), "days_to_deliver": true_days}
+        joined = silver.join_sources(self.bronze, details, wanted)
+        return silver.fill_defaults(joined, leave=[name for name, applies in unfilled.items() if applies])
+
     def _build(self, mart: gold.Mart) -> DataFrame:
         return mart.build(self.sales(*mart.details))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import item_cents, sum_amounts, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import days_between, month_of, parse_date, parse_time
-from stallbook.operators.joins import join_children, lookup
+from stallbook.operators.joins import join_children, lookup, narrow_to
 from stallbook.operators.rows import row_counts
 from stallbook.operators.sizes import broadcast_if_small
 from stallbook.session import run_together
@@ -161,20 +161,25 @@ def enrich(bronze: Bronze) -> DataFrame:
     return fill_defaults(join_sources(bronze, DETAILS).select(*ENRICHED_COLUMNS))
 
 
-def join_sources(bronze: Bronze, details: Collection[str]) -> DataFrame:
-    """The joins behind `enrich`, without those that give none of the wanted `details`.
+def join_sources(bronze: Bronze, details: Collection[str], wanted: DataFrame | None = None) -> DataFrame:
+    """The joins behind `enrich`, without those that give none of the named `details`.
 
     All keep unmatched rows, and a repeated key multiplies rows. Orders and items are each completed while they are
     still narrow, and meet last. Each join spreads a dominant customer, product, seller or order over all tasks.
+
+    `wanted` holds values of one column of the cleaned orders. Orders with other values may then be left out.
     """
     all_orders, all_items = bronze("orders"), bronze("order_items")
+    orders, items = clean_orders(all_orders), clean_items(all_items)
+    if wanted is not None:
+        orders = narrow_to(orders, wanted, *wanted.columns)
+        items = narrow_to(items, orders, "order_id")
 
-    orders = lookup(clean_orders(all_orders), clean_customers(bronze("customers")), "customer_id", salt_by="order_id")
+    orders = lookup(orders, clean_customers(bronze("customers")), "customer_id", salt_by="order_id")
     if any(name in details for name in PAYMENT):
         payments = clean_payments(bronze("order_payments"))
         orders = lookup(orders, payments, "order_id", salt_by="customer_id", keys_from=all_orders)
 
-    items = clean_items(all_items)
     if CATEGORY in details:
         items = with_category(items, bronze("products"), bronze("category_translation"))
     if any(name in details for name in SELLER_PLACE):
