@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import or_blank
-from stallbook.operators.sizes import is_small, source_bytes, will_be_broadcast
+from stallbook.operators.sizes import is_small, some_files, source_bytes, will_be_broadcast
 
 # A key is hot from about this many rows on.
 HOT_KEY_ROWS = 50_000
@@ -35,7 +35,7 @@ def hot_keys(table: DataFrame, key: str) -> list:
     """
     if is_small(table):
         return []
-    sample = table.select(key).sample(SIGHTINGS / HOT_KEY_ROWS, seed=0)
+    sample = some_files(table).select(key).sample(SIGHTINGS / HOT_KEY_ROWS, seed=0)
     frequent = sample.groupBy(key).count().where(F.col("count") >= SIGHTINGS)
     return [row[key] for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 

@@ -1,5 +1,6 @@
 """Choices that depend on how large a table is. None of them changes a result."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 SMALL_TABLE_BYTES = 8 * 2**20
 # Below the first size a shuffle costs more than it saves. The second is about what one scan task reads.
 MIN_SPREAD_BYTES, SPLIT_BYTES = 2**20, 128 * 2**20
+# This many files show what is frequent in a table, however many more it has.
+SAMPLE_FILES = 512
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -30,6 +33,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def some_files(table: DataFrame) -> DataFrame:
+    """The rows of about `SAMPLE_FILES` of a table's files; the others are never opened. Derived rows stay whole."""
+    one_in = len(table._jdf.inputFiles()) // SAMPLE_FILES
+    if one_in < 2:
+        return table
+    try:
+        path = table.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return table
+    return table.where(F.xxhash64(path) % one_in == 0)
+
+
 def spread_if_few_splits(table: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows that are costly to process out to all cores, unless the table is large enough to reach them anyway."""
     cores = table.sparkSession.sparkContext.defaultParallelism

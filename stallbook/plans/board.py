@@ -9,37 +9,62 @@ from stallbook.sources.warehouse import Warehouse
 
 
 def kpi_declining_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every month in which a category earned less than in its previous month with sales, largest drop first."""
+    """Every month in which a category earned less than in its previous month with sales, largest drop first.
+
+    It shows where revenue is being lost. A month without sales is skipped, not taken as 0.
+    """
     return kpis.declining_categories(Marketplace(spark, data_dir).category_revenue)
 
 
 def kpi_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of accounts with more than one delivered order."""
+    """The share of accounts with more than one delivered order.
+
+    It is the board's measure of loyalty, taken over the rows of the customer mart. `repeat_buyers_by_person` counts
+    people instead.
+    """
     return kpis.repeat_customers(Marketplace(spark, data_dir).customer_metrics)
 
 
 def kpi_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and their spend per state, most customers first."""
+    """Customers and their spend per state, most customers first.
+
+    It sets the size of each market against what a customer there is worth.
+    """
     return kpis.customers_by_state(Marketplace(spark, data_dir).customer_metrics)
 
 
 def kpi_slow_high_revenue_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers that earn more than the average seller but deliver more slowly."""
+    """Sellers that earn more than the average seller but deliver more slowly.
+
+    Faster delivery would matter most with these. Every seller weighs the same in both averages, and the largest comes
+    first.
+    """
     return kpis.slow_high_revenue_sellers(Marketplace(spark, data_dir).stored_seller_metrics)
 
 
 def kpi_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten categories with most revenue, each with its share of all revenue."""
+    """The ten categories with most revenue, each with its share of all revenue.
+
+    It shows how much the business leans on a few categories.
+    """
     return kpis.category_share(Marketplace(spark, data_dir).category_revenue)
 
 
 def kpi_seller_state_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, revenue and delivery days per seller state, slowest first."""
+    """Orders, revenue and delivery days per seller state, slowest first.
+
+    It points to regions with weak logistics. The days are the mean of the sellers' means, so a small seller counts as
+    much as a large one.
+    """
     return kpis.seller_state_delivery(Marketplace(spark, data_dir).seller_metrics)
 
 
 def board_digest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the digest: the top ten rows of five key figures, read from the stored marts, in one long table."""
+    """Replace the digest: the top ten rows of five key figures, read from the stored marts, in one long table.
+
+    It has one row per question, rank and metric, and is all that a report or slide needs. Marts that aren't stored yet
+    are built first.
+    """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         refresh.build_missing(tables, data_dir, [mart.table for mart in gold.MARTS])
         board.store_digest(tables)
@@ -47,7 +72,11 @@ def board_digest(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def executive_insights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Word five insights from a fresh digest, and save them as a table and as `reports/executive_insights.md`."""
+    """Word five insights from a fresh digest, and save them as a table and as `reports/executive_insights.md`.
+
+    Each has a title, a finding and an action, for readers who won't open a table. The report lies in the warehouse
+    folder.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     written = insights.write_insights(board_digest(spark, data_dir, warehouse.root))
     with warehouse.change() as tables:

@@ -7,49 +7,80 @@ from stallbook.quality import revenue, spellings, structure, values
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, repeated and conflicting keys per table, which would multiply rows in Silver."""
+    """Missing, repeated and conflicting keys per table, which would multiply rows in Silver.
+
+    A key is repeated if several rows have it, and conflicting if those rows differ.
+    """
     return structure.key_report(Marketplace(spark, data_dir).bronze_tables())
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose link to another table is empty or finds no partner, for each of nine links."""
+    """Rows whose link to another table is empty or finds no partner, for each of nine links.
+
+    Silver fills such gaps with '' or leaves the row out without a word, so this is where they show.
+    """
     return structure.link_report(Marketplace(spark, data_dir).bronze_tables())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls, distinct values and the longest text of every column."""
+    """Rows, nulls, distinct values and the longest text of every column.
+
+    The counts are exact. Compared from load to load, they show a column that has gone empty or changed its meaning.
+    """
     return structure.column_profile(Marketplace(spark, data_dir).bronze_tables())
 
 
 def check_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose times are unreadable, missing or out of order, and so distort the delivery figures."""
+    """Orders whose times are unreadable, missing or out of order, and so distort the delivery figures.
+
+    One row per order and problem, whatever the order's status.
+    """
     return values.order_time_problems(Marketplace(spark, data_dir).orders)
 
 
 def check_item_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items whose price or freight is missing or impossible, or whose price is far above the product's median."""
+    """Items whose price or freight is missing or impossible, or whose price is far above the product's median.
+
+    One slipped decimal point can move a category's month. "Far" is more than ten times, and needs five prices to
+    compare with.
+    """
     return values.item_amount_problems(Marketplace(spark, data_dir).items)
 
 
 def check_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered orders whose payments differ from the value of their items."""
+    """Delivered orders whose payments differ from the value of their items.
+
+    A gap of more than a cent means lost rows or money to chase. `problem` tells a missing side from over- and
+    underpayment.
+    """
     market = Marketplace(spark, data_dir)
     return values.payment_mismatches(market.orders, market.items, market.payments)
 
 
 def check_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stray spellings of cities and states with the usual one, since each splits a place in the reports."""
+    """Stray spellings of cities and states with the usual one, since each splits a place in the reports.
+
+    Spellings belong together if they differ only in case, accents, punctuation or an addition such as ', zona rural'.
+    The most frequent one counts as usual.
+    """
     market = Marketplace(spark, data_dir)
     return spellings.place_variants(market.customers, market.sellers)
 
 
 def check_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps that lead from the value of all source items to the revenue in Silver."""
+    """The steps that lead from the value of all source items to the revenue in Silver.
+
+    It answers why the dashboard and the shop's own total differ: unknown orders, undelivered ones and missing amounts
+    take away, and accounts with several places add.
+    """
     market = Marketplace(spark, data_dir)
     return revenue.revenue_bridge(market.orders, market.items, market.customers)
 
 
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories without an English name, and the revenue that they put into the blank category."""
+    """Categories without an English name, and the revenue that they put into the blank category.
+
+    It tells which translations to add first. Products without any category stand under a null name.
+    """
     market = Marketplace(spark, data_dir)
     return revenue.untranslated_categories(market.orders, market.items, market.products, market.translation)

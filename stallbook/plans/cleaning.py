@@ -12,7 +12,10 @@ log = logging.getLogger(__name__)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace both Silver tables, and report the rows that each cleaning stage gave."""
+    """Replace both Silver tables, and report the rows that each cleaning stage gave.
+
+    The two tables are published together. A jump in one stage's count from one run to the next points to its source.
+    """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         bronze = Marketplace(spark, data_dir, tables).bronze
         silver.refresh(tables, bronze)
@@ -20,47 +23,74 @@ def silver_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def silver_orders_enriched(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the wide table: every item of every delivered order with its customer, category, seller and payment."""
+    """Replace the wide table: every item of every delivered order with its customer, category, seller and payment.
+
+    The marts and most reports read this table, so the joins are done once. Missing text becomes '' and missing numbers
+    0, and an order without items keeps a row. The row count is logged.
+    """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         silver.store_orders_enriched(tables, Marketplace(spark, data_dir, tables).bronze)
     return _read_and_report(tables, silver.ORDERS_ENRICHED)
 
 
 def silver_reviews_clean(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the table of reviews that carry a comment."""
+    """Replace the table of reviews that carry a comment.
+
+    It is the input for text work. All columns are text without nulls, and comments stay exactly as written. The row
+    count is logged.
+    """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         silver.store_reviews_clean(tables, Marketplace(spark, data_dir, tables).bronze)
     return _read_and_report(tables, silver.REVIEWS_CLEAN)
 
 
 def silver_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered orders with purchase date and month, days to deliver and lateness."""
+    """Delivered orders with purchase date and month, days to deliver and lateness.
+
+    This is where every delivery figure comes from. Unlike the wide table, it has one row per order and leaves unknown
+    values null.
+    """
     return Marketplace(spark, data_dir).orders_clean
 
 
 def silver_items_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item rows with their value, which is price plus freight."""
+    """Item rows with their value, which is price plus freight.
+
+    Every revenue figure is a sum of this value. It is null if either amount is missing.
+    """
     return silver.clean_items(Marketplace(spark, data_dir).items)
 
 
 def silver_payments_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per paid order, with its first payment type, highest installments and total value."""
+    """One row per paid order, with its first payment type, highest installments and total value.
+
+    An order may be paid in parts, and joining those unsummed would multiply its items.
+    """
     return silver.clean_payments(Marketplace(spark, data_dir).payments)
 
 
 def silver_customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct combinations of account, city and state."""
+    """The distinct combinations of account, city and state.
+
+    Repeated customer rows would multiply an account's orders. An account with two different places still keeps both.
+    """
     return silver.clean_customers(Marketplace(spark, data_dir).customers)
 
 
 def silver_products_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product with its English category name."""
+    """Every product with its English category name.
+
+    Reports group by this name. It is null if the category is missing or has no translation.
+    """
     market = Marketplace(spark, data_dir)
     return silver.clean_products(market.products, market.translation)
 
 
 def silver_sellers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller with city and state."""
+    """Every seller with city and state.
+
+    These are the places that the seller mart and the routes are reported by.
+    """
     return silver.clean_sellers(Marketplace(spark, data_dir).sellers)
 
 

@@ -10,52 +10,84 @@ from stallbook.sources.warehouse import Warehouse
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers who spent most."""
+    """The ten customers who spent most.
+
+    They are the ones to look after in person. Orders without an account are left out.
+    """
     return customers.top_customers(Marketplace(spark, data_dir).customer_metrics)
 
 
 def repeat_buyers_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of repeat buyers, counting people instead of accounts."""
+    """The share of repeat buyers, counting people instead of accounts.
+
+    Someone who opens a new account for each order looks like many one-time customers in the mart. Orders of unknown
+    people are left out.
+    """
     market = Marketplace(spark, data_dir)
     return customers.repeat_buyers(market.orders, market.customers)
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped through any chain of shared person ids, with each group's accounts and orders."""
+    """Accounts grouped through any chain of shared person ids, with each group's accounts and orders.
+
+    An account may be listed under two people, which links them too. Each account gets one row, and its group is named
+    after its smallest account.
+    """
     market = Marketplace(spark, data_dir)
     return customers.identity_groups(market.customers, market.orders)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's first-time buyers bought again in each later month."""
+    """How many of each month's first-time buyers bought again in each later month.
+
+    It shows whether newer buyers stay longer than earlier ones. One row per first month and number of months since.
+    """
     market = Marketplace(spark, data_dir)
     return customers.cohort_retention(market.orders_clean, market.customers)
 
 
 def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's revenue came from new buyers, and how much from those who came back."""
+    """How much of each month's revenue came from new buyers, and how much from those who came back.
+
+    It shows whether growth is bought or earned. A buyer is new for the whole of their first month.
+    """
     market = Marketplace(spark, data_dir)
     return customers.new_and_returning(market.orders_clean, market.items, market.customers)
 
 
 def first_delivery_vs_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often buyers come back after a late and after a punctual first delivery."""
+    """How often buyers come back after a late and after a punctual first delivery.
+
+    It puts a price on lateness. Coming back means ordering again within 180 days, and only buyers who have had that
+    long count.
+    """
     market = Marketplace(spark, data_dir)
     return customers.return_after_first_delivery(market.orders_clean, market.customers)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer's recency, frequency and spend, each scored from 1 to 5, for campaigns."""
+    """Every buyer's recency, frequency and spend, each scored from 1 to 5, for campaigns.
+
+    5 is best. A score tells in which fifth of all buyers someone stands, and equal values score the same.
+    """
     return customers.rfm_scores(_buyer_figures(Marketplace(spark, data_dir)))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers divided into five segments of similar recency, frequency and spend."""
+    """Buyers divided into five segments of similar recency, frequency and spend.
+
+    Unlike fixed scores, the segments follow the data, so each can get a campaign of its own. Their numbers carry no
+    order.
+    """
     return segments.segment_buyers(_buyer_figures(Marketplace(spark, data_dir)))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a customer sketch per month and category, and estimate distinct customers at every level from those."""
+    """Store a customer sketch per month and category, and estimate distinct customers at every level from those.
+
+    Distinct counts don't add up, but sketches do, so any range of months and categories can be answered without Silver.
+    The error is about 1%, and null stands for "all".
+    """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         sales = Marketplace(spark, data_dir, tables).sales(CATEGORY)
         stored = tables.replace(sketches.CUSTOMER_SKETCHES, sketches.customer_sketches(sales))

@@ -11,49 +11,79 @@ from stallbook.sources.schemas import CATEGORY
 
 
 def average_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean delivery days and late rate, overall and per purchase month."""
+    """Mean delivery days and late rate, overall and per purchase month.
+
+    This is the figure to quote: every order weighs the same, and unknown days are left out. The overall row has the
+    month 'all'.
+    """
     return delivery.average_time(Marketplace(spark, data_dir).orders_clean)
 
 
 def customer_state_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late rate and mean, median and 90th percentile days per destination state."""
+    """Late rate and mean, median and 90th percentile days per destination state.
+
+    A mean hides the customers who wait longest, which the percentile shows. All values are exact.
+    """
     market = Marketplace(spark, data_dir)
     return delivery.by_customer_state(market.orders_clean, market.customers)
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of delivery days per destination state and month."""
+    """The median and tail of delivery days per destination state and month.
+
+    They tell how long a promise must be to hold for 50, 90 or 99 in 100 orders. A null month covers all months. The
+    values are exact, since whole days are cheaper to count than to sketch.
+    """
     market = Marketplace(spark, data_dir)
     return delivery.percentiles(market.orders_clean, market.customers)
 
 
 def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, days, lateness and freight share on every route from seller state to customer state."""
+    """Orders, days, lateness and freight share on every route from seller state to customer state.
+
+    It is for talks with carriers, who price by route. Sales with an unknown end are left out.
+    """
     return delivery.lanes(Marketplace(spark, data_dir).sales("seller_state", true_days=True))
 
 
 def regional_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states and categories in which local sellers or a warehouse would save customers the most waiting."""
+    """The states and categories in which local sellers or a warehouse would save customers the most waiting.
+
+    Shipments from other states are set against the mean of those within a state. The largest saving comes first.
+    """
     return delivery.supply_gaps(Marketplace(spark, data_dir).sales(CATEGORY, "seller_state", true_days=True))
 
 
 def daily_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders placed, under way and overdue at the end of every day."""
+    """Orders placed, under way and overdue at the end of every day.
+
+    It shows the backlog that customer service faces. Canceled and unavailable orders are left out, and quiet days get a
+    row too.
+    """
     return delivery.daily_open_orders(Marketplace(spark, data_dir).orders)
 
 
 def order_funnel_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders delivered and lost per purchase month, and how long approval, handling and transport took."""
+    """Orders delivered and lost per purchase month, and how long approval, handling and transport took.
+
+    It tells which step to speed up. Each mean, in hours, leaves out orders whose two times are missing or reversed.
+    """
     return delivery.funnel_by_month(Marketplace(spark, data_dir).orders)
 
 
 def delivery_days_estimate(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
-    """Learn from the orders delivered before `cutoff`, and predict the delivery days of those bought since."""
+    """Learn from the orders delivered before `cutoff`, and predict the delivery days of those bought since.
+
+    Only what is known at purchase goes in, so the estimate could serve as the promise. The true days stand beside it.
+    """
     return durations.estimate_days(_purchase_facts(Marketplace(spark, data_dir)), date.fromisoformat(cutoff))
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
-    """Learn from the orders delivered before `cutoff`, and predict for those bought since the chance of being late."""
+    """Learn from the orders delivered before `cutoff`, and predict for those bought since the chance of being late.
+
+    Only what is known at purchase goes in, so risky orders could be sped up in time. The true outcome stands beside it.
+    """
     return durations.late_risk(_purchase_facts(Marketplace(spark, data_dir)), date.fromisoformat(cutoff))
 
 

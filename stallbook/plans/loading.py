@@ -14,40 +14,66 @@ from stallbook.sources.warehouse import Warehouse
 def full_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, layers: Sequence[str] = refresh.LAYERS
 ) -> DataFrame:
-    """Rebuild every layer from the CSV files to the board digest, resuming after a stop, and report each table."""
+    """Rebuild every layer from the CSV files to the board digest, resuming after a stop, and report each table.
+
+    This is the job to schedule. It returns the rows of all 14 tables, and the revenue of Silver and of each mart, which
+    must be the same four times. With `layers`, only those are rebuilt.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     refresh.run(warehouse, read_files(spark, data_dir) if "bronze" in layers else None, layers)
     return refresh.table_report(warehouse.tables())
 
 
 def bronze_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the eight Bronze tables with the content of the CSV files, and report what each source gave."""
+    """Replace the eight Bronze tables with the content of the CSV files, and report what each source gave.
+
+    A file with the wrong header and a record with too many fields go to `bronze.quarantine`, so one bad delivery stops
+    nothing. Short records are padded, and markers such as NA become null. Every source gets a row, even without files.
+    """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         bronze.load(tables, read_files(spark, data_dir))
     return bronze.load_report(tables)
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files and records that a load would set aside, with reason and text, to hand back to the sender."""
+    """The files and records that a load would set aside, with reason and text, to hand back to the sender.
+
+    Nothing is stored, so this can vet a delivery before it is loaded. A refused file is one row with its whole content.
+    """
     return bronze.quarantine(split_records(read_files(spark, data_dir)))
 
 
 def bronze_reviews_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the review files, with quoted and multi-line comments intact."""
+    """The records of the review files, with quoted and multi-line comments intact.
+
+    Free text is where CSV readers go wrong, so this shows what a load would store, with the file that each row came
+    from.
+    """
     return bronze.typed_rows(split_records(read_files(spark, data_dir), ["order_reviews"]), "order_reviews")
 
 
 def bronze_items_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the item files in their declared types, each with its count of unusable numbers."""
+    """The records of the item files in their declared types, each with its count of unusable numbers.
+
+    A price such as '12,50' becomes null and the item's revenue is lost, so `bad_numbers` tells which files to send
+    back.
+    """
     records = split_records(read_files(spark, data_dir), ["order_items"])
     return bronze.typed_rows_with_bad_numbers(records, "order_items")
 
 
 def bronze_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each delivered column would need, to spot files that drift from the declared schemas."""
+    """The type that each delivered column would need, to spot files that drift from the declared schemas.
+
+    One row per source and column. A single word in a number column turns it into VARCHAR, and a single gap in whole
+    numbers into FLOAT.
+    """
     return bronze.column_types(split_records(read_files(spark, data_dir)))
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten rows of each Bronze table as JSON, for a quick look after a load."""
+    """Ten rows of each Bronze table as JSON, for a quick look after a load.
+
+    The rows are whichever Spark reads first.
+    """
     return bronze.preview(Marketplace(spark, data_dir).bronze_tables())

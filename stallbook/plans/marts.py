@@ -11,7 +11,11 @@ from stallbook.sources.warehouse import Warehouse
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the three marts from the stored Silver table, and report totals that show they agree."""
+    """Replace the three marts from the stored Silver table, and report totals that show they agree.
+
+    All three come from one state of Silver, which is built first if it is missing, and are published together. Their
+    revenues are equal; their order counts are not, as an order counts in each group that it touches.
+    """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         refresh.build_missing(tables, data_dir, [silver.ORDERS_ENRICHED])
         gold.refresh(tables)
@@ -19,29 +23,46 @@ def gold_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def gold_revenue_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the revenue mart: orders, revenue and delivery days by month, category, state and payment type."""
+    """Replace the revenue mart: orders, revenue and delivery days by month, category, state and payment type.
+
+    The category reports read this small table instead of Silver. It is returned by month, highest revenue first.
+    """
     return _replace_mart(spark, data_dir, warehouse_dir, gold.REVENUE).orderBy("year_month", F.desc("total_revenue"))
 
 
 def gold_customer_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the customer mart: orders, spend and first and last purchase per account and place."""
+    """Replace the customer mart: orders, spend and first and last purchase per account and place.
+
+    The reports on repeat buying, states and top customers read it. It is returned highest spend first.
+    """
     return _replace_mart(spark, data_dir, warehouse_dir, gold.CUSTOMERS).orderBy(F.desc("total_spent"))
 
 
 def gold_seller_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the seller mart: orders, revenue and delivery days per seller."""
+    """Replace the seller mart: orders, revenue and delivery days per seller.
+
+    The reports on top and slow sellers read it. Sales without a seller stand under ''. It is returned highest revenue
+    first.
+    """
     return _replace_mart(spark, data_dir, warehouse_dir, gold.SELLERS).orderBy(F.desc("total_revenue"))
 
 
 def gold_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Ten rows of each mart as JSON, for a quick look after a refresh."""
+    """Ten rows of each mart as JSON, for a quick look after a refresh.
+
+    Marts that aren't stored yet are built first.
+    """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         refresh.build_missing(tables, data_dir, [mart.table for mart in gold.MARTS])
     return bronze.preview({mart.name: tables.read(mart.table) for mart in gold.MARTS})
 
 
 def dashboard_revenue_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the dashboard's table of exact orders and revenue for every combination of its four filters."""
+    """Replace the dashboard's table of exact orders and revenue for every combination of its four filters.
+
+    The filters are month, category, customer state and payment type, and null means that one isn't set. A dashboard
+    that added up the mart's counts instead would count an order once for each of its categories.
+    """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         sales = Marketplace(spark, data_dir, tables).sales(CATEGORY, "payment_type")
         return tables.replace(revenue.DASHBOARD_CUBE, revenue.revenue_cube(sales))

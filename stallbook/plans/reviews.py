@@ -11,23 +11,37 @@ from stallbook.reports import delivery, reviews
 
 
 def delivery_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery days and lateness of the orders behind each review score."""
+    """Delivery days and lateness of the orders behind each review score.
+
+    It shows how much of the discontent is about waiting. Reviews count with or without a comment.
+    """
     market = Marketplace(spark, data_dir)
     return delivery.by_review_score(market.orders_clean, market.reviews)
 
 
 def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of review comments, with the scores that they go with."""
+    """The words of review comments, with the scores that they go with.
+
+    It is the quickest way to see what customers praise and resent. A word counts once per comment, and needs five
+    comments.
+    """
     return reviews.terms(Marketplace(spark, data_dir).reviews)
 
 
 def review_sentiment(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
-    """Learn from the comments scored before `cutoff`, and rate how negative each later one is."""
+    """Learn from the comments scored before `cutoff`, and rate how negative each later one is.
+
+    `p_negative` rests on the text alone, so it also finds complaints that came with a good score or none.
+    """
     return sentiment.negativity(Marketplace(spark, data_dir).reviews_clean, date.fromisoformat(cutoff))
 
 
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring themes of low-score comments, counted by purchase month and category."""
+    """The recurring themes of low-score comments, counted by purchase month and category.
+
+    It shows what goes wrong and where it grows, without a fixed list of causes. `top_terms` names a theme, and topic 0
+    holds the comments that fit none.
+    """
     market = Marketplace(spark, data_dir)
     products = silver.clean_products(market.products, market.translation)
     return topics.complaint_topics(market.reviews, market.orders, market.items, products)

@@ -10,67 +10,113 @@ from stallbook.sources.schemas import CATEGORY
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue per month, with the change against the month before and a running total."""
+    """Orders and revenue per month, with the change against the month before and a running total.
+
+    It shows whether the marketplace grows. Orders without a readable purchase time are left out.
+    """
     return revenue.monthly_trend(Marketplace(spark, data_dir).sales())
 
 
 def state_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer states ranked by their delivered orders."""
+    """Customer states ranked by their delivered orders.
+
+    It shows where demand lies. An account with two states counts in both, so the shares may exceed 100 together.
+    """
     market = Marketplace(spark, data_dir)
     return revenue.state_order_volume(market.orders, market.customers)
 
 
 def order_value_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average value of a whole order for each payment type."""
+    """The average value of a whole order for each payment type.
+
+    It shows which ways of paying go with large baskets. The marts cannot tell, as their average is per item.
+    """
     return revenue.order_value_by_payment_type(Marketplace(spark, data_dir).sales("payment_type"))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers pay: orders, value, shares and installments per payment type."""
+    """How customers pay: orders, value, shares and installments per payment type.
+
+    It covers paid orders of every status, for talks with payment providers. An order paid in several ways counts under
+    the first.
+    """
     return revenue.payment_mix(silver.clean_payments(Marketplace(spark, data_dir).payments))
 
 
 def category_decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories in lasting decline: runs of three or more falling months."""
+    """Categories in lasting decline: runs of three or more falling months.
+
+    One bad month is often noise, and a run is not. Here a month without sales counts as 0. Each run is one row, with
+    the revenue before and after it.
+    """
     return categories.decline_streaks(Marketplace(spark, data_dir).category_revenue)
 
 
 def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's month beside the same month a year earlier, to tell a seasonal dip from a decline."""
+    """Each category's month beside the same month a year earlier, to tell a seasonal dip from a decline.
+
+    The revenue of the last twelve months, which has no season, comes with it.
+    """
     return categories.year_over_year(Marketplace(spark, data_dir).category_revenue)
 
 
 def category_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a category's revenue moved because of the number of orders, their size or the value per item."""
+    """Whether a category's revenue moved because of the number of orders, their size or the value per item.
+
+    Each calls for another answer: traffic, bundles or prices. The three effects add up to the change against the
+    category's previous month with sales.
+    """
     return categories.change_causes(Marketplace(spark, data_dir).sales(CATEGORY))
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str, last_known_month: str = "2025-02") -> DataFrame:
-    """Each category's expected revenue in the three months after `last_known_month`, beside the outcome."""
+    """Each category's expected revenue in the three months after `last_known_month`, beside the outcome.
+
+    It is for planning stock and campaigns. Later months never enter the forecast, so an early `last_known_month` shows
+    how well it would have done.
+    """
     return forecast.coming_revenue(Marketplace(spark, data_dir).category_revenue, last_known_month)
 
 
 def category_seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each category's revenue depends on a few sellers."""
+    """How strongly each category's revenue depends on a few sellers.
+
+    It shows where losing one seller would hurt: the top seller's share, the sum of squared shares, and how many sellers
+    bring 80%.
+    """
     return categories.seller_concentration(Marketplace(spark, data_dir).sales(CATEGORY))
 
 
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products ranked by revenue, and classed A, B or C by their cumulative share."""
+    """All products ranked by revenue, and classed A, B or C by their cumulative share.
+
+    Class A brings the first 80% and B the next 15%, which tells what must never be out of stock. Products without
+    positive revenue are left out.
+    """
     return products.revenue_classes(Marketplace(spark, data_dir).sales())
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three products with most revenue in each category and month."""
+    """The three products with most revenue in each category and month.
+
+    These are the candidates for a category's shop window. Ties go to the smaller id.
+    """
     return products.top_per_category(Marketplace(spark, data_dir).sales(CATEGORY))
 
 
 def product_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that are bought together repeatedly, and how much more often than by chance."""
+    """Products that are bought together repeatedly, and how much more often than by chance.
+
+    They suggest bundles and recommendations. A pair needs two delivered orders in common, and quantities don't matter.
+    """
     market = Marketplace(spark, data_dir)
     return products.basket_pairs(market.orders, market.items)
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best-selling products with their estimated units, without counting every product."""
+    """The best-selling products with their estimated units, without counting every product.
+
+    It is a cheap look at a very large catalogue, over items of every status. Products with 0.2% of all units are sure
+    to appear.
+    """
     return sketches.frequent_products(Marketplace(spark, data_dir).items)

@@ -8,46 +8,73 @@ from stallbook.reports import sellers
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sellers with most revenue, with their share of all revenue."""
+    """The ten sellers with most revenue, with their share of all revenue.
+
+    It shows whom the marketplace cannot afford to lose. Sales without a seller count in the total only.
+    """
     return sellers.top_sellers(Marketplace(spark, data_dir).stored_seller_metrics)
 
 
 def seller_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's share of late deliveries, worst first."""
+    """Every seller's share of late deliveries, worst first.
+
+    It is the basis for delivery agreements. An order counts once for each of its sellers, and there is no minimum, so
+    read the rate with its count.
+    """
     market = Marketplace(spark, data_dir)
     return sellers.late_rate(market.orders_clean, market.items)
 
 
 def seller_rolling_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's late rate over the trailing 30 days, to watch delivery agreements."""
+    """Each seller's late rate over the trailing 30 days, to watch delivery agreements.
+
+    A seller who has only lately slipped hides in an all-time rate. One row per seller and day with a purchase.
+    """
     market = Marketplace(spark, data_dir)
     return sellers.rolling_late_rate(market.orders_clean, market.items)
 
 
 def seller_turnover_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active, new, returning and lost sellers per month, to see whether the supply side grows."""
+    """Active, new, returning and lost sellers per month, to see whether the supply side grows.
+
+    A seller is lost in the first month without a delivered order, and returns with the next one.
+    """
     market = Marketplace(spark, data_dir)
     return sellers.turnover_by_month(market.orders_clean, market.items)
 
 
 def seller_dispatch_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's missed hand-over deadlines beside its late deliveries, to tell its faults from the carrier's."""
+    """Each seller's missed hand-over deadlines beside its late deliveries, to tell its faults from the carrier's.
+
+    An order that was late although it was handed over in time is the carrier's. Orders without both times are left out.
+    """
     market = Marketplace(spark, data_dir)
     return sellers.dispatch_delays(market.orders, market.items)
 
 
 def seller_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's delivery days adjusted for destination, so that none is blamed for distance."""
+    """Each seller's delivery days adjusted for destination, so that none is blamed for distance.
+
+    The figure is what the seller would take to an average state. Sellers with few orders are pulled towards the overall
+    mean.
+    """
     return effects.adjusted_seller_days(Marketplace(spark, data_dir).sales(true_days=True))
 
 
 def seller_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's mean review score and share of low scores, best first."""
+    """Every seller's mean review score and share of low scores, best first.
+
+    It tells whom to promote and whom to warn. A review counts once for each seller of its delivered order, and 1 and 2
+    are low.
+    """
     market = Marketplace(spark, data_dir)
     return sellers.review_scores(market.orders, market.items, market.reviews)
 
 
 def seller_state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seller states compared on revenue, lateness and review score, with each order counted once."""
+    """Seller states compared on revenue, lateness and review score, with each order counted once.
+
+    It shows in one table whether the states that sell most also serve best.
+    """
     market = Marketplace(spark, data_dir)
     return sellers.state_scorecard(market.sales("seller_state"), market.reviews)

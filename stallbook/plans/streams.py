@@ -12,7 +12,10 @@ from stallbook.streaming import loading, orders, revenue, reviews
 def stream_bronze_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append arriving CSV files to Bronze, each exactly once, and return the log of what each file gave."""
+    """Append arriving CSV files to Bronze, each exactly once, and return the log of what each file gave.
+
+    It follows the rules of `bronze_load`, quarantine included, and suits sources that deliver all day.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     loading.load_arriving_files(stream_files(spark, data_dir), warehouse, every)
     return warehouse.read(bronze.FILE_LOG)
@@ -21,7 +24,11 @@ def stream_bronze_load(
 def stream_order_state(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the number of orders by purchase date and current status."""
+    """Keep the number of orders by purchase date and current status.
+
+    It is the live view of the order book. An order that changes leaves its old group, and only orders in the feed
+    count.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     orders.count_orders_by_status(stream_export(spark, data_dir, "order_updates"), warehouse, every)
     return warehouse.read(orders.ORDER_COUNTS)
@@ -30,7 +37,11 @@ def stream_order_state(
 def stream_hourly_status(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the number of order changes per hour and status, and how late they arrived."""
+    """Keep the number of order changes per hour and status, and how late they arrived.
+
+    It shows when the feed itself lags. A change counts in the hour in which it happened, and as late if it took over an
+    hour.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     orders.count_changes_per_hour(stream_export(spark, data_dir, "order_updates"), warehouse, every)
     return warehouse.read(orders.HOURLY_STATUS)
@@ -39,7 +50,11 @@ def stream_hourly_status(
 def stream_overdue_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the list of orders that are past their promised date and still under way."""
+    """Keep the list of orders that are past their promised date and still under way.
+
+    It is customer service's list of whom to contact. The clock is the latest change in the feed, so an order falls
+    overdue without an update of its own.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     orders.list_overdue_orders(stream_export(spark, data_dir, "order_updates"), warehouse, every)
     return warehouse.read(orders.OVERDUE_ORDERS)
@@ -48,7 +63,10 @@ def stream_overdue_orders(
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the revenue per purchase date and category as order items arrive."""
+    """Keep the revenue per purchase date and category as order items arrive.
+
+    It gives sales figures between refreshes. An item counts if its order is delivered at the time it is read.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     items = stream_export(spark, data_dir, "raw_order_items")
     revenue.total_daily_revenue(items, warehouse, data_dir, every)
@@ -58,7 +76,10 @@ def stream_daily_revenue(
 def stream_delivery_review_match(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Match arriving deliveries with the reviews that follow them within two weeks."""
+    """Match arriving deliveries with the reviews that follow them within two weeks.
+
+    It shows within days how lateness turns into scores. Each pair is stored once, whichever side comes first.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     updates = stream_export(spark, data_dir, "order_updates")
     reviews.match_deliveries(updates, stream_export(spark, data_dir, "raw_order_reviews"), warehouse, every)
@@ -68,7 +89,11 @@ def stream_delivery_review_match(
 def stream_seller_review_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the list of sellers who collected many bad reviews within four weeks."""
+    """Keep the list of sellers who collected many bad reviews within four weeks.
+
+    It is an early warning. A seller is listed for a period with at least two scores of 1 or 2 that make up a quarter of
+    its reviews.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     arriving = stream_export(spark, data_dir, "raw_order_reviews")
     reviews.alert_on_bad_reviews(arriving, warehouse, data_dir, every)

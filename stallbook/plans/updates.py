@@ -18,7 +18,11 @@ from stallbook.streaming.loading import merge_change_feed
 def orders_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the Bronze orders, and return them with the update that each came from."""
+    """Merge the feed into the Bronze orders, and return them with the update that each came from.
+
+    The change that happened last replaces the whole order, whenever it arrives. So updates may come late, twice or in
+    any batches.
+    """
     orders = _merged(spark, data_dir, warehouse_dir, every).read(bronze.ORDERS)
     return orders.drop("changed_at").withColumnRenamed("update_id", "last_update_id")
 
@@ -26,7 +30,11 @@ def orders_upsert(
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Merge the feed into Silver, and report the orders added, changed or removed since its last full refresh."""
+    """Merge the feed into Silver, and report the orders added, changed or removed since its last full refresh.
+
+    It tells why yesterday's figures moved, order by order. Updates that leave an order's rows as they were don't
+    appear.
+    """
     tables = _merged(spark, data_dir, warehouse_dir, every, [silver.ORDERS_ENRICHED])
     return changes.changed_orders(tables.read(silver.CHANGE_LOG))
 
@@ -34,26 +42,38 @@ def silver_incremental_merge(
 def gold_revenue_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Bring the revenue mart up to date by rebuilding only the months that changed orders leave or enter."""
+    """Bring the revenue mart up to date by rebuilding only the months that changed orders leave or enter.
+
+    The whole mart is returned, and equals one built afresh from the merged orders.
+    """
     return _merged(spark, data_dir, warehouse_dir, every, [gold.REVENUE.table]).read(gold.REVENUE.table)
 
 
 def gold_customer_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Bring the customer mart up to date by rebuilding only the customers whose orders changed."""
+    """Bring the customer mart up to date by rebuilding only the customers whose orders changed.
+
+    A customer whose last delivered order is refunded leaves it. The whole mart is returned.
+    """
     return _merged(spark, data_dir, warehouse_dir, every, [gold.CUSTOMERS.table]).read(gold.CUSTOMERS.table)
 
 
 def gold_seller_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Bring the seller mart up to date by rebuilding only the sellers whose orders changed."""
+    """Bring the seller mart up to date by rebuilding only the sellers whose orders changed.
+
+    This keeps its revenue equal to that of the other two marts. The whole mart is returned.
+    """
     return _merged(spark, data_dir, warehouse_dir, every, [gold.SELLERS.table]).read(gold.SELLERS.table)
 
 
 def order_status_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the table that tells which status each order had from when to when."""
+    """Replace the table that tells which status each order had from when to when.
+
+    It answers what an order's status was on any day, which the orders table forgets. The current period has no end.
+    """
     periods = history.status_periods(read_export(spark, data_dir, "order_updates"))
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         return tables.replace(history.STATUS_HISTORY, periods)

@@ -4,6 +4,8 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -112,6 +114,20 @@ def test_hot_keys_are_looked_for_only_in_large_tables(spark):
     assert set(joins.hot_keys(spark.range(2_000_000).selectExpr(key), "key")) == {"hot", None}
 
 
+def test_a_table_of_many_files_is_sampled_without_opening_most(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "SAMPLE_FILES", 30)
+    for number in range(300):
+        pq.write_table(pa.table({"number": [number]}), tmp_path / f"{number}.parquet")
+    table = spark.read.parquet(str(tmp_path)).where("number >= 0").select(F.col("number").alias("key"))
+    sampled = {row.key for row in sizes.some_files(table).collect()}
+    assert 0 < len(sampled) < 100
+    assert sizes.some_files(table.groupBy("key").count()).count() == 300
+
+    for number in set(range(300)) - sampled:
+        (tmp_path / f"{number}.parquet").write_text("made unreadable for the test")
+    assert {row.key for row in sizes.some_files(table).collect()} == sampled
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salting_changes_no_row(spark, nothing_is_small, how):
     rows = frame(spark, "key string, row int", CROWDED)
