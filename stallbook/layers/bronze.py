@@ -41,15 +41,23 @@ def clear(tables: Tables) -> None:
 def append(tables: Tables, files: DataFrame) -> None:
     """Add the content of `files` to the Bronze tables.
 
-    The files are read and cut into records once. The records are staged by source and verdict, so that each of
+    The files are read and cut into records once. The records are staged by the table that they go to, so that each of
     the writes that follow reads only its own share.
     """
-    with staged(csv_records.split_records(files), tables.spark, ["source_table", "verdict"]) as records:
-        additions = {f"bronze.{source}": typed_rows(records, source).drop("file_id") for source in SOURCES}
-        additions |= {FILE_LOG: file_log(records), QUARANTINE: quarantine(records)}
-        # Once the change feed has been merged, the orders table has further columns, which files leave null.
-        additions[ORDERS] = union_all([tables.read(ORDERS, parts=()), additions[ORDERS]])
-        run_together(tables.spark, [partial(tables.add, name, rows) for name, rows in additions.items()])
+    share = F.when(F.col("verdict") == LOADED, F.col("source_table")).otherwise("not_loaded")
+    with staged(csv_records.split_records(files).withColumn("share", share), tables.spark, ["share"]) as records:
+
+        def add_source(source: str) -> None:
+            rows = typed_rows(records.where(F.col("share") == source), source)
+            # Once the change feed has been merged, the orders table has further columns, which files leave null.
+            tables.add(f"bronze.{source}", rows.to(tables.schema(f"bronze.{source}")))
+
+        steps = [
+            partial(tables.add, FILE_LOG, file_log(records)),
+            partial(tables.add, QUARANTINE, quarantine(records.where(F.col("share") == "not_loaded"))),
+            *[partial(add_source, source) for source in SOURCES],
+        ]
+        run_together(tables.spark, steps)
 
 
 def typed_rows(records: DataFrame, source: str) -> DataFrame:

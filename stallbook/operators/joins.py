@@ -84,14 +84,14 @@ def join_children(parents: DataFrame, children: DataFrame, on: str, *, salt_by:
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """Keep all `rows` whose text key occurs in `wanted` and drop nearly all others, without shuffling `rows`.
+    """Keep all `rows` whose key occurs in `wanted` and drop nearly all others, without shuffling `rows`.
 
     Use it before a join of a large table with a batch. The keys go into a Bloom filter of fixed size, which can be
     broadcast however many they are. A few further keys may pass it, each with all its rows. Null passes with ''.
     """
     if is_small(rows) or source_bytes(rows) <= source_bytes(wanted):
         return rows
-    hashed = F.xxhash64(or_blank(on))
+    hashed = F.xxhash64(or_blank(F.col(on).cast("string")))
     word = hashed.bitwiseAND(FILTER_WORDS - 1)
     # A shift uses only the last six bits of its distance, so these are four separate pieces of the hash.
     pieces = [F.shiftright(hashed, start) for start in (40, 46, 52, 58)]

@@ -82,7 +82,7 @@ def add_unseen(tables: Tables, name: str, rows: DataFrame, key: Sequence[str]) -
 
     Rows with the same key must be copies. They then lie in the same part, and no other part has to be read.
     """
-    seen = tables.read(name, _stored_parts(tables, name, rows))
+    seen = narrow_to(tables.read(name, _stored_parts(tables, name, rows)), rows, key[0])
     return tables.add(name, rows.distinct().join(seen, list(key), "anti"))
 
 

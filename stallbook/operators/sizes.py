@@ -35,7 +35,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def some_files(table: DataFrame) -> DataFrame:
     """The rows of about `SAMPLE_FILES` of a table's files; the others are never opened. Derived rows stay whole."""
-    one_in = len(table._jdf.inputFiles()) // SAMPLE_FILES
+    one_in = _file_count(table) // SAMPLE_FILES
     if one_in < 2:
         return table
     try:
@@ -46,8 +46,13 @@ def some_files(table: DataFrame) -> DataFrame:
 
 
 def spread_if_few_splits(table: DataFrame, unique_key: str) -> DataFrame:
-    """Deal rows that are costly to process out to all cores, unless the table is large enough to reach them anyway."""
+    """Deal rows that are costly to process out to all cores, unless reading the table reaches them anyway."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if MIN_SPREAD_BYTES < source_bytes(table) < cores * SPLIT_BYTES:
+    if MIN_SPREAD_BYTES < source_bytes(table) < cores * SPLIT_BYTES and _file_count(table) < cores:
         return table.repartition(cores, unique_key)
     return table
+
+
+def _file_count(table: DataFrame) -> int:
+    # `table.inputFiles()` would fetch every name.
+    return len(table._jdf.inputFiles())

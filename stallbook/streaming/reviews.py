@@ -90,9 +90,9 @@ def alert_on_bad_reviews(reviews: DataFrame, warehouse: Warehouse, data_dir: str
 
 
 def _within_reach(tables: Tables, name: str, rows: DataFrame, time: str, days: int) -> DataFrame:
-    """The months of a table in which `time`, or the time `days` from it, lies for any of `rows`."""
+    """A table cut down to the orders of `rows`, in the months of their `time` and of the time `days` from it."""
     ends = F.explode(F.array(time, _days_after(time, days))).alias(tables.layout(name).column)
-    return tables.read(name, tables.parts_of(name, rows.select(ends)))
+    return narrow_to(tables.read(name, tables.parts_of(name, rows.select(ends))), rows, "order_id")
 
 
 def _matches(deliveries: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
     home = Path(folder, f"{name}.parquet")
     home.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
-    pq.write_table(content, home / f"{len(list(home.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(content, home / ".incomplete")
+    (home / ".incomplete").rename(home / f"{len(list(home.glob('*.parquet')))}.parquet")
 
 
 def header(source: str) -> str:

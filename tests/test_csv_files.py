@@ -1,6 +1,7 @@
 """Reading delivered files. All file contents here, the damaged ones included, are made up for the tests."""
 
 import csv
+import io
 import json
 from collections import Counter
 from pathlib import Path
@@ -12,13 +13,13 @@ from hypothesis import strategies as st
 from stallbook.layers import bronze
 from stallbook.layers.bulk import bulk_load
 from stallbook.plans import loading, streams
-from stallbook.sources.csv_records import MISSING_MARKERS, split_records
+from stallbook.sources.csv_records import MISSING_MARKERS, split_records, text_rows
 from stallbook.sources.exports import read_export
 from stallbook.sources.landing import read_files
 from stallbook.sources.schemas import SOURCES
 from stallbook.sources.warehouse import Warehouse
 from tests.support import shops
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, query
 from tests.support.rows import csv_text, frame, header, landing_files, write_export
 
 SELLERS, ITEMS = header("sellers"), header("order_items")
@@ -51,6 +52,18 @@ def test_any_text_survives_being_written_and_read(spark, rows):
     assert_same_rows(loaded(spark, "sellers", *files), expected * len(files))
 
 
+@pytest.mark.parametrize("source", SOURCES)
+def test_the_sample_files_read_as_they_do_with_the_csv_module(spark, large_shop, source):
+    names, expected = SOURCES[source].names, []
+    files = query(large_shop, f"SELECT file_id, content FROM landing_files WHERE source_table = '{source}'")
+    for file_id, content in files.rows:
+        lines = csv.reader(io.StringIO(content, newline=""))
+        if [name.lower() for name in next(lines, [])] == names:
+            padded = [line + [""] * (len(names) - len(line)) for line in lines if 0 < len(line) <= len(names)]
+            expected += [(file_id, *[None if field in MISSING_MARKERS else field for field in line]) for line in padded]
+    assert_same_rows(text_rows(split_records(read_files(spark, large_shop)), source), expected)
+
+
 def test_a_very_long_field_is_read_whole(spark):
     city = 'line, "quoted"\r\n' * 100_000
     file = csv_text("sellers", [{"seller_id": "s", "seller_city": city}])

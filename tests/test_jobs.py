@@ -82,3 +82,9 @@ def test_job_returns_its_rows_in_order(outcomes, job):
         for row in outcomes[job].result().rows
     ]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("job", ["customer_identity_groups", "review_sentiment", "stream_overdue_orders"])
+def test_job_keeps_nothing_that_would_be_lost_with_an_executor(spark, outcomes, job):
+    outcomes[job].result()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

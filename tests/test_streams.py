@@ -1,9 +1,11 @@
 """Streams and merges that get their input in several batches, late, repeated and with stops in between."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from random import Random
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +17,7 @@ from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming import orders, runner
 from tests.support import shops
 from tests.support.compare import Result, assert_matches_sql, assert_same_rows, selected, side_by_side
-from tests.support.rows import deliver, write_export
+from tests.support.rows import deliver, header, landing_files, write_export
 
 # Each job with the tables that it reads as streams.
 STREAMED = {
@@ -97,6 +99,33 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
     assert_matches_sql(warehouse.read(orders.ORDER_COUNTS), "stream_order_state", data_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    data_dir, warehouse = write_export(tmp_path / "export", {}), Warehouse(spark, str(tmp_path / "warehouse"))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streams.stream_order_state, spark, data_dir, warehouse.root, every="200 milliseconds")
+        while not spark.streams.active and not job.done():
+            sleep(0.05)
+        (running,) = spark.streams.active
+        try:
+            running.processAllAvailable()
+            deliver(data_dir, "order_updates", shops.odd()["order_updates"])
+            while warehouse.tables().progress("order_counts")["last_batch"] < 1:
+                running.processAllAvailable()
+        finally:
+            running.stop()
+    assert_matches_sql(job.result(), "stream_order_state", data_dir)
+
+
+def test_files_still_load_once_the_feed_has_been_merged(spark, tmp_path):
+    shop, warehouse_dir = shops.small(), str(tmp_path / "warehouse")
+    feed = {"order_updates": [update(1, shop["raw_orders"][0])]}
+    data_dir = write_export(tmp_path / "export", feed | landing_files(("orders", f"{header('orders')}\nnew")))
+    updates.orders_upsert(spark, data_dir, warehouse_dir)
+    streams.stream_bronze_load(spark, data_dir, warehouse_dir)
+    merged = updates.orders_upsert(spark, data_dir, warehouse_dir)
+    assert_same_rows(merged.select("order_id", "last_update_id"), [("o1", 1), ("new", None)])
+
+
 def test_a_file_with_an_old_date_is_not_passed_over_and_state_stays_compact(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "MAX_FOLDERS", 1)
     feed, warehouse = shops.odd()["order_updates"], Warehouse(spark, str(tmp_path / "warehouse"))
