@@ -1,8 +1,7 @@
 """Joins that survive a key holding a large share of the rows.
 
 A sample finds the hot keys, and their rows are salted, so that they spread over all tasks. Without hot keys these are
-plain joins. What salt cannot separate, such as exact copies of one row, is left to adaptive execution, which splits
-oversized partitions.
+plain joins. Adaptive execution, which splits oversized partitions, remains as a second line of defence.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import or_blank
-from stallbook.operators.sizes import is_small, some_files, source_bytes, will_be_broadcast
+from stallbook.operators.sizes import (
+    broadcast_if_small,
+    file_metadata,
+    is_small,
+    some_files,
+    source_bytes,
+    will_be_broadcast,
+)
+from stallbook.sources.scratch import materialize
 
 # A key is hot from about this many rows on.
 HOT_KEY_ROWS = 50_000
@@ -51,9 +58,10 @@ def lookup(
 ) -> DataFrame:
     """Join `details` to `rows`, in which one value of the (first) key may be very frequent.
 
-    `how` is left, inner, semi or anti. The rows of a hot key are dealt out by their column `salt_by`, and its details
-    are copied to each share. The salt is a hash and not random, so a task that is run again deals the same way. If
-    `rows` is costly to compute, `keys_from` names the table to sample in its place.
+    `how` is left, inner, semi or anti. The rows of a hot key are dealt out by their column `salt_by` and by their
+    place in their file, or else their task, which parts even exact copies. Its details are copied to each share. No
+    salt depends on chance or on the order of arrival, so a task that is run again deals the same way. If `rows` is
+    costly to compute, `keys_from` names the table to sample in its place.
     """
     keys = [on] if isinstance(on, str) else list(on)
     sampled = rows if keys_from is None else keys_from
@@ -63,7 +71,9 @@ def lookup(
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(_is_among(keys[0], hot), max(partitions, MIN_SALTS)).otherwise(1)
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), salts).cast("int"))
+    place = file_metadata(rows, "row_index")
+    mixed = F.xxhash64(salt_by, F.spark_partition_id() if place is None else place)
+    dealt = rows.withColumn("salt", F.pmod(mixed, salts).cast("int"))
     copied = details.dropna(subset=keys).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
@@ -79,8 +89,9 @@ def join_children(parents: DataFrame, children: DataFrame, on: str, *, salt_by:
         return parents.join(children, on, "left")
     is_hot = _is_among(on, hot)
     ordinary = parents.where(~is_hot).join(children.where(~is_hot), on, "left")
-    crowded = lookup(children.where(is_hot), parents.where(is_hot), on, "inner", salt_by=salt_by, keys_from=keys_from)
-    return ordinary.unionByName(crowded)
+    # Stored, these few parents have a known size, so their children usually need no shuffle at all.
+    busy = broadcast_if_small(materialize(parents.where(is_hot)))
+    return ordinary.unionByName(lookup(children.where(is_hot), busy, on, "inner", salt_by=salt_by, keys_from=keys_from))
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:

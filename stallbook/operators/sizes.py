@@ -1,7 +1,7 @@
 """Choices that depend on how large a table is. None of them changes a result."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Files of this size are no burden for one task or for a broadcast, whatever their keys.
@@ -33,16 +33,21 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def file_metadata(rows: DataFrame, field: str) -> Column | None:
+    """One of Spark's facts on where a row is stored, such as file_path; None if the rows don't trace back to files."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+        (known,) = rows.select(metadata).schema
+    except AnalysisException:
+        return None
+    return metadata[field] if field in known.dataType.names else None
+
+
 def some_files(table: DataFrame) -> DataFrame:
     """The rows of about `SAMPLE_FILES` of a table's files; the others are never opened. Derived rows stay whole."""
     one_in = _file_count(table) // SAMPLE_FILES
-    if one_in < 2:
-        return table
-    try:
-        path = table.metadataColumn("_metadata")["file_path"]
-    except AnalysisException:
-        return table
-    return table.where(F.xxhash64(path) % one_in == 0)
+    path = file_metadata(table, "file_path") if one_in > 1 else None
+    return table if path is None else table.where(F.xxhash64(path) % one_in == 0)
 
 
 def spread_if_few_splits(table: DataFrame, unique_key: str) -> DataFrame:

@@ -36,6 +36,8 @@ def stream_export(
     spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read one table as a stream that picks up each of its files once, as they arrive."""
+    if not has_export(spark, data_dir, table):
+        raise FileNotFoundError(f"{data_dir} holds no {table}.parquet.")
     reader = spark.readStream.schema(SCHEMAS[table]).options(**STREAM_OPTIONS)
     # The braces make the path a pattern. Spark streams a single file only when it is named that way.
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{data_dir}/{{{table}.parquet}}")

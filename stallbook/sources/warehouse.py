@@ -30,6 +30,8 @@ ROOT_SETTING = "spark.stallbook.warehouse"
 PART = "part"
 # The only part of a table that isn't cut, and the part for rows without a month.
 WHOLE_TABLE, NO_MONTH = "all", "none"
+# One file of a month takes the rows of at most this many tasks.
+TASKS_PER_FILE = 32
 
 _publishing = threading.Lock()
 
@@ -152,8 +154,10 @@ class Tables:
         if layout is None:
             rows.write.parquet(path)
             return {WHOLE_TABLE: folder}
-        # Rebalancing gathers each part into few files, yet spreads a very large part over several tasks.
-        rows.withColumn(PART, layout.part()).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        # Rebalancing gathers each part into few files. Unlike a bucket, a month may hold any share of the rows.
+        file_no = F.lit(0) if layout.buckets else F.floor(F.spark_partition_id() / TASKS_PER_FILE)
+        gathered = rows.withColumns({PART: layout.part(), "file_no": file_no}).hint("rebalance", PART, "file_no")
+        gathered.drop("file_no").write.partitionBy(PART).parquet(path)
         written = self._storage.names(f"{path}/{PART}=*")
         return {part.removeprefix(f"{PART}="): f"{folder}/{part}" for part in written}
 

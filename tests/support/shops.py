@@ -115,11 +115,18 @@ def odd(seed: int = 0) -> Shop:
 
 
 def lopsided(hot: dict[str, list[str]], orders: int) -> Shop:
-    """A tidy marketplace, except that in each of the `hot` columns of a table, one id holds a third of the rows."""
+    """A tidy marketplace, except that in each of the `hot` columns of a table, one id holds a third of the rows.
+
+    In a table that is listed without columns, a third of the rows are copies of one row.
+    """
     maker = _Maker(Random(1), orders, dirt=0)
     shop = maker.shop()
     shop["raw_orders"][1]["order_status"] = "delivered"
     for name, columns in hot.items():
+        if not columns:
+            shop[name][0]["order_id"] = maker.id("order_id", 1)
+            shop[name] += shop[name][:1] * (len(shop[name]) // 2)
+            maker.random.shuffle(shop[name])
         for place, column in enumerate(columns):
             for row in shop[name][place::3]:
                 row[column] = maker.id(column, 1)

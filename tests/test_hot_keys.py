@@ -38,6 +38,7 @@ HOT_COLUMNS = {
     },
     "order": dict.fromkeys(["raw_order_items", "raw_order_payments", "order_updates"], ["order_id"]),
     "reviews": {"raw_order_reviews": ["order_id", "review_id"], "raw_customers": ["customer_id"]},
+    "copies": dict.fromkeys(["raw_order_items", "raw_order_payments", "raw_order_reviews", "order_updates"], []),
 }
 
 CASES = (
@@ -54,6 +55,9 @@ CASES = (
     "reviews/delivery_vs_review",
     "reviews/seller_review_scores",
     "reviews/state_order_volume",
+    "copies/gold_seller_metrics",
+    "copies/check_item_amounts",
+    "copies/stream_hourly_status",
 )
 
 

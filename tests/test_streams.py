@@ -99,6 +99,11 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
     assert_matches_sql(warehouse.read(orders.ORDER_COUNTS), "stream_order_state", data_dir)
 
 
+def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_updates"):
+        streams.stream_order_state(spark, str(tmp_path))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     data_dir, warehouse = write_export(tmp_path / "export", {}), Warehouse(spark, str(tmp_path / "warehouse"))
     with ThreadPoolExecutor() as pool:
