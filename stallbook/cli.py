@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("stallbook").setLevel(logging.INFO)
 
     chosen = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
-    result = options.job(create_session(options.master), **chosen)
+    result = options.job(create_session(options.master, dict(options.set)), **chosen)
     if options.output:
         result.write.save(options.output, options.format, **(CSV_OPTIONS if options.format == "csv" else {}))
     else:
@@ -48,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="how to save it")
     shared.add_argument("--rows", type=int, default=50, help="how many rows to show")
     shared.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
+    shared.add_argument("--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting")
 
     parser = argparse.ArgumentParser(prog="stallbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -74,7 +74,7 @@ def lookup(
     place = file_metadata(rows, "row_index")
     mixed = F.xxhash64(salt_by, F.spark_partition_id() if place is None else place)
     dealt = rows.withColumn("salt", F.pmod(mixed, salts).cast("int"))
-    copied = details.dropna(subset=keys).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = details.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 

@@ -46,7 +46,7 @@ def apply_default_settings(spark: SparkSession) -> SparkSession:
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, the choice is left to `spark-submit`."""
+    """Start or join a session. `settings` override the `START_SETTINGS`, and `master` that of `spark-submit`."""
     builder = SparkSession.builder.appName("stallbook").config(map=START_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
