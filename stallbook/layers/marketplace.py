@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.layers import gold, silver
+from stallbook.layers.bronze import ORDERS
 from stallbook.operators.joins import narrow_to
 from stallbook.operators.sizes import source_bytes
 from stallbook.sources.exports import export_name, read_export
@@ -143,7 +144,13 @@ class Marketplace:
         return self._holder(f"bronze.{source}") is not None
 
     def _holder(self, name: str) -> Tables | None:
-        return next((tables for tables in self._stored if name in tables), None)
+        for tables in self._stored:
+            if name in tables:
+                return tables
+            if ORDERS in tables and not name.startswith("bronze."):
+                # The Silver and Gold tables of any further warehouse were built from other orders.
+                break
+        return None
 
     def _table(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         holder = self._holder(name)

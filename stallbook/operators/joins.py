@@ -82,7 +82,7 @@ def join_children(parents: DataFrame, children: DataFrame, on: str, *, salt_by:
     """Left-join `children` to `parents`, where one key may have very many children.
 
     The optional side of an outer join cannot be spread. A hot key is known to have children, though, so its parents
-    go through an inner join, which can. Every row of `keys_from` must therefore be among the children.
+    go through an inner join, which can. So every row of `keys_from` that has a parent must be among the children.
     """
     hot = [key for key in hot_keys(keys_from, on) if key is not None]
     if not hot:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallbook.layers import bronze, gold, silver
-from stallbook.plans import all_jobs, board, loading, streams, updates
+from stallbook.plans import all_jobs, board, cleaning, loading, streams, updates
 from stallbook.sources.exports import stream_export
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming import orders, runner
@@ -194,6 +194,15 @@ def test_the_feed_keeps_all_layers_in_step_and_rewrites_only_what_changed(spark,
     assert warehouse.tables().listing()["tables"] == after.listing()["tables"]
 
 
+def test_a_merge_into_another_warehouse_ignores_the_silver_table_of_its_source(spark, tmp_path):
+    shop = shops.small()
+    refund = update(1, shop["raw_orders"][0], order_status="canceled")
+    data_dir = write_export(tmp_path / "source", shop | {"order_updates": [refund]})
+    cleaning.silver_orders_enriched(spark, data_dir, warehouse_dir=data_dir)
+    mart = updates.gold_revenue_incremental(spark, data_dir, str(tmp_path / "other"))
+    assert_matches_sql(mart, "gold_revenue_incremental", data_dir)
+
+
 def test_the_feed_starts_over_after_a_full_refresh(spark, odd_shop, tmp_path):
     folder = str(tmp_path)
     loading.full_refresh(spark, odd_shop, folder, ["bronze", "silver"])
