@@ -26,6 +26,7 @@ _STRICT = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "colu
 def bulk_load(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
     """Replace Bronze with a dump of large, well-formed CSV files, and report the rows of each source."""
     files = list_files(spark, data_dir).dropna(subset="source_table")
+    # One name per file, which Spark holds anyway to plan the read.
     paths = files.select("source_table", "path").collect()
     if missing := set(SOURCES) - {source for source, _ in paths}:
         raise FileNotFoundError(f"{data_dir} has no .csv file for {', '.join(sorted(missing))}.")

@@ -39,6 +39,7 @@ def coming_revenue(revenue_metrics: DataFrame, last_known_month: str, months_ahe
     monthly = materialize(monthly_cents(revenue_metrics).withColumn("ahead", F.col("month") - origin))
     history = monthly.where(ahead <= 0)
 
+    # One row per calendar month.
     market = sorted(history.groupBy(ahead).agg(F.sum(cents).alias("cents")).where(cents > 0).collect())
     totals = _market_forecast(np.array(market, dtype=float).reshape(-1, 2), np.arange(1, months_ahead + 1))
     coming = as_rows(*[record(ahead=step, market=total) for step, total in enumerate(totals.tolist(), start=1)])

@@ -64,6 +64,7 @@ def _moments(rows: DataFrame, levels: list[Column], values: list[Column]) -> np.
     left, right = np.triu_indices(len(values))
     products = [F.expr(f"sum({names[one]} * {names[other]})") for one, other in zip(left, right)]
     summed = rows.select(*levels, *values).toDF(*keys, *names).groupBy(*keys).agg(*products)
+    # One row per combination of levels, however many rows there are.
     cells = np.array(sorted(summed.collect())).reshape(-1, len(keys) + len(products))
 
     sums = np.zeros((len(cells), len(values), len(values)))

@@ -27,6 +27,7 @@ def segment_buyers(buyers: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     """Add a `segment` number from 0 on. `buyers` is read several times, so it should be a stored table."""
     points = _with_axes(buyers)
     cell = [F.floor(F.atan(F.col(axis) / 2) / np.pi * GRID_CELLS) for axis in AXES]
+    # One row per occupied cell, however many buyers there are.
     grid = np.array(points.groupBy(*cell).agg(F.count("*"), *map(F.avg, AXES)).collect())
     if not len(grid):
         return buyers.withColumn("segment", F.lit(0))

@@ -57,6 +57,7 @@ def upsert(tables: Tables, name: str, updates: DataFrame, key: str, version: Seq
     winners = latest(contenders, key, [*version, "is_stored"], old_parts).where(~F.col("is_stored"))
     with staged(winners) as changes:
         touched = changes.select(F.explode(F.array_append("old_parts", part))).distinct()
+        # An update may move a row, so both its parts are rewritten. There is one name per month or bucket.
         parts = sorted(row[0] for row in touched.collect())
         old, after = tables.read(name, parts), changes.select(*stored.columns)
         rows = tables.add(name, old.join(after, key, "anti").unionByName(after), parts) if parts else old

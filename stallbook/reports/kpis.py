@@ -76,6 +76,7 @@ def slow_high_revenue_sellers(seller_metrics: DataFrame) -> DataFrame:
 def category_share(revenue_metrics: DataFrame, top: int = 10) -> DataFrame:
     """The `top` categories by revenue, each with its share of the revenue of all categories."""
     categories = revenue_metrics.groupBy(CATEGORY).agg(sum_cents("total_revenue").alias("cents"))
+    # The window sees one row per category.
     return (
         categories.withColumn("all_cents", F.sum("cents").over(Window.partitionBy()))
         .select(
