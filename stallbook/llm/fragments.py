@@ -2,15 +2,20 @@
 
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from stallbook.llm.arrays import offsets_of
+from stallbook.llm.arrays import offsets_of, portions
 from stallbook.llm.batches import as_binary, bytes_of
 
+# A task forgets what it knows of fragments once that takes this much memory.
+MEMO_BYTES = 2**25
+
 # Settings of a tokenizer file under which words, numbers and punctuation are each a pre-token of their own.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_SPLITTERS = (
@@ -79,6 +84,29 @@ class Fragments:
         return lists.take(self.sequence[self.offsets[texts.start] : self.offsets[texts.stop]]).flatten().to_numpy()
 
 
+class Memo:
+    """Applies `compute` to the fragments that no earlier batch had, `portion_bytes` of them at a time."""
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array], result_type: pa.DataType, portion_bytes: int):
+        self._compute, self._result_type, self._portion_bytes = compute, result_type, portion_bytes
+        self._forget()
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        if self._fragments.nbytes + self._results.nbytes > MEMO_BYTES:
+            self._forget()
+        places = np.array(pc.index_in(distinct, self._fragments).fill_null(-1))
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._fragments) + np.arange(len(new))
+        sizes = np.diff(bytes_of(new)[1])
+        results = [self._compute(new[some].to_pylist()) for some in portions(sizes, self._portion_bytes)]
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._results = pa.concat_arrays([self._results, *results])
+        return self._results.take(places)
+
+    def _forget(self) -> None:
+        self._fragments, self._results = pa.array([], pa.string()), pa.array([], self._result_type)
+
+
 def splits_by_words(tokenizer: dict) -> bool:
     """Whether the tokenizer with these settings is known to start a new token at every cut of `Fragments.of`."""
 

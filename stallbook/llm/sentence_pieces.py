@@ -6,23 +6,24 @@ associative, so a tree of products finds the states on the document's best path,
 its own. A document of one chunk has only one state on either side, and goes straight to that last step.
 """
 
-import re
+from base64 import b64encode
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, pairwise, zip_longest
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from stallbook.llm.arrays import offsets_of, portions
+from stallbook.llm.arrays import portions
 from stallbook.llm.batches import as_lists, bytes_of, small_batches
 from stallbook.llm.documents import whole_text
-from stallbook.llm.fragments import Fragments
+from stallbook.llm.fragments import Fragments, Memo
 from stallbook.llm.lattice import SPACE, WORD_START, Lattice
+from stallbook.operators.rows import constant
 from stallbook.sources.scratch import materialize
 
 CHUNK_CHARS = 2**15
@@ -34,6 +35,14 @@ CHUNK = "chunk_no int, before string, text string, core string, after string"
 # The matrix has a row per entry state and a column per exit state, whose piece reaches `overhangs` beyond the chunk.
 TRANSFER = "matrix array<array<double>>, overhangs array<int>"
 
+# The byte sequences that are a character in UTF-8, and a byte outside all of them that stands for a control id.
+CHARACTER = (
+    r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|(?:\xE0[\xA0-\xBF]|\xED[\x80-\x9F]|[\xE1-\xEC\xEE\xEF][\x80-\xBF])[\x80-\xBF]"
+    r"|(?:\xF0[\x90-\xBF]|\xF4[\x80-\x8F]|[\xF1-\xF3][\x80-\xBF])[\x80-\xBF]{2}"
+)
+CONTROL = "\xfe"
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+
 
 def encode(
     docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",), chunk_chars: int = CHUNK_CHARS
@@ -64,10 +73,21 @@ def decode(rows: DataFrame, model_file: str) -> DataFrame:
     Control ids give nothing, and each byte that is not part of a character gives U+FFFD. A list that is null, or that
     holds a null or an id beyond the vocabulary, gives null.
     """
-    surfaces, loses_space = _surfaces(SentencePieceProcessor(model_file=model_file))
-    packed = rows.select(F.struct(*rows.drop("ids", "text").columns).alias("row"), F.col("ids").cast("array<int>"))
-    decoded = packed.mapInArrow(partial(_decode, surfaces, loses_space), _replacing_text(packed, "text string"))
-    return decoded.select("row.*", "ids", "text")
+    processor = SentencePieceProcessor(model_file=model_file)
+    surfaces = constant([b64encode(surface).decode() for surface in _surfaces(processor)], "array<binary>")
+
+    def surface(number: Column) -> Column:
+        return F.get(surfaces.cast("array<string>"), number.cast("int"))
+
+    joined = F.array_join(F.transform("ids", surface), "")
+    rows = rows.withColumn("text", F.when(F.forall("ids", lambda n: n.between(0, len(processor) - 1)), joined))
+    text = F.coalesce(F.try_validate_utf8("text"), _mended(F.col("text")))
+    if processor.normalize("a").startswith(SPACE):
+        # The model puts a space before every text. Only an ordinary piece can hold that one.
+        shown = F.filter("ids", lambda number: surface(number).cast("binary") != F.lit(CONTROL.encode("latin-1")))
+        is_plain = ~F.get(shown, 0).isin(processor.unk_id(), processor.piece_to_id("<0x20>"))
+        text = F.when(is_plain, F.regexp_replace(text, r"\A ", "")).otherwise(text)
+    return rows.withColumn("text", text)
 
 
 def best_states(matrices: list[np.ndarray]) -> list[int]:
@@ -170,14 +190,13 @@ def _trace(
     lattice: Lattice, normalizer: SentencePieceProcessor | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace texts that begin and end with a whole piece by their best paths. Equal words are searched once."""
+    memo = Memo(lambda words: as_lists(*lattice.encode(words)), pa.list_(pa.int32()), SEARCHED_BYTES)
     for batch in small_batches(batches, "text", BATCH_BYTES):
         texts = batch["text"]
         if normalizer is not None:
             texts = pa.array([normalizer.normalize(text.as_py()).encode() for text in texts], pa.binary())
-        fragments, parts = Fragments.cut(texts, _word_starts(texts) & lattice.splits_by_words), []
-        for some in portions(np.diff(bytes_of(fragments.distinct)[1]), SEARCHED_BYTES):
-            parts.append(as_lists(*lattice.encode(fragments.distinct[some].to_pylist())))
-        known = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        fragments = Fragments.cut(texts, _word_starts(texts) & lattice.splits_by_words)
+        known = memo(fragments.distinct)
         lengths = fragments.sums(known.value_lengths().to_numpy())
         for rows in portions(lengths, BATCH_TOKENS):
             ids = as_lists(fragments.joined(known, rows), lengths[rows])
@@ -193,39 +212,20 @@ def _word_starts(texts: pa.Array) -> np.ndarray:
     return starts
 
 
-def _surfaces(processor: SentencePieceProcessor) -> tuple[pa.Array, np.ndarray]:
-    """The bytes that each id stands for, and whether it loses its leading space at the start of a text."""
-    surfaces, loses_space = [], []
-    for number, alone in enumerate(processor.decode([[number] for number in range(len(processor))], num_threads=1)):
+def _surfaces(processor: SentencePieceProcessor) -> Iterator[bytes]:
+    """The bytes that each id stands for."""
+    for number in range(len(processor)):
         piece = processor.id_to_piece(number)
-        loses_space.append(piece.replace(SPACE, " ") == f" {alone}")
-        inside = f" {alone}" if loses_space[-1] else alone
-        surfaces.append(bytes.fromhex(piece[3:5]) if processor.is_byte(number) else inside.encode())
-    return pa.array(surfaces, pa.binary()), np.array(loses_space)
-
-
-def _decode(surfaces: pa.Array, loses_space: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = batch["ids"].fill_null([-1])
-        for rows in portions(lists.value_lengths().to_numpy(), BATCH_TOKENS):
-            ids, offsets = lists[rows].flatten().fill_null(-1).to_numpy(), offsets_of(lists[rows].value_lengths())
-            is_foreign = (ids < 0) | (ids >= len(surfaces))
-            data, places = bytes_of(surfaces.take(np.where(is_foreign, 0, ids)))
-            is_control, texts = places[1:] == places[:-1], []
-            for start, stop in pairwise(offsets):
-                if is_foreign[start:stop].any():
-                    texts.append(None)
-                    continue
-                first = next((at for at in range(start, stop) if not is_control[at]), stop)
-                begin = places[first] + (first < stop and loses_space[ids[first]])
-                # The bytes on both sides of a control id never form one character.
-                cuts = [begin, *places[first:stop][is_control[first:stop]], places[stop]]
-                texts.append("".join(_as_text(data[a:b].tobytes()) for a, b in pairwise(cuts)))
-            yield batch[rows].append_column("text", pa.array(texts, pa.string()))
-
-
-def _as_text(data: bytes) -> str:
-    try:
-        return data.decode()
-    except UnicodeDecodeError:
-        return re.sub(r"[\udc80-\udcff]", "\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
+        if processor.is_control(number):
+            yield CONTROL.encode("latin-1")
+        elif processor.is_byte(number):
+            yield bytes.fromhex(piece[3:5]).replace(CONTROL.encode("latin-1"), REPLACEMENT)
+        else:
+            yield (processor.decode([number]) if processor.is_unknown(number) else piece.replace(SPACE, " ")).encode()
+
+
+def _mended(text: Column) -> Column:
+    """Replace stray bytes and drop the marks of control ids. Read as Latin-1, each byte is one character."""
+    stray = rf"\G((?:{CHARACTER}|{CONTROL})*+)[\x80-\xFF]"
+    mended = F.regexp_replace(F.decode(text.cast("binary"), "ISO-8859-1"), stray, "$1" + REPLACEMENT.decode("latin-1"))
+    return F.encode(F.replace(mended, F.lit(CONTROL)), "ISO-8859-1").cast("string")

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from stallbook.llm.arrays import offsets_of, portions
-from stallbook.llm.batches import bytes_of, small_batches
+from stallbook.llm.arrays import offsets_of
+from stallbook.llm.batches import small_batches
 from stallbook.llm.documents import whole_text
-from stallbook.llm.fragments import Fragments, splits_by_words
+from stallbook.llm.fragments import Fragments, Memo, splits_by_words
 from stallbook.llm.merging import Merges
 
 # A task looks for equal fragments within this much text, and merges this much at a time.
-BATCH_BYTES, MERGED_BYTES = 2**24, 2**18
+BATCH_BYTES, MERGED_BYTES = 2**23, 2**18
 # Byte-level tokenizers write each byte as a character below this one.
 ALPHABET_END = 0x144
 
@@ -60,14 +60,13 @@ class _Counter:
         )
 
     def count_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = Memo(self._count, pa.int32(), MERGED_BYTES)
         for batch in small_batches(batches, "text", BATCH_BYTES):
             fragments = Fragments.of(batch["text"], self._by_words)
-            counts = np.empty(len(fragments.distinct), np.int32)
-            for some in portions(np.diff(bytes_of(fragments.distinct)[1]), MERGED_BYTES):
-                counts[some] = self._count(fragments.distinct[some].to_pylist())
+            counts = memo(fragments.distinct).to_numpy()
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(fragments.sums(counts)))
 
-    def _count(self, texts: list[str]) -> np.ndarray:
+    def _count(self, texts: list[str]) -> pa.Array:
         normalize = self._normalizer.normalize_str if self._normalizer else str
         split = self._pre_tokenizer.pre_tokenize_str
         words, word_offsets, specials = [], [0], []
@@ -82,7 +81,7 @@ class _Counter:
         symbols, finals = self._inner_ids[codes], lengths.cumsum() - 1
         symbols[finals] = self._final_ids[codes[finals]]
         _, survivors = self._merges.apply(symbols, lengths)
-        return np.diff(offsets_of(survivors)[word_offsets]) + specials
+        return pa.array(np.diff(offsets_of(survivors)[word_offsets]) + specials, pa.int32())
 
 
 def _check_plain_byte_pairs(settings: dict) -> None:
