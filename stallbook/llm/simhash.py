@@ -57,7 +57,7 @@ def near_duplicates(
     group, so a group of only null ids has a null `component_id`. Further columns are ignored; no rows give no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, key_blocks)
-    names = grouped.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
+    names = materialize(grouped.groupBy("component").agg(F.min("key.doc_id").alias("component_id")))
     return lookup(grouped, names, "component", salt_by="key").select("key.doc_id", "fingerprint", "component_id")
 
 
