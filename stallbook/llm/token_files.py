@@ -12,6 +12,7 @@ count: a failed attempt of a task may leave others, and can never overwrite a li
 """
 
 import json
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,23 +30,31 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stallbook.llm.arrays import offsets_of, portions
-from stallbook.llm.batches import as_lists, bytes_of, small_batches
+from stallbook.llm.batches import as_lists, small_batches
 from stallbook.llm.documents import whole_text
-from stallbook.llm.fragments import Fragments, splits_by_words
+from stallbook.llm.fragments import Fragments, Memo, splits_by_words
+from stallbook.operators.sizes import source_bytes
 from stallbook.sources.files import Storage
 
 SEQUENCE_LENGTH = 2048
+# A file takes about this much of the stored documents, unless that would leave cores idle.
+SOURCE_BYTES_PER_FILE = 2**27
 # A task looks for equal fragments within this much text, encodes this much at a time, and writes this many ids at once.
-BATCH_BYTES, ENCODED_BYTES, BATCH_TOKENS = 2**24, 2**15, 2**20
+BATCH_BYTES, ENCODED_BYTES, BATCH_TOKENS = 2**23, 2**12, 2**20
 
 # The ids of some documents, their numbers of tokens, and all their tokens end to end.
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, sequence_length: int = SEQUENCE_LENGTH
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    sequence_length: int = SEQUENCE_LENGTH,
+    files: int | None = None,
 ) -> None:
-    """Encode `docs` with a JSON file of the tokenizers library, and write one file per task to a new `folder`.
+    """Encode `docs` with a JSON file of the tokenizers library, and write up to so many `files` to a new `folder`.
 
     The executors must reach the folder through pyarrow: a shared mount, HDFS, S3, GCS or Azure. Ids take 16 bits if the
     vocabulary allows, and else 32.
@@ -62,15 +71,16 @@ def write_token_files(
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    files = (
-        texts.repartitionByRange(*order)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    written = (
+        texts.repartitionByRange(files or max(cores, _stored_bytes(docs) // SOURCE_BYTES_PER_FILE), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_write_file, target, encode, sequence_length), "file string, sequences long, tokens long")
     )
     # There is one row per file, so this window is small.
     so_far = Window.orderBy("file")
     firsts = {f"first_{unit}": F.sum(f"{unit}s").over(so_far) - F.col(f"{unit}s") for unit in ("sequence", "token")}
-    files.withColumns(firsts).write.parquet(f"{folder}/manifest")
+    written.withColumns(firsts).write.parquet(f"{folder}/manifest")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +117,11 @@ class Sequences:
         return table["input_ids"][row].values.to_numpy(), np.asarray(table["attention_mask"][row].values)
 
 
+def _stored_bytes(docs: DataFrame) -> int:
+    """Spark takes rows that don't come from files to be endless."""
+    return source_bytes(docs) if docs.inputFiles() else 0
+
+
 def _storage(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(path if ":/" in path else Path(path).absolute())
 
@@ -124,16 +139,20 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encode(source: str, by_words: bool, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+    # A task has one core. The library's own threads would each keep a cache of words that is never freed.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     id_lists = pa.list_(pa.uint16() if max(tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else pa.uint32())
+
+    def encode(texts: list[str]) -> pa.Array:
+        return pa.array([one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], id_lists)
+
+    memo = Memo(encode, id_lists, ENCODED_BYTES)
     for batch in small_batches(batches, "text", BATCH_BYTES):
-        fragments, parts = Fragments.of(batch["text"], by_words), []
-        for some in portions(np.diff(bytes_of(fragments.distinct)[1]), ENCODED_BYTES):
-            encodings = tokenizer.encode_batch_fast(fragments.distinct[some].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], id_lists))
-        known = pa.chunked_array(parts, id_lists).combine_chunks()
+        fragments = Fragments.of(batch["text"], by_words)
+        known = memo(fragments.distinct)
         lengths = fragments.sums(known.value_lengths().to_numpy())
         for rows in portions(lengths, BATCH_TOKENS):
             ids = np.insert(fragments.joined(known, rows), lengths[rows].cumsum(), end_id)

@@ -11,7 +11,6 @@ from tokenizers import Tokenizer
 from stallbook.llm import jobs, token_files
 from stallbook.llm.fragments import tokenizer_path
 from tests.llm.corpora import TRICKY_PARTS, assert_rows, frame, odd_documents, sample_table
-from tests.support.settings import changed_settings
 
 END, LENGTH = 50256, 64
 
@@ -26,7 +25,7 @@ def tokenizer():
 
 
 def write(docs, folder, end_id=END):
-    token_files.write_token_files(docs, str(folder), tokenizer_path(jobs.BYTE_TOKENIZER), end_id, LENGTH)
+    token_files.write_token_files(docs, str(folder), tokenizer_path(jobs.BYTE_TOKENIZER), end_id, LENGTH, 4)
     return str(folder)
 
 
@@ -40,10 +39,7 @@ def docs():
 @pytest.fixture(scope="module")
 def folder(spark, docs, tmp_path_factory):
     """Several files of many batches each."""
-    with (
-        changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
-        pytest.MonkeyPatch.context() as patch,
-    ):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(token_files, "BATCH_TOKENS", 100)
         return write(frame(spark, docs), tmp_path_factory.mktemp("tokens"))
 
