@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from stallbook.functions import ColumnOrName, as_column
 
 WIDE_INTEGER = "decimal(30,0)"
+# Two amounts below this many cents can be added within 64 bits.
+MAX_CENTS = 2.0**62
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """An amount as a whole number of cents. One too large for 64 bits counts as missing, and stops no job."""
-    return F.rint(as_column(amount) * 100).try_cast("long")
+    """An amount as a whole number of cents. One that is too large for that stops the job, and is named."""
+    cents = F.rint(as_column(amount) * 100)
+    refusal = F.raise_error(F.format_string("The amount %s is too large to be summed to the cent.", amount))
+    return F.when(F.abs(cents) >= MAX_CENTS, refusal).otherwise(cents.cast("long"))
 
 
 def to_amount(cents: ColumnOrName) -> Column:

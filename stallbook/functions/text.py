@@ -1,5 +1,7 @@
 """Words and spellings of Portuguese text."""
 
+from unicodedata import normalize
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from stallbook.functions import ColumnOrName
 # Letters with their combining accents. Digits, punctuation, emoji and white space separate words.
 WORD = r"[\p{L}\p{M}]+"
 
-# The accented letters of Portuguese, and the same without accents.
-ACCENTED, UNACCENTED = "áàâãçéêíóôõúü", "aaaaceeiooouu"
+# The small Latin letters with accents, and the same without.
+_LATIN = map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+ACCENTED = "".join(letter for letter in _LATIN if letter.islower() and normalize("NFD", letter) != letter)
+UNACCENTED = "".join(normalize("NFD", letter)[0] for letter in ACCENTED)
 
 
 def words(text: ColumnOrName) -> Column:

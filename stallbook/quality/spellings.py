@@ -8,8 +8,8 @@ from stallbook.operators.joins import lookup
 from stallbook.operators.rows import union_all
 from stallbook.sources.scratch import materialize
 
-# What follows a slash, comma, bracket or free-standing dash only adds to a name, as in 'lagoa nova / pr'.
-ADDITION = r"(?s)(?:[/,(]|\s-\s).*"
+# Once a name has begun, what follows a slash, comma, bracket or free-standing dash only adds to it: 'lagoa nova / pr'.
+NAME_AND_ADDITION = r"(?s)\A([^\p{L}\p{N}]*+.+?)(?:[/,(]|\s-\s).*"
 
 
 def place_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def place_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
         .dropna(subset="spelling")
         .groupBy("kind", "spelling")
         .agg(F.count("customer").alias("customer_rows"), F.count("seller").alias("seller_rows"))
-        .withColumn("place", F.concat_ws(" ", "kind", _bare_name("spelling")))
+        # Text without a letter or digit names no place, and its null matches nothing.
+        .withColumn("place", F.concat("kind", F.lit(" "), F.nullif(_bare_name("spelling"), F.lit(""))))
     )
     most_used = F.min_by("spelling", F.struct(-F.col("customer_rows") - F.col("seller_rows"), "spelling"))
     usual = spellings.groupBy("place").agg(most_used.alias("usual_spelling"))
@@ -36,4 +37,5 @@ def place_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def _bare_name(spelling: str) -> Column:
-    return F.regexp_replace(without_accents(F.regexp_replace(spelling, ADDITION, "")), r"[^\p{L}\p{N}]", "")
+    name = F.regexp_replace(spelling, NAME_AND_ADDITION, "$1")
+    return F.regexp_replace(without_accents(name), r"[^\p{L}\p{N}]", "")

@@ -116,13 +116,18 @@ def by_review_score(orders_clean: DataFrame, order_reviews: DataFrame) -> DataFr
 def lanes(orders_enriched: DataFrame) -> DataFrame:
     """Orders, days, late rate and freight's share of the value on each route from seller state to customer state.
 
-    Unknown days must be null in `orders_enriched`, not 0.
+    Unknown days must be null in `orders_enriched`, not 0. An order that was sent twice counts with its worse outcome.
     """
     lane = ["seller_state", "customer_state"]
     shipments = (
         orders_enriched.where((F.col("seller_state") != "") & (F.col("customer_state") != ""))
-        .groupBy(*lane, "order_id", "is_late", "days_to_deliver")
-        .agg(sum_cents("price").alias("price"), sum_cents("freight_value").alias("freight"))
+        .groupBy(*lane, "order_id")
+        .agg(
+            F.bool_or("is_late").alias("is_late"),
+            F.max("days_to_deliver").alias("days_to_deliver"),
+            sum_cents("price").alias("price"),
+            sum_cents("freight_value").alias("freight"),
+        )
     )
     return shipments.groupBy(*lane).agg(
         F.count("*").alias("total_orders"),

@@ -14,8 +14,10 @@ from stallbook.functions.money import (
 )
 from stallbook.sources.schemas import CATEGORY
 
-# Averaging doubles leaves noise far below this. Without the margin, it could lift a seller above an equal mean.
-DAYS_NOISE = 1e-10
+# Days are summed in this type, which holds every digit of a double, so the sum adds no error of its own.
+EXACT_DAYS = "decimal(27,19)"
+# Relative to its size, a double such as 1/3 may be this far from the mean that it stands for.
+DOUBLE_ERROR = 2.0**-52
 
 
 def declining_categories(revenue_metrics: DataFrame) -> DataFrame:
@@ -64,10 +66,13 @@ def slow_high_revenue_sellers(seller_metrics: DataFrame) -> DataFrame:
     """Sellers above the average seller in both revenue and delivery days, highest revenue first."""
     sellers = seller_metrics.agg(F.count("*")).scalar()
     all_cents = seller_metrics.agg(sum_cents("total_revenue")).scalar()
-    mean_days = seller_metrics.agg(F.avg("avg_delivery_days")).scalar()
+    days = F.col("avg_delivery_days")
+    all_days = seller_metrics.agg(F.sum(days.cast(EXACT_DAYS))).scalar()
+    uncertainty = DOUBLE_ERROR * (F.abs(days) * sellers + seller_metrics.agg(F.sum(F.abs(days))).scalar())
     earns_more = to_cents("total_revenue").cast(WIDE_INTEGER) * sellers > all_cents
+    is_slower = days.cast(EXACT_DAYS) * sellers.cast("decimal(10,0)") - all_days > uncertainty
     return (
-        seller_metrics.where(earns_more & (F.col("avg_delivery_days") > mean_days + DAYS_NOISE))
+        seller_metrics.where(earns_more & is_slower)
         .select("seller_id", "seller_state", "total_revenue", "avg_delivery_days", "total_orders")
         .orderBy(F.desc("total_revenue"), "seller_id")
     )

@@ -1,8 +1,5 @@
 """Revenue over time, by place and by way of paying."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,25 +78,40 @@ def payment_mix(payments_clean: DataFrame) -> DataFrame:
 def revenue_cube(orders_enriched: DataFrame) -> DataFrame:
     """Exact orders, revenue and late orders for every combination of the dashboard's four filters; null is "all".
 
-    An order has one month and one payment type, and Silver repeats each of its categories for each of its states. So
-    where all categories or all states are wanted, counting an order only under its first one counts it once. That
-    takes the place of sixteen distinct counts, and only the small table of sums is rolled up.
+    An order has one payment type, and Silver repeats each of its categories for each of its months and states, of which
+    an order that was sent twice or an account with two places has several. So months and states are rolled up within
+    each order, and where all categories are wanted, an order counts only under its first one. That takes the place of
+    sixteen distinct counts, and only the small table of sums is rolled up further.
     """
-    order = ["order_id", "is_late", "year_month", "payment_type"]
-    splitting = {"is_first_category": CATEGORY, "is_first_state": "customer_state"}
-    firsts = {flag: F.col(name) == F.min(name).over(Window.partitionBy(*order)) for flag, name in splitting.items()}
+    within_order, afterwards = ("year_month", "customer_state"), (CATEGORY, "payment_type")
+    is_first = F.col(CATEGORY) == F.min(CATEGORY).over(Window.partitionBy("order_id"))
+    is_late, cents = F.bool_or("is_late").alias("is_late"), F.sum("cents").alias("cents")
+    parts = (
+        orders_enriched.groupBy("order_id", *CUBE_FILTERS)
+        .agg(is_late, sum_cents("total_item_value").alias("cents"))
+        .withColumn("is_first", is_first)
+    )
     cells = (
-        orders_enriched.groupBy(*order, *splitting.values())
-        .agg(sum_cents("total_item_value").alias("cents"))
-        .withColumns(firsts)
-        .groupBy(*CUBE_FILTERS, *firsts)
-        .agg(F.count("*").alias("orders"), F.sum("cents").alias("cents"), F.count_if("is_late").alias("late"))
+        _also_as_all(parts, within_order)
+        .groupBy("order_id", *CUBE_FILTERS, "is_first")
+        .agg(is_late, cents)
+        .groupBy(*CUBE_FILTERS, "is_first")
+        .agg(F.count("*").alias("orders"), F.count_if("is_late").alias("late"), cents)
     )
-    for name in CUBE_FILTERS:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    counts = reduce(and_, [F.col(flag) | F.isnotnull(name) for flag, name in splitting.items()])
-    return cells.groupBy(*CUBE_FILTERS).agg(
-        F.sum(F.when(counts, F.col("orders"))).alias("total_orders"),
-        to_amount(F.sum("cents")).alias("total_revenue"),
-        F.sum(F.when(counts, F.col("late"))).alias("late_orders"),
+    counts = F.col("is_first") | F.isnotnull(CATEGORY)
+    return (
+        _also_as_all(cells, afterwards)
+        .groupBy(*CUBE_FILTERS)
+        .agg(
+            F.sum(F.when(counts, F.col("orders"))).alias("total_orders"),
+            to_amount(F.sum("cents")).alias("total_revenue"),
+            F.sum(F.when(counts, F.col("late"))).alias("late_orders"),
+        )
     )
+
+
+def _also_as_all(rows: DataFrame, filters: tuple[str, ...]) -> DataFrame:
+    """Repeat each row with null in every subset of the `filters`."""
+    for name in filters:
+        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    return rows

@@ -1,6 +1,8 @@
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stallbook.functions import money, text, times
@@ -18,8 +20,10 @@ def test_sums_are_exact_to_the_cent(spark):
     assert values(amounts.limit(0), money.sum_amounts("amount")) == [0.0]
 
 
-def test_an_absurd_amount_counts_as_missing(spark):
-    assert values(frame(spark, "amount double", [(1e30,), (-19.99,)]), money.to_cents("amount")) == [None, -1999]
+def test_an_amount_beyond_exact_sums_is_named_and_not_dropped(spark):
+    assert values(frame(spark, "amount double", [(4e16,), (-19.99,)]), money.to_cents("amount")) == [4 * 10**18, -1999]
+    with pytest.raises(SparkRuntimeException, match="amount -9.0E16 is too large"):
+        values(frame(spark, "amount double", [(-9e16,)]), money.to_cents("amount"))
 
 
 def test_percentages_go_away_from_zero_on_a_half(spark):
