@@ -1,7 +1,9 @@
 """Session settings that the jobs rely on, and a way to run independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,7 +11,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+STREAM_SETTINGS = {
+    # The streams drop nothing for being late, so their state grows and must live off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 DEFAULT_SETTINGS = {
+    **STREAM_SETTINGS,
     # Split a skewed join partition even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of one key compress well, so a hot partition holds more work than its bytes suggest.
@@ -17,11 +28,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Join by hashing instead of sorting where every partition of one side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The streams drop nothing for being late, so their state grows and must live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # These can only be chosen when the session starts, and no result depends on them.
@@ -45,6 +51,19 @@ def apply_default_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in `STREAM_SETTINGS` just while a stream starts. It keeps a copy, and the session stays as it was."""
+    missing = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, STREAM_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` override the `START_SETTINGS`, and `master` that of `spark-submit`."""
     builder = SparkSession.builder.appName("stallbook").config(map=START_SETTINGS | (settings or {}))
@@ -56,6 +75,6 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a handful of independent steps at once, so that small writes don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        # Each thread gets its own copy of the caller's job group and tags.
-        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        # Each thread gets its own copy of the caller's job group, tags and context variables.
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [run.result() for run in runs]

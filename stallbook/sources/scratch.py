@@ -7,12 +7,15 @@ back. Unlike a cache, it survives the loss of executors, and it gives the planne
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.sources.files import OwnFolder, Storage
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may fall back on a local one."""
@@ -33,12 +36,23 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a table that lasts until the application ends."""
+    """Compute `rows` once and return them as a table that lasts until its `scratch_scope` or the application ends."""
     folder = new_folder(rows.sparkSession, "scratch")
-    folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return _write_and_read(rows, rows.sparkSession, folder, ())
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the tables that `materialize` made in it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def staged(
     rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()

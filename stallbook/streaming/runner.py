@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stallbook.operators.merges import MAX_FOLDERS, gather_scattered_parts
+from stallbook.session import stream_settings
+from stallbook.sources.scratch import scratch_scope
 from stallbook.sources.warehouse import Layout, Tables, Warehouse
 
 # The tables that a job keeps, by name, each with its schema and layout.
@@ -47,7 +49,7 @@ def follow(
         raise RuntimeError(f"The checkpoint of {job} is missing from {checkpoint}, so its place in the input is lost.")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.change() as tables:
+        with scratch_scope(), warehouse.change() as tables:
             progress = tables.progress(job)
             if progress["last_batch"] is not None and batch_id <= progress["last_batch"]:
                 # Reading the batch lets the query's own state catch up.
@@ -60,4 +62,6 @@ def follow(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+    with stream_settings(stream.sparkSession):
+        query = writer.option("checkpointLocation", checkpoint).start()
+    query.awaitTermination()
