@@ -3,11 +3,11 @@
 from functools import partial, reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import sum_or_zero
-from stallbook.operators.rows import first_rows, literal_rows, union_all
+from stallbook.operators.rows import literal_rows, union_all
 from stallbook.session import run_together
 from stallbook.sources import csv_records
 from stallbook.sources.csv_records import LOADED, TOO_MANY_FIELDS, WRONG_HEADER
@@ -18,6 +18,8 @@ from stallbook.sources.warehouse import Tables
 ORDERS = "bronze.orders"
 FILE_LOG = "bronze.file_log"
 QUARANTINE = "bronze.quarantine"
+# The note of how many null cells have been loaded for each source.
+NULL_CELLS = "null_cells"
 
 SCHEMAS = {
     **{f"bronze.{source}": schema for source, schema in SOURCES.items()},
@@ -36,6 +38,8 @@ def clear(tables: Tables) -> None:
     """Start all Bronze tables without rows."""
     for name, schema in SCHEMAS.items():
         tables.create(name, schema)
+    for source in SOURCES:
+        tables.record_progress(f"{NULL_CELLS}.{source}", 0)
 
 
 def append(tables: Tables, files: DataFrame) -> None:
@@ -48,9 +52,7 @@ def append(tables: Tables, files: DataFrame) -> None:
     with staged(csv_records.split_records(files).withColumn("share", share), tables.spark, ["share"]) as records:
 
         def add_source(source: str) -> None:
-            rows = typed_rows(records.where(F.col("share") == source), source)
-            # Once the change feed has been merged, the orders table has further columns, which files leave null.
-            tables.add(f"bronze.{source}", rows.to(tables.schema(f"bronze.{source}")))
+            add_rows(tables, source, typed_rows(records.where(F.col("share") == source), source))
 
         steps = [
             partial(tables.add, FILE_LOG, file_log(records)),
@@ -60,6 +62,15 @@ def append(tables: Tables, files: DataFrame) -> None:
         run_together(tables.spark, steps)
 
 
+def add_rows(tables: Tables, source: str, rows: DataFrame) -> None:
+    """Append typed rows to the table of a source, and count their null cells while they are written."""
+    name, note, seen = f"bronze.{source}", f"{NULL_CELLS}.{source}", Observation()
+    nulls = reduce(add, [F.count_if(F.isnull(column)) for column in SOURCES[source].names])
+    # Once the change feed has been merged, the orders table has further columns, which files leave null.
+    tables.add(name, rows.to(tables.schema(name)).observe(seen, nulls.alias(NULL_CELLS)))
+    tables.record_progress(note, (tables.progress(note) or 0) + seen.get[NULL_CELLS])
+
+
 def typed_rows(records: DataFrame, source: str) -> DataFrame:
     """The loaded records of one source in their declared types, each with its file_id."""
     return csv_records.text_rows(records, source).select("file_id", *csv_records.typed_columns(source))
@@ -103,17 +114,10 @@ def load_report(tables: Tables) -> DataFrame:
         "rows_loaded",
         "rows_rejected",
     )
-    cells = [
-        tables.read(f"bronze.{source}").select(
-            F.lit(source).alias("source_table"),
-            reduce(add, [F.isnull(name).cast("int") for name in schema.names]).alias("null_cells"),
-        )
-        for source, schema in SOURCES.items()
-    ]
-    every_source = literal_rows(tables.spark, [{"source_table": source} for source in SOURCES], "source_table string")
+    cells = [{"source_table": source, NULL_CELLS: tables.progress(f"{NULL_CELLS}.{source}")} for source in SOURCES]
     figures = ("files", "files_refused", "rows_loaded", "rows_rejected", "null_cells")
     return (
-        union_all([files, *cells, every_source])
+        union_all([files, literal_rows(tables.spark, cells, "source_table string, null_cells long")])
         .groupBy("source_table")
         .agg(*[sum_or_zero(name).alias(name) for name in figures])
     )
@@ -124,31 +128,41 @@ def column_types(records: DataFrame) -> DataFrame:
 
     VARCHAR if any value isn't a number; NUMBER if all are whole and none is missing; otherwise FLOAT.
     """
-    fields = csv_records.text_fields(records)
-    text = F.col("text")
-    counted = fields.groupBy("source_table", "position").agg(
-        F.count_if(text.isNull()).alias("missing_values"),
-        F.count_if(~text.rlike(csv_records.DECIMAL_NUMBER)).alias("non_numeric_values"),
-        F.bool_and(text.isNotNull() & text.rlike(csv_records.WHOLE_NUMBER)).alias("all_whole"),
-    )
+    counted = needed_types(csv_records.text_fields(records), "position")
     names = csv_records.by_source(
         {source: F.lit([name.upper() for name in schema.names]) for source, schema in SOURCES.items()}
     )
-    kind = F.when(F.col("non_numeric_values") > 0, "VARCHAR").when(F.col("all_whole"), "NUMBER").otherwise("FLOAT")
     return counted.select(
         "source_table",
         F.get(names, "position").alias("column_name"),
-        kind.alias("inferred_type"),
+        "inferred_type",
         "missing_values",
         "non_numeric_values",
     )
 
 
-def preview(tables: dict[str, DataFrame], rows: int = 10) -> DataFrame:
-    """A few rows of each table as JSON, so that tables of different shapes fit into one result."""
-    return union_all(
-        first_rows(table, rows, "row_no").select(
-            F.lit(name).alias("table_name"), "row_no", F.to_json(F.struct(*table.columns)).alias("row_json")
-        )
-        for name, table in tables.items()
+def needed_types(fields: DataFrame, column: str) -> DataFrame:
+    """The figures of `column_types` for rows of source_table, `column` and one field's text."""
+    text = F.col("text")
+    non_numeric = F.count_if(~text.rlike(csv_records.DECIMAL_NUMBER))
+    all_whole = F.bool_and(text.isNotNull() & text.rlike(csv_records.WHOLE_NUMBER))
+    return fields.groupBy("source_table", column).agg(
+        F.when(non_numeric > 0, "VARCHAR").when(all_whole, "NUMBER").otherwise("FLOAT").alias("inferred_type"),
+        F.count_if(text.isNull()).alias("missing_values"),
+        non_numeric.alias("non_numeric_values"),
     )
+
+
+def preview(tables: dict[str, DataFrame], rows: int = 10) -> DataFrame:
+    """A few rows of each table as JSON, so that tables of different shapes fit into one result.
+
+    The rows are fetched, because only then does Spark stop opening files once it has enough.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    steps = [partial(table.select(F.to_json(F.struct("*"))).take, rows) for table in tables.values()]
+    shown = [
+        {"table_name": name, "row_no": number, "row_json": text}
+        for name, taken in zip(tables, run_together(spark, steps))
+        for number, (text,) in enumerate(taken, start=1)
+    ]
+    return literal_rows(spark, shown, "table_name string, row_no int, row_json string")

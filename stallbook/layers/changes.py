@@ -2,7 +2,8 @@
 
 A batch of updates is carried through every stored table that depends on the orders, and all are published
 together, so the layers never disagree. Orders, Silver and the revenue mart are stored by purchase month. Changes mostly
-concern recent orders, so a batch rewrites a few months and leaves the files of all others alone.
+concern recent orders, so a batch rewrites a few months and leaves the files of all others alone. Its customers and
+sellers lie all over their marts, so those get a patch with just the changed rows.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,8 @@ from stallbook.layers.bronze import ORDERS
 from stallbook.layers.marketplace import Marketplace
 from stallbook.layers.silver import CHANGE_LOG, ENRICHED_COLUMNS, ORDERS_ENRICHED, Bronze
 from stallbook.operators.joins import lookup, narrow_to
-from stallbook.operators.merges import Upsert, replace_rows, upsert
+from stallbook.operators.merges import Upsert, latest, patch_rows, replace_rows, upsert
+from stallbook.operators.rows import union_all
 from stallbook.reports import board
 from stallbook.session import run_together
 from stallbook.sources.schemas import ORDER_UPDATES
@@ -27,11 +29,12 @@ from stallbook.sources.warehouse import NO_MONTH, Layout, Tables
 
 # The update that happened last wins, whenever it arrives. Of two in the same instant, the greater id does.
 VERSION = ("changed_at", "update_id")
+BY_PURCHASE = Layout("order_purchase_timestamp")
 
 
 def has_versioned_orders(tables: Tables) -> bool:
     """Whether the stored orders can take updates. After a full load they cannot, and the feed has to start over."""
-    return ORDERS in tables and set(VERSION) <= set(tables.schema(ORDERS).names)
+    return ORDERS in tables and tables.layout(ORDERS) == BY_PURCHASE
 
 
 def store_versioned_orders(tables: Tables, orders: DataFrame) -> None:
@@ -39,7 +42,13 @@ def store_versioned_orders(tables: Tables, orders: DataFrame) -> None:
     if CHANGE_LOG in tables and tables.folders(CHANGE_LOG):
         raise RuntimeError("Silver holds updates that the reloaded orders lack. Refresh Silver and Gold first.")
     unversioned = {name: F.lit(None).cast(ORDER_UPDATES[name].dataType) for name in VERSION}
-    tables.replace(ORDERS, orders.withColumns(unversioned), Layout("order_purchase_timestamp"))
+    tables.replace(ORDERS, orders.withColumns(unversioned), BY_PURCHASE)
+
+
+def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """`orders` as they are after all `updates`, without storing anything."""
+    newest = latest(updates, "order_id", VERSION).select(*orders.columns)
+    return union_all([orders.join(newest, "order_id", "anti"), newest])
 
 
 def apply_updates(tables: Tables, data_dir: str, updates: DataFrame) -> None:
@@ -127,4 +136,4 @@ def _update_mart(tables: Tables, market: Marketplace, mart: gold.Mart, touched:
     """Rebuild the rows of the `touched` units. Distinct counts and first dates could not be patched by subtraction."""
     with staged(touched.select(mart.unit).distinct()) as units:
         rebuilt = mart.build(market.sales_of(units, *mart.details)).join(units, mart.unit, "semi")
-        replace_rows(tables, mart.table, mart.unit, units, rebuilt)
+        (replace_rows if mart.layout else patch_rows)(tables, mart.table, mart.unit, units, rebuilt)

@@ -15,15 +15,10 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import sum_amounts, to_amount, to_cents
 from stallbook.layers.silver import BY_MONTH, ORDERS_ENRICHED, SELLER_PLACE
 from stallbook.operators.rows import column_sums
-from stallbook.operators.sizes import source_bytes
 from stallbook.session import run_together
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.warehouse import Layout, Tables
 
-# The customer mart gets one bucket for about this much item data, within the limits below.
-ITEM_BYTES_PER_BUCKET = 2**30
-MIN_BUCKETS, MAX_BUCKETS = 8, 4_096
-
 
 def revenue_metrics(orders_enriched: DataFrame) -> DataFrame:
     """Orders, revenue and delivery days by month, category, customer state and payment type."""
@@ -58,10 +53,6 @@ def _sales(revenue_name: str) -> list[Column]:
     ]
 
 
-def _by_customer(item_bytes: int) -> Layout:
-    return Layout("customer_id", min(max(item_bytes // ITEM_BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS))
-
-
 @dataclass(frozen=True)
 class Mart:
     """How a mart is built from Silver and stored."""
@@ -73,8 +64,8 @@ class Mart:
     unit: str
     # Those of Silver's details that `build` reads.
     details: tuple[str, ...] = ()
-    # How the table is cut, given the size of the item rows behind it.
-    layout: Callable[[int], Layout | None] = lambda _: None
+    # A mart that is cut by its unit has those parts rewritten. Any other is patched.
+    layout: Layout | None = None
 
     @property
     def table(self) -> str:
@@ -87,22 +78,22 @@ REVENUE = Mart(
     "total_revenue",
     unit="year_month",
     details=(CATEGORY, "payment_type"),
-    layout=lambda _: BY_MONTH,
+    layout=BY_MONTH,
 )
-CUSTOMERS = Mart("customer_metrics", customer_metrics, "total_spent", unit="customer_id", layout=_by_customer)
+CUSTOMERS = Mart("customer_metrics", customer_metrics, "total_spent", unit="customer_id")
 SELLERS = Mart("seller_metrics", seller_metrics, "total_revenue", unit="seller_id", details=SELLER_PLACE)
 MARTS = (REVENUE, CUSTOMERS, SELLERS)
 
 
-def store(tables: Tables, mart: Mart, orders_enriched: DataFrame, item_bytes: int) -> None:
-    """Replace one mart. `item_bytes`, the size of the item rows behind it, decides how finely it is cut."""
-    tables.replace(mart.table, mart.build(orders_enriched), mart.layout(item_bytes))
+def store(tables: Tables, mart: Mart, orders_enriched: DataFrame) -> None:
+    """Replace one mart."""
+    tables.replace(mart.table, mart.build(orders_enriched), mart.layout)
 
 
 def refresh(tables: Tables, marts: Sequence[Mart] = MARTS) -> None:
     """Replace the marts from one state of the stored Silver table."""
     silver = tables.read(ORDERS_ENRICHED)
-    run_together(tables.spark, [partial(store, tables, mart, silver, source_bytes(silver)) for mart in marts])
+    run_together(tables.spark, [partial(store, tables, mart, silver) for mart in marts])
 
 
 def totals(tables: Tables) -> DataFrame:

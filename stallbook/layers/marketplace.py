@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.layers import gold, silver
 from stallbook.layers.bronze import ORDERS
 from stallbook.operators.joins import narrow_to
-from stallbook.operators.sizes import source_bytes
 from stallbook.sources.exports import export_name, read_export
 from stallbook.sources.schemas import CATEGORY, SOURCES
 from stallbook.sources.scratch import materialize
@@ -90,19 +89,12 @@ class Marketplace:
         return self._derive_sales(details, true_days=true_days)
 
     def sales_of(self, units: DataFrame, *details: str) -> DataFrame:
-        """All `sales` of the months, customers or sellers in the one column of `units`, and maybe all of some more."""
+        """All `sales` of the months, customers or sellers in the one column of `units`, and maybe some more."""
         (unit,) = units.columns
         holder = self._holder(silver.ORDERS_ENRICHED)
         if holder and unit == silver.BY_MONTH.column:
             return holder.read(silver.ORDERS_ENRICHED, holder.parts_of(silver.ORDERS_ENRICHED, units))
-        if not holder and unit in self.orders_clean.columns:
-            return self._derive_sales(details, wanted=units)
-        return narrow_to(self.sales(*details), units, unit)
-
-    @property
-    def sales_bytes(self) -> int:
-        """The stored size of the item rows behind `sales`."""
-        return source_bytes(self._table(silver.ORDERS_ENRICHED, lambda: self.items))
+        return narrow_to(self.sales(), units, unit) if holder else self._derive_sales(details, wanted=units)
 
     @cached_property
     def category_revenue(self) -> DataFrame:

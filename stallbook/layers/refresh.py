@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import to_amount, to_cents
-from stallbook.layers import bronze, gold, silver
+from stallbook.layers import bronze, changes, gold, silver
 from stallbook.layers.marketplace import Marketplace
 from stallbook.operators.rows import column_sums
 from stallbook.reports import board
 from stallbook.sources.schemas import SOURCES
+from stallbook.sources.scratch import scratch_scope
 from stallbook.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold", "digest")
 JOB = "refresh"
+# The board digest as it stood after each batch of `run_in_batches`.
+DIGEST_HISTORY = "gold.board_digest_history"
 
 # The tables that a refresh replaces, each with its revenue column if it has one.
 REVENUE_COLUMNS = {
@@ -49,6 +52,26 @@ def run(warehouse: Warehouse, files: DataFrame | None, layers: Sequence[str] = L
         log.info("Published the %s layer of %s", layer, warehouse.root)
 
 
+def run_in_batches(warehouse: Warehouse, data_dir: str, batches: Sequence[DataFrame]) -> None:
+    """Carry each batch of order updates through every layer, and add the digest that results to its history.
+
+    Batch 0 is the state before them, which is built first where it is missing. All tables of a batch are published
+    together with its number, so a run that was stopped goes on with the batch that it was in.
+    """
+    for number in range(warehouse.tables().progress(DIGEST_HISTORY) or 0, len(batches) + 1):
+        with scratch_scope(), warehouse.change() as tables:
+            if number:
+                changes.apply_updates(tables, data_dir, batches[number - 1])
+            else:
+                build_missing(tables, data_dir, [silver.ORDERS_ENRICHED, *[mart.table for mart in gold.MARTS]])
+                board.store_digest(tables)
+                if not changes.has_versioned_orders(tables):
+                    changes.store_versioned_orders(tables, Marketplace(tables.spark, data_dir, tables).orders)
+            digest = tables.read(board.DIGEST).select(F.lit(number).alias("batch"), "*")
+            (tables.add if number else tables.replace)(DIGEST_HISTORY, digest)
+            tables.record_progress(DIGEST_HISTORY, number + 1)
+
+
 def build_missing(tables: Tables, data_dir: str, wanted: Collection[str]) -> None:
     """Build those `wanted` Silver and Gold tables that aren't stored yet. Several marts share a stored Silver table."""
     marts = [mart for mart in gold.MARTS if mart.table in wanted and mart.table not in tables]
@@ -63,7 +86,7 @@ def build_missing(tables: Tables, data_dir: str, wanted: Collection[str]) -> Non
 def replace_mart(tables: Tables, data_dir: str, mart: gold.Mart) -> None:
     """Replace one mart. It reads Silver only once, so if Silver isn't stored, it is derived on the way."""
     market = Marketplace(tables.spark, data_dir, tables)
-    gold.store(tables, mart, market.sales(*mart.details), market.sales_bytes)
+    gold.store(tables, mart, market.sales(*mart.details))
 
 
 def table_report(tables: Tables) -> DataFrame:

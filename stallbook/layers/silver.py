@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import item_cents, sum_amounts, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import days_between, month_of, parse_date, parse_time
-from stallbook.operators.joins import join_children, lookup, narrow_to
+from stallbook.operators.joins import HotKeys, join_children, lookup, narrow_to
 from stallbook.operators.rows import row_counts
 from stallbook.operators.sizes import broadcast_if_small
 from stallbook.session import run_together
 from stallbook.sources.schemas import CATEGORY
+from stallbook.sources.scratch import materialize
 from stallbook.sources.warehouse import Layout, Tables
 
 # Gives the Bronze table of a source name.
@@ -105,12 +106,15 @@ def clean_products(products: DataFrame, category_translation: DataFrame) -> Data
     return _translated(products, category_translation).select("product_id", CATEGORY)
 
 
-def with_category(items: DataFrame, products: DataFrame, category_translation: DataFrame) -> DataFrame:
+def with_category(
+    items: DataFrame, products: DataFrame, category_translation: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Add each item's English category name, or null.
 
     The items join the products as they are stored, and not `clean_products`, so the planner knows that side's size.
     """
-    named = lookup(items, products.select("product_id", "product_category_name"), "product_id", salt_by="order_id")
+    categories = products.select("product_id", "product_category_name")
+    named = lookup(items, categories, "product_id", salt_by="order_id", keys_from=hot)
     return _translated(named, category_translation).drop("product_category_name")
 
 
@@ -153,39 +157,59 @@ def clean_reviews(order_reviews: DataFrame) -> DataFrame:
     )
 
 
-def enrich(bronze: Bronze) -> DataFrame:
+def reduce_source(bronze: Bronze, source: str) -> DataFrame:
+    """One of the two sources whose cleaning takes a shuffle: the customers or the payments."""
+    return {"customers": clean_customers, "order_payments": clean_payments}[source](bronze(source))
+
+
+def enrich(bronze: Bronze, reduced: Bronze | None = None) -> DataFrame:
     """Every item of every delivered order with its customer, category, seller and payment.
 
     The payment columns describe the whole order and repeat on each of its rows, so they must not be summed here.
     """
-    return fill_defaults(join_sources(bronze, DETAILS).select(*ENRICHED_COLUMNS))
+    return fill_defaults(join_sources(bronze, DETAILS, reduced=reduced).select(*ENRICHED_COLUMNS))
 
 
-def join_sources(bronze: Bronze, details: Collection[str], wanted: DataFrame | None = None) -> DataFrame:
+def join_sources(
+    bronze: Bronze, details: Collection[str], wanted: DataFrame | None = None, reduced: Bronze | None = None
+) -> DataFrame:
     """The joins behind `enrich`, without those that give none of the named `details`.
 
     All keep unmatched rows, and a repeated key multiplies rows. Orders and items are each completed while they are
     still narrow, and meet last. Each join spreads a dominant customer, product, seller or order over all tasks.
 
-    `wanted` holds values of one column of the cleaned orders. Orders with other values may then be left out.
+    `wanted` holds sellers, or values of one column of the cleaned orders. Rows with other values may then be left out.
+    `reduced` gives the results of `reduce_source`, if the caller has stored them.
     """
-    all_orders, all_items = bronze("orders"), bronze("order_items")
-    orders, items = clean_orders(all_orders), clean_items(all_items)
-    if wanted is not None:
+    reduced = reduced or partial(reduce_source, bronze)
+    hot_orders = HotKeys(bronze("orders"), "order_id", "customer_id")
+    hot_items = HotKeys(bronze("order_items"), "order_id", "product_id", "seller_id")
+    orders, items = clean_orders(bronze("orders")), clean_items(bronze("order_items"))
+    if wanted is not None and wanted.columns == ["seller_id"]:
+        orders, items = _of_sellers(orders, items, wanted)
+    elif wanted is not None:
         orders = narrow_to(orders, wanted, *wanted.columns)
         items = narrow_to(items, orders, "order_id")
 
-    orders = lookup(orders, clean_customers(bronze("customers")), "customer_id", salt_by="order_id")
+    orders = lookup(orders, reduced("customers"), "customer_id", salt_by="order_id", keys_from=hot_orders)
     if any(name in details for name in PAYMENT):
-        payments = clean_payments(bronze("order_payments"))
-        orders = lookup(orders, payments, "order_id", salt_by="customer_id", keys_from=all_orders)
+        orders = lookup(orders, reduced("order_payments"), "order_id", salt_by="customer_id", keys_from=hot_orders)
 
     if CATEGORY in details:
-        items = with_category(items, bronze("products"), bronze("category_translation"))
+        items = with_category(items, bronze("products"), bronze("category_translation"), hot_items)
     if any(name in details for name in SELLER_PLACE):
-        items = lookup(items, clean_sellers(bronze("sellers")), "seller_id", salt_by="order_id", keys_from=all_items)
+        items = lookup(items, clean_sellers(bronze("sellers")), "seller_id", salt_by="order_id", keys_from=hot_items)
+
+    return join_children(orders, items, "order_id", salt_by="product_id", keys_from=hot_items)
 
-    return join_children(orders, items, "order_id", salt_by="product_id", keys_from=all_items)
+
+def _of_sellers(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders and items of some sellers. An order without items belongs to the seller ''."""
+    sold = narrow_to(items, sellers, "seller_id")
+    theirs = narrow_to(orders, sold, "order_id").join(sold.select("order_id").distinct(), "order_id", "semi")
+    if sellers.where(F.col("seller_id") == "").isEmpty():
+        return theirs, sold
+    return theirs.unionByName(orders.join(items.select("order_id").distinct(), "order_id", "anti")), sold
 
 
 def fill_defaults(rows: DataFrame, leave: Collection[str] = ()) -> DataFrame:
@@ -202,9 +226,9 @@ def restore_unknown_days(orders_enriched: DataFrame, orders_clean: DataFrame) ->
     return marked.withColumn("days_to_deliver", F.when(F.isnull("unmeasured") | (days != 0), days)).drop("unmeasured")
 
 
-def store_orders_enriched(tables: Tables, bronze: Bronze) -> None:
+def store_orders_enriched(tables: Tables, bronze: Bronze, reduced: Bronze | None = None) -> None:
     """Replace the wide table. It is stored by purchase month, the unit in which it is later kept current."""
-    tables.replace(ORDERS_ENRICHED, enrich(bronze), BY_MONTH)
+    tables.replace(ORDERS_ENRICHED, enrich(bronze, reduced), BY_MONTH)
     tables.create(CHANGE_LOG, tables.schema(ORDERS_ENRICHED).add("merge_no", "long").add("sign", "integer"))
 
 
@@ -213,21 +237,28 @@ def store_reviews_clean(tables: Tables, bronze: Bronze) -> None:
     tables.replace(REVIEWS_CLEAN, clean_reviews(bronze("order_reviews")))
 
 
-def refresh(tables: Tables, bronze: Bronze) -> None:
+def refresh(tables: Tables, bronze: Bronze, reduced: Bronze | None = None) -> None:
     """Replace both Silver tables."""
-    steps = [partial(store, tables, bronze) for store in (store_orders_enriched, store_reviews_clean)]
+    steps = [partial(store_orders_enriched, tables, bronze, reduced), partial(store_reviews_clean, tables, bronze)]
     run_together(tables.spark, steps)
 
 
-def stage_counts(tables: Tables, bronze: Bronze) -> DataFrame:
-    """The rows left after each cleaning stage, and the rows of the two stored tables."""
+def refresh_and_count(tables: Tables, bronze: Bronze) -> DataFrame:
+    """`refresh`, and give the rows left after each cleaning stage and the rows of the two stored tables.
+
+    The two stages that shuffle are stored for both uses. So all counts but that of the orders come from file footers.
+    """
+    sources = ("customers", "order_payments")
+    steps = [partial(materialize, reduce_source(bronze, source)) for source in sources]
+    reduced = dict(zip(sources, run_together(tables.spark, steps)))
+    refresh(tables, bronze, reduced.get)
     stages = {
-        "orders": clean_orders(bronze("orders")),
-        "customers": clean_customers(bronze("customers")),
-        "order_items": clean_items(bronze("order_items")),
-        "products": clean_products(bronze("products"), bronze("category_translation")),
-        "sellers": clean_sellers(bronze("sellers")),
-        "payments": clean_payments(bronze("order_payments")),
+        "orders": bronze("orders").where(is_delivered()),
+        "customers": reduced["customers"],
+        "order_items": bronze("order_items"),
+        "products": bronze("products"),
+        "sellers": bronze("sellers"),
+        "payments": reduced["order_payments"],
         "orders_enriched": tables.read(ORDERS_ENRICHED),
         "reviews_clean": tables.read(REVIEWS_CLEAN),
     }

@@ -5,21 +5,15 @@ plain joins. Adaptive execution, which splits oversized partitions, remains as a
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import or_blank
-from stallbook.operators.sizes import (
-    broadcast_if_small,
-    file_metadata,
-    is_small,
-    some_files,
-    source_bytes,
-    will_be_broadcast,
-)
+from stallbook.operators.rows import as_rows, first_rows_per_group, record
+from stallbook.operators.sizes import file_metadata, is_small, some_files, will_be_broadcast
 from stallbook.sources.scratch import materialize
 
 # A key is hot from about this many rows on.
@@ -31,20 +25,38 @@ SIGHTINGS = 50
 # A hot key gets one salt per shuffle partition, and no fewer than this, so that they fall evenly.
 MIN_SALTS = 64
 
-# The filter of `narrow_to` has at most this many 64-bit words. With ten million keys it stops 99% of the others.
-FILTER_WORDS = 2**21
 
+class HotKeys:
+    """For some `columns` of a table, the values with too many rows for one task, null included.
 
-def hot_keys(table: DataFrame, key: str) -> list:
-    """The keys with too many rows for one task, null included, found from a sample of one column.
-
-    There are at most `MAX_HOT_KEYS`. They only steer how work is spread, so a missed key changes no result.
+    One sample finds them all, when they are first needed. There are at most `MAX_HOT_KEYS` per column, known by their
+    hashes. They only steer how work is spread, so a missed key changes no result.
     """
-    if is_small(table):
-        return []
-    sample = some_files(table).select(key).sample(SIGHTINGS / HOT_KEY_ROWS, seed=0)
-    frequent = sample.groupBy(key).count().where(F.col("count") >= SIGHTINGS)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+    def __init__(self, table: DataFrame, *columns: str):
+        self._table, self._columns = table, columns
+        self.are_possible = not is_small(table)
+
+    def exist(self, column: str) -> bool:
+        return self.are_possible and bool(self._hashes[column])
+
+    def shares(self, column: str) -> Column:
+        """Over how many tasks the rows with a row's value of `column` should be spread."""
+        partitions = int(self._table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hashed = F.xxhash64(F.col(column).try_cast(self._table.schema[column].dataType))
+        return F.when(hashed.isin(self._hashes[column]), max(partitions, MIN_SALTS)).otherwise(1)
+
+    @cached_property
+    def _hashes(self) -> dict[str, list[int]]:
+        sample = some_files(self._table).select(*self._columns).sample(SIGHTINGS / HOT_KEY_ROWS, seed=0)
+        sightings = sample.select(as_rows(*[record(name=name, key=F.xxhash64(name)) for name in self._columns]))
+        frequent = sightings.groupBy("name", "key").count().where(F.col("count") >= SIGHTINGS)
+        hot = first_rows_per_group(frequent, ["name"], [F.desc("count")], MAX_HOT_KEYS, "place").collect()
+        return {name: [row.key for row in hot if row.name == name] for name in self._columns}
+
+
+def has_hot_keys(table: DataFrame, key: str) -> bool:
+    return HotKeys(table, key).exist(key)
 
 
 def lookup(
@@ -54,62 +66,52 @@ def lookup(
     how: str = "left",
     *,
     salt_by: str,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `details` to `rows`, in which one value of the (first) key may be very frequent.
 
     `how` is left, inner, semi or anti. The rows of a hot key are dealt out by their column `salt_by` and by their
     place in their file, or else their task, which parts even exact copies. Its details are copied to each share. No
     salt depends on chance or on the order of arrival, so a task that is run again deals the same way. If `rows` is
-    costly to compute, `keys_from` names the table to sample in its place.
+    costly to compute, `keys_from` is the table to sample in its place, or what was found there.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    sampled = rows if keys_from is None else keys_from
-    hot = [] if is_small(sampled) or will_be_broadcast(details) else hot_keys(sampled, keys[0])
-    if not hot:
+    hot = keys_from if isinstance(keys_from, HotKeys) else HotKeys(keys_from or rows, keys[0])
+    if not hot.are_possible or will_be_broadcast(details) or not hot.exist(keys[0]):
         return rows.join(details, keys, how)
+    shares = hot.shares(keys[0])
+    return _dealt(rows, shares, salt_by).join(_copied(details, shares), [*keys, "salt"], how).drop("salt")
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_is_among(keys[0], hot), max(partitions, MIN_SALTS)).otherwise(1)
-    place = file_metadata(rows, "row_index")
-    mixed = F.xxhash64(salt_by, F.spark_partition_id() if place is None else place)
-    dealt = rows.withColumn("salt", F.pmod(mixed, salts).cast("int"))
-    copied = details.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
-
-def join_children(parents: DataFrame, children: DataFrame, on: str, *, salt_by: str, keys_from: DataFrame) -> DataFrame:
+def join_children(parents: DataFrame, children: DataFrame, on: str, *, salt_by: str, keys_from: HotKeys) -> DataFrame:
     """Left-join `children` to `parents`, where one key may have very many children.
 
-    The optional side of an outer join cannot be spread. A hot key is known to have children, though, so its parents
-    go through an inner join, which can. So every row of `keys_from` that has a parent must be among the children.
+    Those are dealt out as in `lookup`, and their parent is copied to each share. Being hot, it is known to have
+    children, so its copies that meet none are dropped. Hence a hot key with a parent must be among the `children`.
     """
-    hot = [key for key in hot_keys(keys_from, on) if key is not None]
-    if not hot:
+    if not keys_from.exist(on):
         return parents.join(children, on, "left")
-    is_hot = _is_among(on, hot)
-    ordinary = parents.where(~is_hot).join(children.where(~is_hot), on, "left")
-    # Stored, these few parents have a known size, so their children usually need no shuffle at all.
-    busy = broadcast_if_small(materialize(parents.where(is_hot)))
-    return ordinary.unionByName(lookup(children.where(is_hot), busy, on, "inner", salt_by=salt_by, keys_from=keys_from))
+    shares = F.when(F.isnotnull(on), keys_from.shares(on)).otherwise(1)
+    dealt = _dealt(children, shares, salt_by).withColumn("is_child", F.lit(True))
+    joined = _copied(parents, shares).join(dealt, [on, "salt"], "left")
+    return joined.where(F.col("is_child") | (shares == 1)).drop("salt", "is_child")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """Keep all `rows` whose key occurs in `wanted` and drop nearly all others, without shuffling `rows`.
+    """The `rows` whose key occurs in `wanted`, where null goes with ''. A small table is left whole.
 
-    Use it before a join of a large table with a batch. The keys go into a Bloom filter of fixed size, which can be
-    broadcast however many they are. A few further keys may pass it, each with all its rows. Null passes with ''.
+    Use it before a join of a large table with a batch. If the batch's distinct keys are small enough to be broadcast,
+    `rows` is filtered while it is scanned, and never shuffled.
     """
-    if is_small(rows) or source_bytes(rows) <= source_bytes(wanted):
+    if is_small(rows):
         return rows
-    hashed = F.xxhash64(or_blank(F.col(on).cast("string")))
-    word = hashed.bitwiseAND(FILTER_WORDS - 1)
-    # A shift uses only the last six bits of its distance, so these are four separate pieces of the hash.
-    pieces = [F.shiftright(hashed, start) for start in (40, 46, 52, 58)]
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in pieces])
-    words = wanted.groupBy(word.alias("word_no")).agg(F.bit_or(bits).alias("word"))
-    passes = (word == F.col("word_no")) & (F.col("word").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "semi")
+    key = or_blank(F.col(on).cast("string"))
+    keys = wanted.select(key.alias("wanted_key")).distinct()
+    if not is_small(keys):
+        keys = materialize(keys)
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), key == F.col("wanted_key"), "semi")
+    return lookup(rows.withColumn("wanted_key", key), keys, "wanted_key", "semi", salt_by=on).drop("wanted_key")
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -119,6 +121,11 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return left.join(right.withColumnsRenamed(partners), same, how).drop(*partners.values())
 
 
-def _is_among(key: str, values: list) -> Column:
-    """Like `isin`, but never null: a null key is among `values` if None is."""
-    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin([v for v in values if v is not None]))
+def _dealt(rows: DataFrame, shares: Column, salt_by: str) -> DataFrame:
+    place = file_metadata(rows, "row_index")
+    mixed = F.xxhash64(salt_by, F.spark_partition_id() if place is None else place)
+    return rows.withColumn("salt", F.pmod(mixed, shares).cast("int"))
+
+
+def _copied(rows: DataFrame, shares: Column) -> DataFrame:
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))

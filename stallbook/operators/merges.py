@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup, narrow_to
 from stallbook.operators.rows import union_all
+from stallbook.operators.sizes import source_bytes
 from stallbook.sources.scratch import staged
 from stallbook.sources.warehouse import Tables
 
 # Every append gives a part one more folder. Beyond this many, reading them costs more than rewriting them.
 MAX_FOLDERS = 32
+# Likewise once the patches of a table are this share of its size.
+MAX_PATCH_SHARE = 0.25
 
 
 class Rewrite(NamedTuple):
@@ -78,6 +81,20 @@ def replace_rows(
     return Rewrite(parts, tables.add(name, kept.unionByName(fresh), parts))
 
 
+def patch_rows(tables: Tables, name: str, key: str, outdated: DataFrame, fresh: DataFrame) -> None:
+    """Like `replace_rows`, but only the change is written. Earlier patches are folded in first if they have grown."""
+    if patches := tables.patches(name):
+        patch_bytes = source_bytes(tables.spark.read.schema(tables.schema(name)).parquet(*patches))
+        if len(patches) >= MAX_FOLDERS or patch_bytes > MAX_PATCH_SHARE * source_bytes(tables.unpatched(name)):
+            fold_patches(tables, name)
+    tables.patch(name, key, outdated, fresh)
+
+
+def fold_patches(tables: Tables, name: str) -> None:
+    """Rewrite a table so that it needs no patches."""
+    tables.replace(name, tables.read(name), tables.layout(name))
+
+
 def add_unseen(tables: Tables, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append, once each, the `rows` whose `key` the table doesn't hold yet, and return them.
 

@@ -17,9 +17,7 @@ def silver_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     The two tables are published together. A jump in one stage's count from one run to the next points to its source.
     """
     with Warehouse.open(spark, warehouse_dir).change() as tables:
-        bronze = Marketplace(spark, data_dir, tables).bronze
-        silver.refresh(tables, bronze)
-    return silver.stage_counts(tables, bronze)
+        return silver.refresh_and_count(tables, Marketplace(spark, data_dir, tables).bronze)
 
 
 def silver_orders_enriched(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

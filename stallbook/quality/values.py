@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import sum_cents, to_amount, to_cents
 from stallbook.layers.silver import ORDER_TIMES, is_delivered, with_times
-from stallbook.operators.joins import hot_keys, lookup
+from stallbook.operators.joins import has_hot_keys, lookup
 from stallbook.operators.ordered import place_at, values_at_places
 
 # The steps of an order, in the order in which they must happen.
@@ -41,7 +41,7 @@ def item_amount_problems(order_items: DataFrame) -> DataFrame:
     middle = {"lower": place_at(1, 2), "upper": lambda count: place_at(1, 2)(count + 1)}
     # Twice the median is a whole number of cents, which keeps the comparison exact.
     medians = (
-        values_at_places(prices, ["product_id"], "cents", middle, bool(hot_keys(order_items, "product_id")))
+        values_at_places(prices, ["product_id"], "cents", middle, has_hot_keys(order_items, "product_id"))
         .where(F.col("value_count") >= MIN_PRICES_FOR_MEDIAN)
         .select("product_id", (F.col("lower") + F.col("upper")).alias("twice_median"))
     )

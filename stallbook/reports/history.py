@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import hot_keys
+from stallbook.operators.joins import has_hot_keys
 from stallbook.operators.ordered import OrderedGroups
 
 STATUS_HISTORY = "silver.order_status_history"
@@ -13,7 +13,7 @@ def status_periods(updates: DataFrame) -> DataFrame:
     """One row per order and unbroken period with the same status, in the order in which the changes happened."""
     changes = updates.select("order_id", "changed_at", "update_id", "order_status").dropna().distinct()
     starts = (
-        OrderedGroups.of(changes, ["order_id"], ["changed_at", "update_id"], bool(hot_keys(updates, "order_id")))
+        OrderedGroups.of(changes, ["order_id"], ["changed_at", "update_id"], has_hot_keys(updates, "order_id"))
         .with_previous("status_before", "order_status")
         .where(~F.col("order_status").eqNullSafe(F.col("status_before")))
         .with_next("valid_to", "changed_at")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.session import apply_default_settings
+from stallbook.functions import column_named
 from stallbook.sources.files import Storage
 from stallbook.sources.scratch import new_folder
 
@@ -86,15 +86,30 @@ class Tables:
         return sorted(self._entry(name)["parts"])
 
     def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that make up a table, or some of its parts. Other tools can read them as they are."""
+        """The Parquet folders that make up a table, or some of its parts, before any `patches`."""
         stored = self._entry(name)["parts"]
         chosen = stored if parts is None else sorted(stored.keys() & parts)
         return [f"{self.root}/{folder}" for part in chosen for folder in stored[part]]
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """Read a table, or some of its parts. The result keeps showing this state after later changes."""
+        rows = self.unpatched(name, parts)
+        if not self.patches(name):
+            return rows
+        key = self._entry(name)["patched_by"]
+        changes = self._read(self.schema(name).add("patch_no", "long").add("removes", "boolean"), self.patches(name))
+        removed = changes.where("removes").groupBy(key).agg(F.max("patch_no")).toDF("removed_key", "removed_by")
+        versions = rows.withColumn("patch_no", F.lit(0)).unionByName(changes.where("NOT removes").drop("removes"))
+        is_outdated = (F.col(key) == F.col("removed_key")) & (F.col("patch_no") < F.col("removed_by"))
+        return versions.join(removed, is_outdated, "anti").drop("patch_no")
+
+    def unpatched(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         return self._read(self.schema(name), self.folders(name, parts))
 
+    def patches(self, name: str) -> list[str]:
+        """The folders that `patch` has written since the table was last replaced."""
+        return [f"{self.root}/{folder}" for folder in self._entry(name).get("patches", [])]
+
     def parts_of(self, name: str, rows: DataFrame) -> list[str]:
         """The parts of a table that `rows` fall into. There are no more than it can have months or buckets."""
         layout = self.layout(name)
@@ -115,12 +130,20 @@ class Tables:
     def add(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
         """Add `rows` to a table in place of what the parts in `replacing` held, and return them as stored."""
         schema, layout = self.schema(name), self.layout(name)
-        written = self._write(name, rows.select(*schema.names), layout)
+        written = self._write(name, rows.select(*map(column_named, schema.names)), layout)
         parts = {part: folders for part, folders in self._entry(name)["parts"].items() if part not in replacing}
         parts |= {part: [*parts.get(part, []), folder] for part, folder in written.items()}
         self._set(name, schema, layout, parts)
         return self._read(schema, [f"{self.root}/{folder}" for folder in written.values()])
 
+    def patch(self, name: str, key: str, outdated: DataFrame, fresh: DataFrame) -> None:
+        """Note that `fresh` takes the place of the rows whose `key` occurs in `outdated`. `read` applies the notes."""
+        entry, patch_no = self._entry(name), F.lit(len(self.patches(name)) + 1).cast("long")
+        added, removed = fresh.select(*self.schema(name).names), outdated.select(key).to(self.schema(name))
+        changes = added.withColumn("removes", F.lit(False)).union(removed.withColumn("removes", F.lit(True)))
+        written = self._write(name, changes.withColumn("patch_no", patch_no), None)[WHOLE_TABLE]
+        self._tables[name] = entry | {"patched_by": key, "patches": [*entry.get("patches", []), written]}
+
     def progress(self, job: str) -> Any:
         """What `job` last recorded, or None."""
         return self._progress.get(job)
@@ -166,7 +189,7 @@ class Warehouse:
     """A folder of tables named `<layer>.<table>`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = apply_default_settings(spark)
+        self.spark = spark
         self.root = str(root).rstrip("/")
         self.storage = Storage(spark, self.root)
         last = self.storage.last_name(f"{self.root}/_published/*.json")

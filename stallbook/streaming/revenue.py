@@ -26,7 +26,7 @@ def total_daily_revenue(items: DataFrame, warehouse: Warehouse, data_dir: str, e
     def apply_batch(tables: Tables, batch: DataFrame) -> None:
         market = Marketplace(tables.spark, data_dir, tables)
         orders = clean_orders(narrow_to(market.orders, batch, "order_id")).dropna(subset="purchase_date")
-        named = with_category(batch, market.products, market.translation)
+        named = with_category(batch, narrow_to(market.products, batch, "product_id"), market.translation)
         increments = lookup(named, orders, "order_id", "inner", salt_by="product_id", keys_from=batch).select(
             "purchase_date", or_blank(CATEGORY).alias(CATEGORY), F.lit(1).alias("item_rows"), "revenue"
         )

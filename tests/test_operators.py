@@ -2,7 +2,9 @@
 
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +17,8 @@ from stallbook.operators.components import connected_components
 from stallbook.operators.ordered import OrderedGroups, place_at, values_at_places
 from stallbook.operators.pairs import repeated_pairs
 from stallbook.operators.rows import column_sums, first_rows
-from stallbook.sources.scratch import materialize
+from stallbook.session import run_together
+from stallbook.sources.scratch import materialize, scratch_scope
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 from tests.support.settings import changed_settings, treated_as_large
@@ -110,8 +113,12 @@ def test_components_follow_long_chains_and_stars(spark, many_tasks, batches_per_
 
 def test_hot_keys_are_looked_for_only_in_large_tables(spark):
     key = "elt(int(id % 3) + 1, 'hot', NULL, string(id)) AS key"
-    assert joins.hot_keys(spark.range(600_000).selectExpr(key), "key") == []
-    assert set(joins.hot_keys(spark.range(2_000_000).selectExpr(key), "key")) == {"hot", None}
+    assert not joins.has_hot_keys(spark.range(600_000).selectExpr(key), "key")
+
+    large = spark.range(2_000_000).selectExpr("id", key)
+    hot = joins.HotKeys(large, "id", "key")
+    assert {row.key for row in large.where(hot.shares("key") > 1).select("key").distinct().collect()} == {"hot", None}
+    assert not hot.exist("id")
 
 
 def test_a_table_of_many_files_is_sampled_without_opening_most(spark, tmp_path, monkeypatch):
@@ -137,19 +144,32 @@ def test_salting_changes_no_row(spark, nothing_is_small, how):
     assert_same_rows(joined, rows.join(details, "key", how))
 
 
-def test_joining_hot_keys_apart_changes_no_row(spark, nothing_is_small):
+def test_spreading_the_children_of_hot_keys_changes_no_row(spark, nothing_is_small):
     parents = frame(spark, "key string, parent int", SPARSE)
     children = frame(spark, "key string, child int", CROWDED)
-    joined = joins.join_children(parents, children, "key", salt_by="child", keys_from=children)
+    joined = joins.join_children(parents, children, "key", salt_by="child", keys_from=joins.HotKeys(children, "key"))
     assert_same_rows(joined, parents.join(children, "key", "left"))
 
 
-def test_narrowing_keeps_every_wanted_key_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 2**11)
-    rows, wanted = (spark.range(0, 2_000_000, step).selectExpr("string(id) AS key") for step in (1, 200))
-    kept = joins.narrow_to(rows, wanted, "key")
-    assert wanted.subtract(kept).isEmpty()
-    assert kept.count() - wanted.count() < 0.015 * rows.count()
+@pytest.mark.parametrize("keys_are_small", [True, False])
+def test_narrowing_keeps_exactly_the_wanted_keys(spark, monkeypatch, capsys, keys_are_small):
+    rows = spark.range(20_000).selectExpr("CASE id WHEN 1 THEN NULL WHEN 2 THEN '' ELSE string(id) END AS key")
+    wanted = frame(spark, "key string", [("7",), ("7",), ("unknown",), ("",)])
+    monkeypatch.setattr(joins, "is_small", lambda table: keys_are_small and table is not rows)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = joins.narrow_to(rows, wanted, "key")
+        kept.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == keys_are_small
+        assert_same_rows(kept, [("7",), ("",), (None,)])
+
+
+def test_a_scope_removes_what_its_threads_have_stored(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        (inside,) = run_together(spark, [lambda: materialize(spark.range(1))])
+        file = Path(urlparse(inside.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists() and outside.count() == 1
 
 
 def test_a_large_table_is_not_marked_for_broadcast(spark):

@@ -4,8 +4,15 @@ import re
 
 import pytest
 
+from stallbook.layers import silver
+from stallbook.layers.marketplace import Marketplace
+from stallbook.operators import joins, sizes
 from stallbook.plans import all_jobs
-from tests.support.settings import changed_settings
+from stallbook.sources.scratch import materialize
+from stallbook.streaming import revenue
+from tests.support import shops
+from tests.support.rows import frame, write_export
+from tests.support.settings import changed_settings, treated_as_large
 
 
 @pytest.fixture
@@ -53,3 +60,43 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(plan):
 @pytest.mark.parametrize("job", ["bronze_items_typed", "bronze_reviews_parsed", "check_order_times"])
 def test_parsing_needs_neither_python_nor_a_shuffle(plan, job):
     assert not re.search("Exchange|Python", plan(job))
+
+
+def test_a_hot_order_costs_one_sample_per_source_and_no_second_scan(spark, tmp_path, monkeypatch, capsys):
+    sampled = []
+    monkeypatch.setattr(joins, "some_files", lambda table: sampled.append(table) or table)
+    market = Marketplace(spark, write_export(tmp_path, shops.lopsided({"raw_order_items": ["order_id"]}, 600)))
+    with treated_as_large(spark, hot_key_rows=200):
+        silver.enrich(market.bronze).explain()
+    explained = capsys.readouterr().out
+    assert sampled == [market.orders, market.items]
+    assert "salt" in explained and explained.count("FileScan") == 7
+
+
+@pytest.fixture
+def only_batches_are_small(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "SMALL_TABLE_BYTES", 10_000)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def is_narrowed_while_scanned(explained: str, column: str) -> bool:
+    """Whether the first thing to join or shuffle the table with this `column` is a semi join with broadcast keys."""
+    above_scan = explained[: re.search(rf"FileScan parquet \[[^]]*{column}", explained).start()]
+    return bool(re.match("BroadcastHashJoin .*LeftSemi", re.findall(r"\w*(?:Join|Exchange) .*", above_scan)[-1]))
+
+
+def test_the_items_of_some_sellers_are_picked_before_any_join(spark, sample_shop, only_batches_are_small, capsys):
+    sellers = materialize(frame(spark, "seller_id string", [("some seller",)]))
+    Marketplace(spark, sample_shop).sales_of(sellers, *silver.SELLER_PLACE).explain()
+    assert is_narrowed_while_scanned(capsys.readouterr().out, "price")
+
+
+def test_a_small_batch_of_items_shuffles_no_whole_table(spark, tmp_path, only_batches_are_small, monkeypatch, capsys):
+    monkeypatch.setattr(revenue, "add_to_totals", lambda tables, name, increments, measures: increments.explain())
+    shop = shops.lopsided({}, 3_000)
+    shop["raw_order_items"] = shop["raw_order_items"][:5]
+    all_jobs()["stream_daily_revenue"](spark, write_export(tmp_path, shop))
+    explained = capsys.readouterr().out
+    assert is_narrowed_while_scanned(explained, "order_status")
+    assert is_narrowed_while_scanned(explained, r"product_id#\d+,product_category_name")
