@@ -1,8 +1,8 @@
 """How long a delivery will take and how likely it is to be late, judged at the time of purchase.
 
 One model gives both. A ridge regression predicts the logarithm of the delivery time from route, season, parcel and
-promise, and each seller's own record is added to that. The errors on the learning orders then tell how far from
-the prediction a delivery may land.
+promise, and the record of the order's slowest seller is added to that. The errors on the learning orders then tell how
+far from the prediction a delivery may land.
 """
 
 from dataclasses import dataclass
@@ -12,15 +12,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.money import sum_cents, to_amount
 from stallbook.functions.times import SECONDS_PER_DAY, days_between, seconds_between
 from stallbook.layers.silver import is_delivered, is_late, with_times
 from stallbook.models.ridge import fit_ridge
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import HotKeys, join_children, lookup
 from stallbook.operators.rows import constant
 from stallbook.sources.scratch import materialize
 
+ORDER = ("order_id", "bought", "promised", "arrived", "customer_state", "customer_zip_code_prefix")
 TRAITS = ("seller_state", "customer_state", "month")
-NUMBERS = ("log_promise", "within_state", "distance", "log_weight", "log_freight")
+NUMBERS = ("log_promise", "within_state", "distance", "log_weight", "log_freight", "log_sellers")
 
 # Effects are pulled towards 0 as if this many further orders had shown none.
 TRAIT_PRIOR_ORDERS, SELLER_PRIOR_ORDERS = 3, 8
@@ -31,15 +33,21 @@ ERROR_STEP, ERROR_STEPS = 0.005, 600
 def purchase_facts(
     orders: DataFrame, order_items: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """One row per delivered order with a known duration: its times, its destination and its first item."""
+    """One row per delivered order with a known duration and seller in it: times, both places, weight and freight."""
     timed = with_times(orders.where(is_delivered()), "bought", "promised", "arrived")
     located = customers.dropna(subset="customer_state")
     places = _first_per(located, "customer_id", "customer_state", "customer_zip_code_prefix")
-    parcels = _first_per(order_items, "order_id", "order_item_id", "seller_id", "product_id", "freight_value")
-    for key, details in (("product_id", products.select("product_id", "product_weight_g")), ("seller_id", sellers)):
-        parcels = lookup(parcels, details, key, salt_by="order_id", keys_from=order_items)
-    placed = lookup(timed, places, "customer_id", salt_by="order_id")
-    return placed.dropna(subset=["bought", "arrived"]).join(parcels, "order_id", "left")
+    placed = lookup(timed, places, "customer_id", salt_by="order_id").dropna(subset=["bought", "arrived"])
+
+    hot = HotKeys(order_items, "order_id", "product_id", "seller_id")
+    weights = products.select("product_id", F.col("product_weight_g").cast("double").alias("weight"))
+    parcels = (
+        lookup(order_items, weights, "product_id", salt_by="order_id", keys_from=hot)
+        .groupBy("order_id", "seller_id")
+        .agg(F.sum("weight").alias("weight"), sum_cents("freight_value").alias("freight"))
+    )
+    sent = lookup(parcels, sellers.drop("seller_city"), "seller_id", salt_by="order_id", keys_from=hot)
+    return join_children(placed.select(*ORDER), sent, "order_id", salt_by="seller_id", keys_from=hot)
 
 
 def estimate_days(facts: DataFrame, cutoff: date) -> DataFrame:
@@ -66,19 +74,12 @@ class _Model:
 
     @classmethod
     def learn(cls, facts: DataFrame, cutoff: date) -> "_Model":
+        facts = materialize(facts)
         features, learns = materialize(_features(facts, cutoff)), F.col("learns")
         prediction = fit_ridge(features.where(learns), "log_days", TRAITS, NUMBERS, TRAIT_PRIOR_ORDERS)
         scored = features.withColumn("prediction", prediction)
-
-        error = F.col("log_days") - F.col("prediction")
-        records = materialize(
-            scored.where(learns).groupBy("seller_id").agg(F.sum(error).alias("errors"), F.count("*").alias("orders"))
-        )
-        # A learning order is judged by its seller's other orders, or its error would look smaller than it is.
-        others = F.col("errors") - F.when(learns, error).otherwise(0)
-        seller_effect = others / (F.col("orders") - learns.cast("int") + SELLER_PRIOR_ORDERS)
-        orders = scored.join(records, "seller_id", "left").withColumn(
-            "expected", F.col("prediction") + F.coalesce(seller_effect, F.lit(0))
+        orders = scored.join(materialize(_slowest_sellers(facts, scored)), "order_id", "left").withColumn(
+            "expected", F.col("prediction") + F.coalesce("seller_effect", F.lit(0))
         )
 
         errors = np.zeros(2 * ERROR_STEPS + 1)
@@ -105,9 +106,17 @@ def _features(facts: DataFrame, cutoff: date) -> DataFrame:
     start = F.lit(cutoff).cast("timestamp_ntz")
     learns = F.col("bought") < start
     to_zip, from_zip = (F.col(f"{side}_zip_code_prefix").try_cast("int") for side in ("customer", "seller"))
-    return facts.where(~learns | (F.col("arrived") < start)).select(
+    distance = F.sqrt(F.abs(to_zip.cast("long") - from_zip))
+    # An order is complete when its farthest parcel has come.
+    orders = facts.groupBy(*ORDER).agg(
+        F.max(distance).alias("distance"),
+        F.max_by("seller_state", F.struct(distance, "seller_state")).alias("seller_state"),
+        F.log(F.sum("weight")).alias("log_weight"),
+        F.log(to_amount(F.sum("freight"))).alias("log_freight"),
+        F.log(F.count("seller_id")).alias("log_sellers"),
+    )
+    return orders.where(~learns | (F.col("arrived") < start)).select(
         "order_id",
-        "seller_id",
         learns.alias("learns"),
         days_between("bought", "arrived").alias("days_to_deliver"),
         is_late().alias("is_late"),
@@ -117,12 +126,26 @@ def _features(facts: DataFrame, cutoff: date) -> DataFrame:
         F.month("bought").cast("string").alias("month"),
         _log_days_until("promised").alias("log_promise"),
         (F.col("seller_state") == F.col("customer_state")).cast("double").alias("within_state"),
-        F.sqrt(F.abs(to_zip.cast("long") - from_zip)).alias("distance"),
-        F.log("product_weight_g").alias("log_weight"),
-        F.log("freight_value").alias("log_freight"),
+        "distance",
+        "log_weight",
+        "log_freight",
+        "log_sellers",
     )
 
 
+def _slowest_sellers(facts: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each order's `seller_effect`: the worst among its sellers' mean errors on the learning orders."""
+    error = F.when(F.col("learns"), F.col("log_days") - F.col("prediction"))
+    sellers = facts.select("order_id", "seller_id").dropna()
+    parts = lookup(sellers, scored.select("order_id", error.alias("error")), "order_id", "inner", salt_by="seller_id")
+    records = materialize(parts.groupBy("seller_id").agg(F.sum("error").alias("sum"), F.count("error").alias("count")))
+    # A learning order is judged by its sellers' other orders, or its error would look smaller than it is.
+    others = F.coalesce("sum", F.lit(0)) - F.coalesce("error", F.lit(0))
+    effect = others / (F.col("count") - F.isnotnull("error").cast("int") + SELLER_PRIOR_ORDERS)
+    judged = lookup(parts, records, "seller_id", "inner", salt_by="order_id", keys_from=sellers)
+    return judged.groupBy("order_id").agg(F.max(effect).alias("seller_effect"))
+
+
 def _first_per(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min(F.struct(*columns)).alias("first")).select(key, "first.*")
 

@@ -2,49 +2,42 @@
 
 The normal equations need only sums of products for each combination of traits. One hash aggregation gives those, so
 no feature vector is built for any row, neither to learn nor to predict.
+
+A trait may have any number of values. Each is hashed to two of a fixed number of slots, and its effect is the sum of
+theirs. That bounds the equations, and two values share an effect only if they share both slots.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
+from itertools import combinations_with_replacement
 from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.rows import constant, first_rows_per_group
-from stallbook.session import run_together
+from stallbook.operators.rows import constant
 
-# A trait's most frequent values each get an effect of their own. Rarer and missing ones share one.
-MAX_LEVELS = 48
+SLOTS, SLOTS_PER_VALUE = 2_048, 2
 
 
 def fit_ridge(rows: DataFrame, label: str, traits: Sequence[str], numbers: Sequence[str], prior_rows: float) -> Column:
     """Learn `label` from the text columns `traits` and the number columns `numbers`, and return its prediction.
 
     Every effect is pulled towards 0 as if `prior_rows` further rows had shown none. Without rows the prediction is 0.
-    `rows` is read three times, so it should be a stored table.
+    `rows` is read twice, so it should be a stored table.
     """
-    steps = [partial(_levels, rows, traits), partial(_standardised, rows, numbers)]
-    levels, scaled = run_together(rows.sparkSession, steps)
-    moments = _moments(rows, levels, [F.lit(1.0), *scaled, F.col(label)])
-
-    constant_term = len(traits) * (MAX_LEVELS + 1)
-    penalty = np.full(len(moments) - 1, float(prior_rows))
-    penalty[constant_term] = 1e-9
-    weights = np.linalg.solve(moments[:-1, :-1] + np.diag(penalty), moments[:-1, -1])
-
-    effects, (intercept, *slopes) = weights[:constant_term].reshape(len(traits), -1), weights[constant_term:].tolist()
-    terms = [F.get(constant(effect, "array<double>"), level) for effect, level in zip(effects.tolist(), levels)]
-    return reduce(add, terms + [number * slope for number, slope in zip(scaled, slopes)], F.lit(intercept))
+    hashes = [F.xxhash64(F.lit(f"{name} {draw}"), name) for name in traits for draw in range(SLOTS_PER_VALUE)]
+    slots, scaled = [F.pmod(hashed, F.lit(SLOTS)).cast("int") for hashed in hashes], _standardised(rows, numbers)
+    moments = _moments(rows, slots, [F.lit(1.0), *scaled, F.col(label)])
 
+    penalty = np.array([prior_rows * SLOTS_PER_VALUE] * SLOTS + [1e-9] + [prior_rows] * len(numbers))
+    weights, used = np.zeros(len(penalty)), np.flatnonzero(moments.diagonal()[:-1])
+    weights[used] = np.linalg.solve(moments[np.ix_(used, used)] + np.diag(penalty[used]), moments[used, -1])
 
-def _levels(rows: DataFrame, traits: Sequence[str]) -> list[Column]:
-    """For each trait, the number of a row's value from 1 to `MAX_LEVELS`, or 0 for any other."""
-    counts = rows.unpivot([], list(traits), "trait", "value").dropna().groupBy("trait", "value").count()
-    frequent = sorted(first_rows_per_group(counts, ["trait"], [F.desc("count"), "value"], MAX_LEVELS, "no").collect())
-    known = {name: constant([row.value for row in frequent if row.trait == name], "array<string>") for name in traits}
-    return [F.coalesce(F.array_position(known[name], F.col(name)), F.lit(0)).cast("int") for name in traits]
+    effects, (intercept, *slopes) = constant(weights[:SLOTS].tolist(), "array<double>"), weights[SLOTS:].tolist()
+    terms = [F.get(effects, slot) for slot in slots] + [number * slope for number, slope in zip(scaled, slopes)]
+    return reduce(add, terms, F.lit(intercept))
 
 
 def _standardised(rows: DataFrame, numbers: Sequence[str]) -> list[Column]:
@@ -58,22 +51,20 @@ def _standardised(rows: DataFrame, numbers: Sequence[str]) -> list[Column]:
     ]
 
 
-def _moments(rows: DataFrame, levels: list[Column], values: list[Column]) -> np.ndarray:
-    """The sums of products of all columns of the design: one indicator per level, then `values`, which start with 1."""
-    keys, names = [f"level_{no}" for no in range(len(levels))], [f"value_{no}" for no in range(len(values))]
-    left, right = np.triu_indices(len(values))
-    products = [F.expr(f"sum({names[one]} * {names[other]})") for one, other in zip(left, right)]
-    summed = rows.select(*levels, *values).toDF(*keys, *names).groupBy(*keys).agg(*products)
-    # One row per combination of levels, however many rows there are.
-    cells = np.array(sorted(summed.collect())).reshape(-1, len(keys) + len(products))
-
-    sums = np.zeros((len(cells), len(values), len(values)))
-    sums[:, left, right] = sums[:, right, left] = cells[:, len(keys) :]
-    # Within a cell, the indicators of its levels equal the constant 1, and all others are 0.
-    source = np.array([0] * len(keys) + list(range(len(values))))
-    size = len(keys) * (MAX_LEVELS + 1) + len(values)
-    indicators = cells[:, : len(keys)].astype(int) + np.arange(len(keys)) * (MAX_LEVELS + 1)
-    target = np.hstack([indicators, np.tile(np.arange(size - len(values), size), (len(cells), 1))])
-    moments = np.zeros((size, size))
-    np.add.at(moments, (target[:, :, None], target[:, None, :]), sums[:, source[:, None], source])
-    return moments
+def _moments(rows: DataFrame, slots: list[Column], values: list[Column]) -> np.ndarray:
+    """The sums of products of all columns of the design: one per slot, then `values`, which start with 1."""
+    keys, names = [f"slot_{no}" for no in range(len(slots))], [f"value_{no}" for no in range(len(values))]
+    products = [F.expr(f"sum({a} * {b}) AS {a}_{b}") for a, b in combinations_with_replacement(names, 2)]
+    cells = rows.select(*slots, *values).toDF(*keys, *names).groupBy(*keys).agg(*products)
+
+    # Within a cell, the columns of its slots equal the constant 1, and all others are 0.
+    terms = [(key, names[0]) for key in keys] + [(SLOTS + no, name) for no, name in enumerate(names)]
+    # These give one half of the symmetric matrix, so a term's product with itself is halved.
+    entries = ", ".join(
+        f"struct({i} AS i, {j} AS j, {a}_{b} / {1 + (i == j)} AS product)"
+        for (i, a), (j, b) in combinations_with_replacement(terms, 2)
+    )
+    summed = cells.selectExpr(f"inline(array({entries}))").groupBy("i", "j").sum("product").toArrow()
+    half = np.zeros((SLOTS + len(values),) * 2)
+    half[summed[0].to_numpy(), summed[1].to_numpy()] = summed[2].to_numpy()
+    return half + half.T

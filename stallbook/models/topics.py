@@ -4,26 +4,35 @@ A theme is a set of words that occur together. Comments are too short for per-do
 the themes come from factorising the words' covariance matrix, which takes one pass over the comments. See Yan, Guo,
 Liu, Cheng and Wang, "Learning topics in short texts by non-negative matrix factorization on term correlation
 matrix" (SDM 2013).
+
+The words are hashed into a fixed number of slots for that, so the matrix doesn't grow with the vocabulary. Its factors
+only sort the complaints a first time. Each word's own weights are then counted in Spark, and decide.
 """
 
+from itertools import groupby
+
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import ACCENTED, UNACCENTED, or_blank, plain_words
 from stallbook.functions.times import month_of, parse_time
 from stallbook.operators.joins import lookup, narrow_to
+from stallbook.operators.rows import constant, first_rows_per_group, literal_rows
 from stallbook.reports.grains import has_low_score, has_valid_score
 from stallbook.sources.schemas import CATEGORY
 from stallbook.sources.scratch import materialize
 
 MESSAGE = "review_comment_message"
 
-# Themes are made of the most frequent words that occur in at least this many complaints, and that are this many
-# times as common there as in other comments.
-MAX_WORDS, MIN_COMPLAINTS, MIN_LIFT = 400, 3, 1.5
+# Themes are made of all words that occur in at least this many complaints, and that are this many times as common
+# there as in other comments.
+MIN_COMPLAINTS, MIN_LIFT = 3, 1.5
+SLOTS = 2_048
+# A correlation counts if it is this many standard errors above 0.
+MIN_SIGNIFICANCE = 2.5
 # A theme is named by its heaviest words, down to this share of the first one's weight.
 MAX_THEME_WORDS, MIN_WEIGHT_SHARE = 8, 0.3
 FACTORISING_STEPS = 300
@@ -34,17 +43,24 @@ def complaint_topics(
 ) -> DataFrame:
     """Complaints per theme, purchase month and category, with the theme's share of that month and category.
 
-    A complaint is a comment with a score of 1 or 2. It goes to the theme with which it shares most words, or to
-    topic 0 if there is none, and counts once for each category in its order.
+    A complaint is a comment with a score of 1 or 2. It goes to the theme in which its words weigh most, or to
+    topic 0 if none has a weight, and counts once for each category in its order.
     """
     comments = materialize(
         order_reviews.where(has_valid_score() & F.col(MESSAGE).isNotNull())
         .select("review_id", "order_id", has_low_score().alias("is_complaint"), MESSAGE)
         .distinct()
         .select("order_id", "is_complaint", F.array_distinct(plain_words(MESSAGE)).alias("words"))
+        .withColumn("comment_no", F.monotonically_increasing_id())
     )
-    themes = find_themes(comments, topics)
-    complaints = comments.where("is_complaint").groupBy("order_id", _closest(themes).alias("topic")).count()
+    weights = word_weights(comments, topics)
+    complaints = (
+        comments.where("is_complaint")
+        .join(_closest_themes(comments.where("is_complaint"), weights), "comment_no", "left")
+        .groupBy("order_id", F.coalesce("topic", F.lit(0)).alias("topic"))
+        .count()
+    )
+    names = theme_names(weights)
     months = orders.select("order_id", month_of(parse_time("order_purchase_timestamp")).alias("year_month"))
     items = narrow_to(order_items, comments.where("is_complaint"), "order_id")
     categories = (
@@ -61,7 +77,7 @@ def complaint_topics(
     )
     return counted.select(
         "topic",
-        F.get(F.lit(["", *map(", ".join, themes)]), "topic").alias("top_terms"),
+        F.get(F.lit([", ".join(names.get(topic, [])) for topic in range(topics + 1)]), "topic").alias("top_terms"),
         "year_month",
         CATEGORY,
         "comments",
@@ -69,41 +85,87 @@ def complaint_topics(
     )
 
 
-def find_themes(comments: DataFrame, topics: int, seed: int = 0) -> list[list[str]]:
-    """At most `topics` themes, strongest first, from rows of distinct `words` marked by `is_complaint`."""
-    shares = _complaint_words(comments)
-    if not shares:
-        return []
-    words, share = np.array(list(shares)), np.array(list(shares.values()))
-    encoder = CountVectorizerModel.from_vocabulary(list(shares), inputCol="words", outputCol="flags")
-    correlation = Correlation.corr(encoder.transform(comments.where("is_complaint")), "flags").first()[0].toArray()
-    spread = np.sqrt(share * (1 - share))
-    weights = _factorise(np.nan_to_num(correlation).clip(0) * np.outer(spread, spread), topics, seed)
+def word_weights(comments: DataFrame, topics: int, seed: int = 0) -> DataFrame:
+    """`word`, `topic` and `weight`, from rows of `comment_no`, `is_complaint` and distinct `words`.
+
+    Topics count from 1, strongest first. A weight tells how much more often the topic's complaints use the word than
+    the others do.
+    """
+    vocabulary, uses = materialize(_complaint_words(comments)), _uses(comments.where("is_complaint"))
+    slot = F.when(F.col("is_typical"), F.pmod(F.xxhash64("word"), F.lit(SLOTS)).cast("string"))
+    complaints = materialize(
+        lookup(uses, vocabulary.withColumn("is_typical", F.lit(True)), "word", salt_by="comment_no")
+        .groupBy("comment_no")
+        .agg(F.collect_list(F.expr("if(is_typical, word, NULL)")).alias("words"), F.collect_set(slot).alias("slots"))
+    )
+    slots = sorted(name for (name,) in complaints.select(F.explode("slots")).distinct().collect())
+    if not slots:
+        return literal_rows(comments.sparkSession, [], "word string, topic int, weight double")
+
+    factors = constant(dict(zip(slots, _slot_factors(complaints, slots, topics, seed))), "map<string, array<double>>")
+    scores = F.aggregate("slots", F.lit([0.0] * topics), lambda sums, name: F.zip_with(sums, factors[name], F.try_add))
+    topic = F.array_position("scores", F.nullif(F.array_max("scores"), F.lit(0.0))).cast("int")
+    return materialize(_contrasts(complaints.withColumn("scores", scores).select(topic.alias("topic"), "words")))
+
 
-    themes = []
-    for topic in np.argsort(-(weights**2).sum(axis=0)):
-        own = np.where(weights.argmax(axis=1) == topic, weights[:, topic], 0)
-        heaviest = np.argsort(-own.round(9), kind="stable")[:MAX_THEME_WORDS]
-        themes.append(words[heaviest[own[heaviest] > MIN_WEIGHT_SHARE * own.max()]].tolist())
-    return [theme for theme in themes if theme]
+def theme_names(weights: DataFrame) -> dict[int, list[str]]:
+    """The heaviest words of each topic."""
+    order = [F.round("weight", 9).desc(), "word"]
+    heaviest = first_rows_per_group(weights, ["topic"], order, MAX_THEME_WORDS, "place").orderBy("topic", "place")
+    names = {}
+    for topic, rows in groupby(heaviest.collect(), key=lambda row: row.topic):
+        first, *others = rows
+        names[topic] = [first.word] + [row.word for row in others if row.weight > MIN_WEIGHT_SHARE * first.weight]
+    return names
 
 
-def _complaint_words(comments: DataFrame) -> dict[str, float]:
-    """The words that are typical of complaints, each with the share of complaints that use it."""
+def _uses(comments: DataFrame) -> DataFrame:
+    return comments.select("comment_no", F.explode("words").alias("word"))
+
+
+def _complaint_words(comments: DataFrame) -> DataFrame:
+    """Each `word` that is typical of complaints."""
     counts = [F.count_if("is_complaint").alias("complaints"), F.count_if(~F.col("is_complaint")).alias("others")]
     complaints, others = comments.agg(*counts).first()
     plain = str.maketrans(ACCENTED, UNACCENTED)
-    fillers = {word.translate(plain) for word in StopWordsRemover.loadDefaultStopWords("portuguese")}
-    typical = (
+    fillers = [word.translate(plain) for word in StopWordsRemover.loadDefaultStopWords("portuguese")]
+    return (
         comments.select("is_complaint", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(*counts)
-        .where(F.col("complaints") >= MIN_COMPLAINTS)
+        .where((F.col("complaints") >= MIN_COMPLAINTS) & ~F.col("word").rlike(f"^(?:{'|'.join(fillers)})$"))
         .where(F.col("complaints") * float(others) >= F.col("others") * (MIN_LIFT * complaints))
-        .orderBy(F.desc("complaints"), "word")
+        .select("word")
     )
-    found = [row for row in typical.head(MAX_WORDS + len(fillers)) if row.word not in fillers]
-    return {row.word: row.complaints / complaints for row in found[:MAX_WORDS]}
+
+
+def _slot_factors(complaints: DataFrame, slots: list[str], topics: int, seed: int) -> list[list[float]]:
+    """The weights of each slot in the topics, each of which is scaled to length 1."""
+    flags = CountVectorizerModel.from_vocabulary(slots, inputCol="slots", outputCol="flags").transform(complaints)
+    count, spread = flags.select(Summarizer.metrics("count", "std").summary(F.col("flags"))).first()[0]
+    correlation = np.nan_to_num(Correlation.corr(flags, "flags").first()[0].toArray())
+    correlation[correlation < MIN_SIGNIFICANCE / np.sqrt(count)] = 0
+    # With its full variance on the diagonal, a frequent word that goes with no other would become a theme.
+    np.fill_diagonal(correlation, 0)
+    np.fill_diagonal(correlation, correlation.max(axis=1))
+
+    factors = _factorise(correlation**2 * np.outer(spread.toArray(), spread.toArray()), topics, seed)
+    factors[factors < factors.max(axis=1, keepdims=True)] = 0
+    lengths = np.linalg.norm(factors, axis=0)
+    return (factors / lengths.clip(1e-15))[:, np.argsort(-lengths)].round(9).tolist()
+
+
+def _contrasts(sorted_complaints: DataFrame) -> DataFrame:
+    """The share of a topic's complaints that use a word, less that of all others, scaled to length 1 per topic."""
+    sizes = dict(sorted_complaints.fillna(0).groupBy("topic").count().collect())
+    size = F.get(constant([sizes.get(topic, 0) for topic in range(max(sizes) + 1)], "array<long>"), "topic")
+    uses = sorted_complaints.select("topic", F.explode("words").alias("word")).groupBy("word", "topic").count()
+    # A word has one row per topic.
+    elsewhere = F.sum("count").over(Window.partitionBy("word")) - F.col("count")
+    contrast = F.col("count") / size - elsewhere / F.greatest(sum(sizes.values()) - size, F.lit(1))
+    positive = materialize(uses.select("word", "topic", contrast.alias("weight")).where("weight > 0"))
+    lengths = positive.groupBy("topic").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return positive.join(F.broadcast(lengths), "topic").selectExpr("word", "topic", "weight / length AS weight")
 
 
 def _factorise(covariance: np.ndarray, topics: int, seed: int) -> np.ndarray:
@@ -114,7 +176,8 @@ def _factorise(covariance: np.ndarray, topics: int, seed: int) -> np.ndarray:
     return weights
 
 
-def _closest(themes: list[list[str]]) -> Column:
-    """The number, from 1, of the first theme among those that share most of a comment's words; 0 for none."""
-    shared = F.array(F.lit(0), *[F.size(F.array_intersect("words", F.lit(theme))) for theme in themes])
-    return (F.array_position(shared, F.array_max(shared)) - 1).cast("int")
+def _closest_themes(complaints: DataFrame, weights: DataFrame) -> DataFrame:
+    """`comment_no` and `topic` of the complaints with a weighted word. A tie goes to the stronger topic."""
+    weighted = lookup(_uses(complaints), weights, "word", "inner", salt_by="comment_no")
+    scores = weighted.groupBy("comment_no", "topic").agg(F.round(F.sum("weight"), 9).alias("score"))
+    return scores.groupBy("comment_no").agg(F.min_by("topic", F.struct(-F.col("score"), "topic")).alias("topic"))

@@ -14,7 +14,7 @@ from stallbook.plans.sql import statement
 from stallbook.sources.schemas import CATEGORY
 from tests.support import shops
 from tests.support.compare import assert_same_rows, query
-from tests.support.rows import frame, write_export
+from tests.support.rows import frame, table, write_export
 
 CUTOFF = "2025-01-01"
 
@@ -41,6 +41,26 @@ def test_ridge_agrees_with_a_dense_solution(spark):
     assert np.ravel(predicted) == pytest.approx(design @ weights)
 
 
+def test_each_of_many_values_gets_its_own_effect(spark):
+    means = {f"state{number}": 10.0 * (-1) ** number for number in range(200)}
+    rows = frame(spark, "state string, size double, label double", [(state, 1, means[state]) for state in means] * 50)
+    predicted = rows.select("state", ridge.fit_ridge(rows, "label", ["state"], ["size"], prior_rows=1))
+    assert dict(predicted.collect()) == pytest.approx(means, abs=1)
+
+
+def test_a_slow_second_seller_raises_the_estimate(spark, tmp_path):
+    past = [(f"{seller}{n}", "2024-06-01", day, [seller]) for seller, day in (("a", 3), ("b", 21)) for n in range(40)]
+    cases = [*past, ("alone", "2025-06-01", 3, ["a"]), ("together", "2025-06-01", 3, ["a", "b"])]
+    orders = [(name, "delivered", f"{at} 00:00:00", f"{at[:8]}{day:02} 00:00:00") for name, at, day, _ in cases]
+    items = [(name, number, seller) for name, _, _, sellers in cases for number, seller in enumerate(sellers, 1)]
+    shop = table("raw_orders", "order_id order_status order_purchase_timestamp order_delivered_customer_date", *orders)
+    shop |= table("raw_order_items", "order_id order_item_id seller_id", *items)
+    estimates = deliveries.delivery_days_estimate(spark, write_export(tmp_path, shop))
+    days = dict(estimates.select("order_id", "predicted_days").collect())
+    # The two sellers take 2 and 20 days, and each record is pulled somewhat towards the middle.
+    assert days["alone"] < 4 and days["together"] > (2 + 20) / 2
+
+
 @pytest.mark.parametrize(("shop", "error_ratio"), [("sample_shop", 0.9), ("large_shop", 0.8)])
 def test_estimated_days_beat_the_median(request, spark, shop, error_ratio):
     data_dir = request.getfixturevalue(shop)
@@ -141,13 +161,27 @@ def test_sentiment_ignores_later_scores(spark, odd_shop, tmp_path):
     assert_same_rows(rescored, reviews.review_sentiment(spark, odd_shop))
 
 
+def themes_of(spark, complaints: list[list[str]], count: int) -> list[list[str]]:
+    rows = [(True, [*words, "produto", "de"]) for words in complaints] + [(False, ["produto"])] * 40
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    comments = frame(spark, "comment_no int, is_complaint boolean, words array<string>", numbered)
+    return sorted(map(sorted, topics.theme_names(topics.word_weights(comments, count)).values()))
+
+
 def test_planted_themes_are_found(spark):
     # The complaints are made up for the test.
     planted = [{"atraso", "prazo", "rastreio"}, {"quebrado", "trincado", "defeito"}, {"estorno", "cobraram", "cartao"}]
     random = Random(0)
-    complaints = [(True, [*random.sample(sorted(theme), 2), "produto", "de"]) for theme in planted * 40]
-    comments = frame(spark, "is_complaint boolean, words array<string>", complaints + [(False, ["produto"])] * 40)
-    assert sorted(map(sorted, topics.find_themes(comments, topics=3))) == sorted(map(sorted, planted))
+    complaints = [random.sample(sorted(theme), 2) for theme in planted * 40]
+    assert themes_of(spark, complaints, 3) == sorted(map(sorted, planted))
+
+
+def test_a_theme_of_words_rarer_than_500_others_is_found(spark):
+    # The complaints are made up for the test.
+    random, common, rare = Random(0), [f"palavra{number}" for number in range(500)], ["bolor", "cheiro", "mofo"]
+    complaints = [random.sample(common, 5) for _ in range(6_000)] + [rare] * 25
+    assert min(Counter(word for words in complaints for word in words)[word] for word in common) > 25
+    assert rare in themes_of(spark, complaints, 8)
 
 
 def test_most_complaints_get_a_theme_and_none_is_lost(spark, sample_shop):
@@ -165,7 +199,7 @@ def test_most_complaints_get_a_theme_and_none_is_lost(spark, sample_shop):
     )
     totals = tracked.groupby(["year_month", CATEGORY], as_index=False)[["comments", "share"]].sum()
     assert_same_rows(totals.itertuples(index=False), expected.rows)
-    assert tracked.comments[tracked.topic > 0].sum() >= 0.7 * tracked.comments.sum()
+    assert tracked.comments[tracked.topic > 0].sum() >= 0.85 * tracked.comments.sum()
 
 
 @pytest.mark.parametrize("shop", ["sample_shop", "large_shop"])
