@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions import column_named
 from stallbook.layers import bronze
 from stallbook.operators.rows import row_counts
 from stallbook.session import run_together
@@ -31,21 +32,20 @@ def bulk_load(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFra
     if missing := set(SOURCES) - {source for source, _ in paths}:
         raise FileNotFoundError(f"{data_dir} has no .csv file for {', '.join(sorted(missing))}.")
 
-    contents = {
-        f"bronze.{source}": read_dump(spark, source, [path for owner, path in paths if owner == source])
-        for source in SOURCES
-    }
-    # Being in the log keeps the stream of arriving files from loading these again. Their rows aren't counted by file.
-    contents[bronze.FILE_LOG] = files.withColumn("accepted", F.lit(True))
+    dumps = {name: read_dump(spark, name, [path for owner, path in paths if owner == name]) for name in SOURCES}
     with Warehouse(spark, warehouse_dir).change() as tables:
         bronze.clear(tables)
-        writes = [partial(tables.add, name, rows.to(tables.schema(name))) for name, rows in contents.items()]
-        run_together(spark, writes)
+        for source, rows in dumps.items():
+            tables.create(f"bronze.{source}", rows.schema)
+        # Being in the log keeps the stream of arriving files from loading these again. Rows aren't counted by file.
+        tables.add(bronze.FILE_LOG, files.withColumn("accepted", F.lit(True)).to(tables.schema(bronze.FILE_LOG)))
+        run_together(spark, [partial(bronze.add_rows, tables, source, rows) for source, rows in dumps.items()])
     return row_counts({source: tables.read(f"bronze.{source}") for source in SOURCES}, "source_table")
 
 
 def read_dump(spark: SparkSession, source: str, paths: list[str]) -> DataFrame:
-    """The declared columns of `source`, picked by name from files that all have the same header."""
+    """The declared columns of `source`, then all others as text, from files that all have the same header."""
     text = spark.read.options(**_STRICT, **QUOTING, multiLine=source in SOURCES_WITH_LINE_BREAKS).csv(paths)
-    cleaned = text.select(*[unless_missing(F.col(name)).alias(name) for name in SOURCES[source].names])
-    return cleaned.select(*typed_columns(source))
+    cleaned = text.select(*[unless_missing(column_named(name)).alias(name.lower()) for name in text.columns])
+    further = [column_named(name) for name in cleaned.columns if name not in SOURCES[source].names]
+    return cleaned.select(*typed_columns(source), *further)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.layers import bronze, refresh
+from stallbook.layers import bronze, evolving, refresh
 from stallbook.layers.marketplace import Marketplace
 from stallbook.sources.csv_records import split_records
 from stallbook.sources.landing import read_files
@@ -35,6 +35,17 @@ def bronze_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return bronze.load_report(tables)
 
 
+def bronze_evolving_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Replace the Bronze tables from CSV files whose columns have grown or moved, and describe the stored columns.
+
+    Unlike `bronze_load`, it reads each file by its own header and keeps undeclared columns, so a sender can add one
+    before anybody here has declared it. A file that lacks a declared column is still refused.
+    """
+    with Warehouse.open(spark, warehouse_dir).change() as tables:
+        evolving.load(tables, read_files(spark, data_dir))
+    return evolving.describe_columns(tables)
+
+
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and records that a load would set aside, with reason and text, to hand back to the sender.
 

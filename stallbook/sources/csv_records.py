@@ -57,15 +57,34 @@ def split_records(files: DataFrame, sources: Sequence[str] = tuple(SOURCES)) ->
             F.posexplode(pieces.otherwise(F.array("content"))).alias("record_no", "record"),
         )
     )
-    verdict = (
-        F.when(~F.col("accepted"), WRONG_HEADER)
-        .when(F.col("record_no") == 0, HEADER)
-        .when(_field_count(F.col("record")) > _width(sources), TOO_MANY_FIELDS)
-        .otherwise(LOADED)
-    )
+    verdict = _verdict(too_long=_field_count(F.col("record")) > _width(sources))
     return records.select("file_id", "source_table", "record_no", "record", verdict.alias("verdict"))
 
 
+def split_by_own_header(files: DataFrame) -> DataFrame:
+    """Like `split_records`, but each file's header tells its columns, and `fields` maps their names to a record's text.
+
+    Names are put in lower case. A header must have all declared columns, in any order, and no empty or repeated name.
+    """
+    names = F.col("names")
+    declared = by_source({source: F.lit(schema.names) for source, schema in SOURCES.items()})
+    is_complete = F.size(F.array_except(declared, names)) == 0
+    are_proper = F.size(F.array_except(names, F.lit([""]))) == F.size(names)
+    pieces = F.when(F.col("accepted"), F.regexp_extract_all("content", F.lit(_RECORD), 0)).otherwise(F.array("content"))
+    records = (
+        spread_if_few_splits(files, "file_id")
+        .where(F.col("source_table").isin(*SOURCES))
+        .withColumn("names", _field_texts(F.lower(F.regexp_extract("content", rf"\A(?:{_RECORD})", 0))))
+        .withColumn("accepted", is_complete & are_proper)
+        .select("file_id", "source_table", "names", "accepted", F.posexplode(pieces).alias("record_no", "record"))
+        .withColumn("texts", F.when(F.col("accepted"), _field_texts(F.col("record"))))
+    )
+    too_long = F.size("texts") > F.size(names)
+    fields = F.map_from_arrays(names, F.zip_with(names, "texts", lambda _, text: unless_missing(text)))
+    columns = {"verdict": _verdict(too_long), "fields": F.when(F.col("accepted") & ~too_long, fields)}
+    return records.withColumns(columns).drop("names", "accepted", "texts")
+
+
 def text_rows(records: DataFrame, source: str) -> DataFrame:
     """The loaded records of one source: file_id and its columns as text, null where missing."""
     names = SOURCES[source].names
@@ -96,9 +115,9 @@ def unless_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
-def typed(field: StructField) -> Column:
-    """A text column in its declared type. Text that isn't a number of that type becomes null, never repaired."""
-    text = F.col(field.name)
+def typed(field: StructField, text: Column | None = None) -> Column:
+    """A field's column, or else `text`, in its type. What isn't a number of that type becomes null, never repaired."""
+    text = F.col(field.name) if text is None else text
     if field.dataType == TEXT:
         return text
     if field.dataType == WHOLE:
@@ -117,6 +136,25 @@ def by_source(choices: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(F.col("source_table") == source, value) for source, value in choices.items()])
 
 
+def _verdict(too_long: Column) -> Column:
+    return (
+        F.when(~F.col("accepted"), WRONG_HEADER)
+        .when(F.col("record_no") == 0, HEADER)
+        .when(too_long, TOO_MANY_FIELDS)
+        .otherwise(LOADED)
+    )
+
+
+def _field_texts(record: Column) -> Column:
+    """However many fields a record has, without their quotes."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1), unquoted)
+
+
 def _header_pattern(source: str) -> str:
     names = ",".join(f'(?:{name}|"{name}")' for name in SOURCES[source].names)
     return rf"\A(?i){names}(?:\r?\n|\z)"

@@ -21,6 +21,7 @@ from stallbook.sources.warehouse import Warehouse
 from tests.support import shops
 from tests.support.compare import assert_same_rows, query
 from tests.support.rows import csv_text, frame, header, landing_files, write_export
+from tests.support.settings import changed_settings
 
 SELLERS, ITEMS = header("sellers"), header("order_items")
 
@@ -131,7 +132,7 @@ def write_dump(folder: Path) -> None:
         with (folder / f"dump {source}.csv").open("w", newline="", encoding="utf-8-sig") as file:
             writer = csv.DictWriter(file, [*schema.names, "remark"][::-1], restval="N/A")
             writer.writerow({name: name.upper() for name in writer.fieldnames})
-            writer.writerows(shops.small()[f"raw_{source}"])
+            writer.writerows(row | {"remark": "kept"} for row in shops.small()[f"raw_{source}"])
 
 
 def test_a_dump_is_loaded_by_column_name_and_not_streamed_again(spark, small_shop, tmp_path):
@@ -143,7 +144,8 @@ def test_a_dump_is_loaded_by_column_name_and_not_streamed_again(spark, small_sho
     log = streams.stream_bronze_load(spark, str(tmp_path / "dump"), warehouse.root)
     assert [file.accepted for file in log.collect()] == [True] * len(SOURCES)
     for source in SOURCES:
-        assert_same_rows(warehouse.read(f"bronze.{source}"), read_export(spark, small_shop, f"raw_{source}"))
+        expected = [(*row, "kept") for row in read_export(spark, small_shop, f"raw_{source}").collect()]
+        assert_same_rows(warehouse.read(f"bronze.{source}"), expected)
 
 
 def test_a_malformed_dump_loads_nothing(spark, tmp_path):
@@ -164,3 +166,61 @@ def test_the_preview_shows_real_rows(spark, odd_shop):
         stored, shown = shop[f"raw_{source}"], [row for row in preview if row.table_name == f"raw_{source}"]
         assert sorted(row.row_no for row in shown) == list(range(1, min(len(stored), 10) + 1))
         assert counted(json.loads(row.row_json) for row in shown) <= counted(stored)
+
+
+def test_the_preview_opens_few_of_many_files_even_if_the_first_have_no_rows(spark, tmp_path):
+    spark.range(6_000, numPartitions=60).write.parquet(str(tmp_path / "table"))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        late_rows = spark.read.parquet(str(tmp_path / "table")).where("spark_partition_id() >= 2")
+        assert late_rows.rdd.getNumPartitions() == 60
+        spark.sparkContext.setJobGroup("preview", "")
+        shown = bronze.preview({"table": late_rows})
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = spark.sparkContext.statusTracker()
+    assert shown.count() == 10
+    stages = [stage for job in tracker.getJobIdsForGroup("preview") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 8
+
+
+def test_files_with_moved_and_further_columns_keep_them_all(spark, tmp_path):
+    usual = header("category_translation")
+    files = [
+        f"{usual}\ncasa,home\n",
+        'Rank,"Note, v1.0",PRODUCT_CATEGORY_NAME_ENGLISH,product_category_name,share\r\n'
+        '1,"a ""b""\nc",toys,jogos,2\r\n\r\n2,NA,books\r\n3,x,y,z,1,too many',
+        f"{usual},unused",
+        f"{usual},twice,TWICE\na,b,c,d",
+        f"{usual},\na,b,c",
+        "product_category_name,lost\na,b",
+        "",
+    ]
+    data_dir = write_export(tmp_path / "export", landing_files(*[("category_translation", text) for text in files]))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    columns = loading.bronze_evolving_load(spark, data_dir, warehouse.root)
+    assert columns.count() == sum(map(len, SOURCES.values())) + 4
+    assert_same_rows(
+        columns.where("NOT is_declared").drop("source_table", "is_declared"),
+        [
+            ("NOTE, V1.0", "VARCHAR", 3, 1, 1),
+            ("RANK", "NUMBER", 3, 2, 2),
+            ("SHARE", "FLOAT", 3, 1, 1),
+            ("UNUSED", "FLOAT", 3, 0, 0),
+        ],
+    )
+    assert_same_rows(
+        warehouse.read("bronze.category_translation").drop("unused"),
+        [("casa", "home", None, None, None), ("jogos", "toys", 'a "b"\nc', 1, 2.0), (None, "books", None, 2, None)],
+    )
+    assert_same_rows(
+        warehouse.read(bronze.QUARANTINE).select("file_id", "reason"),
+        [(2, "too_many_fields"), *[(file_id, "wrong_header") for file_id in (4, 5, 6, 7)]],
+    )
+
+
+def test_both_loads_store_the_same_for_files_with_the_declared_columns(spark, sample_shop, tmp_path):
+    strict, evolving = (Warehouse(spark, str(tmp_path / name)) for name in ("strict", "evolving"))
+    loading.bronze_load(spark, sample_shop, strict.root)
+    loading.bronze_evolving_load(spark, sample_shop, evolving.root)
+    for name in bronze.SCHEMAS:
+        assert_same_rows(evolving.read(name), strict.read(name))
