@@ -11,7 +11,7 @@ from stallbook.plans import Job, all_jobs
 from stallbook.session import create_session
 from stallbook.sources.csv_records import QUOTING
 
-TOOLS = (bulk_load, upkeep.sql, upkeep.list_tables, upkeep.compact, upkeep.unused_folders)
+TOOLS = (bulk_load, upkeep.sql, upkeep.list_tables, upkeep.publish, upkeep.compact, upkeep.unused_folders)
 
 # Saved CSV files follow the same rules as delivered ones.
 CSV_OPTIONS = {**QUOTING, "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -23,6 +23,7 @@ PARAMETER_HELP = {
     "layers": "rebuild only these layers",
     "cutoff": "learn from what happened before this day",
     "last_known_month": "forecast from the months up to this one",
+    "cuts": "the days, parted by commas, on which a new batch starts",
     "query": "the SQL text",
     "max_folders": "leave parts with up to this many folders as they are",
 }

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.layers import bronze, gold, refresh, silver
+from stallbook.layers import bronze, changes, gold, publishing, refresh, silver
 from stallbook.layers.marketplace import Marketplace
+from stallbook.operators.rows import literal_rows
 from stallbook.reports import revenue
-from stallbook.sources.schemas import CATEGORY
+from stallbook.sources.exports import read_export
+from stallbook.sources.schemas import CATEGORY, SOURCES
+from stallbook.sources.scratch import staged
 from stallbook.sources.warehouse import Warehouse
 
 
@@ -68,6 +71,22 @@ def dashboard_revenue_cube(spark: SparkSession, data_dir: str, warehouse_dir: st
         return tables.replace(revenue.DASHBOARD_CUBE, revenue.revenue_cube(sales))
 
 
+def warehouse_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish Silver and Gold under lasting names, first from the export and then with the change feed applied.
+
+    A dashboard can so open the tables before the feed is worked off, and finds them replaced afterwards. The result
+    tells what each name showed after each of the two refreshes. `publish` does the same for tables that are stored.
+    """
+    warehouse, market, report = Warehouse.open(spark, warehouse_dir), Marketplace(spark, data_dir), []
+    with staged(changes.updated_orders(market.orders, read_export(spark, data_dir, "order_updates"))) as updated:
+        for refresh_no, orders in enumerate((market.orders, updated), start=1):
+            sources = {source: market.bronze(source) for source in SOURCES} | {"orders": orders}
+            with warehouse.change() as tables:
+                publishing.rebuild(tables, sources.get)
+            report += [{"refresh_no": refresh_no, **row} for row in publishing.publish(warehouse)]
+    return literal_rows(spark, report, f"refresh_no int, {publishing.REPORT}")
+
+
 def _replace_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, mart: gold.Mart) -> DataFrame:
     with Warehouse.open(spark, warehouse_dir).change() as tables:
         refresh.replace_mart(tables, data_dir, mart)

@@ -78,3 +78,12 @@ def seller_state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     market = Marketplace(spark, data_dir)
     return sellers.state_scorecard(market.sales("seller_state"), market.reviews)
+
+
+def seller_payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was paid for each delivered order, split to the cent over its sellers.
+
+    Silver repeats an order's payment on each of its items, so it cannot be summed by seller there. These shares can.
+    """
+    market = Marketplace(spark, data_dir)
+    return sellers.payment_allocation(market.orders, market.items, market.payments)

@@ -5,10 +5,12 @@ make sure is there, and in what they return.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stallbook.layers import bronze, changes, gold, silver
+from stallbook.layers import bronze, changes, gold, refresh, silver
 from stallbook.reports import history
 from stallbook.sources.exports import read_export, stream_export
 from stallbook.sources.warehouse import Tables, Warehouse
@@ -69,6 +71,21 @@ def gold_seller_incremental(
     return _merged(spark, data_dir, warehouse_dir, every, [gold.SELLERS.table]).read(gold.SELLERS.table)
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: str = "2025-07-01,2025-07-06"
+) -> DataFrame:
+    """Carry the feed through orders, Silver, the marts and the digest in batches, and return each batch's digest.
+
+    The feed is cut by arrival at the start of the days `cuts`, and batch 0 is the digest before any update. So the
+    board sees how corrections moved its figures. A run that was stopped resumes, and a finished one changes nothing.
+    """
+    updates, warehouse = read_export(spark, data_dir, "order_updates"), Warehouse.open(spark, warehouse_dir)
+    days = [date.fromisoformat(day) for day in cuts.split(",")]
+    cuts_passed = sum((F.col("received_at") >= F.lit(day).cast("timestamp_ntz")).cast("int") for day in days)
+    refresh.run_in_batches(warehouse, data_dir, [updates.where(cuts_passed == count) for count in range(len(days) + 1)])
+    return warehouse.read(refresh.DIGEST_HISTORY)
+
+
 def order_status_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the table that tells which status each order had from when to when.
 

@@ -1,12 +1,14 @@
 """Seller performance: revenue, punctuality and reviews. An order counts once for each of its sellers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import percent, share_where, sum_cents, to_amount, to_cents
+from stallbook.functions.money import WIDE_INTEGER, item_cents, percent, share_where, sum_cents, to_amount, to_cents
+from stallbook.functions.text import or_blank
 from stallbook.functions.times import SECONDS_PER_HOUR, month_number, month_text, parse_time, seconds_between
 from stallbook.layers.silver import clean_orders, is_delivered
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import HotKeys, join_children, lookup
+from stallbook.operators.ordered import OrderedGroups
 from stallbook.operators.rows import as_rows, first_rows, record
 from stallbook.reports.grains import review_totals, with_sellers
 
@@ -149,3 +151,32 @@ def state_scorecard(orders_enriched: DataFrame, order_reviews: DataFrame) -> Dat
         )
         .withColumn("revenue_rank", F.rank().over(Window.orderBy(F.desc("total_revenue"))))
     )
+
+
+def payment_allocation(orders: DataFrame, order_items: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """What was paid for each delivered order, split over its sellers by the value of their items.
+
+    A negative value weighs nothing, and if nothing weighs, all weigh the same. Each seller gets the step between two
+    running totals that are cut to whole cents, so no share is a cent off and together they are exactly what was paid.
+    """
+    hot = HotKeys(order_items, "order_id")
+    sold = order_items.groupBy("order_id", or_blank("seller_id").alias("seller_id"))
+    paid = order_payments.groupBy("order_id").agg(sum_cents("payment_value").alias("paid"))
+    delivered = clean_orders(orders).select("order_id", "year_month").join(paid, "order_id", "left")
+    shares = join_children(
+        delivered, sold.agg(F.sum(item_cents()).alias("cents")), "order_id", salt_by="seller_id", keys_from=hot
+    ).fillna({"seller_id": "", "cents": 0, "paid": 0})
+
+    weights = {"value": F.greatest("cents", F.lit(0)), "heads": F.lit(1)}
+    summed = OrderedGroups.of(shares, ["order_id"], ["seller_id"], hot.exist("order_id")).with_totals(**weights).rows
+
+    def step(by: str) -> Column:
+        before, after = (
+            F.call_function("div", F.col("paid").cast(WIDE_INTEGER) * so_far, F.col(f"{by}_total"))
+            for so_far in (F.col(f"{by}_so_far") - weights[by], F.col(f"{by}_so_far"))
+        )
+        return after - before
+
+    allocated = F.when(F.col("value_total") > 0, step("value")).otherwise(step("heads"))
+    amounts = to_amount("cents").alias("items_value"), to_amount(allocated).alias("allocated_value")
+    return summed.select("order_id", "seller_id", "year_month", *amounts)

@@ -42,6 +42,13 @@ class Storage:
         """Rename a file unless `target` is taken. Returns whether it was renamed."""
         return not self.exists(target) and self._fs.rename(self._path(source), self._path(target))
 
+    def swap_in(self, folder: str, target: str, keep_old_at: str) -> None:
+        """Give a folder the name `target`. What had that name before lives on as `keep_old_at`."""
+        self._fs.mkdirs(self._path(target).getParent())
+        is_free = not self.exists(target) or self.rename_if_free(target, keep_old_at)
+        if not (is_free and self.rename_if_free(folder, target)):
+            raise OSError(f"Could not put {folder} at {target}")
+
     def new_folder(self, parent: str, name: str) -> "OwnFolder":
         """Make a folder that did not exist before."""
         path = f"{parent}/{name}"

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators.merges import MAX_FOLDERS, gather_scattered_parts
+from stallbook.layers import publishing
+from stallbook.operators.merges import MAX_FOLDERS, fold_patches, gather_scattered_parts
 from stallbook.operators.rows import literal_rows, row_counts
 from stallbook.sources.warehouse import Warehouse
 
@@ -31,14 +32,22 @@ def list_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return row_counts({name: tables.read(name) for name in tables.names()}, "table_name").orderBy("table_name")
 
 
+def publish(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Copy the current Silver and Gold tables to `<layer>.db/<table>`, where any Parquet reader can open them."""
+    return literal_rows(spark, publishing.publish(Warehouse(spark, warehouse_dir)), publishing.REPORT)
+
+
 def compact(spark: SparkSession, warehouse_dir: str, max_folders: int = MAX_FOLDERS) -> DataFrame:
-    """Rewrite the parts of tables that streams have appended to more than `max_folders` times, and list them."""
+    """Rewrite patched tables, and parts that streams have appended to more than `max_folders` times, and list them."""
     with Warehouse(spark, warehouse_dir).change() as tables:
         rewritten = [
             {"table_name": name, "part": part}
             for name in tables.names()
             for part in gather_scattered_parts(tables, name, max_folders)
         ]
+        for name in filter(tables.patches, tables.names()):
+            fold_patches(tables, name)
+            rewritten += [{"table_name": name, "part": part} for part in tables.parts(name)]
     return literal_rows(spark, rewritten, "table_name string, part string")
 
 
@@ -47,6 +56,6 @@ def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     tables, unused = warehouse.tables(), []
     for name in tables.names():
-        used = set(tables.folders(name))
+        used = {*tables.folders(name), *tables.patches(name)}
         unused += [{"table_name": name, "folder": path} for path in warehouse.written(name) if path not in used]
     return literal_rows(spark, unused, "table_name string, folder string")

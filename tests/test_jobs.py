@@ -32,6 +32,7 @@ ORDERS = {
 KEYS = {
     "approx_distinct_customers": "year_month product_category_name_english",
     "approx_frequent_products": "product_id",
+    "bronze_evolving_load": "source_table column_name",
     "bronze_preview": "table_name row_no",
     "bronze_quarantine": "file_id record_no",
     "category_revenue_forecast": "product_category_name_english year_month",
@@ -43,6 +44,8 @@ KEYS = {
     "review_complaint_topics": "topic year_month product_category_name_english",
     "review_sentiment": "review_id review_comment_message",
     "seller_delay_effects": "seller_id",
+    "seller_payment_allocation": "order_id seller_id year_month",
+    "warehouse_publish": "refresh_no table_name revenue",
 }
 
 

@@ -3,14 +3,17 @@
 import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from stallbook.layers import gold, refresh
-from stallbook.plans import all_jobs, loading, marts
+from stallbook.layers import changes, gold, refresh
+from stallbook.plans import all_jobs, loading, marts, updates
+from stallbook.plans.sql import statement
 from stallbook.reports import board
 from stallbook.sources.schemas import SOURCES
 from stallbook.sources.warehouse import Warehouse
-from tests.support.compare import Result, assert_matches_sql, assert_same_rows, selected, side_by_side
+from tests.support import shops
+from tests.support.compare import Result, assert_matches_sql, assert_same_rows, query, selected, side_by_side
 from tests.support.rows import write_export
 
 # Reports that read Silver or a mart where one is stored.
@@ -26,6 +29,7 @@ REPORTS = (
     "product_revenue_classes",
     "top_customers",
     "top_sellers",
+    "dashboard_revenue_cube",
 )
 
 
@@ -117,3 +121,27 @@ def test_the_gold_preview_shows_stored_rows(spark, refreshed):
     assert Counter(row.table_name for row in preview) == {mart.name: 10 for mart in gold.MARTS}
     sellers = [row.asDict() for row in refreshed.read(gold.SELLERS.table).collect()]
     assert all(json.loads(row.row_json) in sellers for row in preview if row.table_name == gold.SELLERS.name)
+
+
+def test_a_reader_without_the_library_finds_the_current_tables_by_name(spark, odd_shop, tmp_path):
+    report = marts.warehouse_publish(spark, odd_shop, str(tmp_path / "warehouse")).collect()
+    merged = query(odd_shop, statement("orders_upsert"))
+    orders = [dict(zip(dict(merged.columns), row)) for row in merged.rows]
+    exports = {1: odd_shop, 2: write_export(tmp_path / "updated", shops.odd() | {"raw_orders": orders})}
+    assert len(report) == 12
+    for row in report:
+        layer, name = row.table_name.split(".")
+        expected = query(exports[row.refresh_no], statement(name if "cube" in name else f"{layer}_{name}"))
+        assert (row.row_count, row.column_names) == (len(expected.rows), ",".join(sorted(dict(expected.columns))))
+        assert (row.revenue is None) == (name == "reviews_clean")
+        if row.refresh_no == 2:
+            opened = pq.read_table(tmp_path / "warehouse" / f"{layer}.db" / name)
+            assert_same_rows(zip(*opened.to_pydict().values()), expected.rows)
+
+
+def test_batches_that_were_stopped_between_layers_end_like_an_unbroken_run(spark, odd_shop, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_after(patch, changes, "_update_silver")
+        updates.incremental_refresh(spark, odd_shop, str(tmp_path))
+    for _ in range(2):
+        assert_matches_sql(updates.incremental_refresh(spark, odd_shop, str(tmp_path)), "incremental_refresh", odd_shop)

@@ -10,8 +10,10 @@ from time import sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stallbook import upkeep
 from stallbook.layers import bronze, gold, silver
 from stallbook.plans import all_jobs, board, cleaning, loading, streams, updates
+from stallbook.session import DEFAULT_SETTINGS
 from stallbook.sources.exports import stream_export
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming import orders, runner
@@ -217,3 +219,27 @@ def test_the_feed_starts_over_after_a_full_refresh(spark, odd_shop, tmp_path):
     merged = Warehouse(spark, folder).read(silver.ORDERS_ENRICHED)
     loading.full_refresh(spark, odd_shop, folder, ["silver"])
     assert_same_rows(merged, Warehouse(spark, folder).read(silver.ORDERS_ENRICHED))
+
+
+@pytest.mark.parametrize("mart", [gold.CUSTOMERS, gold.SELLERS], ids=lambda mart: mart.name)
+def test_a_small_batch_writes_a_small_patch_and_leaves_the_mart_alone(spark, tmp_path, mart):
+    shop, warehouse = shops.lopsided({}, orders=4_000), Warehouse(spark, str(tmp_path / "warehouse"))
+    shop["order_updates"] = [update(1, shop["raw_orders"][1], order_status="canceled")]
+    data_dir, job = write_export(tmp_path / "export", shop), f"gold_{mart.unit.removesuffix('_id')}_incremental"
+    assert_matches_sql(all_jobs()[job](spark, data_dir, warehouse.root), job, data_dir)
+
+    tables = warehouse.tables()
+    assert set(warehouse.written(mart.table)) == {*tables.folders(mart.table), *tables.patches(mart.table)}
+    assert 0 < spark.read.parquet(*tables.patches(mart.table)).count() <= 0.05 * tables.read(mart.table).count()
+
+    upkeep.compact(spark, warehouse.root)
+    assert not warehouse.tables().patches(mart.table)
+    assert_same_rows(warehouse.read(mart.table), tables.read(mart.table))
+
+
+def test_a_stream_leaves_the_settings_of_its_session_alone(spark, small_shop):
+    session = spark.newSession()
+    for name in DEFAULT_SETTINGS:
+        session.conf.unset(name)
+    streams.stream_order_state(session, small_shop)
+    assert not any(session.conf.get(name, None) for name in DEFAULT_SETTINGS)
