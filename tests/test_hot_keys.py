@@ -1,18 +1,19 @@
 """Jobs on tables in which one id holds a third of the rows, in a session scaled down to behave like a large cluster.
 
 Nothing is broadcast for merely being small, and Spark's own splitting of skewed joins is turned off. The results
-must stay whole, and no shuffle may hand one task the rows of the hot id.
+must stay whole, and no shuffle may hand one task far more rows than its stage's median task.
 """
 
 import json
-from collections import Counter
+from collections import defaultdict
 from pathlib import Path
+from statistics import median
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stallbook.plans import all_jobs
+from stallbook.plans import all_jobs, sql
 from tests.support import shops
 from tests.support.compare import Result, assert_matches_sql, selected, side_by_side
 from tests.support.rows import write_export
@@ -21,11 +22,13 @@ from tests.support.settings import changed_settings, treated_as_large
 ORDERS = 12_000
 # A hot id among the orders has a third of them, and one among the items three times as many rows.
 MAX_ROWS_PER_TASK = ORDERS // 3 - 1
+# A task may read this many times the rows of the median task, plus those of a key that is too rare to be spread.
+MAX_SKEW, HOT_KEY_ROWS = 3, 1_000
 
 CLUSTER_IN_SMALL = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 
@@ -41,13 +44,13 @@ HOT_COLUMNS = {
     "copies": dict.fromkeys(["raw_order_items", "raw_order_payments", "raw_order_reviews", "order_updates"], []),
 }
 
+# These jobs join nothing, or only by running the code of other jobs.
+WITHOUT_OWN_JOINS = ("bronze_", "stream_bronze_", "full_", "incremental_", "warehouse_", "gold_preview", "executive_")
+
 CASES = (
-    "parties/gold_seller_metrics",
-    "parties/gold_customer_incremental",
-    "parties/customer_rfm",
-    "parties/product_basket_pairs",
-    "parties/seller_rolling_late_rate",
-    "parties/stream_daily_revenue",
+    *[f"parties/{job}" for job in all_jobs() if not job.startswith(WITHOUT_OWN_JOINS)],
+    "order/seller_payment_allocation",
+    "order/delivery_days_estimate",
     "order/gold_revenue_metrics",
     "order/check_payment_totals",
     "order/order_status_history",
@@ -61,11 +64,11 @@ CASES = (
 )
 
 
-def most_rows_in_one_task(spark) -> Counter:
-    """By the local property `case`, the most rows that any task has read from shuffles."""
+def skewed_stages(spark) -> dict[str, list[str]]:
+    """By the local property `case`, the stages in which one task has read too many rows from shuffles."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local*")
-    cases, most = {}, Counter()
+    cases, reads, skewed = {}, defaultdict(list), defaultdict(list)
     with log.open() as lines:
         for line in lines:
             if line.startswith('{"Event":"SparkListenerJobStart"') and '"case":' in line:
@@ -74,8 +77,12 @@ def most_rows_in_one_task(spark) -> Counter:
             elif cases and line.startswith('{"Event":"SparkListenerTaskEnd"'):
                 task = json.loads(line)
                 rows = task.get("Task Metrics", {}).get("Shuffle Read Metrics", {}).get("Total Records Read", 0)
-                most |= {cases.get(task["Stage ID"]): rows}
-    return most
+                if rows:
+                    reads[task["Stage ID"]].append(rows)
+    for stage, rows in reads.items():
+        if max(rows) > min(MAX_SKEW * median(rows) + HOT_KEY_ROWS, MAX_ROWS_PER_TASK):
+            skewed[cases.get(stage)].append(f"{max(rows)} of {sum(rows)} rows against a median of {median(rows)}")
+    return skewed
 
 
 @pytest.fixture(scope="module")
@@ -93,15 +100,17 @@ def outcomes(request, spark, exports):
         spark.sparkContext.setLocalProperty("case", case)
         return Result.of(all_jobs()[job](spark, exports[export]))
 
-    with changed_settings(spark, CLUSTER_IN_SMALL), treated_as_large(spark, hot_key_rows=1_000):
-        return side_by_side(run, selected(request, "case")), most_rows_in_one_task(spark)
+    with changed_settings(spark, CLUSTER_IN_SMALL), treated_as_large(spark, HOT_KEY_ROWS):
+        return side_by_side(run, selected(request, "case")), skewed_stages(spark)
 
 
 @pytest.mark.parametrize("case", CASES)
 def test_a_hot_id_is_spread_and_the_result_stays_whole(outcomes, exports, case):
-    (export, job), (results, most_rows) = case.split("/"), outcomes
-    assert_matches_sql(results[case].result(), job, exports[export])
-    assert 0 < most_rows[case] <= MAX_ROWS_PER_TASK
+    (export, job), (results, skewed) = case.split("/"), outcomes
+    result = results[case].result()
+    if job in sql.names():
+        assert_matches_sql(result, job, exports[export])
+    assert skewed[case] == []
 
 
 def test_the_measure_notices_a_plain_window_over_the_hot_id(spark, exports):
@@ -112,4 +121,4 @@ def test_the_measure_notices_a_plain_window_over_the_hot_id(spark, exports):
 
     with changed_settings(spark, CLUSTER_IN_SMALL):
         side_by_side(run, ["plain window"])
-    assert most_rows_in_one_task(spark)["plain window"] > MAX_ROWS_PER_TASK
+    assert skewed_stages(spark)["plain window"]
