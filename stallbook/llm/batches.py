@@ -4,10 +4,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from stallbook.llm.arrays import offsets_of, portions
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have Spark send Python at most 8 MB at a time, unless the caller has chosen a size. No result depends on it.
+
+    Each task holds about four copies of a batch outside the JVM's heap, and by default a batch may take 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, uncopied, and the offsets of its values in them."""
     if not len(texts):
@@ -34,9 +45,16 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker serves task after task, and would keep the peak of each."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts in `column` take at most `max_bytes`. A longer text comes alone."""
     for batch in batches:
+        release_memory()
         _, offsets = bytes_of(batch[column])
         for rows in portions(np.diff(offsets), max_bytes):
             yield batch[rows]

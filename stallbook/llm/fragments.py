@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from stallbook.llm.arrays import offsets_of, portions
-from stallbook.llm.batches import as_binary, bytes_of
+from stallbook.llm.batches import as_binary, bytes_of, release_memory
 
 # A task forgets what it knows of fragments once that takes this much memory.
 MEMO_BYTES = 2**25
@@ -94,6 +94,7 @@ class Memo:
     def __call__(self, distinct: pa.Array) -> pa.Array:
         if self._fragments.nbytes + self._results.nbytes > MEMO_BYTES:
             self._forget()
+        release_memory()
         places = np.array(pc.index_in(distinct, self._fragments).fill_null(-1))
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._fragments) + np.arange(len(new))

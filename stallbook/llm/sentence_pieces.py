@@ -28,7 +28,7 @@ from stallbook.sources.scratch import materialize
 
 CHUNK_CHARS = 2**15
 # A task looks for equal words within this much text, searches this much at a time, and passes on this many ids at once.
-BATCH_BYTES, SEARCHED_BYTES, BATCH_TOKENS = 2**23, 2**19, 2**19
+BATCH_BYTES, SEARCHED_BYTES, BATCH_TOKENS = 2**22, 2**18, 2**19
 
 # A piece on a chunk's border may reach the characters `before` or `after` it. Its matrix depends only on its `core`.
 CHUNK = "chunk_no int, before string, text string, core string, after string"

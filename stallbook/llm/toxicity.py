@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import as_lists
+from stallbook.llm.batches import as_lists, release_memory
 from stallbook.llm.documents import whole_text
 from stallbook.operators.sizes import broadcast_if_small
 from stallbook.sources.scratch import staged
@@ -172,6 +172,7 @@ def _densities(text: Column, ordinary: bytes, toxic: bytes, thresholds: tuple[in
 
     @F.arrow_udf("array<double>")
     def densities(texts: pa.Array) -> pa.Array:
+        release_memory()
         as_ordinary, as_toxic = _compressor(ordinary).compress, _compressor(toxic).compress
         # A window that compresses too little is stored raw, which would hide a saving. A run of zeros prevents that.
         zeros, shares = bytes(24), np.empty((len(texts), len(thresholds)))
