@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm import decontamination, jobs, repeats, sentence_pieces, simhash, toxicity
+from stallbook.llm.batches import limit_batch_size
 from stallbook.llm.fragments import tokenizer_path
 from stallbook.sources.scratch import materialize
 
@@ -18,16 +19,19 @@ REPEAT_BYTES = 200
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that score 0.3 or more. Without labels none goes."""
+    limit_batch_size(spark)
     return toxicity.drop_toxic(docs, jobs.toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of copies and near copies. Texts without words are one group."""
+    limit_batch_size(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of a repeated passage, drop documents that had nothing else, and renew `n_chars`."""
+    limit_batch_size(spark)
     shortened = repeats.without_repeats(docs, REPEAT_BYTES)
     if "n_chars" not in docs.columns:
         return shortened
@@ -36,11 +40,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item, or hold all of a shorter one."""
+    limit_batch_size(spark)
     return decontamination.decontaminate(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece `ids` and their number, `n_tokens`, in place of any such columns."""
+    limit_batch_size(spark)
     encoded = sentence_pieces.encode(docs, tokenizer_path(jobs.PIECE_MODEL), keep=docs.drop("text").columns)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
