@@ -91,7 +91,9 @@ def _covered(texts: DataFrame, length: int, choices: int, scratch: ExitStack) ->
 
     schema = StructType([texts.schema["key"], *StructType.fromDDL(STRETCHES)])
     with staged(texts.mapInArrow(partial(_stretches, length, choices), schema)) as stretches:
-        shared = stretches.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1").select("anchor")
+        totals = stretches.groupBy("anchor").agg(F.sum("sightings").alias("total"))
+        # Spark splits a skewed join only if no aggregation shares its stage.
+        shared = stored(totals.where("total > 1").select("anchor"))
         candidates = stored(lookup(stretches.drop("sightings"), shared, "anchor", "semi", salt_by="key"))
 
     place = F.min(F.struct("key", "start", "size")).alias("place")
@@ -100,7 +102,7 @@ def _covered(texts: DataFrame, length: int, choices: int, scratch: ExitStack) ->
     crowds = distinct.groupBy("anchor").count().where((F.col("count") > MAX_EXCERPTS) & F.lit(choices > 1))
     order = F.struct("place.start", "place.size", "anchor", "digest", "copies", F.isnotnull("count").alias("crowded"))
     wanted = (
-        lookup(distinct, crowds, "anchor", salt_by="digest")
+        lookup(distinct, stored(crowds), "anchor", salt_by="digest")
         .groupBy("place.key")
         .agg(F.sort_array(F.collect_list(order)).alias("wanted"))
     )
@@ -119,7 +121,9 @@ def _covered(texts: DataFrame, length: int, choices: int, scratch: ExitStack) ->
     )
     crowded = excerpts.where("crowded").select(F.col("digest").alias("key"), "text", "copies")
     if not crowded.isEmpty():
-        found = found.unionByName(_covered(crowded, length, max(choices // NARROWING, 1), scratch))
+        # Merged here, the many small ranges of an excerpt are not repeated for each of its copies.
+        split = merge_spans(_covered(crowded, length, max(choices // NARROWING, 1), scratch))
+        found = found.unionByName(split.select("key", F.inline("spans")))
 
     placed = lookup(candidates, found.toDF("digest", "first", "last"), "digest", "inner", salt_by="key")
     return placed.selectExpr("key", "start + first AS start", "start + last AS stop")
@@ -218,8 +222,8 @@ def _remainder(join: Callable[[list[bytes]], bytes]) -> Column:
 
     @F.arrow_udf("binary")
     def remainder(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([between(text, cut) if cut else None for text, cut in pairs], pa.binary())
+        pairs = zip(texts, spans.to_pylist())
+        return pa.array([between(text.as_py(), cut) if cut else None for text, cut in pairs], pa.binary())
 
     return remainder(F.when(F.isnotnull("spans"), F.col("row.text").cast("binary")), "spans")
 
