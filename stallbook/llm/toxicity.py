@@ -77,8 +77,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
 
         densities = _densities(F.col("text"), ordinary, toxic, THRESHOLDS).alias("densities")
         measured = texts.join(broadcast_if_small(known), "doc_id").select("toxic", F.xxhash64("text"), densities)
-        # A density is a fraction of two numbers up to the windows of a passage, so there are few distinct ones.
-        cells = measured.distinct().select("toxic", F.posexplode("densities").alias("choice", "density"))
+        # A density is a fraction of two numbers up to the windows of a passage, so there are few distinct ones. From a
+        # plain explode Spark would infer a filter, and compress every unlabelled text to apply it before the join.
+        cells = measured.distinct().select("toxic", F.posexplode_outer("densities").alias("choice", "density"))
         return ToxicityModel(ordinary, toxic, *_calibrate(cells.groupBy(*cells.columns).count().toArrow()))
 
 
