@@ -68,7 +68,9 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_distance, key_blocks)
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
     kept = grouped.groupBy("component").agg(first.alias("key")).select("key")
-    once = first_rows_per_group(keyed_rows(docs), ["key"], [F.xxhash64(F.to_json("row"))], 1, "copy")
+    # With keys of the very same type, the window and the join share one shuffle of the texts.
+    rows = keyed_rows(docs).withColumn("key", F.col("key").cast(kept.schema["key"].dataType))
+    once = first_rows_per_group(rows, ["key"], [F.xxhash64(F.to_json("row"))], 1, "copy")
     return once.join(kept, "key", "semi").select("row.*")
 
 
