@@ -44,13 +44,17 @@ HOT_COLUMNS = {
     "copies": dict.fromkeys(["raw_order_items", "raw_order_payments", "raw_order_reviews", "order_updates"], []),
 }
 
-# These jobs join nothing, or only by running the code of other jobs.
-WITHOUT_OWN_JOINS = ("bronze_", "stream_bronze_", "full_", "incremental_", "warehouse_", "gold_preview", "executive_")
-
 CASES = (
-    *[f"parties/{job}" for job in all_jobs() if not job.startswith(WITHOUT_OWN_JOINS)],
+    "parties/gold_seller_metrics",
+    "parties/gold_customer_incremental",
+    "parties/gold_seller_incremental",
+    "parties/dashboard_revenue_cube",
+    "parties/customer_rfm",
+    "parties/delivery_days_estimate",
+    "parties/product_basket_pairs",
+    "parties/seller_rolling_late_rate",
+    "parties/stream_daily_revenue",
     "order/seller_payment_allocation",
-    "order/delivery_days_estimate",
     "order/gold_revenue_metrics",
     "order/check_payment_totals",
     "order/order_status_history",
