@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import item_cents, sum_amounts, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import days_between, month_of, parse_date, parse_time
-from stallbook.operators.joins import HotKeys, join_children, lookup, narrow_to
+from stallbook.operators.joins import HotKeys, join_children, lookup, narrow_to, row_mark
 from stallbook.operators.rows import row_counts
 from stallbook.operators.sizes import broadcast_if_small
 from stallbook.session import run_together
@@ -195,12 +195,15 @@ def join_sources(
     if any(name in details for name in PAYMENT):
         orders = lookup(orders, reduced("order_payments"), "order_id", salt_by="customer_id", keys_from=hot_orders)
 
+    if hot_items.exist("order_id"):
+        # Only their places in the files part exact copies evenly, and those are lost in the first join.
+        items = items.withColumn("mark", row_mark(items, "product_id"))
     if CATEGORY in details:
         items = with_category(items, bronze("products"), bronze("category_translation"), hot_items)
     if any(name in details for name in SELLER_PLACE):
         items = lookup(items, clean_sellers(bronze("sellers")), "seller_id", salt_by="order_id", keys_from=hot_items)
 
-    return join_children(orders, items, "order_id", salt_by="product_id", keys_from=hot_items)
+    return join_children(orders, items, "order_id", salt_by="mark", keys_from=hot_items).drop("mark")
 
 
 def _of_sellers(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> tuple[DataFrame, DataFrame]:

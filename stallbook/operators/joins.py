@@ -121,10 +121,14 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return left.join(right.withColumnsRenamed(partners), same, how).drop(*partners.values())
 
 
-def _dealt(rows: DataFrame, shares: Column, salt_by: str) -> DataFrame:
+def row_mark(rows: DataFrame, column: str) -> Column:
+    """A hash of `column` and of a row's place in its file, or else of its task."""
     place = file_metadata(rows, "row_index")
-    mixed = F.xxhash64(salt_by, F.spark_partition_id() if place is None else place)
-    return rows.withColumn("salt", F.pmod(mixed, shares).cast("int"))
+    return F.xxhash64(column, F.spark_partition_id() if place is None else place)
+
+
+def _dealt(rows: DataFrame, shares: Column, salt_by: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(row_mark(rows, salt_by), shares).cast("int"))
 
 
 def _copied(rows: DataFrame, shares: Column) -> DataFrame:
