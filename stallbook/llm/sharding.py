@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.sources.scratch import materialize
 
+# A shard is written in parts of this many consecutive slots, which different tasks can take.
+PART_ROWS = 2**14
+
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "source") -> DataFrame:
     """Give each row a `shard`, from 0, and a `slot` in it, gapless from 0. The row itself is the struct `row`.
@@ -48,9 +51,14 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0, stratum: str = "source") -> None:
-    """Write the result of `assign_shards` to a new folder: one Parquet file per shard, in the order of its slots."""
+    """Write the result of `assign_shards` as Parquet to a new folder, with one folder per shard.
+
+    Each file holds consecutive slots in order, and a shard's files follow each other by their part numbers. A shard of
+    up to `PART_ROWS` rows is one file, and a larger one is spread over tasks.
+    """
     assigned = assign_shards(docs, shards, seed, stratum)
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    parts = assigned.repartitionByRange("shard", _quotient(F.col("slot"), F.lit(PART_ROWS)))
+    parts.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _numbered(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:

@@ -4,9 +4,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from stallbook.llm import jobs
+from stallbook.llm import jobs, sharding
 from stallbook.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import CLASHING, assert_rows, frame, odd_documents, sample_table
+from tests.support.settings import changed_settings
 
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["web"] * 12 + ["books"] * 5 + ["code"] * 2 + [None]
@@ -64,6 +65,15 @@ def test_each_shard_is_written_as_one_file_in_order(spark, assigned, tmp_path):
         assert written == [row.row.doc_id for row in assigned if row.shard == shard]
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_order(spark, assigned, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "PART_ROWS", 10)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(frame(spark, DOCS, SCHEMA), str(tmp_path / "shards"), 1)
+    files = [pq.read_table(file)["row"].to_pylist() for file in sorted(tmp_path.glob("shards/shard=0/*.parquet"))]
+    assert max(map(len, files)) < len(DOCS) / 4
+    assert [row["doc_id"] for rows in files for row in rows] == [row.row.doc_id for row in assigned]
+
+
 def test_the_job_on_sample_documents(spark, sample_shop):
     rows = jobs.stratified_shards(spark, sample_shop).collect()
     assert_even_and_gapless(rows, 24)
