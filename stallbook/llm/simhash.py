@@ -4,11 +4,13 @@ Copies are reduced to one fingerprint first. Cut into `max_distance + key_blocks
 in at least `key_blocks` of them, so each choice of that many blocks deals the fingerprints into buckets without losing
 a link. A bucket is sorted by Gray rank and cut into pages of bounded size, which are the subtrees of its index. Spark
 compares the bit patterns that the pages share, and the pages that may hold a link are searched through their trees.
+A larger corpus gets more key blocks, so that an average bucket keeps to a few pages.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +47,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, key_blocks: int = 1
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, key_blocks: int | None = None
 ) -> DataFrame:
     """Group documents that a chain of fingerprints with at most `max_distance` differing bits connects.
 
     Gives one row per input row: `doc_id`, `fingerprint` and `component_id`, the smallest id in its group. `key_blocks`
-    changes only the work: from about a billion documents on, 2 or 3 trade a larger shuffle for far smaller buckets.
+    changes only the work, and is by default that of `cheapest_key_blocks`.
 
     Texts without words, null among them, have the fingerprint 0 and link like any other. Long texts count in full.
     Repeated rows and equal ids keep their rows, each judged by its own text. A null id links documents but names no
@@ -62,7 +64,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, key_blocks: int = 1
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, key_blocks: int | None = None
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicates`, with all its columns: that with the smallest id, if any."""
     grouped = _grouped(docs, shingle_words, max_distance, key_blocks)
@@ -74,10 +76,14 @@ def drop_near_duplicates(
     return once.join(kept, "key", "semi").select("row.*")
 
 
-def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, key_blocks: int = 1) -> DataFrame:
+def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, key_blocks: int | None = None) -> DataFrame:
     """Edges (`node`, `neighbour`) that connect the same values of `fingerprint` as all near pairs together would."""
-    if max_distance < 0 or key_blocks < 1 or max_distance + key_blocks > 64:
-        raise ValueError("max_distance must be at least 0, key_blocks at least 1, and their sum at most 64.")
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must lie between 0 and 63.")
+    if key_blocks is None:
+        key_blocks = cheapest_key_blocks(prints.count(), max_distance)
+    if not 1 <= key_blocks <= 64 - max_distance:
+        raise ValueError("key_blocks must lie between 1 and 64 - max_distance.")
     buckets = F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in _key_masks(max_distance, key_blocks)])
     order = ["choice", "bucket", "gray_rank"]
     entries = with_gray_rank(prints.select("fingerprint").distinct(), "fingerprint")
@@ -88,7 +94,21 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, key_blocks: int =
         return materialize(pairs.mapInArrow(partial(_search_pages, max_distance), "node long, neighbour long"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, key_blocks: int) -> DataFrame:
+def cheapest_key_blocks(rows: int, max_distance: int = MAX_DISTANCE) -> int:
+    """The number of key blocks with which one of `rows` evenly spread fingerprints is looked up in the fewest pages.
+
+    More blocks put a fingerprint into more buckets, but make each bucket far smaller.
+    """
+
+    def searched_pages(key_blocks: int) -> float:
+        blocks = max_distance + key_blocks
+        bucket_rows = rows / 2 ** (64 * key_blocks / blocks)
+        return comb(blocks, key_blocks) * (1 + bucket_rows / PAGE_SIZE)
+
+    return min(range(1, 65 - max_distance), key=searched_pages)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, key_blocks: int | None) -> DataFrame:
     """`key`, `fingerprint` and a label `component` of each row, stored."""
     with staged(fingerprints(docs, shingle_words).withColumn("node", F.hex("fingerprint"))) as prints:
         edges = links(prints, max_distance, key_blocks)

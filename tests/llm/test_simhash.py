@@ -64,7 +64,7 @@ def test_a_tree_finds_exactly_the_near_fingerprints():
     assert_rows(zip(queries.tolist(), matches.tolist()), near_pairs(page.tolist(), 4))
 
 
-@pytest.mark.parametrize("distance, key_blocks, page_size", [(4, 1, 1024), (4, 1, 16), (3, 2, 5)])
+@pytest.mark.parametrize("distance, key_blocks, page_size", [(4, 1, 1024), (4, 1, 16), (3, 2, 5), (4, 3, 64)])
 def test_links_connect_what_all_pairs_would(spark, monkeypatch, distance, key_blocks, page_size):
     monkeypatch.setattr(simhash, "PAGE_SIZE", page_size)
     prints = [signed(value) for value in drifting_fingerprints()]
@@ -72,6 +72,12 @@ def test_links_connect_what_all_pairs_would(spark, monkeypatch, distance, key_bl
     assert groups(prints, edges) == groups(prints, near_pairs(prints, distance))
 
 
+@pytest.mark.parametrize("rows, key_blocks", [(0, 1), (10**7, 1), (10**8, 2), (10**9, 2), (10**11, 3), (10**12, 4)])
+def test_buckets_keep_to_a_few_pages_as_the_corpus_grows(rows, key_blocks):
+    assert simhash.cheapest_key_blocks(rows) == key_blocks
+    assert rows >> 64 * key_blocks // (4 + key_blocks) < 4 * simhash.PAGE_SIZE
+
+
 def test_odd_documents_and_near_copies(spark):
     text = prose(1, 2000)
     docs = [*odd_documents(), (7, text), (3, text.upper().replace("É", "é").replace("Ñ", "ñ").replace("Ü", "ü"))]
