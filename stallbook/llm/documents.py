@@ -30,14 +30,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def merge_spans(spans: DataFrame, *others: Column) -> DataFrame:
     """Per `key`, the maximal runs that the ranges from `start` to before `stop` cover, in order, as `spans`.
 
-    `others` are further aggregates. With starts and stops sorted separately, a gap lies wherever the next start is
-    beyond a stop.
+    `others` are further aggregates. Each range is gathered once, so any number of rows that share a key take the memory
+    of one. With starts and stops sorted separately, a gap lies wherever the next start is beyond a stop.
     """
-    ends = [F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop")]
+    gathered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"), *others)
+    ends = {f"{end}s": F.sort_array(f"ranges.{end}") for end in ("start", "stop")}
     opening = F.filter("starts", lambda start, at: (at == 0) | (start > F.get("stops", at - 1)))
     closing = F.filter("stops", lambda stop, at: F.coalesce(F.get("starts", at + 1) > stop, F.lit(True)))
     merged = F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
-    return spans.groupBy("key").agg(*ends, *others).withColumn("spans", merged).drop("starts", "stops")
+    return gathered.withColumns(ends).withColumn("spans", merged).drop("ranges", "starts", "stops")
 
 
 def total_length(spans: Column | str) -> Column:
