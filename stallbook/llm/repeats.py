@@ -225,7 +225,9 @@ def _remainder(join: Callable[[list[bytes]], bytes]) -> Column:
         pairs = zip(texts, spans.to_pylist())
         return pa.array([between(text.as_py(), cut) if cut else None for text, cut in pairs], pa.binary())
 
-    return remainder(F.when(F.isnotnull("spans"), F.col("row.text").cast("binary")), "spans")
+    # Otherwise a filter on the result gets its own copy of the function, and each task a second Python worker.
+    once = remainder.asNondeterministic()
+    return once(F.when(F.isnotnull("spans"), F.col("row.text").cast("binary")), "spans")
 
 
 def _join_whole_characters(pieces: list[bytes]) -> bytes:

@@ -72,6 +72,11 @@ def test_shortened_documents_keep_their_columns_and_whole_characters(spark):
     assert_rows(repeats.without_repeats(frame(spark, docs), 50), [(*row, *CLASHING) for row in expected])
 
 
+def test_shortening_passes_a_text_through_python_once(spark, capsys):
+    repeats.without_repeats(frame(spark, [(1, prose(1, 30)), (2, prose(1, 40))]), 50).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_no_documents(spark):
     assert repeats.cut_repeats(frame(spark, [])).collect() == []
     with pytest.raises(ValueError):
