@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
+from stallbook.functions import column_named
 from stallbook.llm.arrays import portions
 from stallbook.llm.batches import as_lists, bytes_of, small_batches
 from stallbook.llm.documents import whole_text
@@ -53,13 +54,13 @@ def encode(
     model they are a path of the best score. The model must have byte fallback and no user-defined symbols.
 
     A null or empty text has no ids, and `chunk_chars` changes none of a long one's. Repeated rows and null or equal ids
-    keep their rows. Other columns are ignored, as is an earlier column `ids`. No rows give no rows.
+    keep their rows. Other columns are ignored, as is an earlier `ids` in any letter case. No rows give no rows.
     """
     processor = SentencePieceProcessor(model_file=model_file)
     lattice = Lattice(processor)
     if chunk_chars < 2 * lattice.longest_piece:
         raise ValueError(f"chunk_chars must be at least {2 * lattice.longest_piece}, twice the longest piece.")
-    kept = F.struct(*[name for name in keep if name != "ids"])
+    kept = F.struct(*[column_named(name) for name in keep if name.lower() != "ids"])
     texts = docs.select(kept.alias("row"), whole_text().alias("text"))
     is_giant = F.length("text") > chunk_chars
 

@@ -71,5 +71,12 @@ def test_all_that_is_left_is_encoded(stages):
     assert_rows([(row.doc_id, row.ids, row.n_tokens, row.key) for row in stages[5]], expected)
 
 
+def test_encoding_keeps_a_dotted_column_and_replaces_ids_in_any_case(spark):
+    docs = spark.createDataFrame([(1, "a", "kept", "old")], "doc_id long, text string, `meta.url` string, IDS string")
+    encoded = corpus_pipeline.encode(spark, docs, "")
+    assert encoded.columns == ["doc_id", "meta.url", "ids", "n_tokens"]
+    assert_rows(encoded.drop("ids"), [(1, "kept", 1)])
+
+
 def test_a_run_over_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], [])).collect() == []
