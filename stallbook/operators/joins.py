@@ -4,6 +4,7 @@ A sample finds the hot keys, and their rows are salted, so that they spread over
 plain joins. Adaptive execution, which splits oversized partitions, remains as a second line of defence.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import and_
@@ -24,6 +25,9 @@ MAX_HOT_KEYS = 1_000
 SIGHTINGS = 50
 # A hot key gets one salt per shuffle partition, and no fewer than this, so that they fall evenly.
 MIN_SALTS = 64
+# Salts fall on partitions by chance: with one each, a third stay empty while some get six. So the few largest keys get
+# several per partition, if they have that many times a hot key's rows. Each salt costs a copy of the key's details.
+DOMINANT_KEYS, DOMINANT_SALTS = 16, 8
 
 
 class HotKeys:
@@ -38,21 +42,28 @@ class HotKeys:
         self.are_possible = not is_small(table)
 
     def exist(self, column: str) -> bool:
-        return self.are_possible and bool(self._hashes[column])
+        return self.are_possible and bool(self._sightings[column])
 
     def shares(self, column: str) -> Column:
         """Over how many tasks the rows with a row's value of `column` should be spread."""
         partitions = int(self._table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hashed = F.xxhash64(F.col(column).try_cast(self._table.schema[column].dataType))
-        return F.when(hashed.isin(self._hashes[column]), max(partitions, MIN_SALTS)).otherwise(1)
+        hot = self._sightings[column]
+        dominant = [key for key, count in hot.most_common(DOMINANT_KEYS) if count >= DOMINANT_SALTS * SIGHTINGS]
+        return (
+            F.when(hashed.isin(dominant), max(DOMINANT_SALTS * partitions, MIN_SALTS))
+            .when(hashed.isin(list(hot)), max(partitions, MIN_SALTS))
+            .otherwise(1)
+        )
 
     @cached_property
-    def _hashes(self) -> dict[str, list[int]]:
+    def _sightings(self) -> dict[str, Counter[int]]:
+        """Per column, how often the sample holds the hash of each hot key."""
         sample = some_files(self._table).select(*self._columns).sample(SIGHTINGS / HOT_KEY_ROWS, seed=0)
         sightings = sample.select(as_rows(*[record(name=name, key=F.xxhash64(name)) for name in self._columns]))
         frequent = sightings.groupBy("name", "key").count().where(F.col("count") >= SIGHTINGS)
         hot = first_rows_per_group(frequent, ["name"], [F.desc("count")], MAX_HOT_KEYS, "place").collect()
-        return {name: [row.key for row in hot if row.name == name] for name in self._columns}
+        return {name: Counter({row.key: row["count"] for row in hot if row.name == name}) for name in self._columns}
 
 
 def has_hot_keys(table: DataFrame, key: str) -> bool:

@@ -144,6 +144,16 @@ def test_salting_changes_no_row(spark, nothing_is_small, how):
     assert_same_rows(joined, rows.join(details, "key", how))
 
 
+def test_a_dominant_key_falls_evenly_on_many_partitions(spark):
+    rows, details = spark.range(60_000).withColumn("key", F.col("id") % 1), spark.range(3).toDF("key")
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.enabled": "false"}
+    with changed_settings(spark, settings), treated_as_large(spark, hot_key_rows=1_000):
+        joined = joins.lookup(rows, details, "key", "inner", salt_by="id")
+        sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert sizes.total() == 60_000
+    assert max(sizes.values()) < 2.5 * 60_000 / 200 and len(sizes) > 195
+
+
 def test_spreading_the_children_of_hot_keys_changes_no_row(spark, nothing_is_small):
     parents = frame(spark, "key string, parent int", SPARSE)
     children = frame(spark, "key string, child int", CROWDED)
