@@ -6,6 +6,7 @@ must stay whole, and no shuffle may hand one task far more rows than its stage's
 
 import json
 from collections import defaultdict
+from collections.abc import Callable
 from pathlib import Path
 from statistics import median
 
@@ -19,14 +20,14 @@ from tests.support.compare import Result, assert_matches_sql, selected, side_by_
 from tests.support.rows import write_export
 from tests.support.settings import changed_settings, treated_as_large
 
-ORDERS = 12_000
+ORDERS, PARTITIONS = 12_000, 32
 # A hot id among the orders has a third of them, and one among the items three times as many rows.
 MAX_ROWS_PER_TASK = ORDERS // 3 - 1
 # A task may read this many times the rows of the median task, plus those of a key that is too rare to be spread.
 MAX_SKEW, HOT_KEY_ROWS = 3, 1_000
 
 CLUSTER_IN_SMALL = {
-    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.shuffle.partitions": str(PARTITIONS),
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "false",
@@ -42,6 +43,14 @@ HOT_COLUMNS = {
     "order": dict.fromkeys(["raw_order_items", "raw_order_payments", "order_updates"], ["order_id"]),
     "reviews": {"raw_order_reviews": ["order_id", "review_id"], "raw_customers": ["customer_id"]},
     "copies": dict.fromkeys(["raw_order_items", "raw_order_payments", "raw_order_reviews", "order_updates"], []),
+    "everything": {
+        "raw_orders": ["customer_id"],
+        "order_updates": ["customer_id", "order_id"],
+        "raw_order_items": ["product_id", "seller_id", "order_id"],
+        "raw_order_payments": ["order_id"],
+        "raw_order_reviews": ["order_id", "review_id"],
+        "raw_customers": ["customer_unique_id", "customer_id"],
+    },
 }
 
 CASES = (
@@ -66,9 +75,20 @@ CASES = (
     "copies/check_item_amounts",
     "copies/stream_hourly_status",
 )
+# Every job without a case of its own meets all the hot ids at once.
+OTHER_JOBS = sorted(all_jobs().keys() - {case.split("/")[1] for case in CASES})
+
+
+def exceeds_median(rows: list[int]) -> bool:
+    return max(rows) > min(MAX_SKEW * median(rows) + HOT_KEY_ROWS, MAX_ROWS_PER_TASK)
+
+
+def exceeds_even_share(rows: list[int]) -> bool:
+    """For jobs that shuffle single cells, or whose writes Spark cuts into so many tasks that the median one is tiny."""
+    return max(rows) > MAX_SKEW * sum(rows) / PARTITIONS + HOT_KEY_ROWS
 
 
-def skewed_stages(spark) -> dict[str, list[str]]:
+def skewed_stages(spark, is_skewed: Callable[[list[int]], bool] = exceeds_median) -> dict[str, list[str]]:
     """By the local property `case`, the stages in which one task has read too many rows from shuffles."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local*")
@@ -84,7 +104,7 @@ def skewed_stages(spark) -> dict[str, list[str]]:
                 if rows:
                     reads[task["Stage ID"]].append(rows)
     for stage, rows in reads.items():
-        if max(rows) > min(MAX_SKEW * median(rows) + HOT_KEY_ROWS, MAX_ROWS_PER_TASK):
+        if is_skewed(rows):
             skewed[cases.get(stage)].append(f"{max(rows)} of {sum(rows)} rows against a median of {median(rows)}")
     return skewed
 
@@ -97,19 +117,17 @@ def exports(tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, exports):
+def run_cases(spark, exports: dict[str, str], cases: list[str], is_skewed: Callable[[list[int]], bool]):
     def run(case: str) -> Result:
         export, job = case.split("/")
         spark.sparkContext.setLocalProperty("case", case)
         return Result.of(all_jobs()[job](spark, exports[export]))
 
     with changed_settings(spark, CLUSTER_IN_SMALL), treated_as_large(spark, HOT_KEY_ROWS):
-        return side_by_side(run, selected(request, "case")), skewed_stages(spark)
+        return side_by_side(run, cases), skewed_stages(spark, is_skewed)
 
 
-@pytest.mark.parametrize("case", CASES)
-def test_a_hot_id_is_spread_and_the_result_stays_whole(outcomes, exports, case):
+def assert_whole_and_spread(outcomes, exports: dict[str, str], case: str) -> None:
     (export, job), (results, skewed) = case.split("/"), outcomes
     result = results[case].result()
     if job in sql.names():
@@ -117,7 +135,27 @@ def test_a_hot_id_is_spread_and_the_result_stays_whole(outcomes, exports, case):
     assert skewed[case] == []
 
 
-def test_the_measure_notices_a_plain_window_over_the_hot_id(spark, exports):
+@pytest.fixture(scope="module")
+def outcomes(request, spark, exports):
+    return run_cases(spark, exports, selected(request, "case"), exceeds_median)
+
+
+@pytest.fixture(scope="module")
+def other_outcomes(request, spark, exports):
+    return run_cases(spark, exports, [f"everything/{job}" for job in selected(request, "job")], exceeds_even_share)
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_a_hot_id_is_spread_and_the_result_stays_whole(outcomes, exports, case):
+    assert_whole_and_spread(outcomes, exports, case)
+
+
+@pytest.mark.parametrize("job", OTHER_JOBS)
+def test_every_other_job_copes_with_all_hot_ids_at_once(other_outcomes, exports, job):
+    assert_whole_and_spread(other_outcomes, exports, f"everything/{job}")
+
+
+def test_both_measures_notice_a_plain_window_over_the_hot_id(spark, exports):
     def run(case: str) -> None:
         spark.sparkContext.setLocalProperty("case", case)
         orders = spark.read.parquet(f"{exports['parties']}/raw_orders.parquet")
@@ -125,4 +163,5 @@ def test_the_measure_notices_a_plain_window_over_the_hot_id(spark, exports):
 
     with changed_settings(spark, CLUSTER_IN_SMALL):
         side_by_side(run, ["plain window"])
-    assert skewed_stages(spark)["plain window"]
+    assert skewed_stages(spark, exceeds_median)["plain window"]
+    assert skewed_stages(spark, exceeds_even_share)["plain window"]
