@@ -49,9 +49,9 @@ def find_contamination(
     their own rows. Further columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
     hits = broadcast_if_small(_hits(docs, benchmark, window, gram))
+    texts = keyed_texts(docs)
     return (
-        keyed_texts(docs)
-        .select("key", _word_count().alias("n_words"))
+        texts.mapInArrow(_count_words, StructType([texts.schema["key"]]).add("n_words", "long"))
         .join(hits, "key", "left")
         .select("key.doc_id", "n_words", *[F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")])
     )
@@ -147,16 +147,29 @@ def _winnow(grams: dict[int, int], batches: Iterator[pa.RecordBatch]) -> Iterato
             yield pa.record_batch({"key": batch["key"], "marks": as_lists(marks, per_row)})
 
 
-def _word_hashes(texts: pa.Array, hasher: SliceHasher) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the number of words in each text."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like `_word_count`, whose regular expression would cost more over a corpus than the whole search."""
+    for batch in small_batches(batches, "text", BLOCK_BYTES):
+        *_, counts = _split_words(batch["text"])
+        yield pa.record_batch({"key": batch["key"], "n_words": counts})
+
+
+def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased bytes of all texts, where each word starts and stops in them, and each text's number of words."""
     data, offsets = bytes_of(texts)
     letters = np.insert(np.frombuffer(data.tobytes().translate(WORD_BYTES), np.uint8), offsets, 0)
     starts, stops = np.flatnonzero(changes(letters != 0))[1:].reshape(-1, 2).T
+    return letters, starts, stops, np.diff(starts.searchsorted(offsets + np.arange(len(offsets))))
+
+
+def _word_hashes(texts: pa.Array, hasher: SliceHasher) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the number of words in each text."""
+    letters, starts, stops, counts = _split_words(texts)
     hashes = np.empty(len(starts), np.uint64)
     for some in portions(np.diff(stops, prepend=0), BLOCK_BYTES):
         base, end = starts[some][0], stops[some][-1]
         hashes[some] = hasher.of_slices(letters[base:end], starts[some] - base, stops[some] - base)
-    return scrambled(hashes), np.diff(starts.searchsorted(offsets + np.arange(len(offsets))))
+    return scrambled(hashes), counts
 
 
 def _window_minima(hashes: np.ndarray, width: int, is_window: np.ndarray) -> np.ndarray:
