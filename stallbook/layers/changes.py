@@ -18,7 +18,7 @@ from stallbook.layers import gold, silver
 from stallbook.layers.bronze import ORDERS
 from stallbook.layers.marketplace import Marketplace
 from stallbook.layers.silver import CHANGE_LOG, ENRICHED_COLUMNS, ORDERS_ENRICHED, Bronze
-from stallbook.operators.joins import lookup, narrow_to
+from stallbook.operators.joins import leave_out, lookup, narrow_to
 from stallbook.operators.merges import Upsert, latest, patch_rows, replace_rows, upsert
 from stallbook.operators.rows import union_all
 from stallbook.reports import board
@@ -48,7 +48,7 @@ def store_versioned_orders(tables: Tables, orders: DataFrame) -> None:
 def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """`orders` as they are after all `updates`, without storing anything."""
     newest = latest(updates, "order_id", VERSION).select(*orders.columns)
-    return union_all([orders.join(newest, "order_id", "anti"), newest])
+    return union_all([leave_out(orders, updates, "order_id"), newest])
 
 
 def apply_updates(tables: Tables, data_dir: str, updates: DataFrame) -> None:
@@ -102,7 +102,8 @@ def _update_silver(tables: Tables, market: Marketplace, orders: Upsert) -> DataF
     merge_no = (tables.progress(CHANGE_LOG) or 0) + 1
     tables.record_progress(CHANGE_LOG, merge_no)
     with _sources_of(market, orders.after) as bronze:
-        entries = removed.withColumn("sign", F.lit(-1)).unionByName(silver.enrich(bronze).withColumn("sign", F.lit(1)))
+        rebuilt = silver.enrich(bronze, marks=True)
+        entries = union_all([removed.withColumn("sign", F.lit(-1)), rebuilt.withColumn("sign", F.lit(1))])
         logged = tables.add(CHANGE_LOG, entries.withColumn("merge_no", F.lit(merge_no).cast("long")))
 
     added = logged.where(F.col("sign") > 0).drop("sign", "merge_no")

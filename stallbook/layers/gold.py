@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import sum_amounts, to_amount, to_cents
+from stallbook.layers.order_marks import OPENS_CATEGORY, OPENS_ORDER, OPENS_SELLER, count_orders
 from stallbook.layers.silver import BY_MONTH, ORDERS_ENRICHED, SELLER_PLACE
 from stallbook.operators.rows import column_sums
 from stallbook.session import run_together
@@ -23,14 +24,14 @@ from stallbook.sources.warehouse import Layout, Tables
 def revenue_metrics(orders_enriched: DataFrame) -> DataFrame:
     """Orders, revenue and delivery days by month, category, customer state and payment type."""
     return orders_enriched.groupBy("year_month", CATEGORY, "customer_state", "payment_type").agg(
-        *_sales("total_revenue"), F.avg("days_to_deliver").alias("avg_delivery_days")
+        *_sales(orders_enriched, OPENS_CATEGORY, "total_revenue"), F.avg("days_to_deliver").alias("avg_delivery_days")
     )
 
 
 def customer_metrics(orders_enriched: DataFrame) -> DataFrame:
     """Orders, spend and first and last purchase date per account and place."""
     return orders_enriched.groupBy("customer_id", "customer_state", "customer_city").agg(
-        *_sales("total_spent"),
+        *_sales(orders_enriched, OPENS_ORDER, "total_spent"),
         F.min("purchase_date").alias("first_order_date"),
         F.max("purchase_date").alias("last_order_date"),
     )
@@ -39,15 +40,15 @@ def customer_metrics(orders_enriched: DataFrame) -> DataFrame:
 def seller_metrics(orders_enriched: DataFrame) -> DataFrame:
     """Orders, revenue and delivery days per seller. Orders without items count for the seller ''."""
     return orders_enriched.groupBy("seller_id", "seller_city", "seller_state").agg(
-        *_sales("total_revenue"), F.avg("days_to_deliver").alias("avg_delivery_days")
+        *_sales(orders_enriched, OPENS_SELLER, "total_revenue"), F.avg("days_to_deliver").alias("avg_delivery_days")
     )
 
 
-def _sales(revenue_name: str) -> list[Column]:
-    # The distinct count first shuffles by group and order, which spreads a dominant group over all tasks.
+def _sales(orders_enriched: DataFrame, mark: str, revenue_name: str) -> list[Column]:
+    # Unmarked orders are first shuffled by group and order, which spreads a dominant group over all tasks.
     revenue = sum_amounts("total_item_value")
     return [
-        F.count_distinct("order_id").alias("total_orders"),
+        count_orders(orders_enriched, mark).alias("total_orders"),
         revenue.alias(revenue_name),
         (revenue / F.count("*")).alias("avg_order_value"),
     ]
@@ -92,7 +93,7 @@ def store(tables: Tables, mart: Mart, orders_enriched: DataFrame) -> None:
 
 def refresh(tables: Tables, marts: Sequence[Mart] = MARTS) -> None:
     """Replace the marts from one state of the stored Silver table."""
-    silver = tables.read(ORDERS_ENRICHED)
+    silver = tables.read(ORDERS_ENRICHED, hidden=True)
     run_together(tables.spark, [partial(store, tables, mart, silver) for mart in marts])
 
 

@@ -14,7 +14,7 @@ from stallbook.functions.money import sum_amounts
 from stallbook.layers import gold, silver
 from stallbook.reports import revenue
 from stallbook.session import run_together
-from stallbook.sources.warehouse import Tables, Warehouse
+from stallbook.sources.warehouse import COMPRESSION, Tables, Warehouse
 
 # The tables that are published, each with its revenue column if it has one.
 PUBLISHED = {
@@ -34,7 +34,7 @@ def location(root: str, name: str) -> str:
 def rebuild(tables: Tables, bronze: silver.Bronze) -> None:
     """Replace all the tables that are published."""
     silver.refresh(tables, bronze)
-    cube = revenue.revenue_cube(tables.read(silver.ORDERS_ENRICHED))
+    cube = revenue.revenue_cube(tables.read(silver.ORDERS_ENRICHED, hidden=True))
     run_together(tables.spark, [partial(gold.refresh, tables), partial(tables.replace, revenue.DASHBOARD_CUBE, cube)])
 
 
@@ -42,7 +42,8 @@ def publish(warehouse: Warehouse) -> list[dict]:
     """Put the stored tables under their lasting names, and give a `REPORT` row on what a reader then finds there."""
     tables = warehouse.tables()
     drafts = {name: _new_place(warehouse, name) for name in PUBLISHED if name in tables}
-    run_together(warehouse.spark, [partial(tables.read(name).write.parquet, draft) for name, draft in drafts.items()])
+    steps = [partial(tables.read(name).write.parquet, draft, compression=COMPRESSION) for name, draft in drafts.items()]
+    run_together(warehouse.spark, steps)
     for name, draft in drafts.items():
         # The earlier version is kept with the table's other replaced folders.
         warehouse.storage.swap_in(draft, location(warehouse.root, name), keep_old_at=_new_place(warehouse, name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import item_cents, sum_amounts, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import days_between, month_of, parse_date, parse_time
+from stallbook.layers import order_marks
 from stallbook.operators.joins import HotKeys, join_children, lookup, narrow_to, row_mark
 from stallbook.operators.rows import row_counts
 from stallbook.operators.sizes import broadcast_if_small
@@ -162,18 +163,21 @@ def reduce_source(bronze: Bronze, source: str) -> DataFrame:
     return {"customers": clean_customers, "order_payments": clean_payments}[source](bronze(source))
 
 
-def enrich(bronze: Bronze, reduced: Bronze | None = None) -> DataFrame:
+def enrich(bronze: Bronze, reduced: Bronze | None = None, *, marks: bool = False) -> DataFrame:
     """Every item of every delivered order with its customer, category, seller and payment.
 
     The payment columns describe the whole order and repeat on each of its rows, so they must not be summed here.
+    With `marks`, the `order_marks` follow as further columns.
     """
-    return fill_defaults(join_sources(bronze, DETAILS, reduced=reduced).select(*ENRICHED_COLUMNS))
+    further = order_marks.MARKS if marks else ()
+    sales = join_sources(bronze, (*DETAILS, *further), reduced=reduced)
+    return fill_defaults(sales.select(*ENRICHED_COLUMNS, *further), leave=further)
 
 
 def join_sources(
     bronze: Bronze, details: Collection[str], wanted: DataFrame | None = None, reduced: Bronze | None = None
 ) -> DataFrame:
-    """The joins behind `enrich`, without those that give none of the named `details`.
+    """The joins behind `enrich`, without those that give none of the named `details`, which may name the marks too.
 
     All keep unmatched rows, and a repeated key multiplies rows. Orders and items are each completed while they are
     still narrow, and meet last. Each join spreads a dominant customer, product, seller or order over all tasks.
@@ -203,7 +207,12 @@ def join_sources(
     if any(name in details for name in SELLER_PLACE):
         items = lookup(items, clean_sellers(bronze("sellers")), "seller_id", salt_by="order_id", keys_from=hot_items)
 
-    return join_children(orders, items, "order_id", salt_by="mark", keys_from=hot_items).drop("mark")
+    sales = join_children(orders, items, "order_id", salt_by="mark", keys_from=hot_items).drop("mark")
+    if not any(name in details for name in order_marks.MARKS):
+        return sales
+    # Marking would bring all rows of a hot order back into one task.
+    has_hot_order = hot_items.exist("order_id") or hot_orders.exist("order_id")
+    return order_marks.unmarked(sales) if has_hot_order else order_marks.marked(sales)
 
 
 def _of_sellers(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -231,7 +240,7 @@ def restore_unknown_days(orders_enriched: DataFrame, orders_clean: DataFrame) ->
 
 def store_orders_enriched(tables: Tables, bronze: Bronze, reduced: Bronze | None = None) -> None:
     """Replace the wide table. It is stored by purchase month, the unit in which it is later kept current."""
-    tables.replace(ORDERS_ENRICHED, enrich(bronze, reduced), BY_MONTH)
+    tables.replace(ORDERS_ENRICHED, enrich(bronze, reduced, marks=True), BY_MONTH, gather=False)
     tables.create(CHANGE_LOG, tables.schema(ORDERS_ENRICHED).add("merge_no", "long").add("sign", "integer"))
 
 

@@ -76,7 +76,7 @@ def replace_rows(
     key may have very many stored rows, `salt_by` names a column in which they differ.
     """
     parts = tables.parts_of(name, outdated)
-    stored, keys = tables.read(name, parts), outdated.select(key).distinct()
+    stored, keys = tables.read(name, parts, hidden=True), outdated.select(key).distinct()
     kept = lookup(stored, keys, key, "anti", salt_by=salt_by) if salt_by else stored.join(keys, key, "anti")
     return Rewrite(parts, tables.add(name, kept.unionByName(fresh), parts))
 
@@ -92,7 +92,7 @@ def patch_rows(tables: Tables, name: str, key: str, outdated: DataFrame, fresh:
 
 def fold_patches(tables: Tables, name: str) -> None:
     """Rewrite a table so that it needs no patches."""
-    tables.replace(name, tables.read(name), tables.layout(name))
+    tables.replace(name, tables.read(name, hidden=True), tables.layout(name))
 
 
 def add_unseen(tables: Tables, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -118,7 +118,7 @@ def add_to_totals(
 def gather_scattered_parts(tables: Tables, name: str, max_folders: int) -> list[str]:
     """Rewrite each part that lies in more than `max_folders` folders into one, and return those parts."""
     if parts := [part for part in tables.parts(name) if len(tables.folders(name, [part])) > max_folders]:
-        tables.add(name, tables.read(name, parts), replacing=parts)
+        tables.add(name, tables.read(name, parts, hidden=True), replacing=parts)
     return parts
 
 

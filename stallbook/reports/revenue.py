@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import percent, sum_amounts, sum_cents, to_amount
 from stallbook.functions.text import or_blank
 from stallbook.functions.times import month_number
+from stallbook.layers.order_marks import OPENS_CATEGORY, OPENS_ORDER
 from stallbook.layers.silver import is_delivered
 from stallbook.reports.grains import account_states
 from stallbook.sources.schemas import CATEGORY
 
 DASHBOARD_CUBE = "gold.dashboard_revenue_cube"
 CUBE_FILTERS = ("year_month", CATEGORY, "customer_state", "payment_type")
+# The filters that are rolled up within each order, and those that are rolled up from the sums.
+WITHIN_ORDER, AFTERWARDS = ("year_month", "customer_state"), (CATEGORY, "payment_type")
 
 
 def monthly_trend(orders_enriched: DataFrame) -> DataFrame:
@@ -83,7 +86,35 @@ def revenue_cube(orders_enriched: DataFrame) -> DataFrame:
     each order, and where all categories are wanted, an order counts only under its first one. That takes the place of
     sixteen distinct counts, and only the small table of sums is rolled up further.
     """
-    within_order, afterwards = ("year_month", "customer_state"), (CATEGORY, "payment_type")
+    if OPENS_ORDER in orders_enriched.columns:
+        is_marked = F.isnotnull(OPENS_ORDER)
+        marked, others = orders_enriched.where(is_marked), orders_enriched.where(~is_marked)
+        cells = _cells_by_marks(marked).unionByName(_cells_by_ids(others))
+    else:
+        cells = _cells_by_ids(orders_enriched)
+    counts = F.col("is_first") | F.isnotnull(CATEGORY)
+    return (
+        _also_as_all(cells, AFTERWARDS)
+        .groupBy(*CUBE_FILTERS)
+        .agg(
+            F.sum(F.when(counts, F.col("orders"))).alias("total_orders"),
+            to_amount(F.sum("cents")).alias("total_revenue"),
+            F.sum(F.when(counts, F.col("late"))).alias("late_orders"),
+        )
+    )
+
+
+def _cells_by_marks(orders_enriched: DataFrame) -> DataFrame:
+    """A marked order has one month and one state, so the counts of those add up."""
+    cells = orders_enriched.groupBy(*CUBE_FILTERS, F.col(OPENS_ORDER).alias("is_first")).agg(
+        F.count_if(OPENS_CATEGORY).alias("orders"),
+        F.count_if(F.col(OPENS_CATEGORY) & F.col("is_late")).alias("late"),
+        sum_cents("total_item_value").alias("cents"),
+    )
+    return _also_as_all(cells, WITHIN_ORDER)
+
+
+def _cells_by_ids(orders_enriched: DataFrame) -> DataFrame:
     is_first = F.col(CATEGORY) == F.min(CATEGORY).over(Window.partitionBy("order_id"))
     is_late, cents = F.bool_or("is_late").alias("is_late"), F.sum("cents").alias("cents")
     parts = (
@@ -91,23 +122,13 @@ def revenue_cube(orders_enriched: DataFrame) -> DataFrame:
         .agg(is_late, sum_cents("total_item_value").alias("cents"))
         .withColumn("is_first", is_first)
     )
-    cells = (
-        _also_as_all(parts, within_order)
+    return (
+        _also_as_all(parts, WITHIN_ORDER)
         .groupBy("order_id", *CUBE_FILTERS, "is_first")
         .agg(is_late, cents)
         .groupBy(*CUBE_FILTERS, "is_first")
         .agg(F.count("*").alias("orders"), F.count_if("is_late").alias("late"), cents)
     )
-    counts = F.col("is_first") | F.isnotnull(CATEGORY)
-    return (
-        _also_as_all(cells, afterwards)
-        .groupBy(*CUBE_FILTERS)
-        .agg(
-            F.sum(F.when(counts, F.col("orders"))).alias("total_orders"),
-            to_amount(F.sum("cents")).alias("total_revenue"),
-            F.sum(F.when(counts, F.col("late"))).alias("late_orders"),
-        )
-    )
 
 
 def _also_as_all(rows: DataFrame, filters: tuple[str, ...]) -> DataFrame:
