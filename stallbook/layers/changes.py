@@ -42,7 +42,7 @@ def store_versioned_orders(tables: Tables, orders: DataFrame) -> None:
     if CHANGE_LOG in tables and tables.folders(CHANGE_LOG):
         raise RuntimeError("Silver holds updates that the reloaded orders lack. Refresh Silver and Gold first.")
     unversioned = {name: F.lit(None).cast(ORDER_UPDATES[name].dataType) for name in VERSION}
-    tables.replace(ORDERS, orders.withColumns(unversioned), BY_PURCHASE)
+    tables.replace(ORDERS, orders.withColumns(unversioned), BY_PURCHASE, gather=False)
 
 
 def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -89,12 +89,17 @@ class Marketplace:
         return self._derive_sales(details, true_days=true_days)
 
     def sales_of(self, units: DataFrame, *details: str) -> DataFrame:
-        """All `sales` of the months, customers or sellers in the one column of `units`, and maybe some more."""
+        """All `sales` of the months, customers or sellers in the one column of `units`, and maybe some more.
+
+        Stored rows come with their `order_marks`.
+        """
         (unit,) = units.columns
         holder = self._holder(silver.ORDERS_ENRICHED)
-        if holder and unit == silver.BY_MONTH.column:
-            return holder.read(silver.ORDERS_ENRICHED, holder.parts_of(silver.ORDERS_ENRICHED, units))
-        return narrow_to(self.sales(), units, unit) if holder else self._derive_sales(details, wanted=units)
+        if not holder:
+            return self._derive_sales(details, wanted=units)
+        if unit == silver.BY_MONTH.column:
+            return holder.read(silver.ORDERS_ENRICHED, holder.parts_of(silver.ORDERS_ENRICHED, units), hidden=True)
+        return narrow_to(holder.read(silver.ORDERS_ENRICHED, hidden=True), units, unit, exact=False)
 
     @cached_property
     def category_revenue(self) -> DataFrame:

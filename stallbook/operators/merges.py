@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import lookup, narrow_to
+from stallbook.operators.joins import leave_out, narrow_to
 from stallbook.operators.rows import union_all
 from stallbook.operators.sizes import source_bytes
 from stallbook.sources.scratch import staged
@@ -63,7 +63,7 @@ def upsert(tables: Tables, name: str, updates: DataFrame, key: str, version: Seq
         # An update may move a row, so both its parts are rewritten. There is one name per month or bucket.
         parts = sorted(row[0] for row in touched.collect())
         old, after = tables.read(name, parts), changes.select(*stored.columns)
-        rows = tables.add(name, old.join(after, key, "anti").unionByName(after), parts) if parts else old
+        rows = tables.add(name, leave_out(old, after, key).unionByName(after), parts, gather=False) if parts else old
         yield Upsert(old.join(after, key, "semi"), after, Rewrite(parts, rows))
 
 
@@ -76,9 +76,8 @@ def replace_rows(
     key may have very many stored rows, `salt_by` names a column in which they differ.
     """
     parts = tables.parts_of(name, outdated)
-    stored, keys = tables.read(name, parts, hidden=True), outdated.select(key).distinct()
-    kept = lookup(stored, keys, key, "anti", salt_by=salt_by) if salt_by else stored.join(keys, key, "anti")
-    return Rewrite(parts, tables.add(name, kept.unionByName(fresh), parts))
+    kept = leave_out(tables.read(name, parts, hidden=True), outdated, key, salt_by)
+    return Rewrite(parts, tables.add(name, kept.unionByName(fresh), parts, gather=False))
 
 
 def patch_rows(tables: Tables, name: str, key: str, outdated: DataFrame, fresh: DataFrame) -> None:

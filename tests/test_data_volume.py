@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.layers import changes, gold, order_marks, publishing, silver
+from stallbook.layers import changes, gold, order_marks, publishing, refresh, silver
 from stallbook.layers.marketplace import Marketplace
 from stallbook.operators import joins, sizes
 from stallbook.reports import revenue
@@ -48,13 +48,18 @@ def shuffled_rows(spark, step: Callable[[], object]) -> int:
 
 
 @pytest.fixture(scope="module")
-def market(spark, tmp_path_factory) -> Marketplace:
+def uniform_shop(tmp_path_factory) -> str:
     """Many orders of one customer in one month, each with three items of one product."""
     shop = shops.small()
     order, item = shop["raw_orders"][0], shop["raw_order_items"][0]
     shop["raw_orders"] = [order | {"order_id": f"order {number}"} for number in range(ORDERS)]
     shop["raw_order_items"] = [item | {"order_id": f"order {number % ORDERS}"} for number in range(ITEMS)]
-    return Marketplace(spark, write_export(tmp_path_factory.mktemp("uniform"), shop))
+    return write_export(tmp_path_factory.mktemp("uniform"), shop)
+
+
+@pytest.fixture(scope="module")
+def market(spark, uniform_shop) -> Marketplace:
+    return Marketplace(spark, uniform_shop)
 
 
 @pytest.fixture
@@ -118,3 +123,22 @@ def test_leaving_out_is_an_anti_join_however_full_the_filter(spark, monkeypatch,
     rows = materialize(spark.range(2_000).selectExpr("id", key))
     unwanted = rows.where("id % 10 = 0")
     assert_same_rows(joins.leave_out(rows, unwanted, "key", salt_by="id"), rows.join(unwanted, "key", "anti"))
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**20])
+def test_narrowing_is_a_semi_join_however_full_the_filter(spark, monkeypatch, nothing_is_broadcast, filter_words):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    rows = materialize(spark.range(2_000).selectExpr("id % 500 AS key", "id"))
+    wanted = rows.where("id % 10 = 0")
+    assert_same_rows(joins.narrow_to(rows, wanted, "key"), wanted)
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_no_whole_table_or_month(
+    spark, uniform_shop, market, tmp_path, nothing_is_broadcast
+):
+    tables, updates = Warehouse(spark, str(tmp_path)).tables(), cancellations(market)
+    refresh.build_missing(tables, uniform_shop, [mart.table for mart in gold.MARTS])
+    changes.store_versioned_orders(tables, market.orders)
+    assert shuffled_rows(spark, lambda: changes.apply_updates(tables, uniform_shop, updates)) < ORDERS
+    for mart in gold.MARTS:
+        assert [row.total_orders for row in tables.read(mart.table).collect()] == [ORDERS - ORDERS // 100]
