@@ -192,7 +192,8 @@ def join_sources(
     if wanted is not None and wanted.columns == ["seller_id"]:
         orders, items = _of_sellers(orders, items, wanted)
     elif wanted is not None:
-        orders = narrow_to(orders, wanted, *wanted.columns)
+        (unit,) = wanted.columns
+        orders = _of_months(orders, wanted) if unit == BY_MONTH.column else narrow_to(orders, wanted, unit)
         items = narrow_to(items, orders, "order_id")
 
     orders = lookup(orders, reduced("customers"), "customer_id", salt_by="order_id", keys_from=hot_orders)
@@ -215,6 +216,15 @@ def join_sources(
     return order_marks.unmarked(sales) if has_hot_order else order_marks.marked(sales)
 
 
+def _of_months(orders: DataFrame, months: DataFrame) -> DataFrame:
+    """The orders of some months. An order without a month belongs to the month ''.
+
+    Months are few however large the shop is, so a shuffle by them would leave most tasks idle and overload the rest.
+    """
+    wanted = months.select(or_blank("year_month").alias("wanted_month")).distinct()
+    return orders.join(F.broadcast(wanted), or_blank("year_month") == F.col("wanted_month"), "semi")
+
+
 def _of_sellers(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The orders and items of some sellers. An order without items belongs to the seller ''."""
     sold = narrow_to(items, sellers, "seller_id")

@@ -17,8 +17,8 @@ from stallbook.sources.scratch import materialize
 from stallbook.sources.warehouse import Warehouse
 from tests.support import shops
 from tests.support.compare import assert_same_rows
-from tests.support.rows import write_export
-from tests.support.settings import changed_settings
+from tests.support.rows import table, write_export
+from tests.support.settings import changed_settings, treated_as_large
 
 ORDERS, ITEMS = 3_000, 9_000
 
@@ -142,3 +142,15 @@ def test_a_batch_too_large_to_broadcast_shuffles_no_whole_table_or_month(
     assert shuffled_rows(spark, lambda: changes.apply_updates(tables, uniform_shop, updates)) < ORDERS
     for mart in gold.MARTS:
         assert [row.total_orders for row in tables.read(mart.table).collect()] == [ORDERS - ORDERS // 100]
+
+
+def test_the_orders_of_some_months_are_picked_without_a_shuffle_by_month(spark, tmp_path, capsys):
+    bought = {"january": "2025-01-31 23:59:59", "february": "2025-02-01 00:00:00", "undated": None}
+    orders = [(order_id, "delivered", time) for order_id, time in bought.items()]
+    shop = write_export(tmp_path, table("raw_orders", "order_id order_status order_purchase_timestamp", *orders))
+    months = materialize(spark.sql("SELECT explode(array('2025-01', '2025-01', '')) AS year_month"))
+    with treated_as_large(spark, joins.HOT_KEY_ROWS):
+        sales = Marketplace(spark, shop).sales_of(months).select("order_id", "year_month")
+        sales.explain()
+        assert_same_rows(sales, [("january", "2025-01"), ("undated", "")])
+    assert any("BroadcastHashJoin" in step and "year_month" in step for step in capsys.readouterr().out.splitlines())
